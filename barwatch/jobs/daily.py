@@ -16,6 +16,7 @@ from barwatch.operators import ingest
 from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds
 from barwatch.operators.reports import alerts_by_priority
 from barwatch.operators.snapshots import MAX_AGE_HOURS
+from barwatch.plans.concurrency import side_by_side
 from barwatch.sinks.database import Database, write_with_fallback
 from barwatch.sinks.files import write_parquet
 from barwatch.sinks.snapshot_store import SnapshotStore
@@ -54,12 +55,8 @@ def run_daily(
     A symbol without usable data gives no rows and does not hold up the others. A failed database
     load falls back to CSV. Any other failure ends the run with its error.
     """
-    out_dir = settings.out_dir
-    if settings.symbols is None:
-        requests = ingest.watchlist_requests(watchlists)
-    else:
-        spark = payloads.sparkSession
-        requests = ingest.symbol_requests(spark, settings.symbols, settings.output_size)
+    spark, out_dir = payloads.sparkSession, settings.out_dir
+    requests = ingest.choose_requests(spark, watchlists, settings.symbols, settings.output_size)
     raw = ingest_with_cache(
         payloads,
         requests,
@@ -70,15 +67,27 @@ def run_daily(
         max_age_hours=settings.max_age_hours,
     )
     tables = process_bars(raw, out_dir, settings.thresholds, ingest.latest_fetch_first())
+    side_by_side(
+        spark,
+        lambda: _load(tables.featured, TRADES_TABLE, "replace", settings),
+        lambda: _deliver_alerts(tables, settings),
+        lambda: _report_stages(tables, out_dir),
+    )
+    return tables
+
+
+def _load(rows: DataFrame, table: str, if_exists: str, settings: DailySettings) -> None:
+    write_with_fallback(rows, table, settings.database, f"{settings.out_dir}/fallback", if_exists)
 
-    fallback_dir = f"{out_dir}/fallback"
-    write_with_fallback(tables.featured, TRADES_TABLE, settings.database, fallback_dir)
-    alerts = alerts_by_priority(tables.alerts).first()
-    if alerts.total_alerts:
-        write_with_fallback(tables.alerts, ALERTS_TABLE, settings.database, fallback_dir, "append")
-        write_anomaly_dashboard(tables.featured, tables.alerts, out_dir)
 
+def _deliver_alerts(tables: ProcessedTables, settings: DailySettings) -> None:
+    counts = alerts_by_priority(tables.alerts).first()
+    log.info("alerts of the run: %s", counts.asDict())
+    if counts.total_alerts:
+        _load(tables.alerts, ALERTS_TABLE, "append", settings)
+        write_anomaly_dashboard(tables.featured, tables.alerts, settings.out_dir)
+
+
+def _report_stages(tables: ProcessedTables, out_dir: str) -> None:
     summary = write_parquet(tables.summary(), f"{out_dir}/run_summary.parquet")
-    rows = dict(summary.select("stage", "row_count").collect())
-    log.info("daily run finished with rows %s and alerts %s", rows, alerts.asDict())
-    return tables
+    log.info("rows per stage: %s", dict(summary.select("stage", "row_count").collect()))

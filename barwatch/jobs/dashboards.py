@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 
 from barwatch.operators import reports
 from barwatch.operators.distributions import RETURN_PCT, VWAP_PREMIUM, density_curve, histogram
+from barwatch.plans.concurrency import side_by_side
 from barwatch.sinks.files import write_parquet
 
 DASHBOARD_COLUMNS = ("close", "vwap_premium", "volume_ma_20", "volatility_20d")
 PERFORMANCE_COLUMNS = ("daily_return", "volatility_20d")
 
 
-def _write_panels(folder: str, **panels: DataFrame) -> dict[str, DataFrame]:
-    return {name: write_parquet(df, f"{folder}/{name}.parquet") for name, df in panels.items()}
+def _write_panels(
+    spark: SparkSession, folder: str, **panels: Callable[[], DataFrame]
+) -> dict[str, DataFrame]:
+    def write(name: str) -> tuple[str, DataFrame]:
+        return name, write_parquet(panels[name](), f"{folder}/{name}.parquet")
+
+    return dict(side_by_side(spark, *(partial(write, name) for name in panels)))
 
 
 def write_anomaly_dashboard(
@@ -21,21 +30,23 @@ def write_anomaly_dashboard(
 ) -> dict[str, DataFrame]:
     """Write the dashboard's panels and return them by name. Pass stored or staged tables."""
     return _write_panels(
+        featured.sparkSession,
         f"{out_dir}/dashboard",
-        prices=reports.price_alert_overlay(featured, alerts),
-        alert_types=reports.alerts_by_type(alerts),
-        premium_histogram=histogram(featured, VWAP_PREMIUM),
-        premium_density=density_curve(featured, VWAP_PREMIUM),
-        scatter=reports.volume_volatility_sample(featured),
+        prices=lambda: reports.price_alert_overlay(featured, alerts),
+        alert_types=lambda: reports.alerts_by_type(alerts),
+        premium_histogram=lambda: histogram(featured, VWAP_PREMIUM),
+        premium_density=lambda: density_curve(featured, VWAP_PREMIUM),
+        scatter=lambda: reports.volume_volatility_sample(featured),
     )
 
 
 def write_performance_report(featured: DataFrame, out_dir: str) -> dict[str, DataFrame]:
     """Write the report's panels and return them by name. Pass a stored or staged table."""
     return _write_panels(
+        featured.sparkSession,
         f"{out_dir}/performance",
-        volatility_ranking=reports.volatility_by_ticker(featured),
-        return_histogram=histogram(featured, RETURN_PCT),
-        return_density=density_curve(featured, RETURN_PCT),
-        return_stats=reports.return_stats(featured),
+        volatility_ranking=lambda: reports.volatility_by_ticker(featured),
+        return_histogram=lambda: histogram(featured, RETURN_PCT),
+        return_density=lambda: density_curve(featured, RETURN_PCT),
+        return_stats=lambda: reports.return_stats(featured),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from barwatch.functions.columns import derive
 from barwatch.operators import ingest, snapshots
+from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.staging import stage
 from barwatch.schemas import BAR_KEY, REQUEST_KEY
 from barwatch.sinks.files import publish, write_parquet
@@ -27,6 +28,11 @@ class Fetched:
     bars: DataFrame
 
 
+def _set_aside(unusable: DataFrame, out_dir: str, name: str) -> None:
+    stored = write_parquet(unusable, f"{out_dir}/{name}.parquet")
+    log.info("%s: %d, stored with their reasons", name, stored.count())
+
+
 def fetch_requests(payloads: DataFrame, requests: DataFrame, out_dir: str) -> Fetched:
     """Answer the requests from the payloads, and store what was unusable with the reason.
 
@@ -34,12 +40,13 @@ def fetch_requests(payloads: DataFrame, requests: DataFrame, out_dir: str) -> Fe
     """
     opened = stage(open_payloads(ingest.only_requested(payloads, requests)))
     newest = ingest.newest_payloads(ingest.accepted_payloads(opened))
-    entries = stage(ingest.read_entries(newest))
     failed = opened.where("status <> 'accepted'").drop("series").distinct()
-    failed = write_parquet(failed, f"{out_dir}/failed_payloads.parquet")
-    rejected = entries.where("reject_reason IS NOT NULL")
-    rejected = write_parquet(rejected, f"{out_dir}/rejected_entries.parquet")
-    log.info("%d payloads failed and %d entries were rejected", failed.count(), rejected.count())
+    entries, _ = side_by_side(
+        payloads.sparkSession,
+        lambda: stage(ingest.read_entries(newest)),
+        lambda: _set_aside(failed, out_dir, "failed_payloads"),
+    )
+    _set_aside(entries.where("reject_reason IS NOT NULL"), out_dir, "rejected_entries")
     return Fetched(newest.drop("series"), ingest.usable_bars(entries))
 
 
@@ -78,8 +85,13 @@ def ingest_with_cache(
     cached = snapshots.labelled_bars(reused, stored_bars)
     fetched = fetch_requests(payloads, freshness.where("NOT reuse"), out_dir)
     served = derive(cached, source="'cache'").unionByName(derive(fetched.bars, source="'fetch'"))
-    raw = store_raw_bars(ingest.drop_future(served, as_of), out_dir)
-    store.replace(fetched.fetches, fetched.bars)
+    # Staged because the cached bars come from files that the store is about to rewrite.
+    served = stage(ingest.drop_future(served, as_of))
+    raw, _ = side_by_side(
+        payloads.sparkSession,
+        lambda: store_raw_bars(served, out_dir),
+        lambda: store.replace(fetched.fetches, fetched.bars),
+    )
     return raw
 
 

@@ -31,12 +31,17 @@ def watchlist_requests(watchlists: DataFrame) -> DataFrame:
     return pairs.where("ticker IS NOT NULL").distinct()
 
 
-def symbol_requests(
-    spark: SparkSession, symbols: Iterable[str], output_size: str = DEFAULT_OUTPUT_SIZE
+def choose_requests(
+    spark: SparkSession,
+    watchlists: DataFrame | None,
+    symbols: Iterable[str] | None = None,
+    output_size: str = DEFAULT_OUTPUT_SIZE,
 ) -> DataFrame:
-    """Requests for symbols named by the caller, in place of the watchlists."""
-    wanted = F.array(*map(F.lit, symbols)).cast("array<string>").alias("symbols")
-    return watchlist_requests(spark.range(1).select(wanted, F.lit(output_size).alias("output_size")))
+    """The requests of a run: ``symbols`` in ``output_size`` if any are named, else the lists'."""
+    if symbols is not None:
+        named_list = F.array(*map(F.lit, symbols)).cast("array<string>").alias("symbols")
+        watchlists = spark.range(1).select(named_list, F.lit(output_size).alias("output_size"))
+    return watchlist_requests(watchlists)
 
 
 def only_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:

@@ -47,6 +47,24 @@ def rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.rule_hits(inputs.scored(spark, data_dir).to_frame())
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price rule on its own: every close far from its 20-bar mean, with the evidence."""
+    spikes = anomalies.price_spikes(inputs.featured(spark, data_dir).keep("close")).to_frame()
+    return spikes.select(*BAR_KEY, "close", "price_ma_20", "price_std_20", "z_score", "severity")
+
+
+def volume_shocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The volume rule on its own: every volume far above its 20-bar mean, with the evidence."""
+    shocks = anomalies.volume_shocks(inputs.featured(spark, data_dir).keep("volume")).to_frame()
+    return shocks.selectExpr(*BAR_KEY, "volume", "detector_volume_ma AS volume_ma_20", "severity")
+
+
+def vwap_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The VWAP rule on its own: every close far from the running VWAP, with the evidence."""
+    divergences = anomalies.vwap_divergences(inputs.featured(spark, data_dir)).to_frame()
+    return divergences.select(*BAR_KEY, "close", "vwap", "vwap_premium", "severity")
+
+
 def rank_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All alerts in one order for review, most severe first."""
     alerts = inputs.alerting(spark, data_dir).to_frame()

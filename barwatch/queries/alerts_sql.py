@@ -70,6 +70,18 @@ RULE_HITS = f"""
         tested = reported AS is_reported
     FROM tests WHERE score > threshold + 1e-9"""
 
+PRICE_SPIKES = f"""
+    SELECT ticker, timestamp, close, price_ma_20, price_std_20, z_score, abs(z_score) AS severity
+    FROM ({_scored(BUILD_FEATURES)}) WHERE severity > 3 + 1e-9"""
+
+VOLUME_SHOCKS = f"""
+    SELECT ticker, timestamp, volume, own_volume_ma AS volume_ma_20, own_ratio AS severity
+    FROM ({_scored(BUILD_FEATURES)}) WHERE severity > 5 + 1e-9"""
+
+VWAP_DIVERGENCES = f"""
+    SELECT ticker, timestamp, close, vwap, vwap_premium, abs(vwap_premium) AS severity
+    FROM ({BUILD_FEATURES}) WHERE severity > 2 + 1e-9"""
+
 RANK_ALERTS = f"""
     SELECT row_number() OVER (ORDER BY round(severity, 6) DESC, ticker, timestamp) AS severity_rank,
         ticker, timestamp, close, anomaly_type, severity, priority

@@ -8,6 +8,7 @@ from barwatch.jobs import dashboards
 from barwatch.operators import distributions, reports
 from barwatch.plans.staging import stage
 from barwatch.queries import inputs
+from barwatch.sources.tables import read_table
 
 _MEASURES = {**distributions.VWAP_PREMIUM, **distributions.RETURN_PCT}
 
@@ -77,3 +78,8 @@ def latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's most recent indicators, and whether that bar alerts."""
     labelled = inputs.labelled(spark, data_dir, *reports.SCREENED)
     return reports.latest_indicators(labelled, inputs.AS_OF)
+
+
+def approx_feed_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A cheap estimate of the tickers and distinct bars in the raw feed, by month and year."""
+    return reports.approx_feed_coverage(read_table(spark, data_dir, "raw_bars"))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.staging import stage
 from barwatch.sources.files import CSV_DIALECT, read_csv, read_parquet
 
@@ -25,12 +26,17 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFram
 def publish(df: DataFrame, stem: str, order_by: Sequence[str | Column] = ()) -> DataFrame:
     """Replace ``<stem>.parquet`` and ``<stem>.csv`` and return the Parquet table.
 
-    ``df`` is computed once. With ``order_by``, the files of both hold the rows in that order when
-    taken by name. A table without rows still replaces earlier output and keeps its columns.
+    A table without rows still replaces earlier output and keeps its columns. With ``order_by``, the
+    files of both hold the rows in that order when taken by name; sorting reads ``df`` twice.
     """
-    if order_by:
-        # A sort samples its input before it shuffles it, hence the inner stage.
-        df = stage(stage(df).orderBy(*order_by))
-    stored = write_parquet(df, f"{stem}.parquet")
-    write_csv(df if order_by else stored, f"{stem}.csv")
+    if not order_by:
+        stored = write_parquet(df, f"{stem}.parquet")
+        write_csv(stored, f"{stem}.csv")
+        return stored
+    ordered = stage(df.orderBy(*order_by))
+    stored, _ = side_by_side(
+        df.sparkSession,
+        lambda: write_parquet(ordered, f"{stem}.parquet"),
+        lambda: write_csv(ordered, f"{stem}.csv"),
+    )
     return stored

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwatch.functions.columns import derive
 from barwatch.operators import snapshots
+from barwatch.operators.ingest import select_tickers
 from barwatch.plans.ranking import number_rows
 from barwatch.plans.staging import stage
 from barwatch.schemas import REQUEST_KEY, SNAPSHOT_BARS, SNAPSHOT_MANIFEST
@@ -57,7 +60,15 @@ class SnapshotStore:
 
     def evict(self, clears: DataFrame) -> None:
         """Remove the entries, and the bars, that the clear requests cover."""
-        self._manifest.delete(stage(snapshots.cleared_entries(self.manifest(), clears)))
+        self._remove(snapshots.cleared_entries(self.manifest(), clears))
+
+    def clear(self, tickers: Iterable[str] | None = None) -> None:
+        """Remove all snapshots of the named tickers, or of every ticker."""
+        manifest = self.manifest()
+        self._remove(manifest if tickers is None else select_tickers(manifest, tickers))
+
+    def _remove(self, entries: DataFrame) -> None:
+        self._manifest.delete(stage(entries))
         self._sweep()
 
     def _sweep(self) -> None:

@@ -11,7 +11,7 @@ from barwatch.functions.columns import derive, derive_once
 from barwatch.functions.numbers import finite
 from barwatch.functions.text import digits_and_dots, whole_number
 from barwatch.functions.times import iso_timestamp
-from barwatch.schemas import BAR_COLUMNS, PRICES
+from barwatch.schemas import BAR_COLUMNS, BAR_VALUES, PRICES
 
 # The keys of the service's JSON responses, and the bar column that each entry field fills.
 SERIES_KEY = "Time Series (Daily)"
@@ -123,13 +123,18 @@ def explode_quotes(accepted: DataFrame) -> DataFrame:
 
 
 def project_bars(quotes: DataFrame) -> DataFrame:
-    """Turn ``entry_key`` and ``fields`` into typed, unrounded bar columns, null where unreadable."""
-    texts = ", ".join(f"{_number_text(f'fields.`{f}`')} AS {c}" for c, f in ENTRY_FIELDS.items())
+    """Turn ``entry_key`` and ``fields`` into typed, unrounded bar columns, null if unreadable."""
+    values = ", ".join(f"fields.`{ENTRY_FIELDS[name]}`" for name in BAR_VALUES)
+    texts = derive(quotes, texts=f"transform(array({values}), value -> {_number_text('value')})")
+    numbers = f"""struct(
+        {iso_timestamp("entry_key")} AS time,
+        transform(texts, text -> try_cast(text AS DOUBLE)) AS prices,
+        {whole_number("element_at(texts, -1)")} AS volume)"""
     typed = derive(
-        derive_once(quotes, "texts", f"struct({texts})"),
-        timestamp=iso_timestamp("entry_key"),
-        volume=whole_number("texts.volume"),
-        **{price: finite(f"try_cast(texts.{price} AS DOUBLE)") for price in PRICES},
+        derive_once(texts, "bar", numbers),
+        timestamp="bar.time",
+        volume="bar.volume",
+        **{price: finite(f"bar.prices[{i}]") for i, price in enumerate(PRICES)},
     )
     kept = [name for name in quotes.columns if name not in ("fields", "ticker")]
     return typed.selectExpr(*kept, *BAR_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds, label_bars, score_bars
 from barwatch.operators.features import LONG_WINDOW, TURNOVER, add_indicators, drop_warmup
+from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.ranking import top_per_group
 from barwatch.plans.staging import stage
 from barwatch.schemas import DOUBLE, INT, LONG, TEXT, TIME, doubles, schema
@@ -55,9 +56,12 @@ class LiveAlerts(ValidBarJob):
             self._recent_featured.before(batch_id), allowMissingColumns=True
         )
         labelled = label_bars(score_bars(featured), self._thresholds).where("seq IS NOT NULL")
-        self._alerts.append(labelled.where("anomaly_type IS NOT NULL"), batch_id)
-        self._recent_bars.hand_on(_latest(bars, LONG_WINDOW), batch_id)
-        self._recent_featured.hand_on(_latest(featured, LONG_WINDOW - 1), batch_id)
+        side_by_side(
+            self.spark,
+            lambda: self._alerts.append(labelled.where("anomaly_type IS NOT NULL"), batch_id),
+            lambda: self._recent_bars.hand_on(_latest(bars, LONG_WINDOW), batch_id),
+            lambda: self._recent_featured.hand_on(_latest(featured, LONG_WINDOW - 1), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self._alerts.read()

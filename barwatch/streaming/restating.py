@@ -16,6 +16,7 @@ from barwatch.operators import anomalies, cleaning, ingest
 from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds
 from barwatch.operators.features import build_features
 from barwatch.operators.reports import distinct_tickers
+from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.series import Series
 from barwatch.plans.staging import stage
 from barwatch.schemas import BAR_KEY, LONG, REQUEST_KEY, TEXT, TIME
@@ -37,8 +38,12 @@ class RestatingJob(StreamJob):
     def restate(self, tickers: DataFrame, clean: Series) -> None:
         """Replace all rows of ``tickers``, also of those that have none left."""
         scored = stage(anomalies.score_bars(build_features(clean)).to_frame())
-        self.featured.replace(scored, tickers)
-        self.alerts.replace(anomalies.one_alert_per_bar(scored, self._thresholds), tickers)
+        alerts = anomalies.one_alert_per_bar(scored, self._thresholds)
+        side_by_side(
+            self.spark,
+            lambda: self.featured.replace(scored, tickers),
+            lambda: self.alerts.replace(alerts, tickers),
+        )
 
 
 class FeedFeatures(RestatingJob):
