@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from barwatch.jobs.csv_deliveries import score_deliveries
 from barwatch.jobs.daily import DailySettings, run_daily
@@ -18,11 +18,12 @@ from barwatch.operators import ingest
 from barwatch.operators.anomalies import Thresholds
 from barwatch.operators.snapshots import MAX_AGE_HOURS
 from barwatch.queries.catalogue import QUERIES
+from barwatch.schemas import WATCHLISTS
 from barwatch.sinks.database import Database
 from barwatch.sinks.files import write_parquet
 from barwatch.sinks.snapshot_store import SnapshotStore
 from barwatch.sources.csv_lines import read_text_lines
-from barwatch.sources.files import read_bars_parquet
+from barwatch.sources.files import read_bars_parquet, read_parquet
 from barwatch.sources.tables import read_table
 from barwatch.streaming.bars import LateBars, RunningVwap, ValidBars, WeeklyBars
 from barwatch.streaming.fetches import FailureBursts, FetchHealth, FetchRecovery
@@ -62,10 +63,6 @@ def _thresholds(options: argparse.Namespace) -> Thresholds:
     return Thresholds(**{f.name: getattr(options, f.name) for f in dataclasses.fields(Thresholds)})
 
 
-def _watchlists(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
-    return None if options.symbols else read_table(spark, options.data, "watchlists")
-
-
 def _daily(options: argparse.Namespace) -> None:
     """Ingest, clean, derive, detect, load and report, once."""
     spark = _session()
@@ -79,9 +76,9 @@ def _daily(options: argparse.Namespace) -> None:
         max_age_hours=options.max_age_hours,
         database=Database.configured(spark),
     )
+    watchlists = None if options.symbols else read_table(spark, options.data, "watchlists")
     payloads = read_table(spark, options.data, "quote_payloads")
-    store = SnapshotStore(spark, f"{options.out}/snapshots")
-    run_daily(_watchlists(spark, options), payloads, store, settings)
+    run_daily(watchlists, payloads, SnapshotStore(spark, f"{options.out}/snapshots"), settings)
 
 
 def _clear_cache(options: argparse.Namespace) -> None:
@@ -100,18 +97,18 @@ def _csv(options: argparse.Namespace) -> None:
     score_deliveries(read_text_lines(_session(), options.input), options.out, _thresholds(options))
 
 
-def _follow(job: StreamJob, landing_dir: str, options: argparse.Namespace) -> None:
+def _follow(job: StreamJob, options: argparse.Namespace) -> None:
     every = None if options.once else timedelta(hours=options.every_hours)
-    job.start(job.read_landed(landing_dir, options.files_per_batch), every).awaitTermination()
+    job.start(job.read_landed(options.input, options.files_per_batch), every).awaitTermination()
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Keep the featured and alert tables up to date as quote payloads land."""
     spark = _session()
-    watchlists = _watchlists(spark, options)
+    watchlists = None if options.symbols else read_parquet(spark, options.watchlists, WATCHLISTS)
     requests = ingest.choose_requests(spark, watchlists, options.symbols, options.output_size)
     job = QuoteRefresh(spark, options.out, requests, options.as_of, _thresholds(options))
-    _follow(job, f"{options.data}/quote_payloads.parquet", options)
+    _follow(job, options)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -120,7 +117,7 @@ def _stream(options: argparse.Namespace) -> None:
         job = _SCORING_STREAMS[options.job](_session(), options.out, _thresholds(options))
     else:
         job = _PLAIN_STREAMS[options.job](_session(), options.out)
-    _follow(job, options.input, options)
+    _follow(job, options)
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -157,7 +154,6 @@ def _add_symbols(parser: Parser) -> None:
 
 
 def _add_request(parser: Parser) -> None:
-    _add_symbols(parser)
     sizes = ("compact", "full")
     parser.add_argument("--output-size", choices=sizes, default=ingest.DEFAULT_OUTPUT_SIZE)
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="run time, by default now")
@@ -187,14 +183,18 @@ def _parser() -> Parser:
             add_options(added)
         return added
 
-    daily = command("daily", _daily, _add_data, _add_out, _add_request, _add_thresholds)
+    scoring = (_add_out, _add_thresholds)
+    daily = command("daily", _daily, _add_data, *scoring, _add_symbols, _add_request)
     daily.add_argument("--no-cache", action="store_true", help="do not reuse stored snapshots")
     daily.add_argument("--max-age-hours", type=float, default=MAX_AGE_HOURS)
-    command("refresh", _refresh, _add_data, _add_out, _add_request, _add_thresholds, _add_trigger)
+    refresh = command("refresh", _refresh, _add_input, *scoring, _add_request, _add_trigger)
+    wanted = refresh.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--watchlists", help="Parquet table of the watchlists to follow")
+    _add_symbols(wanted)
     command("clear-cache", _clear_cache, _add_out, _add_symbols)
-    command("backfill", _backfill, _add_input, _add_out, _add_thresholds)
-    command("csv", _csv, _add_input, _add_out, _add_thresholds)
-    stream = command("stream", _stream, _add_input, _add_out, _add_thresholds, _add_trigger)
+    command("backfill", _backfill, _add_input, *scoring)
+    command("csv", _csv, _add_input, *scoring)
+    stream = command("stream", _stream, _add_input, *scoring, _add_trigger)
     stream.add_argument("job", choices=[*_PLAIN_STREAMS, *_SCORING_STREAMS])
     query = command("query", _query, _add_data)
     query.add_argument("name", choices=QUERIES, metavar="name")

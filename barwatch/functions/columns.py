@@ -40,10 +40,10 @@ def derive_once(df: DataFrame, name: str, formula: str) -> DataFrame:
 
 def missing_checks(df: DataFrame, names: Iterable[str]) -> list[str]:
     """For each named column, the condition that its value is null or NaN."""
-    floating = {name for name, kind in df.dtypes if kind in ("float", "double")}
+    floating = {quoted(name) for name, kind in df.dtypes if kind in ("float", "double")}
     return [
-        f"({quoted(n)} IS NULL OR isnan({quoted(n)}))" if n in floating else f"({quoted(n)} IS NULL)"
-        for n in names
+        f"({column} IS NULL OR isnan({column}))" if column in floating else f"({column} IS NULL)"
+        for column in map(quoted, names)
     ]
 
 

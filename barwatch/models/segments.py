@@ -58,13 +58,13 @@ def fit_segments(traits: DataFrame, segments: int = SEGMENTS, seed: int = 42) ->
     spread = "IF(min(value) < max(value), stddev_samp(value), 0)"
     values = traits.unpivot([], list(TRAITS), "trait", "value")
     scaling = stage(values.groupBy("trait").agg(*named(mean="avg(value)", deviation=spread)))
-    scaled = dict.fromkeys(TRAITS, "0D")
-    for trait, mean, deviation in scaling.where("deviation > 0").collect():
+    scaled, varying = dict.fromkeys(TRAITS, "0D"), scaling.where("deviation > 0").collect()
+    for trait, mean, deviation in varying:
         scaled[trait] = f"({trait} - {double(mean)}) / {double(deviation)}"
     points = derive(traits, point=f"array({', '.join(scaled.values())})")
 
     nearest = "1"
-    if not traits.isEmpty():
+    if varying:
         nearest = _nearest(_refine(points, _starting_centres(points, segments, seed)))
     assigned = derive(points, segment=nearest)
     centres = assigned.groupBy("segment").agg(*named(tickers="count(*)", centre=_MEAN_POINT))

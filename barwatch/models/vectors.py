@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch.functions.columns import named
+from barwatch.operators.market import known_returns
 from barwatch.plans.ranking import number_rows
 from barwatch.plans.skew import join_lookup
 from barwatch.plans.staging import stage
@@ -41,8 +42,7 @@ class ReturnVectors:
     @classmethod
     def of(cls, daily: DataFrame, min_days: int = MIN_RETURN_DAYS) -> ReturnVectors:
         """Vectors of the tickers with at least ``min_days`` returns that are not all 0."""
-        returns = daily.where("day_return IS NOT NULL").select("ticker", "bar_date", "day_return")
-        returns = stage(returns)
+        returns = stage(known_returns(daily))
         dates = number_rows(returns.select("bar_date").distinct(), ["bar_date"], "day_no")
         calendar = dates.selectExpr("bar_date", "int(day_no - 1) AS day")
         rows = stage(

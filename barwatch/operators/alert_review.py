@@ -15,9 +15,8 @@ from barwatch.functions.windows import Running, lead
 from barwatch.operators.anomalies import (
     PRICE_SPIKE,
     RULES,
-    VOLUME_SHOCK,
     Thresholds,
-    score_bars,
+    detector_volume_ratio,
     zscore_layers,
 )
 from barwatch.operators.cleaning import cap_volume
@@ -93,7 +92,9 @@ def alert_forward_returns(labelled: Series, horizons: Sequence[int] = HORIZONS)
 
 
 @series_operator
-def split_adjusted_spikes(featured: Series, threshold: float = Thresholds.price_zscore) -> DataFrame:
+def split_adjusted_spikes(
+    featured: Series, threshold: float = Thresholds.price_zscore
+) -> DataFrame:
     """Price spikes with their z-score on adjusted closes. A split or dividend is not confirmed."""
     plain_window, plain_score = zscore_layers("close", "mean", "deviation", "z_score")
     window, score = zscore_layers("adj_close", "adj_mean", "adj_deviation", "adj_z_score")
@@ -117,13 +118,12 @@ def hidden_volume_shocks(valid: Series, threshold: float = Thresholds.volume_rat
 
     ``valid`` holds clean bars with their volumes as delivered.
     """
-    fires = exceeds(VOLUME_SHOCK.score, double(threshold))
+    fires = exceeds("volume_ratio", double(threshold))
 
     def scores(bars: Series) -> DataFrame:
-        return score_bars(build_features(bars).keep("close", "volume")).to_frame()
+        scored = detector_volume_ratio(build_features(bars).keep("volume")).to_frame()
+        return scored.selectExpr(*BAR_KEY, "volume", "detector_volume_ratio AS volume_ratio")
 
     uncapped = scores(valid.derive(volume="double(volume)")).where(fires)
     capped = scores(cap_volume(valid)).where(f"{fires} IS NOT TRUE")
-    raw = uncapped.selectExpr(*BAR_KEY, "volume AS raw_volume", f"{VOLUME_SHOCK.score} AS raw_ratio")
-    seen = capped.selectExpr(*BAR_KEY, "volume", f"{VOLUME_SHOCK.score} AS volume_ratio")
-    return raw.join(seen, list(BAR_KEY))
+    return uncapped.toDF(*BAR_KEY, "raw_volume", "raw_ratio").join(capped, list(BAR_KEY))

@@ -67,7 +67,7 @@ ALERT_SUMMARY = ("ticker", "timestamp", "close", "anomaly_type", "severity", "pr
 
 
 def zscore_layers(price: str, mean: str, deviation: str, score: str) -> tuple[Layer, Layer]:
-    """Window layers that add the 20-bar mean, deviation and z-score of a price under these names."""
+    """Window layers that add a price's 20-bar mean, deviation and z-score under these names."""
     return (
         {
             mean: rolling("avg", price, LONG_WINDOW),

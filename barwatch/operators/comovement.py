@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from barwatch.functions.columns import derive, named
 from barwatch.functions.numbers import double
+from barwatch.operators.market import known_returns
 from barwatch.plans.components import connected_components
 from barwatch.plans.skew import join_lookup
 from barwatch.plans.staging import stage
@@ -37,7 +38,7 @@ def watchlist_correlations(
     ticker is constant on those dates.
     """
     histories = (
-        daily.where("day_return IS NOT NULL")
+        known_returns(daily)
         .groupBy("ticker")
         .agg(*named(history="collect_list(struct(unix_date(bar_date) AS day, day_return))"))
         .where(f"size(history) >= {min_days}")

@@ -49,7 +49,8 @@ def ticker_aliases(raw: DataFrame) -> DataFrame:
 def range_violations(clean: DataFrame) -> DataFrame:
     """Opens and closes that lie outside their bar's range, with the excess in percent."""
     prices = clean.unpivot([*BAR_KEY, "low", "high"], ["open", "close"], "field", "price")
-    outside = derive(prices.where("price > high OR price < low"), edge="IF(price > high, high, low)")
+    nearer_edge = "IF(price > high, high, low)"
+    outside = derive(prices.where("price NOT BETWEEN low AND high"), edge=nearer_edge)
     return derive(outside, excess_pct=percent("price - edge", "edge")).drop("edge")
 
 
@@ -105,7 +106,7 @@ def corporate_actions(clean: Series) -> DataFrame:
 
 @series_operator
 def feature_dropouts(clean: Series) -> DataFrame:
-    """Per ticker, how many clean bars never reach the detector, by the first reason that applies."""
+    """Per ticker, how many clean bars never reach the detector, each under its first reason."""
     reasons = {
         "warm_up": f"position <= {LONG_WINDOW}",
         "zero_close": "log_return + returns_20d + volatility_20d IS NULL",

@@ -105,6 +105,5 @@ def density_curve(
         estimate="weight / (n * bandwidth * sqrt(2 * pi()))",
     )
     curve = derive(curve, x=x, density=f"IF(estimate >= {double(_LEAST_DENSITY)}, estimate, 0D)")
-    return curve.selectExpr(
-        "measure", "point_no", "x", "density", f"density * n * (high - low) / {bins} AS scaled_count"
-    )
+    scaled = derive(curve, scaled_count=f"density * n * (high - low) / {bins}")
+    return scaled.select("measure", "point_no", "x", "density", "scaled_count")

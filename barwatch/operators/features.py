@@ -23,6 +23,7 @@ WINDOWS = (SHORT_WINDOW, LONG_WINDOW)
 
 TYPICAL_PRICE = "(high + low + close) / 3"
 TURNOVER = f"{TYPICAL_PRICE} * volume"
+SHARES = "double(volume)"
 VWAP_TOTALS = ("total_turnover", "total_volume")
 
 _DAILY_RETURN = {"daily_return": change("close")}
@@ -82,7 +83,7 @@ def all_returns(bars: Series, periods: Sequence[int] = WINDOWS) -> Series:
 @series_operator
 def vwap(bars: Series) -> Series:
     """Add the volume-weighted typical price since the first bar. It never resets."""
-    totals = _running_totals(TURNOVER, "double(volume)")
+    totals = _running_totals(TURNOVER, SHARES)
     return bars.with_windows(totals, _VWAP).drop(*totals)
 
 
@@ -149,7 +150,7 @@ def _bar_level_indicators(bars: DataFrame) -> DataFrame:
 
 
 @series_operator
-def add_indicators(clean: Series, turnover: str = TURNOVER, volume: str = "double(volume)") -> Series:
+def add_indicators(clean: Series, turnover: str = TURNOVER, volume: str = SHARES) -> Series:
     """Add all indicators, and the sums ``total_turnover`` and ``total_volume`` behind the VWAP.
 
     ``turnover`` and ``volume`` say what a row adds to those sums, which lets a stream resume from

@@ -90,11 +90,12 @@ def match_recoveries(outcomes: DataFrame, within_hours: int = RECOVERY_HOURS) ->
         outcomes, countdown="TIMESTAMP_NTZ '1970-01-01' - fetched_at", usable="status = 'accepted'"
     )
     success = "IF(usable, struct(fetched_at, payload_id), NULL)"
+    in_time = f"next.fetched_at <= fetched_at + INTERVAL {within_hours} HOURS"
     failures = (
         Series.of(backwards, key=REQUEST_KEY, order=["countdown", "usable", "payload_id"])
         .with_windows({"next": Running("min", success)})
         .where("NOT usable")
-        .derive(next=f"IF(next.fetched_at <= fetched_at + INTERVAL {within_hours} HOURS, next, NULL)")
+        .derive(next=f"IF({in_time}, next, NULL)")
     )
     return failures.to_frame().selectExpr(
         *outcomes.columns,

@@ -47,6 +47,11 @@ def daily_bars(clean: Series) -> DataFrame:
     return clean.derive(bar_date="date(timestamp)").summarise(roll_up)
 
 
+def known_returns(daily: DataFrame) -> DataFrame:
+    """Ticker, date and return of the daily bars that have a return."""
+    return daily.where("day_return IS NOT NULL").select("ticker", "bar_date", "day_return")
+
+
 @series_operator
 def alert_days(alerts: Series) -> DataFrame:
     """The dates on which each ticker alerts, and whether a price spike is among the alerts."""
@@ -57,9 +62,8 @@ def alert_days(alerts: Series) -> DataFrame:
 
 def median_returns(daily: DataFrame) -> DataFrame:
     """The exact median return of each date, found by rank so that no task holds a whole date."""
-    returns = daily.where("day_return IS NOT NULL").select("bar_date", "day_return", "ticker")
     middle = (
-        Series.of(returns, key=["bar_date"], order=["day_return", "ticker"])
+        Series.of(known_returns(daily), key=["bar_date"], order=["day_return", "ticker"])
         .with_totals(returns="count(*)")
         .with_windows({"position": ROW_NUMBER})
         .where("2 * position BETWEEN returns AND returns + 2")
@@ -69,7 +73,7 @@ def median_returns(daily: DataFrame) -> DataFrame:
 
 
 def market_breadth(daily: DataFrame, alerting: DataFrame) -> DataFrame:
-    """Per date, how many tickers rose, fell and alerted. ``alerting`` is from :func:`alert_days`."""
+    """Per date, how many tickers rose, fell and alerted, given their :func:`alert_days`."""
     daily = stage(daily.select("ticker", "bar_date", "day_return", "volume"))
     moves = daily.groupBy("bar_date").agg(
         *named(
@@ -127,7 +131,7 @@ def history_gaps(clean: Series, as_of: datetime) -> DataFrame:
 
 def market_beta(daily: DataFrame, min_days: int = MIN_RETURN_DAYS) -> DataFrame:
     """Least-squares line of each ticker's daily return on the mean return of all tickers."""
-    returns = stage(daily.where("day_return IS NOT NULL").select("ticker", "bar_date", "day_return"))
+    returns = stage(known_returns(daily))
     market = returns.groupBy("bar_date").agg(*named(market="avg(day_return)"))
     moments = (
         join_lookup(returns, market, ["bar_date"])

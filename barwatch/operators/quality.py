@@ -25,7 +25,9 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     raw = _delivered(raw)
     before = derive(raw, missing=_missing_cells(raw)).agg(
         *named(
-            rows_in="count(*)", missing_cells="sum(missing)", incomplete_rows="count_if(missing > 0)"
+            rows_in="count(*)",
+            missing_cells="sum(missing)",
+            incomplete_rows="count_if(missing > 0)",
         )
     )
     kept = Series.of(raw).map(cleaning.first_copies).derive(priced=_IN_BAND)

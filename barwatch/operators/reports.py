@@ -134,7 +134,7 @@ def volume_volatility_sample(
 @series_operator
 def ticker_series(bars: Series, column: str = "close") -> DataFrame:
     """One numeric column as a numbered series of points per ticker."""
-    if column not in bars.columns or not isinstance(bars.short.schema[column].dataType, NumericType):
+    if not any(f.name == column and isinstance(f.dataType, NumericType) for f in bars.schema):
         raise ValueError(f"not a numeric column: {column!r}")
     points = bars.derive(value=f"double({quoted(column)})").keep("value")
     numbered = points.with_totals(points="count(*)").with_windows({"point_no": ROW_NUMBER})

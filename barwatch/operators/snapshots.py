@@ -46,7 +46,7 @@ def snapshot_freshness(
 def labelled_bars(manifest: DataFrame, bars: DataFrame) -> DataFrame:
     """The bars of the given entries, labelled with the request and fetch time of their entry."""
     labels = manifest.select("snapshot_id", *REQUEST_KEY, "fetched_at")
-    return join_lookup(bars.drop("ticker"), labels, ["snapshot_id"]).selectExpr(*INGESTED_BARS.names)
+    return join_lookup(bars.drop("ticker"), labels, ["snapshot_id"]).select(*INGESTED_BARS.names)
 
 
 def newer_than_stored(fetches: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def watchlist_alerts(scored: Series, watchlists: DataFrame, profiles: DataFrame)
 def approx_alert_thresholds(
     scored: DataFrame, rarities: Sequence[int] = RARITIES, accuracy: int = 20_000
 ) -> DataFrame:
-    """For each rule, the score that one bar in ``one_in`` exceeds, within ``1 / accuracy`` in rank."""
+    """Per rule, the score that one bar in ``one_in`` exceeds, within ``1 / accuracy`` in rank."""
     pairs = ", ".join(f"'{rule.anomaly_type}', {rule.score}" for rule in RULES)
     scores = scored.selectExpr(f"stack({len(RULES)}, {pairs}) AS (anomaly_type, score)")
     shares = ", ".join(double(1 - 1 / rarity) for rarity in rarities)

@@ -20,6 +20,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwatch.functions.columns import derive, listed, named, require_columns
 from barwatch.functions.windows import SERIES, Nearby, Running
@@ -80,6 +81,10 @@ class Series:
     def columns(self) -> list[str]:
         return self.short.columns
 
+    @property
+    def schema(self) -> StructType:
+        return self.short.schema
+
     def map(self, step: Step) -> Series:
         """Apply a step that keeps unknown columns and never looks at other points of a series."""
         long = None if self.long is None else step(self.long)

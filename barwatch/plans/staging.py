@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(settings.CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
         if not settings.is_local(spark):
-            raise RuntimeError(f"set {settings.CHECKPOINT_DIR} to a folder that all executors share")
+            raise RuntimeError(f"set {settings.CHECKPOINT_DIR} to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="barwatch-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)

@@ -87,7 +87,8 @@ INGEST_QUOTES = f"""
 
 STORED_BARS = f"""
     SELECT {BAR}, output_size, fetched_at
-    FROM snapshot_manifest JOIN (SELECT * EXCLUDE (ticker) FROM snapshot_bars) USING (snapshot_id)"""
+    FROM snapshot_manifest
+    JOIN (SELECT * EXCLUDE (ticker) FROM snapshot_bars) USING (snapshot_id)"""
 
 INGEST_WITH_CACHE = f"""
     WITH fresh AS (
@@ -119,21 +120,22 @@ UPSERT_BAR_HISTORY = f"""
     QUALIFY 1 = row_number() OVER (
         PARTITION BY ticker, timestamp ORDER BY fetched_at DESC, payload_id DESC, entry_key DESC)"""
 
-_BY_FETCH = "by_fetch AS (PARTITION BY ticker, timestamp ORDER BY fetched_at, payload_id, entry_key)"
+_BY_FETCH = "(PARTITION BY ticker, timestamp ORDER BY fetched_at, payload_id, entry_key)"
 
 QUOTE_VERSIONS = f"""
     WITH changes AS (
         SELECT *, (open, high, low, close, adj_close, volume) AS quoted
         FROM ({PARSE_QUOTES}) WHERE reject_reason IS NULL
-        WINDOW {_BY_FETCH} QUALIFY quoted IS DISTINCT FROM lag(quoted) OVER by_fetch)
+        WINDOW by_fetch AS {_BY_FETCH} QUALIFY quoted IS DISTINCT FROM lag(quoted) OVER by_fetch)
     SELECT {BAR}, row_number() OVER by_fetch AS version_no, payload_id,
         fetched_at AS valid_from, lead(fetched_at) OVER by_fetch AS valid_to
-    FROM changes WINDOW {_BY_FETCH}"""
+    FROM changes WINDOW by_fetch AS {_BY_FETCH}"""
 
 RECONCILE_SOURCES = f"""
     WITH quoted AS MATERIALIZED ({UPSERT_BAR_HISTORY}),
     spans AS (
-        SELECT ticker, min(timestamp) AS since, max(timestamp) AS until FROM quoted GROUP BY ticker),
+        SELECT ticker, min(timestamp) AS since, max(timestamp) AS until
+        FROM quoted GROUP BY ticker),
     fed AS (FROM ({CLEAN_BARS}) JOIN spans USING (ticker) WHERE timestamp BETWEEN since AND until)
     SELECT ticker, count(*) FILTER (quoted.close = fed.close) AS matching,
         count(*) FILTER (quoted.ticker = fed.ticker) - matching AS differing,

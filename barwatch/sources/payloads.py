@@ -30,7 +30,6 @@ FETCH_COLUMNS = ("payload_id", "ticker", "output_size", "fetched_at")
 
 # Read as a string, a nested value keeps its JSON text; read as a variant, it keeps its JSON type.
 _OBJECT_SCHEMA = "MAP<STRING, STRING>"
-_MESSAGES_SCHEMA = f"`{ERROR_KEY}` VARIANT, `{NOTE_KEY}` VARIANT"
 _ENTRY_SCHEMA = ", ".join(f"`{field}` VARIANT" for field in ENTRY_FIELDS.values())
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "barwatch: end of body"
@@ -49,6 +48,16 @@ def _number_text(value: str) -> str:
     return f"coalesce({digits_and_dots(_variant_text(value))}, string({value}))"
 
 
+def _last_member(key: str) -> str:
+    return f"try_element_at(filter(map_entries(members), member -> member.key = '{key}'), -1).value"
+
+
+def _message(key: str) -> str:
+    """The last value of a top-level key, if that is a JSON string."""
+    text = _variant_text(f"{_from_json('body', f'`{key}` VARIANT')}.`{key}`")
+    return f"IF(ltrim({text}) = ltrim({_last_member(key)}), {text}, NULL)"
+
+
 def _with_members(payloads: DataFrame) -> DataFrame:
     """Add ``members``, the top level of the body; null unless the body is one JSON object."""
     # Text values that start with a brace get a leading space, so only real objects start with one.
@@ -68,22 +77,19 @@ def open_payloads(payloads: DataFrame) -> DataFrame:
     'unexpected' (no series object) or 'accepted'. ``message`` is the service's text for an error
     or a throttled request, and ``series`` is the JSON text of an accepted series.
     """
-    last_series = f"filter(map_entries(members), member -> member.key = '{SERIES_KEY}')"
-    opened = derive(_with_members(payloads), series=f"try_element_at({last_series}, -1).value")
     opened = derive(
-        opened,
+        derive(_with_members(payloads), series=_last_member(SERIES_KEY)),
         status=f"""CASE WHEN members IS NULL THEN 'malformed'
                         WHEN map_contains_key(members, '{ERROR_KEY}') THEN 'error'
                         WHEN map_contains_key(members, '{NOTE_KEY}') THEN 'throttled'
                         WHEN startswith(series, '{{') THEN 'accepted'
                         ELSE 'unexpected' END""",
     )
-    messages = _from_json("body", _MESSAGES_SCHEMA)
     return opened.selectExpr(
         *FETCH_COLUMNS,
         "status",
-        f"""CASE status WHEN 'error' THEN {_variant_text(f"{messages}.`{ERROR_KEY}`")}
-                        WHEN 'throttled' THEN {_variant_text(f"{messages}.`{NOTE_KEY}`")}
+        f"""CASE status WHEN 'error' THEN {_message(ERROR_KEY)}
+                        WHEN 'throttled' THEN {_message(NOTE_KEY)}
             END AS message""",
         "IF(status = 'accepted', series, NULL) AS series",
     )

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import itertools
 import json
 import math
 import random
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -98,6 +102,31 @@ def values(df: DataFrame, *columns: str, by: str | Sequence[str] = "timestamp")
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextlib.contextmanager
+def stop_after_write(count: int) -> Iterator[None]:
+    """Raise :class:`Stopped` as soon as ``count`` Parquet writes have finished."""
+    write, finished = DataFrameWriter.parquet, itertools.count(1)
+
+    def write_then_stop(*args, **kwargs) -> None:
+        write(*args, **kwargs)
+        if next(finished) == count:
+            raise Stopped
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_then_stop):
+        yield
+
+
 def duckdb_result(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the landed tables of a folder as views."""
     with duckdb.connect() as connection:
