@@ -53,13 +53,33 @@ def log_change(value: str) -> Nearby:
     return Nearby(f"ln(try_divide({value}, {lag(value).sql}))", before=1)
 
 
+def _last(rows: int) -> str:
+    return f"OVER ({SERIES} ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
+
+
 def rolling(aggregate: str, value: str, rows: int) -> Nearby:
     """An aggregate of the last ``rows`` values, this one included; null unless all are there."""
-    frame = f"OVER ({SERIES} ROWS BETWEEN {rows - 1} PRECEDING AND CURRENT ROW)"
+    frame = _last(rows)
     sql = f"IF(count({value}) {frame} = {rows}, {aggregate}({value}) {frame}, NULL)"
     return Nearby(sql, before=rows - 1)
 
 
+def _rolling_arithmetic(aggregate: str, value: str, rows: int) -> str:
+    """As :func:`rolling`, at half the cost: a null turns the result NaN and needs no count."""
+    result = f"{aggregate}(coalesce({value}, double('nan'))) {_last(rows)}"
+    return f"IF(row_number() OVER ({SERIES}) >= {rows}, nanvl({result}, NULL), NULL)"
+
+
+def rolling_mean(value: str, rows: int) -> Nearby:
+    """The mean of the last ``rows`` values; null unless all are there."""
+    return Nearby(f"{_rolling_arithmetic('sum', value, rows)} / {rows}", before=rows - 1)
+
+
+def rolling_deviation(value: str, rows: int) -> Nearby:
+    """The sample standard deviation of the last ``rows`` values, exactly 0 if they are equal."""
+    return Nearby(_rolling_arithmetic("stddev_samp", value, rows), before=rows - 1)
+
+
 def upcoming(aggregate: str, value: str, rows: int) -> Nearby:
     """An aggregate of the next ``rows`` values, this one excluded; null unless all are there."""
     frame = f"OVER ({SERIES} ROWS BETWEEN 1 FOLLOWING AND {rows} FOLLOWING)"

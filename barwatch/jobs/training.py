@@ -45,7 +45,7 @@ def train_volatility_forecast(featured: Series, cutoff: datetime, out_dir: str)
 @series_operator
 def train_alert_risk(featured: Series, cutoff: datetime, out_dir: str) -> DataFrame:
     """Fit on what was known before ``cutoff``, and score and grade the bars from then on."""
-    examples = stage(alert_risk.risk_examples(score_bars(featured).map(label_bars)))
+    examples = stage(alert_risk.risk_examples(featured))
     path = f"{out_dir}/risk_model"
     alert_risk.fit_risk_model(examples, cutoff).write().overwrite().save(path)
     model = PipelineModel.load(path)

@@ -15,7 +15,13 @@ from barwatch.functions.columns import derive, named
 from barwatch.functions.numbers import double
 from barwatch.functions.times import moment
 from barwatch.functions.windows import ROW_NUMBER, Running, lead, upcoming
-from barwatch.operators.anomalies import PRICE_SPIKE, VOLUME_SHOCK
+from barwatch.operators.anomalies import (
+    PRICE_SPIKE,
+    RULE_INPUTS,
+    VOLUME_SHOCK,
+    label_bars,
+    score_bars,
+)
 from barwatch.operators.features import LONG_WINDOW
 from barwatch.plans.series import Series, series_operator
 
@@ -30,6 +36,14 @@ def _log_ratio(a: str, b: str) -> str:
     return _clamp(f"ln(({a} + 1e-6) / ({b} + 1e-6))", -3, 3)
 
 
+_INDICATORS = (
+    "volatility_5d",
+    "volatility_20d",
+    "volume_ma_5",
+    "volume_ma_20",
+    "volume_ratio",
+    "high_low_range",
+)
 _EVENT = f"({PRICE_SPIKE.reported} OR {VOLUME_SHOCK.reported})"
 _RELATIVE_VOLUME = _clamp("volume_ratio", 0, LONG_WINDOW)
 _BAND = "price_std_20 / close"
@@ -50,8 +64,9 @@ INPUTS = {
 
 
 @series_operator
-def risk_examples(labelled: Series) -> DataFrame:
+def risk_examples(featured: Series) -> DataFrame:
     """The inputs of each bar, its ``label`` (null near the end) and when that is known."""
+    labelled = score_bars(featured.keep(*RULE_INPUTS, *_INDICATORS)).map(label_bars)
     examples = labelled.with_windows(
         {
             "bars_so_far": ROW_NUMBER,

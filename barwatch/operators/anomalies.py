@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barwatch.functions.columns import derive
 from barwatch.functions.numbers import double, exceeds, snap_to_zero
-from barwatch.functions.windows import rolling
+from barwatch.functions.windows import rolling_deviation, rolling_mean
 from barwatch.operators.features import LONG_WINDOW
 from barwatch.plans.ranking import number_rows
 from barwatch.plans.series import Layer, Series, series_operator
@@ -69,16 +69,13 @@ ALERT_SUMMARY = ("ticker", "timestamp", "close", "anomaly_type", "severity", "pr
 def zscore_layers(price: str, mean: str, deviation: str, score: str) -> tuple[Layer, Layer]:
     """Window layers that add a price's 20-bar mean, deviation and z-score under these names."""
     return (
-        {
-            mean: rolling("avg", price, LONG_WINDOW),
-            deviation: rolling("stddev_samp", price, LONG_WINDOW),
-        },
+        {mean: rolling_mean(price, LONG_WINDOW), deviation: rolling_deviation(price, LONG_WINDOW)},
         {score: snap_to_zero(f"try_divide({price} - {mean}, {deviation})")},
     )
 
 
 _PRICE_WINDOW, _PRICE_SCORE = zscore_layers("close", "price_ma_20", "price_std_20", "z_score")
-_VOLUME_WINDOW = {"detector_volume_ma": rolling("avg", "volume", LONG_WINDOW)}
+_VOLUME_WINDOW = {"detector_volume_ma": rolling_mean("volume", LONG_WINDOW)}
 _VOLUME_SCORE = {"detector_volume_ratio": "try_divide(volume, detector_volume_ma)"}
 
 

@@ -1,7 +1,8 @@
 """Which of the tickers that are watched together also move together.
 
-The pairs of a watchlist are never shuffled with their returns. A list is cut into blocks, each
-ticker's returns travel once per block of its list, and a task correlates two blocks at a time.
+The pairs of a watchlist are never shuffled with their returns. Lists with the same symbols are
+worked out once. A list is cut into blocks, each ticker's returns travel once per block of its list,
+and a task correlates two blocks at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ MIN_COMMON_DAYS = 20
 LINK_CORRELATION = 0.7
 BLOCK_TICKERS = 64
 
+_PAIRS = "ticker_a string, ticker_b string, copies bigint, days bigint, pearson double"
 _PAIRS_AT_ONCE = 64
 # Years of daily returns take about as much room as this many narrow rows.
 _HISTORY_WIDTH = 100
@@ -44,9 +46,14 @@ def watchlist_correlations(
         .where(f"size(history) >= {min_days}")
         .selectExpr("ticker", "history.day AS days", "history.day_return AS returns")
     )
-    lists = derive(watchlists, symbols="array_sort(array_distinct(array_compact(symbols)))")
+    lists = (
+        derive(watchlists, symbols="array_sort(array_distinct(array_compact(symbols)))")
+        .groupBy("symbols")
+        .agg(*named(watchlist_id="min(watchlist_id)", copies="count(*)"))
+    )
     members = lists.selectExpr(
         "watchlist_id",
+        "copies",
         f"(size(symbols) - 1) DIV {block_tickers} AS last_block",
         "posexplode(symbols) AS (position, ticker)",
     )
@@ -56,17 +63,10 @@ def watchlist_correlations(
         other="explode(sequence(0, last_block))",
     )
     tile = {"first_block": "least(block, other)", "second_block": "greatest(block, other)"}
-    pairs = (
-        derive(members, **tile)
-        .groupBy("watchlist_id", *tile)
-        .applyInArrow(
-            _correlate_tile, "ticker_a string, ticker_b string, days bigint, pearson double"
-        )
-    )
-    return (
-        pairs.where(f"days >= {min_days}")
-        .groupBy("ticker_a", "ticker_b")
-        .agg(*named(shared_lists="count(*)", common_days="min(days)", correlation="min(pearson)"))
+    tiles = derive(members, **tile).groupBy("watchlist_id", *tile)
+    pairs = tiles.applyInArrow(_correlate_tile, _PAIRS).where(f"days >= {min_days}")
+    return pairs.groupBy("ticker_a", "ticker_b").agg(
+        *named(shared_lists="sum(copies)", common_days="min(days)", correlation="min(pearson)")
     )
 
 
@@ -89,6 +89,7 @@ def _correlate_tile(tile: pa.Table) -> pa.Table:
         {
             "ticker_a": tile["ticker"].take(first),
             "ticker_b": tile["ticker"].take(second),
+            "copies": tile["copies"].take(first),
             "days": common,
             "pearson": pa.array(pearson, from_pandas=True),
         }

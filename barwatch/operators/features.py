@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 
 from barwatch.functions.columns import derive, quoted, require_columns
 from barwatch.functions.numbers import percent, snap_to_zero
-from barwatch.functions.windows import Running, change, log_change, rolling
+from barwatch.functions.windows import (
+    Running,
+    change,
+    log_change,
+    rolling,
+    rolling_deviation,
+    rolling_mean,
+)
 from barwatch.plans.series import Layer, Series, series_operator
 from barwatch.schemas import INDICATORS
 
@@ -31,9 +38,9 @@ _LOG_RETURN = {"log_return": log_change("close")}
 _VWAP = {"vwap": "try_divide(total_turnover, total_volume)"}
 
 
-def premium_over_vwap(price: str) -> str:
-    """Signed distance of a price from the ``vwap`` column, in percent."""
-    return snap_to_zero(percent(f"{price} - vwap", "vwap"))
+def premium(price: str, average: str) -> str:
+    """Signed distance of a price from an average price, in percent."""
+    return snap_to_zero(percent(f"{price} - {average}", average))
 
 
 def _period_returns(periods: Sequence[int]) -> Layer:
@@ -45,11 +52,11 @@ def _running_totals(turnover: str, volume: str) -> Layer:
 
 
 def _volatility(windows: Sequence[int]) -> Layer:
-    return {f"volatility_{n}d": rolling("stddev_samp", "daily_return", n) for n in windows}
+    return {f"volatility_{n}d": rolling_deviation("daily_return", n) for n in windows}
 
 
 def _volume_averages(windows: Sequence[int]) -> Layer:
-    return {f"volume_ma_{n}": rolling("avg", "volume", n) for n in windows}
+    return {f"volume_ma_{n}": rolling_mean("volume", n) for n in windows}
 
 
 def _channel(n: int) -> Layer:
@@ -112,7 +119,7 @@ def typical_price(bars: DataFrame) -> DataFrame:
 
 def vwap_premium(bars: DataFrame) -> DataFrame:
     """Add the signed distance of the close from ``vwap``, in percent."""
-    return derive(bars, vwap_premium=premium_over_vwap("close"))
+    return derive(bars, vwap_premium=premium("close", "vwap"))
 
 
 def volume_ratio(bars: DataFrame, window: int = LONG_WINDOW) -> DataFrame:

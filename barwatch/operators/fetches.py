@@ -23,60 +23,50 @@ STATUS_COUNTERS = {
     "unexpected": "unexpected",
     "malformed": "malformed",
 }
+# How the counts of an hour, and the parts of a burst, add up.
+HOUR_TOTALS = {
+    **{name: f"sum({name})" for name in ("payloads", *STATUS_COUNTERS.values())},
+    "failure_share": "sum(payloads - accepted) / sum(payloads)",
+}
+BURST_TOTALS = {
+    "started_at": "min(started_at)",
+    "ended_at": "max(ended_at)",
+    "failures": "sum(failures)",
+    "throttled": "sum(throttled)",
+}
 
 
-def hourly_health(outcomes: DataFrame) -> DataFrame:
-    """Payloads per clock hour and status, and the share that failed. Works on a stream."""
-    counts = {name: f"count_if(status = '{status}')" for status, name in STATUS_COUNTERS.items()}
-    hours = (
-        derive(outcomes, hour_start=floor_minutes("fetched_at", 60))
-        .groupBy("hour_start")
-        .agg(*named(payloads="count(*)", **counts))
-    )
-    return derive(hours, failure_share="(payloads - accepted) / payloads")
+def hourly_counts(outcomes: DataFrame) -> DataFrame:
+    """Each outcome as a count of one under its clock hour and status."""
+    counts = {name: f"bigint(status = '{status}')" for status, name in STATUS_COUNTERS.items()}
+    return derive(outcomes, hour_start=floor_minutes("fetched_at", 60), payloads="1L", **counts)
 
 
-def failure_slots(outcomes: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
-    """Failures per ticker and slot of the clock. Works on a stream.
+def single_failures(outcomes: DataFrame) -> DataFrame:
+    """Each failure as a burst of one, with its ``slot`` of the clock.
 
-    A slot is as long as the gap that ends a burst, so its failures all belong to one burst.
+    A slot is as long as the pause that ends a burst, so its failures all belong to one burst.
     """
-    failures = outcomes.where("status <> 'accepted'")
-    return (
-        derive(failures, slot=floor_minutes("fetched_at", gap_minutes))
-        .groupBy("ticker", "slot")
-        .agg(
-            *named(
-                started_at="min(fetched_at)",
-                ended_at="max(fetched_at)",
-                failures="count(*)",
-                throttled="count_if(status = 'throttled')",
-            )
-        )
+    return outcomes.where("status <> 'accepted'").selectExpr(
+        "ticker",
+        f"{floor_minutes('fetched_at', BURST_GAP_MINUTES)} AS slot",
+        "fetched_at AS started_at",
+        "fetched_at AS ended_at",
+        "1L AS failures",
+        "bigint(status = 'throttled') AS throttled",
     )
 
 
-def failure_bursts(slots: DataFrame, gap_minutes: int = BURST_GAP_MINUTES) -> DataFrame:
-    """Join :func:`failure_slots` into bursts, which end at a pause of more than ``gap_minutes``.
+def failure_bursts(slots: DataFrame) -> DataFrame:
+    """Join the totals of each ticker's slots into bursts, which end at a longer pause.
 
     The clock limits the slots of a ticker, however often it fails, so a plain window is safe.
     """
     in_order = "OVER (PARTITION BY ticker ORDER BY slot)"
-    paused = f"started_at > lag(ended_at) {in_order} + INTERVAL {gap_minutes} MINUTES"
+    paused = f"started_at > lag(ended_at) {in_order} + INTERVAL {BURST_GAP_MINUTES} MINUTES"
     marked = derive(slots, opens_burst=f"int(({paused}) IS TRUE)")
-    return (
-        derive(marked, burst=f"sum(opens_burst) {in_order}")
-        .groupBy("ticker", "burst")
-        .agg(
-            *named(
-                started_at="min(started_at)",
-                ended_at="max(ended_at)",
-                failures="sum(failures)",
-                throttled="sum(throttled)",
-            )
-        )
-        .drop("burst")
-    )
+    numbered = derive(marked, burst=f"sum(opens_burst) {in_order}")
+    return numbered.groupBy("ticker", "burst").agg(*named(**BURST_TOTALS)).drop("burst")
 
 
 def match_recoveries(outcomes: DataFrame, within_hours: int = RECOVERY_HOURS) -> DataFrame:

@@ -91,10 +91,12 @@ def repaired_bars(raw: DataFrame) -> DataFrame:
 
 def duplicate_conflicts(raw: DataFrame) -> DataFrame:
     """Bars delivered with differing values, where keeping the first copy discards a correction."""
-    versions = (
-        cleaning.drop_incomplete(_delivered(raw))
-        .groupBy(*BAR_KEY, *BAR_VALUES)
-        .agg(*named(rows="count(*)", earliest="min(seq)", latest="max(seq)"))
+    return Series.of(_delivered(raw)).map(cleaning.drop_incomplete).summarise(_conflicts)
+
+
+def _conflicts(copies: DataFrame) -> DataFrame:
+    versions = copies.groupBy(*BAR_KEY, *BAR_VALUES).agg(
+        *named(rows="count(*)", earliest="min(seq)", latest="max(seq)")
     )
     bars = versions.groupBy(*BAR_KEY).agg(
         *named(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,11 +38,9 @@ def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> Data
     ordered = stage(
         derive(ordered, _part="spark_partition_id()", _id="monotonically_increasing_id()")
     )
-    parts = ordered.groupBy("_part").agg(*named(rows="count(*)", first_id="min(_id)"))
-    shifts, rows_before = [], 0
-    for part, rows, first_id in sorted(parts.collect()):
-        shifts.append(f"({part}, {rows_before + 1 - first_id}L)")
-        rows_before += rows
-    shifts = df.sparkSession.sql(f"VALUES {', '.join(shifts) or '(0, 0L)'} AS t(_part, _shift)")
+    parts = ordered.groupBy("_part").agg(*named(rows="count(*)", last_id="max(_id)"))
+    parts = parts.toArrow().sort_by("_part")
+    shift = parts["rows"].to_numpy().cumsum() - parts["last_id"].to_numpy()
+    shifts = df.sparkSession.createDataFrame(pa.table({"_part": parts["_part"], "_shift": shift}))
     numbered = derive(ordered.join(F.broadcast(shifts), "_part"), **{name: "_id + _shift"})
     return numbered.select(name, *df.columns)

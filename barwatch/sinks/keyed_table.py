@@ -70,13 +70,13 @@ class KeyedTable:
         can_shrink = keys is not None
         keys = keys if can_shrink else rows
         touched = self._touched_buckets(keys)
-        kept = self._read_buckets(touched).join(keys.select(*self.key), self.key, "left_anti")
-        content = kept.unionByName(rows.selectExpr(*self.schema.names))
-        emptied = set()
-        if can_shrink and touched:
-            emptied = touched - self._buckets_of(rows)
-            emptied = emptied and emptied - self._buckets_of(kept)
-        self._write(content, "dynamic")
+        kept = self._read_buckets(touched)
+        if touched:
+            kept = join_lookup(kept, keys.select(*self.key).distinct(), self.key, "left_anti")
+        emptied = touched - self._buckets_of(rows) if can_shrink and touched else set()
+        if emptied:
+            emptied -= self._buckets_of(kept)
+        self._write(kept.unionByName(rows.selectExpr(*self.schema.names)), "dynamic")
         # A dynamic overwrite leaves a partition alone when it has no rows for it.
         for bucket in emptied:
             nothing = empty_frame(self.spark, self.schema)
@@ -102,7 +102,7 @@ class KeyedTable:
 
     def _touched_buckets(self, rows: DataFrame) -> set[int]:
         stored = self._stored_buckets()
-        return stored and stored & self._buckets_of(rows)
+        return stored & self._buckets_of(rows) if stored else set()
 
     def _read_buckets(self, buckets: set[int]) -> DataFrame:
         if not buckets:

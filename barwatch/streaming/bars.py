@@ -9,9 +9,10 @@ from barwatch.functions.columns import derive, named
 from barwatch.functions.times import micros_between, start_of_week
 from barwatch.functions.windows import Running
 from barwatch.operators.cleaning import drop_incomplete, tidy_prices
-from barwatch.operators.features import TURNOVER, premium_over_vwap
+from barwatch.operators.features import TURNOVER, premium
 from barwatch.plans.series import Series
 from barwatch.schemas import BAR_KEY, BAR_VALUES, DATE, DOUBLE, LONG, RAW_BARS, TEXT, TIME, schema
+from barwatch.streaming.dedupe import first_arrivals
 from barwatch.streaming.job import StreamJob
 from barwatch.streaming.storage import BatchLog, Carry, add_to_totals
 
@@ -39,22 +40,34 @@ WEEKLY_BARS = schema(
     batch_id=LONG,
 )
 
+_VWAP = "try_divide(sum(turnover), sum(total_volume))"
+_LAST_CLOSE = "max_by(last_close, last_timestamp)"
+_VWAP_TOTALS = {
+    "bars": "sum(bars)",
+    "total_volume": "sum(total_volume)",
+    "turnover": "sum(turnover)",
+    "vwap": _VWAP,
+    "last_timestamp": "max(last_timestamp)",
+    "last_close": _LAST_CLOSE,
+    "vwap_premium": premium(_LAST_CLOSE, _VWAP),
+}
+_WEEK_TOTALS = {
+    "open": "min_by(open, opened_at)",
+    "high": "max(high)",
+    "low": "min(low)",
+    "close": "max_by(close, closed_at)",
+    "volume": "sum(volume)",
+    "bars": "sum(bars)",
+    "opened_at": "min(opened_at)",
+    "closed_at": "max(closed_at)",
+}
 
-def valid_bar_stream(feed: DataFrame) -> DataFrame:
-    """Each valid bar of a streaming feed once, in the batch that brings its first complete copy.
 
-    ``dropDuplicates`` would keep an arbitrary copy from within a batch, so the state is an
-    aggregate per bar instead. A resend touches that aggregate again; ``current_timestamp`` is the
-    logged time of the batch and tells such an update from a first appearance.
-    """
-    first_copy = named(
-        **{name: f"min_by({name}, seq)" for name in ("loaded_at", *BAR_VALUES)},
-        seq="min(seq)",
-        is_new="min(batch_time) = max(batch_time)",
-    )
-    copies = derive(drop_incomplete(feed), batch_time="current_timestamp()")
-    bars = copies.groupBy(*BAR_KEY).agg(*first_copy)
-    return tidy_prices(bars.where("is_new")).selectExpr(*RAW_BARS.names)
+def valid_bar_stream(feed: DataFrame) -> DataFrame:
+    """Each valid bar of a streaming feed, in the batch that brings its first complete copy."""
+    first_copy = {name: f"min_by({name}, seq)" for name in ("loaded_at", *BAR_VALUES)}
+    bars = first_arrivals(drop_incomplete(feed), BAR_KEY, seq="min(seq)", **first_copy)
+    return tidy_prices(bars).selectExpr(*RAW_BARS.names)
 
 
 class ValidBarJob(StreamJob):
@@ -96,26 +109,11 @@ class RunningVwap(ValidBarJob):
             "timestamp AS last_timestamp",
             "close AS last_close",
         )
-        add_to_totals(self._tickers, bars, batch_id, self._roll_up)
+        add_to_totals(self._tickers, bars, batch_id, _VWAP_TOTALS)
 
     def result(self) -> DataFrame:
         return self._tickers.read().drop("turnover", "batch_id")
 
-    @staticmethod
-    def _roll_up(parts: DataFrame) -> DataFrame:
-        totals = parts.groupBy("ticker").agg(
-            *named(
-                bars="sum(bars)",
-                total_volume="sum(total_volume)",
-                turnover="sum(turnover)",
-                vwap="try_divide(sum(turnover), sum(total_volume))",
-                last_timestamp="max(last_timestamp)",
-                last_close="max_by(last_close, last_timestamp)",
-                batch_id="max(batch_id)",
-            )
-        )
-        return derive(totals, vwap_premium=premium_over_vwap("last_close"))
-
 
 class WeeklyBars(ValidBarJob):
     """Keeps one bar per ticker and week. A late bar updates its own week, however late."""
@@ -134,27 +132,11 @@ class WeeklyBars(ValidBarJob):
             opened_at="timestamp",
             closed_at="timestamp",
         )
-        add_to_totals(self._weeks, bars, batch_id, self._roll_up)
+        add_to_totals(self._weeks, bars, batch_id, _WEEK_TOTALS)
 
     def result(self) -> DataFrame:
         return self._weeks.read().drop("opened_at", "closed_at", "batch_id")
 
-    @staticmethod
-    def _roll_up(parts: DataFrame) -> DataFrame:
-        return parts.groupBy("ticker", "week_start").agg(
-            *named(
-                open="min_by(open, opened_at)",
-                high="max(high)",
-                low="min(low)",
-                close="max_by(close, closed_at)",
-                volume="sum(volume)",
-                bars="sum(bars)",
-                opened_at="min(opened_at)",
-                closed_at="max(closed_at)",
-                batch_id="max(batch_id)",
-            )
-        )
-
 
 def well_dated(bars: DataFrame) -> DataFrame:
     """Leave out bars dated after their own arrival, which would make all later bars look late."""

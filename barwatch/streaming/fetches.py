@@ -9,76 +9,72 @@ from barwatch.operators import fetches
 from barwatch.plans.skew import join_lookup
 from barwatch.plans.staging import stage
 from barwatch.schemas import DATE, DOUBLE, LONG, QUOTE_PAYLOADS, REQUEST_KEY, TEXT, TIME, schema
-from barwatch.sources.payloads import FETCH_COLUMNS, open_payloads
+from barwatch.sources.payloads import open_payloads
+from barwatch.streaming.dedupe import first_arrivals
 from barwatch.streaming.job import StreamJob
+from barwatch.streaming.storage import add_to_totals
 
 HOURLY_HEALTH = schema(
     hour_start=TIME,
     payloads=LONG,
     **dict.fromkeys(fetches.STATUS_COUNTERS.values(), LONG),
     failure_share=DOUBLE,
+    batch_id=LONG,
 )
 BURSTS = schema(ticker=TEXT, started_at=TIME, ended_at=TIME, failures=LONG, throttled=LONG)
 OUTCOMES = schema(payload_id=LONG, ticker=TEXT, output_size=TEXT, fetched_at=TIME, status=TEXT)
 RECOVERIES = schema(OUTCOMES, recovery_id=LONG, wait_seconds=DOUBLE)
 
 
-def outcome_stream(payloads: DataFrame) -> DataFrame:
-    """The status of each payload, once. Only ids are kept as state, never bodies."""
-    return open_payloads(payloads).select(*FETCH_COLUMNS, "status").dropDuplicates(["payload_id"])
+class OutcomeJob(StreamJob):
+    """A job whose batches are the status of each new payload. Bodies are never kept as state."""
 
+    source_schema = QUOTE_PAYLOADS
 
-class FetchHealth(StreamJob):
-    """Keeps hourly counts of usable, throttled and failed responses."""
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return first_arrivals(open_payloads(stream), OUTCOMES.names)
 
-    source_schema = QUOTE_PAYLOADS
+
+class FetchHealth(OutcomeJob):
+    """Keeps hourly counts of usable, throttled and failed responses."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._hours = self.table("hourly_health", HOURLY_HEALTH, ["hour_start"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return fetches.hourly_health(outcome_stream(stream))
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._hours.replace(batch)
+        add_to_totals(self._hours, fetches.hourly_counts(batch), batch_id, fetches.HOUR_TOTALS)
 
     def result(self) -> DataFrame:
-        return self._hours.read()
+        return self._hours.read().drop("batch_id")
 
 
-class FailureBursts(StreamJob):
+class FailureBursts(OutcomeJob):
     """Keeps each symbol's failed fetches grouped into bursts. A late failure can join two."""
 
-    source_schema = QUOTE_PAYLOADS
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        slots = schema(BURSTS, slot=TIME)
+        slots = schema(BURSTS, slot=TIME, batch_id=LONG)
         self._slots = self.table("failure_slots", slots, ["ticker", "slot"], cluster_by=["ticker"])
         self._bursts = self.table("failure_bursts", BURSTS, ["ticker"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return fetches.failure_slots(outcome_stream(stream))
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._slots.replace(batch)
-        slots = self._slots.lookup(batch.select("ticker"))
+        failures = fetches.single_failures(batch)
+        add_to_totals(self._slots, failures, batch_id, fetches.BURST_TOTALS)
+        slots = self._slots.lookup(failures.select("ticker"))
         self._bursts.replace(stage(fetches.failure_bursts(slots)))
 
     def result(self) -> DataFrame:
         return self._bursts.read()
 
 
-class FetchRecovery(StreamJob):
+class FetchRecovery(OutcomeJob):
     """Keeps every failed fetch matched with the retry that made up for it, if there is one yet.
 
     A retry counts for 24 hours. A payload can thus change only the failures of its own request on
     its own and the previous date, and only those are matched again.
     """
 
-    source_schema = QUOTE_PAYLOADS
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         by_date = {"key": ["payload_id"], "cluster_by": ["fetch_date"]}
@@ -86,7 +82,7 @@ class FetchRecovery(StreamJob):
         self._recoveries = self.table("recoveries", schema(RECOVERIES, fetch_date=DATE), **by_date)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return derive(outcome_stream(stream), fetch_date="date(fetched_at)")
+        return derive(super().prepare(stream), fetch_date="date(fetched_at)")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         def request_dates(days_ahead: int) -> DataFrame:

@@ -15,12 +15,13 @@ from barwatch.sinks.keyed_table import KeyedTable
 from barwatch.sources.files import read_parquet
 
 # A resend counts however late it comes, so no watermark may expire state. RocksDB keeps that state
-# on disk and uploads only its changes.
+# on disk, uploads only its changes, and saves a lookup per row if it need not count them.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -67,7 +68,8 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
-        with _defaults(self.spark, _STATE_ON_DISK):
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with _defaults(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}):
             return writer.start()
 
     def table(

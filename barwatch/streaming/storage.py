@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barwatch.functions.columns import derive, empty_frame
+from barwatch.functions.columns import derive, empty_frame, named
 from barwatch.plans.staging import stage
 from barwatch.sinks.keyed_table import KeyedTable
 from barwatch.sources.files import list_folder, read_parquet
@@ -56,16 +56,18 @@ class Carry:
 
 
 def add_to_totals(
-    table: KeyedTable, rows: DataFrame, batch_id: int, roll_up: Callable[[DataFrame], DataFrame]
+    table: KeyedTable, rows: DataFrame, batch_id: int, totals: Mapping[str, str]
 ) -> None:
-    """Fold ``rows`` into a table of totals, skipping the totals that include this batch already.
+    """Fold ``rows`` into a table with one row per key, skipping keys that have this batch already.
 
-    ``roll_up`` aggregates rows in the table's layout by its key and keeps their greatest
-    ``batch_id``.
+    ``totals`` gives the aggregate behind each column, and must apply to rows and to stored totals
+    alike. The table's column ``batch_id`` records the last batch that each row includes.
     """
+    aggregates = named(**totals, batch_id="max(batch_id)")
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        included = stored.where(f"batch_id = {batch_id}")
-        return roll_up(stored.unionByName(new.join(included, table.key, "left_anti")))
+        missing = new.join(stored.where(f"batch_id = {batch_id}"), table.key, "left_anti")
+        return stored.unionByName(missing).groupBy(*table.key).agg(*aggregates)
 
-    table.merge(stage(roll_up(derive(rows, batch_id=f"{batch_id}L"))), combine)
+    stamped = derive(rows, batch_id=f"{batch_id}L")
+    table.merge(stage(stamped.groupBy(*table.key).agg(*aggregates)), combine)

@@ -6,13 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from barwatch import build_features, score_bars
+from barwatch import build_features
 from barwatch.models import alert_risk, forecast, outliers, segments
 from barwatch.models.factor import fit_market_factor
 from barwatch.models.peers import similar_tickers
 from barwatch.models.regimes import fit_regimes
 from barwatch.models.vectors import ReturnVectors
-from barwatch.operators.anomalies import label_bars
 from barwatch.queries import alerts_sql, market_sql, models
 from barwatch.queries.inputs import TRAINING_CUTOFF
 from tests.support import (
@@ -101,8 +100,8 @@ def test_risk_is_calibrated_and_beats_chance_on_held_out_bars(spark, data_dir, b
 
 def test_risk_inputs_do_not_look_ahead(spark):
     def inputs(walk: list[dict]) -> list:
-        labelled = label_bars(score_bars(build_features(feed(spark, walk))))
-        return values(alert_risk.risk_examples(labelled), *alert_risk.INPUTS)
+        examples = alert_risk.risk_examples(build_features(feed(spark, walk)))
+        return values(examples, *alert_risk.INPUTS)
 
     walk = random_walk("AAA", 120, seed=4)
     assert inputs(walk[:80]) == inputs(walk)[:60]
