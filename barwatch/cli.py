@@ -56,7 +56,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("barwatch").getOrCreate()
+    # Without this, a stream that runs for months would pile up its intermediate results.
+    tidy = {"spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.builder.appName("barwatch").config(map=tidy).getOrCreate()
 
 
 def _thresholds(options: argparse.Namespace) -> Thresholds:

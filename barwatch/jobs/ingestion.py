@@ -51,8 +51,12 @@ def fetch_requests(payloads: DataFrame, requests: DataFrame, out_dir: str) -> Fe
 
 
 def store_raw_bars(bars: DataFrame, out_dir: str) -> DataFrame:
-    """Write the bars as CSV and Parquet, ordered by ticker and time."""
-    return publish(bars, f"{out_dir}/raw_bars", BAR_KEY)
+    """Write the bars as CSV and Parquet, ordered by ticker and time.
+
+    Copies of a bar are ordered by their other columns, which lets the sort split a crowd of them.
+    """
+    others = [name for name in bars.columns if name not in BAR_KEY]
+    return publish(bars, f"{out_dir}/raw_bars", [*BAR_KEY, *others])
 
 
 def ingest_payloads(

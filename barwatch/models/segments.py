@@ -28,8 +28,8 @@ _MEAN_POINT = f"array({', '.join(f'avg(point[{i}])' for i in range(len(TRAITS)))
 _FINE_CLUSTERS_PER_SEGMENT = 12
 _RESTARTS = 60
 _MAX_PASSES = 50
-# Refinement stops once no more than this share of the tickers changes its segment in a pass.
-_SETTLED_SHARE = 0.004
+# Refinement stops once at most this share of the tickers is nearer to another segment's mean.
+_MISPLACED_SHARE = 0.004
 
 
 @dataclass(frozen=True)
@@ -63,10 +63,8 @@ def fit_segments(traits: DataFrame, segments: int = SEGMENTS, seed: int = 42) ->
         scaled[trait] = f"({trait} - {double(mean)}) / {double(deviation)}"
     points = derive(traits, point=f"array({', '.join(scaled.values())})")
 
-    nearest = "1"
-    if varying:
-        nearest = _nearest(_refine(points, _starting_centres(points, segments, seed)))
-    assigned = derive(points, segment=nearest)
+    segment = _refine(points, _starting_centres(points, segments, seed)) if varying else "1"
+    assigned = derive(points, segment=segment)
     centres = assigned.groupBy("segment").agg(*named(tickers="count(*)", centre=_MEAN_POINT))
     distance = f"sqrt({_squared_distance(f'centre[{i}]' for i in range(len(TRAITS)))})"
     members = join_lookup(assigned, centres, ["segment"])
@@ -119,12 +117,13 @@ def _weighted_kmeans(
     return float(weights @ squared_distances(centres).min(axis=1)), centres
 
 
-def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iteration over all points, one aggregation per pass."""
+def _refine(points: DataFrame, centres: np.ndarray) -> str:
+    """Lloyd's iteration, one aggregation per pass. Returns the formula for a point's segment."""
     previous = "0"
     for _ in range(_MAX_PASSES):
+        nearest = _nearest(centres)
         clusters = (
-            derive(points, segment=_nearest(centres), gap=f"array_min({_distances(centres)})")
+            derive(points, segment=nearest, gap=f"array_min({_distances(centres)})")
             .groupBy("segment")
             .agg(
                 *named(
@@ -136,12 +135,11 @@ def _refine(points: DataFrame, centres: np.ndarray) -> np.ndarray:
             )
             .collect()
         )
-        moved, tickers = sum(c.moved for c in clusters), sum(c.tickers for c in clusters)
-        if len(clusters) == len(centres) and moved <= _SETTLED_SHARE * tickers:
-            break
-        previous = _nearest(centres)
+        if sum(c.moved for c in clusters) <= _MISPLACED_SHARE * sum(c.tickers for c in clusters):
+            return previous
+        previous = nearest if len(clusters) == len(centres) else "0"
         # A segment that has lost all its tickers starts again from the worst served one.
         centres = np.tile(max(c.farthest for c in clusters).point, (len(centres), 1))
         for cluster in clusters:
             centres[cluster.segment - 1] = cluster.centre
-    return centres
+    return nearest

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from barwatch import settings
 from barwatch.plans.staging import stage
 
-# Slices grow with the data so that there are never more than this, nor more heavy keys. That
-# bounds every table with a row per heavy key or per slice, and makes it safe to broadcast.
+# There are never more heavy keys than this, nor more slices of them. That bounds every table with a
+# row per heavy key or per slice, and makes it safe to broadcast.
 MAX_SLICES = 50_000
+# Hashing spreads the rows evenly enough as long as a task has room for this many of any key.
+_KEYS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
@@ -41,17 +43,22 @@ class HeavyKeys:
 def find_heavy_keys(
     df: DataFrame, key: Sequence[str], at_most: int = MAX_SLICES
 ) -> HeavyKeys | None:
-    """Count the rows of every non-null key; ``None`` if each key fits one task."""
+    """Count the rows of every non-null key; ``None`` if no key would hold up its task.
+
+    A key is heavy if it is large in itself and also next to an even share of the rows per task.
+    Many equally long series are therefore not heavy, and at most ``at_most`` keys ever are.
+    """
     spark = df.sparkSession
-    smallest = settings.slice_rows(spark)
+    floor, tasks = settings.slice_rows(spark), settings.shuffle_tasks(spark)
     sizes = df.select(*key).dropna().groupBy(*key).agg(F.expr("count(*) AS _rows"))
-    rows = sizes.where(f"_rows > {smallest}").selectExpr("sum(_rows)").first()[0]
-    if rows is None:
+    total, largest, above_floor = sizes.selectExpr(
+        "sum(_rows)", "max(_rows)", f"sum(IF(_rows > {floor}, _rows, 0))"
+    ).first()
+    limit = max(floor, math.ceil((total or 0) / min(_KEYS_PER_TASK * tasks, at_most)))
+    if (largest or 0) <= limit:
         return None
-    slice_rows = max(smallest, math.ceil(rows / at_most))
-    slices = max(math.ceil(rows / slice_rows), spark.sparkContext.defaultParallelism)
-    keys = stage(sizes.where(f"_rows > {slice_rows}").drop("_rows"))
-    return HeavyKeys(keys, min(slices, at_most))
+    keys = stage(sizes.where(f"_rows > {limit}").drop("_rows"))
+    return HeavyKeys(keys, min(_KEYS_PER_TASK * above_floor // floor, tasks, at_most))
 
 
 def join_lookup(

@@ -12,10 +12,15 @@ JDBC_URL = "spark.barwatch.jdbc.url"
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """Rows of one key above which that key is spread over several tasks."""
+    """Rows of one key up to which it is never worth spreading over several tasks."""
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Number of tasks that a shuffle spreads its rows over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def broadcast_rows(spark: SparkSession) -> int:
     """Most rows that a narrow lookup table may have and still be broadcast."""
     return int(spark.conf.get(BROADCAST_ROWS, "500000"))

@@ -41,16 +41,19 @@ def data_dir() -> str:
 
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
-    """Set Spark settings that are otherwise unset, for the length of one test."""
-    names = []
+    """Change Spark settings for the length of one test."""
+    before = {}
 
     def set_for_test(name: str, value: object) -> None:
-        names.append(name)
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, str(value))
 
     yield set_for_test
-    for name in names:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture(params=["whole", "sliced"])

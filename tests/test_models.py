@@ -12,7 +12,7 @@ from barwatch.models.factor import fit_market_factor
 from barwatch.models.peers import similar_tickers
 from barwatch.models.regimes import fit_regimes
 from barwatch.models.vectors import ReturnVectors
-from barwatch.queries import alerts_sql, market_sql, models
+from barwatch.queries import alerts_sql, cleaning_sql, market_sql, models
 from barwatch.queries.inputs import TRAINING_CUTOFF
 from tests.support import (
     NOW,
@@ -243,3 +243,16 @@ def test_planted_regimes_are_recovered_despite_a_split(spark, block_rows):
     fitted = regimes.parameters.where("ticker = 'AAA'").first()
     volatilities = (fitted.calm_volatility, fitted.turbulent_volatility)
     assert volatilities == pytest.approx((0.008, 0.03), rel=0.25)
+
+
+def test_every_bar_gets_a_lasting_regime_that_separates_the_size_of_returns(spark, data_dir, bars):
+    labels = in_order(models.volatility_regimes(spark, data_dir).toArrow().to_pandas())
+    clean = in_order(duckdb_result(cleaning_sql.CLEAN_BARS, data_dir).to_pandas())
+    pd.testing.assert_frame_equal(labels[BY_BAR], clean[BY_BAR])
+    assert labels.anomaly_type.count() == bars.anomaly_type.count()
+
+    moves = labels.assign(move=labels.log_return.abs())
+    sizes = moves.pivot_table("move", index="ticker", columns="regime").dropna()
+    assert (sizes.turbulent > sizes.calm).all()
+    assert (sizes.turbulent / sizes.calm).median() > 2
+    assert (labels.regime == labels.regime.shift()).mean() > 0.95

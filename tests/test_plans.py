@@ -39,12 +39,18 @@ def test_a_lookup_above_the_limit_is_not_broadcast(spark, skewed, configure):
 
 def test_slices_grow_so_that_heavy_keys_stay_within_their_bound(spark, configure):
     configure(settings.SLICE_ROWS, 2)
+    configure("spark.sql.shuffle.partitions", 100)
     rows = spark.range(1500).selectExpr("IF(id < 500, -1, id % 100) AS key")
     heavy = find_heavy_keys(rows, ["key"], at_most=10)
     assert values(heavy.keys, "key", by="key") == [-1]
     assert heavy.slices == 10
 
 
+def test_many_equally_long_keys_are_not_heavy(spark, configure):
+    configure(settings.SLICE_ROWS, 2)
+    assert find_heavy_keys(spark.range(1000).selectExpr("id % 50 AS key"), ["key"]) is None
+
+
 def test_rows_are_numbered_without_gaps_across_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     rows = spark.range(1000).selectExpr("id", "id % 3 AS tied")

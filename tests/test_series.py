@@ -31,6 +31,7 @@ def points(spark):
 )
 def test_sliced_windows_equal_plain_windows(points, configure, condition):
     configure(settings.SLICE_ROWS, 20)
+    configure("spark.sql.shuffle.partitions", 15)
     series = Series.of(points, key=["key"], order=["time"])
     assert series.slices == 15
 
@@ -80,6 +81,7 @@ def test_running_aggregates_are_refused_after_the_first_layer(points):
 
 def test_a_dominant_ticker_is_spread_over_many_tasks(spark, configure):
     configure(settings.SLICE_ROWS, 200)
+    configure("spark.sql.shuffle.partitions", 10)
     raw = feed(spark, random_walk("HOT", 2000, seed=1, step=0.001) + random_walk("B", 100, seed=2))
     featured = build_features(clean_series(raw)).to_frame()
     sizes = [row["count"] for row in featured.groupBy(F.spark_partition_id()).count().collect()]
