@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -23,6 +24,7 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -69,7 +71,8 @@ class StreamJob(ABC):
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
         cores = str(self.spark.sparkContext.defaultParallelism)
-        with _defaults(self.spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}):
+        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
+        with _STARTING, _defaults(self.spark, defaults):
             return writer.start()
 
     def table(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -23,9 +24,18 @@ def assert_matches_sql(spark, name: str, data_dir: str) -> None:
     assert_same_rows(QUERIES[name](spark, data_dir), duckdb_result(sql_of(name), data_dir))
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> dict[str, Future]:
+    """The outcome for each selected query. They are small, so several run at once."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(assert_matches_sql, spark, name, data_dir) for name in names}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(spark, name, data_dir)
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from barwatch import schemas, settings
@@ -69,6 +70,27 @@ def test_load_modes(spark, database):
     assert sql.write_table(bars, "modes", database).rows_stored == 2
 
 
+@pytest.mark.parametrize("mode", ["replace", "append"])
+def test_rows_that_a_retried_task_doubles_are_loaded_afresh(spark, database, monkeypatch, mode):
+    insert, doubled = DataFrameWriter.jdbc, []
+
+    def insert_twice_at_first(writer, url, table, *options):
+        insert(writer, url, table, *options)
+        if not doubled and sql.verify_load(spark, table, database):
+            doubled.append(insert(writer, url, table, "append"))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice_at_first)
+    assert sql.write_table(spark.range(5), f"retried_{mode}", database, mode).rows_stored == 5
+    assert doubled
+
+
+def test_an_append_that_fails_part_way_adds_nothing(spark, database, tmp_path):
+    texts = spark.range(8, numPartitions=8).selectExpr("repeat('x', IF(id = 7, 9000, 1)) AS text")
+    report = sql.write_with_fallback(texts, "texts", database, str(tmp_path), "append")
+    assert (report.sink, report.rows_stored) == ("csv", 8)
+    assert sql.verify_load(spark, "texts", database) == 0
+
+
 def test_a_load_keeps_odd_text_and_cuts_times_to_the_second(spark, database):
     time = datetime(2024, 3, 10, 2, 30, 59, 999_999)
     bars = feed(spark, [bar(0, ticker=ticker, timestamp=time) for ticker in ODD_TICKERS])
