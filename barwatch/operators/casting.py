@@ -21,13 +21,8 @@ def parse_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     kinds = dict(df.dtypes)
     stripped = {n: digits_and_dots(quoted(n)) for n in columns if kinds[n] == "string"}
-    return cast_doubles(derive(df, **stripped), columns)
-
-
-def cast_doubles(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cast the columns to finite doubles, null where that fails."""
-    cast = derive(df, **{name: f"try_cast({quoted(name)} AS DOUBLE)" for name in columns})
-    return derive(cast, **{name: finite(quoted(name)) for name in columns})
+    numbers = {name: finite(f"try_cast({quoted(name)} AS DOUBLE)") for name in columns}
+    return derive(derive(df, **stripped), **numbers)
 
 
 def cast_volume(df: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from barwatch.functions.numbers import double, round_half_even
 from barwatch.operators.casting import parse_timestamps
 from barwatch.plans.ranking import first_per_group
 from barwatch.plans.series import Series, series_operator
-from barwatch.schemas import BAR_KEY, BAR_VALUES, CLEAN_BARS, PRICES
+from barwatch.schemas import BAR_KEY, BAR_VALUES, PRICES
 
 # The band of believable prices, the width of the volume cap and the precision of money.
 MIN_PRICE = 0.0
@@ -137,13 +137,17 @@ def clean_bars(raw: Series, order_by: Order | None = None, optional: Sequence[st
         order_by: which copy of a bar is the first; see :func:`dedupe_bars`.
         optional: columns that may be null.
     """
-    key = (*raw.key, *raw.order)
-    valid = raw.map(lambda df: tidy_prices(first_copies(df, order_by, optional, key)))
-    return cap_volume(valid).map(mark_clean)
+    return cap_volume(_valid_series(raw, order_by, optional)).map(mark_clean)
 
 
 def clean_series(
     raw: DataFrame, order_by: Order | None = None, optional: Sequence[str] = ()
 ) -> Series:
-    """The clean bars of a table, without its extra columns and ready for further operators."""
-    return clean_bars(Series.of(raw), order_by, optional).keep(*CLEAN_BARS.names)
+    """As :func:`clean_bars`, but without extra columns and ready for further operators."""
+    valid = _valid_series(Series.of(raw), order_by, optional).keep(*BAR_VALUES)
+    return cap_volume(valid).map(mark_clean)
+
+
+def _valid_series(raw: Series, order_by: Order | None, optional: Sequence[str]) -> Series:
+    key = (*raw.key, *raw.order)
+    return raw.map(lambda df: tidy_prices(first_copies(df, order_by, optional, key)))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from barwatch.schemas import BAR_KEY
 from barwatch.sinks.files import write_parquet
-from barwatch.sources.files import list_folder, read_parquet
+from barwatch.sources.files import exists, read_parquet
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ def append_alerts(alerts: DataFrame, path: str, skip_existing: bool = False) ->
             load never adds a bar twice. Stored rows never change either way.
     """
     spark = alerts.sparkSession
-    if skip_existing and list_folder(spark, path):
+    if skip_existing and exists(spark, path):
         reported = read_parquet(spark, path, alerts.schema).select(*BAR_KEY)
         alerts = alerts.join(reported, list(BAR_KEY), "left_anti").to(alerts.schema)
     table = write_parquet(alerts, path, mode="append")

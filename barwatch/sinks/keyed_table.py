@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barwatch import schemas, settings
-from barwatch.functions.columns import derive, empty_frame, listed
+from barwatch.functions.columns import derive, empty_frame, quoted
 from barwatch.plans.skew import join_lookup
-from barwatch.sources.files import list_folder, read_parquet
+from barwatch.sources.files import exists, list_folder, read_parquet
 
 _BUCKET_PREFIX = "bucket_of_"
+_STAGING_PREFIX = ".spark-staging-"
 
 
 class KeyedTable:
@@ -20,7 +21,7 @@ class KeyedTable:
 
     The folder always holds just the current rows, so any Parquet reader can use it. The partition
     column carries the number of buckets in its name, which keeps that number fixed for the table.
-    One job at a time may write. A DataFrame read from the table is stale after the next write.
+    One job at a time may open it. A DataFrame read from the table is stale after the next write.
 
     Args:
         key: the non-null columns that rows are replaced by. Many rows can share a key.
@@ -37,15 +38,17 @@ class KeyedTable:
         cluster_by: Sequence[str] | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
-        folders = self._bucket_folders()
+        self._finish_interrupted_write()
+        folders = self._bucket_folders(path)
         default = f"{_BUCKET_PREFIX}{settings.table_buckets(spark)}"
         self._bucket = folders[0].partition("=")[0] if folders else default
         count = int(self._bucket.removeprefix(_BUCKET_PREFIX))
-        self._bucket_of_row = f"int(pmod(xxhash64({listed(cluster_by or key)}), {count}))"
+        typed = (f"{quoted(n)}::{schema[n].dataType.simpleString()}" for n in cluster_by or key)
+        self._bucket_of_row = f"int(pmod(xxhash64({', '.join(typed)}), {count}))"
 
     def is_new(self) -> bool:
-        """Whether nothing has been written to the table yet."""
-        return not list_folder(self.spark, self.path)
+        """Whether no write to the table has finished yet."""
+        return not (self._bucket_folders(self.path) or exists(self.spark, f"{self.path}/_SUCCESS"))
 
     def read(self) -> DataFrame:
         """All rows."""
@@ -79,8 +82,7 @@ class KeyedTable:
         self._write(kept.unionByName(rows.selectExpr(*self.schema.names)), "dynamic")
         # A dynamic overwrite leaves a partition alone when it has no rows for it.
         for bucket in emptied:
-            nothing = empty_frame(self.spark, self.schema)
-            nothing.write.mode("overwrite").parquet(f"{self.path}/{self._bucket}={bucket}")
+            self._empty(f"{self.path}/{self._bucket}={bucket}")
 
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows of the given keys."""
@@ -91,11 +93,11 @@ class KeyedTable:
         stored = self._read_buckets(self._touched_buckets(rows))
         self._write(combine(stored, rows), "dynamic")
 
-    def _bucket_folders(self) -> list[str]:
-        return [n for n in list_folder(self.spark, self.path) if n.startswith(_BUCKET_PREFIX)]
+    def _bucket_folders(self, folder: str) -> list[str]:
+        return [n for n in list_folder(self.spark, folder) if n.startswith(_BUCKET_PREFIX)]
 
     def _stored_buckets(self) -> set[int]:
-        return {int(name.partition("=")[2]) for name in self._bucket_folders()}
+        return {int(name.partition("=")[2]) for name in self._bucket_folders(self.path)}
 
     def _buckets_of(self, rows: DataFrame) -> set[int]:
         return {row[0] for row in rows.selectExpr(self._bucket_of_row).distinct().collect()}
@@ -114,5 +116,23 @@ class KeyedTable:
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         bucketed = derive(rows.to(self.schema), **{self._bucket: self._bucket_of_row})
         # Rebalancing gathers small buckets into few files and splits large ones over many tasks.
-        writer = bucketed.hint("rebalance", self._bucket).write.partitionBy(self._bucket)
-        writer.option("partitionOverwriteMode", overwrite_mode).mode("overwrite").parquet(self.path)
+        self._save(bucketed.hint("rebalance", self._bucket), overwrite_mode)
+
+    def _save(self, bucketed: DataFrame, overwrite_mode: str) -> None:
+        writer = bucketed.write.partitionBy(bucketed.columns[-1]).mode("overwrite")
+        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+
+    def _empty(self, folder: str) -> None:
+        empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(folder)
+
+    def _finish_interrupted_write(self) -> None:
+        """Put in place the buckets that a killed job had fully written but not yet swapped in.
+
+        Spark swaps a bucket by deleting the old one and renaming the new one. If the application
+        dies between the two, the only copy of that bucket lies in Spark's staging folder.
+        """
+        names = list_folder(self.spark, self.path)
+        for staging in (f"{self.path}/{n}" for n in names if n.startswith(_STAGING_PREFIX)):
+            if exists(self.spark, f"{staging}/_SUCCESS") and self._bucket_folders(staging):
+                self._save(read_parquet(self.spark, staging, self.schema), "dynamic")
+                self._empty(staging)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -40,10 +41,19 @@ def read_bars_parquet(spark: SparkSession, path: str, schema: StructType = RAW_B
     return read_parquet(spark, path, schema)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any Hadoop file system."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries of a folder on any Hadoop file system; none if it does not exist."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not system.exists(folder):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(folder)]
+    """Names of the entries of a folder; none if it does not exist."""
+    system, location = _locate(spark, path)
+    entries = system.listStatus(location) if system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from barwatch.functions.columns import derive, empty_frame, named
 from barwatch.plans.staging import stage
 from barwatch.sinks.keyed_table import KeyedTable
-from barwatch.sources.files import list_folder, read_parquet
+from barwatch.sources.files import exists, read_parquet
 
 
 class BatchLog:
@@ -26,7 +26,7 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        if not list_folder(self.spark, self.path):
+        if not exists(self.spark, self.path):
             return empty_frame(self.spark, self.schema)
         return read_parquet(self.spark, self.path, self.schema).drop("batch_id")
 

@@ -152,6 +152,20 @@ def test_deleting_empties_buckets_even_after_the_bucket_setting_changed(spark, t
     assert values(spark.read.parquet(str(tmp_path)), "key", by="key") == [0]
 
 
+def test_a_bucket_survives_a_kill_in_the_middle_of_its_swap(spark, tmp_path):
+    rows = spark.range(40).selectExpr("int(id) AS key", "id AS value")
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(rows)
+    staging, bucket = tmp_path / ".spark-staging-killed", next(tmp_path.glob("bucket_of_*"))
+    staging.mkdir()
+    (staging / "_SUCCESS").touch()
+    bucket.rename(staging / bucket.name)
+
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    assert table.read().count() == 40
+    table.delete(rows)
+    assert KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).read().isEmpty()
+
+
 def test_bar_history_is_the_same_for_loads_out_of_order_and_repeated(spark, tmp_path):
     fetches = [
         payload(1, series_body([bar(0, 10.0), bar(1, 11.0)]), day(5)),
