@@ -18,6 +18,7 @@ from barwatch.operators import ingest
 from barwatch.operators.anomalies import Thresholds
 from barwatch.operators.snapshots import MAX_AGE_HOURS
 from barwatch.queries.catalogue import QUERIES
+from barwatch.queries.inputs import snapshot_store
 from barwatch.schemas import WATCHLISTS
 from barwatch.sinks.database import Database
 from barwatch.sinks.files import write_parquet
@@ -80,7 +81,7 @@ def _daily(options: argparse.Namespace) -> None:
     )
     watchlists = None if options.symbols else read_table(spark, options.data, "watchlists")
     payloads = read_table(spark, options.data, "quote_payloads")
-    run_daily(watchlists, payloads, SnapshotStore(spark, f"{options.out}/snapshots"), settings)
+    run_daily(watchlists, payloads, snapshot_store(spark, options.data, options.out), settings)
 
 
 def _clear_cache(options: argparse.Namespace) -> None:

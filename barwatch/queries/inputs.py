@@ -15,7 +15,7 @@ from barwatch.operators.market import daily_bars
 from barwatch.plans.series import Series
 from barwatch.plans.staging import new_folder
 from barwatch.sinks.snapshot_store import SnapshotStore
-from barwatch.sources.tables import read_table
+from barwatch.sources.tables import has_table, read_table
 
 # The time that the queries take as now.
 AS_OF = datetime(2025, 1, 1)
@@ -44,9 +44,10 @@ def snapshots(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def snapshot_store(spark: SparkSession, data_dir: str, out_dir: str) -> SnapshotStore:
-    """The job's own store in ``out_dir``, which starts as a copy of the landed snapshots."""
+    """The job's own store in ``out_dir``, which starts as a copy of any landed snapshots."""
     store = SnapshotStore(spark, f"{out_dir}/snapshots")
-    store.seed(*snapshots(spark, data_dir))
+    if has_table(spark, data_dir, "snapshot_manifest"):
+        store.seed(*snapshots(spark, data_dir))
     return store
 
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from barwatch.functions.columns import derive
 from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.staging import stage
 from barwatch.sources.files import CSV_DIALECT, read_csv, read_parquet
@@ -27,13 +28,16 @@ def publish(df: DataFrame, stem: str, order_by: Sequence[str | Column] = ()) ->
     """Replace ``<stem>.parquet`` and ``<stem>.csv`` and return the Parquet table.
 
     A table without rows still replaces earlier output and keeps its columns. With ``order_by``, the
-    files of both hold the rows in that order when taken by name; sorting reads ``df`` twice.
+    files of both hold the rows in that order when taken by name. Sorting reads ``df`` twice, so it
+    must then be a stored or staged table.
     """
     if not order_by:
         stored = write_parquet(df, f"{stem}.parquet")
         write_csv(stored, f"{stem}.csv")
         return stored
-    ordered = stage(df.orderBy(*order_by))
+    # The row id lets the sort cut through a crowd of equal rows instead of giving it to one task.
+    distinct = derive(df, _row_id="monotonically_increasing_id()")
+    ordered = stage(distinct.orderBy(*order_by, "_row_id").drop("_row_id"))
     stored, _ = side_by_side(
         df.sparkSession,
         lambda: write_parquet(ordered, f"{stem}.parquet"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwatch import schemas
+from barwatch.sources.files import exists
 
 LANDED_TABLES = {
     "raw_bars": schemas.RAW_BARS,
@@ -18,6 +19,11 @@ LANDED_TABLES = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the named table."""
+    return exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which can be one file or a folder of them."""
     return spark.read.schema(LANDED_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")

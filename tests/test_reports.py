@@ -148,10 +148,10 @@ def test_correlations_use_the_common_dates_of_each_pair(spark, block_tickers):
 
 
 def test_aliases_point_to_the_commonest_spelling(spark):
-    tickers = ["A.B", "A.B", "a.b", " A.B ", "Ａ．Ｂ", "A.C", "", " ", None]
+    tickers = ["A.B", "A.B", "a.b", " A.B\xa0", "Ａ．Ｂ", "A.C", "", " ", None]
     aliases = diagnostics.ticker_aliases(feed(spark, [bar(0, ticker=t) for t in tickers]))
     assert values(aliases, "alias", "ticker", "ticker_rows", by="alias") == [
-        (alias, "A.B", 2) for alias in (" A.B ", "a.b", "Ａ．Ｂ")
+        (alias, "A.B", 2) for alias in (" A.B\xa0", "a.b", "Ａ．Ｂ")
     ]
 
 

@@ -21,12 +21,13 @@ from barwatch.sinks.files import publish, write_csv
 from barwatch.sinks.keyed_table import KeyedTable
 from tests.support import NOW, bar, day, feed, frame, payload, series_body, values
 
+# These tickers are made up for the test.
 ODD_TICKERS = ["", " ", " A ", 'A,"B"', '"', '""', "A\\", "#A", "null", "ＡＢ😀", "x" * 300]
 PAIRS = schemas.schema(key=schemas.LONG, value=schemas.LONG)
 
 
 def test_csv_gives_back_exactly_what_was_written(spark, tmp_path):
-    tickers = [None, *ODD_TICKERS, "A\nB", "A\r\nB", "A\r", "\tA", "﻿A"]
+    tickers = [None, *ODD_TICKERS, "A\nB", "A\r\nB", "A\r", "\tA", "\ufeffA"]
     prices = [None, math.nan, math.inf, -math.inf, -0.0, 0.1 + 0.2, 5e-324, 1.7976931348623157e308]
     times = [None, datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1, 1, 1), datetime.max]
     bars = feed(
@@ -56,6 +57,13 @@ def test_published_files_are_ordered_and_replace_earlier_output(spark, tmp_path,
     assert {file.read_text() for file in tmp_path.glob("numbers.csv/part-*")} == {"id\n"}
 
 
+def test_equal_rows_are_published_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stored = publish(spark.range(1000).selectExpr("id DIV 1000 AS n"), f"{tmp_path}/equal", ["n"])
+    assert stored.count() == 1000
+    assert len(stored.inputFiles()) == 4
+
+
 @pytest.fixture(scope="module")
 def database(spark, tmp_path_factory):
     return sql.Database.embedded(spark, str(tmp_path_factory.mktemp("sql") / "database"))
@@ -101,6 +109,7 @@ def test_a_load_keeps_odd_text_and_cuts_times_to_the_second(spark, database):
 
 
 def test_table_names_and_modes_are_checked(spark, database, tmp_path):
+    # The injection attempt is made up for the test.
     with pytest.raises(ValueError, match="table name"):
         sql.write_with_fallback(spark.range(1), "t; DROP TABLE t", database, str(tmp_path))
     with pytest.raises(ValueError, match="if_exists"):
@@ -144,6 +153,13 @@ def test_replacing_a_key_rewrites_only_its_bucket(spark, tmp_path):
     assert values(table.lookup(wanted), "value", by="value") == [-1, 8, 48]
 
 
+def test_a_huge_key_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id DIV 40000 AS key", "id AS value")
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(rows)
+    assert len(list(tmp_path.glob("*/part-*"))) == 8
+
+
 def test_deleting_empties_buckets_even_after_the_bucket_setting_changed(spark, tmp_path, configure):
     rows = spark.range(40).selectExpr("id AS key", "id AS value")
     KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(rows)
