@@ -93,7 +93,7 @@ def score_deliveries(
     records = _read_and_set_aside(lines, out_dir)
     priced = clean_together(records).map(lambda df: df.dropna(subset=["high", "low", "close"]))
     featured = build_features(priced)
-    alerts = store_alerts(find_anomalies(featured, thresholds).to_frame(), out_dir)
+    alerts = store_alerts(stage(find_anomalies(featured, thresholds).to_frame()), out_dir)
     log.info(
         "read %d rows, built %d featured columns and found %d alerts",
         records.count(),

@@ -11,6 +11,7 @@ from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds
 from barwatch.operators.features import build_features
 from barwatch.plans.series import Series
 from barwatch.plans.skew import join_lookup
+from barwatch.plans.staging import stage
 from barwatch.queries import inputs
 from barwatch.schemas import BAR_KEY
 from barwatch.sources.tables import read_table
@@ -24,7 +25,7 @@ def detect_anomalies(
 ) -> DataFrame:
     """Store and return one prioritised alert per bar on which a rule fires."""
     alerts = anomalies.find_anomalies(inputs.featured(spark, data_dir), thresholds)
-    return store_alerts(alerts.to_frame(), inputs.target(spark, out_dir))
+    return store_alerts(stage(alerts.to_frame()), inputs.target(spark, out_dir))
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

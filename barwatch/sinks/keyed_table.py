@@ -115,8 +115,10 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         bucketed = derive(rows.to(self.schema), **{self._bucket: self._bucket_of_row})
-        # Rebalancing gathers small buckets into few files and splits large ones over many tasks.
-        self._save(bucketed.hint("rebalance", self._bucket), overwrite_mode)
+        # Ranges keep a small bucket in one file and cut a large one by the task it comes from.
+        sourced = derive(bucketed, _source="spark_partition_id()")
+        spread = sourced.repartitionByRange(self._bucket, "_source").drop("_source")
+        self._save(spread, overwrite_mode)
 
     def _save(self, bucketed: DataFrame, overwrite_mode: str) -> None:
         writer = bucketed.write.partitionBy(bucketed.columns[-1]).mode("overwrite")

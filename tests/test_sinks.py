@@ -154,7 +154,8 @@ def test_replacing_a_key_rewrites_only_its_bucket(spark, tmp_path):
 
 
 def test_a_huge_key_is_written_by_several_tasks(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", 8)
     rows = spark.range(40_000, numPartitions=8).selectExpr("id DIV 40000 AS key", "id AS value")
     KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(rows)
     assert len(list(tmp_path.glob("*/part-*"))) == 8
