@@ -30,7 +30,7 @@ FETCH_COLUMNS = ("payload_id", "ticker", "output_size", "fetched_at")
 
 # Read as a string, a nested value keeps its JSON text; read as a variant, it keeps its JSON type.
 _OBJECT_SCHEMA = "MAP<STRING, STRING>"
-_ENTRY_SCHEMA = ", ".join(f"`{field}` VARIANT" for field in ENTRY_FIELDS.values())
+_ENTRY_SCHEMA = f"STRUCT<{', '.join(f'`{field}`: VARIANT' for field in ENTRY_FIELDS.values())}>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "barwatch: end of body"
 
@@ -108,24 +108,26 @@ def explode_quotes(accepted: DataFrame) -> DataFrame:
     ``fields`` holds the entry's JSON values. ``offered`` names the prices that any entry of the
     payload has, since the service leaves some out altogether.
     """
-    entries = f"""
-        transform(
-            sort_array(transform(
-                map_entries({_from_json("series", _OBJECT_SCHEMA)}),
-                (entry, i) -> struct(entry.key AS key, i AS position, entry.value AS value))),
-            entry -> struct(
-                entry.key AS entry_key,
-                {_from_json("IF(startswith(entry.value, '{'), entry.value, NULL)", _ENTRY_SCHEMA)}
-                    AS fields))"""
-    last_of_key = "filter(by_key, (e, i) -> NOT (get(by_key, i + 1).entry_key <=> e.entry_key))"
+    # One entry that is no object fails the whole series, which is then read entry by entry.
+    one_entry = _from_json("IF(startswith(text, '{'), text, NULL)", _ENTRY_SCHEMA)
+    parsed = f"""map_entries(coalesce(
+        {_from_json("series", f"MAP<STRING, {_ENTRY_SCHEMA}>")},
+        transform_values({_from_json("series", _OBJECT_SCHEMA)}, (key, text) -> {one_entry})))"""
+    by_key = "sort_array(transform(parsed, (entry, i) -> struct(entry.key AS key, i AS position)))"
+    last_of_key = """transform(
+        filter(by_key, (e, i) -> NOT (get(by_key, i + 1).key <=> e.key)),
+        e -> struct(e.key AS entry_key, parsed[e.position].value AS fields))"""
     offered = ", ".join(
         f"IF(exists(entries, e -> e.fields.`{ENTRY_FIELDS[p]}` IS NOT NULL), '{p}', NULL)"
         for p in PRICES
     )
-    listed = derive_once(accepted, "by_key", entries).drop("series")
-    listed = derive_once(listed, "entries", last_of_key).drop("by_key")
-    listed = derive_once(listed, "offered", f"array_compact(array({offered}))")
-    return listed.selectExpr(*FETCH_COLUMNS, "offered", "inline(entries)")
+    return (
+        accepted.transform(derive_once, "parsed", parsed)
+        .transform(derive_once, "by_key", by_key)
+        .transform(derive_once, "entries", last_of_key)
+        .transform(derive_once, "offered", f"array_compact(array({offered}))")
+        .selectExpr(*FETCH_COLUMNS, "offered", "inline(entries)")
+    )
 
 
 def project_bars(quotes: DataFrame) -> DataFrame:

@@ -6,12 +6,14 @@ import json
 import random
 from datetime import datetime
 
+import pytest
+
 from barwatch import schemas
 from barwatch.operators import ingest
-from barwatch.sources.payloads import triage_payloads
+from barwatch.sources.payloads import SERIES_KEY, triage_payloads
 from tests.support import NOW, bar, day, frame, payload, series_body, values
 
-SERIES = '"Time Series (Daily)"'
+SERIES = json.dumps(SERIES_KEY)
 PRICES = '"1. open": "10", "2. high": "11", "3. low": "9", "4. close": "10"'
 
 
@@ -104,6 +106,31 @@ def test_each_entry_is_judged_alone_and_the_last_of_a_repeated_key_counts(spark)
     ]
 
 
+@pytest.mark.parametrize("partial_results", ["true", "false"])
+def test_odd_entries_never_shift_or_lose_their_neighbours(spark, configure, partial_results):
+    configure("spark.sql.json.enablePartialResults", partial_results)
+    shapes = [
+        *['{"6. volume": N}'] * 6,
+        '{"4. close": {"a": 1, "a": 2}, "6. volume": N}',
+        '{"x": {"6. volume": 7}, "4. close": [[{}]]}',
+        '[{"6. volume": N}]',
+        *("null", "N", '""', '"N"', "true", "[]", "{}"),
+    ]
+    chance = random.Random(3)
+
+    def entry(number: int) -> str:
+        return f'"{chance.randrange(6)}": {chance.choice(shapes).replace("N", str(number))}'
+
+    bodies = [body_of(*map(entry, range(chance.randrange(6)))) for _ in range(400)]
+    expected = [
+        (i, key, fields.get("6. volume") if isinstance(fields, dict) else None)
+        for i, body in enumerate(bodies)
+        for key, fields in sorted(json.loads(body)[SERIES_KEY].items())
+    ]
+    key = ["payload_id", "entry_key"]
+    assert values(ingest.parse_quotes(payloads(spark, bodies)), *key, "volume", by=key) == expected
+
+
 def test_a_price_is_required_only_if_some_entry_of_the_payload_has_it(spark):
     plain = f'"2024-01-02": {{{PRICES}, "6. volume": 1}}'
     adjusted = f'"2024-01-03": {{{PRICES}, "6. volume": 1, "5. adjusted close": null}}'
