@@ -1,8 +1,10 @@
 """Each ticker's most similar tickers by cosine, without comparing every ticker with every other.
 
-Spherical k-means sorts the tickers into cells, and a ticker looks only into the cells nearest to
-it. How many it must look into depends on the data, so the search checks itself: it scans the whole
-market for a fixed few tickers, and widens until its answers for those are nearly as good.
+Spherical k-means sorts the tickers into cells, and crowded cells are cut into shards. A ticker
+looks only into the cells nearest to it and into a few shards of each, so that even a crowd of near
+twins takes no quadratic work. How far it must look depends on the data, so the search checks
+itself: it scans the whole market for a fixed few tickers, and doubles its reach until its answers
+for those are nearly as good, or until it is exhaustive.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ TILE_ROWS = 2048
 Rows = pa.Table | pa.RecordBatch
 
 _CHECKED_TICKERS = 256
-_FIRST_PROBES = 4
+_FIRST_REACH = 4
 _CENTRE_PASSES = 2
 _PAIRS = schemas.schema(ticker=schemas.TEXT, peer=schemas.TEXT, similarity=schemas.DOUBLE)
 
@@ -59,19 +61,21 @@ def similar_tickers(
     attainable = _exact_mean_similarity(vectors, checked, peers)
     of_checked = F.when(F.col("ticker").isin(checked["ticker"].to_pylist()), F.col("similarity"))
 
-    seekers, probes = vectors.rows, slice(0, _FIRST_PROBES)
-    while probes.start < len(centres):
-        candidates = _search(vectors, seekers, centres, probes, peers, tile_rows)
-        found = stage(_ranked(found.drop("peer_rank").unionByName(candidates), peers))
+    seekers, settled, reach = vectors.rows, found, _FIRST_REACH
+    exhaustive = max(len(centres), vectors.count / tile_rows)
+    while True:
+        candidates = _search(vectors, seekers, centres, reach, peers, tile_rows)
+        found = stage(settled.unionByName(_ranked(candidates, peers)))
         pairs, attained = found.agg(F.count("*"), F.avg(of_checked)).first()
         shortfall = math.inf if attained is None else attainable - attained
-        log.info("%d of %d cells leave a shortfall of %.4f", probes.stop, len(centres), shortfall)
+        log.info("a reach of %d leaves a shortfall of %.4f", reach, shortfall)
+        if reach >= exhaustive or (shortfall <= tolerance and pairs == peers * vectors.count):
+            return found
         if shortfall <= tolerance:
-            if pairs == peers * vectors.count:
-                break
-            seekers = vectors.rows.join(found.where(f"peer_rank = {peers}"), "ticker", "left_anti")
-        probes = slice(probes.stop, 2 * probes.stop)
-    return found
+            served = found.where(f"peer_rank = {peers}").select("ticker")
+            seekers = vectors.rows.join(served, "ticker", "left_anti")
+            settled = found.join(served, "ticker", "left_semi")
+        reach *= 2
 
 
 def _ranked(pairs: DataFrame, peers: int) -> DataFrame:
@@ -122,13 +126,13 @@ def _exact_mean_similarity(vectors: ReturnVectors, checked: pa.Table, peers: int
     return best.agg(F.avg("similarity")).first()[0]
 
 
-def _with_cells(rows: DataFrame, centres: np.ndarray, ranks: slice) -> DataFrame:
-    """Add ``cells``, those at the given ranks when ordered from nearest to farthest."""
+def _with_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Add ``cells``, the ``count`` nearest to each row."""
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, block in dense_blocks(batches, centres.shape[1]):
             nearest = np.argsort(-(block @ centres.T).round(9), axis=1, kind="stable")
-            yield batch.append_column("cells", pa.array(list(nearest[:, ranks])))
+            yield batch.append_column("cells", pa.array(list(nearest[:, :count])))
 
     return rows.mapInArrow(assign, f"{rows.schema.toNullable().toDDL()}, cells array<bigint>")
 
@@ -137,29 +141,32 @@ def _search(
     vectors: ReturnVectors,
     seekers: DataFrame,
     centres: np.ndarray,
-    probes: slice,
+    reach: int,
     peers: int,
     tile_rows: int,
 ) -> DataFrame:
-    """The best members of each probed cell for every seeker. A crowded cell is cut into tiles."""
+    """Every seeker's best members in up to ``reach`` shards of its ``reach`` nearest cells."""
     dimensions = vectors.dimensions
-    members = derive(_with_cells(vectors.rows, centres, slice(0, 1)), seeks="false")
-    placed = stage(members.unionByName(derive(_with_cells(seekers, centres, probes), seeks="true")))
+    members = derive(_with_cells(vectors.rows, centres, 1), seeks="false")
+    placed = stage(members.unionByName(derive(_with_cells(seekers, centres, reach), seeks="true")))
     placed = derive(placed, cell="explode(cells)").drop("cells")
-    shards = placed.groupBy("cell").agg(
-        *named(
-            seeker_shards=f"ceil(count_if(seeks) / {tile_rows})",
-            member_shards=f"ceil(count_if(NOT seeks) / {tile_rows})",
-        )
+    sizes = placed.groupBy("cell").agg(
+        *named(seekers="count_if(seeks)", shards=f"ceil(count_if(NOT seeks) / {tile_rows})")
+    )
+    visits = f"least({reach}, shards)"
+    # The seekers that visit a shard come in parties, and each party gets its own copy of the shard.
+    sizes = derive(sizes.where("shards > 0"), visitors=f"greatest(seekers, 1) * {visits} / shards")
+    tiles = join_lookup(placed, derive(sizes, parties=f"ceil(visitors / {tile_rows})"), ["cell"])
+    tiles = derive(tiles, step=f"explode(sequence(0, IF(seeks, {visits} - 1, 0)))")
+    own_party = "array(pmod(hash(ticker), parties))"
+    tiles = derive(
+        tiles,
+        shard="pmod(pmod(xxhash64(ticker), shards) + step, shards)",
+        party=f"explode(IF(seeks, {own_party}, sequence(0, parties - 1)))",
     )
-    tiles = join_lookup(placed, shards.where("seeker_shards > 0 AND member_shards > 0"), ["cell"])
-    for side, is_own_side in (("seeker", "seeks"), ("member", "NOT seeks")):
-        own = f"array(pmod(xxhash64(ticker), {side}_shards))"
-        every = f"sequence(0, {side}_shards - 1)"
-        tiles = derive(tiles, **{f"{side}_shard": f"explode(IF({is_own_side}, {own}, {every}))"})
 
     def compare(tile: pa.Table) -> pa.Table:
         seeks = tile["seeks"]
         return _best_pairs(tile.filter(seeks), tile.filter(pc.invert(seeks)), dimensions, peers)
 
-    return tiles.groupBy("cell", "seeker_shard", "member_shard").applyInArrow(compare, _PAIRS)
+    return tiles.groupBy("cell", "shard", "party").applyInArrow(compare, _PAIRS)

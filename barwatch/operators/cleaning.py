@@ -19,6 +19,8 @@ MAX_PRICE = 10_000.0
 CAP_SIGMAS = 3.0
 PRICE_DECIMALS = 2
 
+CAPPED_VOLUME = "IF(volume > volume_bound, volume_bound, double(volume))"
+
 Order = Sequence[str | Column]
 
 
@@ -92,8 +94,7 @@ def cap_volume(bars: Series, sigmas: float = CAP_SIGMAS) -> Series:
     The bound covers the whole history, outliers and later bars included. New bars therefore move
     it, and capping capped bars lowers them further.
     """
-    capped = with_volume_bound(bars, sigmas).derive(volume="least(double(volume), volume_bound)")
-    return capped.drop("volume_bound")
+    return with_volume_bound(bars, sigmas).derive(volume=CAPPED_VOLUME).drop("volume_bound")
 
 
 def round_prices(bars: DataFrame, decimals: int = PRICE_DECIMALS) -> DataFrame:

@@ -85,7 +85,7 @@ def repaired_bars(raw: DataFrame) -> DataFrame:
         "volume AS raw_volume",
         "high",
         "low",
-        "least(double(volume), volume_bound) AS volume",
+        f"{cleaning.CAPPED_VOLUME} AS volume",
     ).where("swapped OR capped")
 
 

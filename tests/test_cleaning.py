@@ -76,6 +76,11 @@ def test_one_outlier_is_capped_only_among_eleven_bars_or_more(spark, quiet_bars,
     assert values(clean, "volume") == pytest.approx([100.0] * quiet_bars + [largest])
 
 
+def test_capping_alone_leaves_a_null_volume_null(spark):
+    bars = feed(spark, [bar(0, volume=1), bar(1, volume=2), bar(2, volume=None)])
+    assert values(cleaning.cap_volume(bars), "volume") == [1.0, 2.0, None]
+
+
 def test_the_audit_and_the_quarantine_account_for_every_row(spark, either_layout):
     bars = [bar(0, open=None, close=math.nan), bar(0, low=-1.0), bar(1, high=98.999), bar(2)]
     raw = feed(spark, bars + [bar(0)] * 40)

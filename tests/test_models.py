@@ -217,14 +217,18 @@ def test_peers_are_nearly_the_best(spark, data_dir, unit_vectors):
     assert_good_peers(models.approx_similar_tickers(spark, data_dir).toPandas(), unit_vectors, 0.03)
 
 
-@pytest.mark.parametrize("tickers", [3, 150])
-def test_the_peer_search_widens_on_noise_and_tiles_a_crowd_of_twins(spark, tickers):
+@pytest.mark.parametrize(
+    ("tickers", "tolerance", "shortfall"),
+    [(3, 0.002, 1e-12), (150, 0.002, 0.01), (150, -1.0, 1e-12)],
+    ids=["few tickers", "close", "exhaustive"],
+)
+def test_the_peer_search_widens_on_noise_and_a_crowd_of_twins(spark, tickers, tolerance, shortfall):
     returns = np.random.default_rng(3).normal(size=(tickers, 30))
     returns[: tickers // 3] = returns[0]
     vectors = vectors_of(spark, np.vstack([returns, np.zeros(30)]))
-    found = similar_tickers(vectors, tolerance=0.002, tile_rows=16).toPandas()
+    found = similar_tickers(vectors, tolerance=tolerance, tile_rows=8).toPandas()
     unit = returns / np.linalg.norm(returns, axis=1, keepdims=True)
-    assert_good_peers(found, pd.DataFrame(unit, [f"T{t:03}" for t in range(tickers)]), 0.01)
+    assert_good_peers(found, pd.DataFrame(unit, [f"T{t:03}" for t in range(tickers)]), shortfall)
 
 
 @pytest.mark.parametrize("block_rows", [640, 100], ids=["one block", "shared model"])
