@@ -29,6 +29,7 @@ class Thresholds:
     vwap_divergence: float = 2.0
 
     def as_formulas(self) -> dict[str, str]:
+        """Each threshold as a SQL literal, by field name."""
         return {name: double(value) for name, value in asdict(self).items()}
 
 
@@ -52,6 +53,7 @@ class Rule:
         return f"(anomaly_type <=> '{self.anomaly_type}')"
 
     def fires(self, thresholds: Mapping[str, str]) -> str:
+        """Condition that the score is above this rule's entry in ``thresholds``."""
         return exceeds(self.score, thresholds[self.threshold])
 
 

@@ -99,10 +99,14 @@ class Series:
         return self.map(lambda df: df.where(condition))
 
     def drop(self, *columns: str) -> Series:
+        """Drop the named columns."""
         return self.map(lambda df: df.drop(*columns))
 
     def keep(self, *columns: str) -> Series:
-        """Drop everything but the key, the order and the named columns."""
+        """Drop everything but the key, the order and the named columns.
+
+        The long part is staged between steps, where Spark cannot prune columns by itself.
+        """
         wanted = {*self.key, *self.order, *columns}
         return self.drop(*(name for name in self.columns if name not in wanted))
 

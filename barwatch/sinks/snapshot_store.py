@@ -30,9 +30,11 @@ class SnapshotStore:
         self._bars = KeyedTable(spark, f"{folder}/bars", SNAPSHOT_BARS, ["snapshot_id"])
 
     def manifest(self) -> DataFrame:
+        """The current entries."""
         return self._manifest.read()
 
     def bars(self) -> DataFrame:
+        """The stored bars, labelled by ``snapshot_id``."""
         return self._bars.read()
 
     def seed(self, manifest: DataFrame, bars: DataFrame) -> None:

@@ -10,8 +10,46 @@ import pytest
 
 from barwatch import settings
 from barwatch.queries.catalogue import QUERIES
+from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, duckdb_result, write_landed
 
+ON_ODD_TABLES = (
+    "alert_episodes",
+    "alert_restatements",
+    "anomaly_dashboard",
+    "cleaning_audit",
+    "comovement_groups",
+    "daily_bars",
+    "detect_anomalies",
+    "duplicate_conflicts",
+    "export_raw_bars",
+    "feature_dropouts",
+    "history_gaps",
+    "latest_indicators",
+    "market_beta",
+    "market_breadth",
+    "performance_report",
+    "quote_versions",
+    "range_violations",
+    "rank_alerts",
+    "reconcile_sources",
+    "running_vwap",
+    "top_movers",
+    "trading_halts",
+    "watchlist_correlations",
+)
+ON_EMPTY_TABLES = (
+    "alerts_by_priority",
+    "alerts_by_type",
+    "backfill_run",
+    "cleaning_audit",
+    "feature_histograms",
+    "ingest_profile",
+    "rank_alerts",
+    "return_stats",
+    "snapshot_stats",
+)
+
 
 def sql_of(name: str) -> str | None:
     module = f"{QUERIES[name].__module__}_sql"
@@ -25,17 +63,30 @@ def assert_matches_sql(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir) -> dict[str, Future]:
-    """The outcome for each selected query. They are small, so several run at once."""
+def comparisons(request, spark, data_dir, tmp_path_factory) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected comparison. They are small, so several run at once."""
+    folders = {
+        "landed": data_dir,
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd")),
+        "empty": write_landed(tmp_path_factory.mktemp("empty")),
+    }
     selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
-    names = [item.callspec.params["name"] for item in selected]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(assert_matches_sql, spark, name, data_dir) for name in names}
+        return {
+            (name, tables): pool.submit(assert_matches_sql, spark, name, folders[tables])
+            for name, tables in cases
+        }
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if sql_of(name)])
-def test_query_matches_its_sql(comparisons, name):
-    comparisons[name].result()
+@pytest.mark.parametrize(
+    ("name", "tables"),
+    [(name, "landed") for name in QUERIES if sql_of(name)]
+    + [(name, "odd") for name in ON_ODD_TABLES]
+    + [(name, "empty") for name in ON_EMPTY_TABLES],
+)
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(
@@ -56,21 +107,3 @@ def test_query_matches_its_sql_with_sliced_series_and_no_broadcasts(
     configure(settings.SLICE_ROWS, 530)
     configure(settings.BROADCAST_ROWS, 0)
     assert_matches_sql(spark, name, data_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        "alerts_by_priority",
-        "alerts_by_type",
-        "backfill_run",
-        "cleaning_audit",
-        "feature_histograms",
-        "ingest_profile",
-        "rank_alerts",
-        "return_stats",
-        "snapshot_stats",
-    ],
-)
-def test_query_matches_its_sql_on_empty_tables(spark, tmp_path, name):
-    assert_matches_sql(spark, name, write_landed(tmp_path))
