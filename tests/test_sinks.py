@@ -93,18 +93,20 @@ def test_rows_that_a_retried_task_doubles_are_loaded_afresh(spark, database, mon
 
 
 def test_an_append_that_fails_part_way_adds_nothing(spark, database, tmp_path):
-    texts = spark.range(8, numPartitions=8).selectExpr("repeat('x', IF(id = 7, 9000, 1)) AS text")
-    report = sql.write_with_fallback(texts, "texts", database, str(tmp_path), "append")
+    # The embedded database rejects NaN.
+    rows = spark.range(8, numPartitions=8).selectExpr("IF(id = 7, double('nan'), id) AS number")
+    report = sql.write_with_fallback(rows, "rejected", database, str(tmp_path), "append")
     assert (report.sink, report.rows_stored) == ("csv", 8)
-    assert sql.verify_load(spark, "texts", database) == 0
+    assert sql.verify_load(spark, "rejected", database) == 0
 
 
 def test_a_load_keeps_odd_text_and_cuts_times_to_the_second(spark, database):
     time = datetime(2024, 3, 10, 2, 30, 59, 999_999)
-    bars = feed(spark, [bar(0, ticker=ticker, timestamp=time) for ticker in ODD_TICKERS])
+    tickers = [None, "x" * 50_000, *ODD_TICKERS]
+    bars = feed(spark, [bar(0, ticker=ticker, timestamp=time) for ticker in tickers])
     sql.write_table(bars.drop("loaded_at"), "odd_text", database)
     stored = sql.read_sql_table(spark, "odd_text", database, split_by=("seq", 2, 5))
-    expected = [(ticker, "2024-03-10 02:30:59") for ticker in ODD_TICKERS]
+    expected = [(ticker, "2024-03-10 02:30:59") for ticker in tickers]
     assert values(stored, "ticker", "timestamp", by="seq") == expected
 
 
