@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch import settings
-from barwatch.plans.staging import stage
+from barwatch.plans.staging import row_count, stage
 
 # There are never more heavy keys than this, nor more slices of them. That bounds every table with a
 # row per heavy key or per slice, and makes it safe to broadcast.
@@ -81,7 +81,7 @@ def join_lookup(
     key = list(key)
     lookup = stage(lookup)
     allowed = settings.broadcast_rows(rows.sparkSession) // width
-    if lookup.count() <= allowed:
+    if row_count(lookup) <= allowed:
         return rows.join(F.broadcast(lookup), key, how)
     heavy = find_heavy_keys(rows, key, at_most=max(MAX_SLICES // width, 2))
     if heavy is None:

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from barwatch import settings
+from barwatch.sources.files import locate
+
+_row_counts: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,6 +42,48 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, for results that are read several times."""
+    """Compute ``df`` once and cut its lineage, for results that are read several times.
+
+    The rows are kept as Parquet, so readers get only the columns and row groups that they ask
+    for. Their order is not kept. The files go when the enclosing :func:`scratch_space` or the
+    application ends. A table that is already staged is returned as it is.
+    """
+    if df in _row_counts:
+        return df
+    spark, counted = df.sparkSession, Observation()
+    folder = new_folder(spark, "stage")
+    stored = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
+    stored.observe(counted, F.expr("count(*) AS rows")).write.parquet(folder)
+    if (folders := _scratch_folders.get()) is not None:
+        folders.append(folder)
+    else:
+        system, location = locate(spark, folder)
+        system.deleteOnExit(location)
+    staged = spark.read.schema(stored.schema).parquet(folder).toDF(*df.columns)
+    _row_counts[staged] = counted
+    return staged
+
+
+def stage_in_order(df: DataFrame) -> DataFrame:
+    """Like :func:`stage`, but as a row checkpoint, which keeps the partitions and their order."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def row_count(df: DataFrame) -> int:
+    """The number of rows, which for a staged table is known without running a job."""
+    return _row_counts[df].get["rows"] if df in _row_counts else df.count()
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is staged inside the block when it ends, as after each batch of a stream."""
+    folders: list[str] = []
+    outer = _scratch_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(outer)
+        for folder in folders:
+            system, location = locate(spark, folder)
+            system.delete(location, True)

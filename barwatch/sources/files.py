@@ -41,19 +41,20 @@ def read_bars_parquet(spark: SparkSession, path: str, schema: StructType = RAW_B
     return read_parquet(spark, path, schema)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on any Hadoop file system."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_folder(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     entries = system.listStatus(location) if system.exists(location) else []
     return [entry.getPath().getName() for entry in entries]
