@@ -81,12 +81,12 @@ def train_market_factor(daily: DataFrame, out_dir: str) -> DataFrame:
 
 
 @series_operator
-def train_regimes(clean: Series, alerts: DataFrame, out_dir: str) -> DataFrame:
+def train_regimes(labelled: Series, out_dir: str) -> DataFrame:
     """Store each ticker's regime model, and return every bar with its regime and its alert."""
-    regimes = fit_regimes(clean)
+    regimes = fit_regimes(labelled, carry=["anomaly_type"])
     parameters = write_parquet(regimes.parameters, f"{out_dir}/regime_parameters.parquet")
-    bars = join_lookup(regimes.labels, parameters, ["ticker"]).selectExpr(
-        *regimes.labels.columns,
+    return join_lookup(regimes.labels, parameters, ["ticker"]).selectExpr(
+        *regimes.labels.drop("anomaly_type").columns,
         "IF(regime = 'calm', calm_volatility, turbulent_volatility) AS regime_volatility",
+        "anomaly_type",
     )
-    return bars.join(alerts.select(*BAR_KEY, "anomaly_type"), list(BAR_KEY), "left")

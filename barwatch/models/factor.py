@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barwatch.models.vectors import MAX_MATRIX_CELLS, ReturnVectors, dense_blocks
 
 _TOLERANCE = 1e-12
-_MAX_PASSES = 200
+_TIE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -56,11 +56,14 @@ def _leading_direction(vectors: ReturnVectors, max_cells: int) -> tuple[np.ndarr
 
     Each pass multiplies that matrix, which stays implicit in the distributed vectors, by a basis of
     bounded size. Up to eight years of dates the basis spans everything and one pass is exact.
+    Passes go on until the factor is an eigenvector, or a mix of those whose strengths all but tie,
+    which shows in a tiny residual that hardly shrinks.
     """
     dimensions = vectors.dimensions
     width = min(dimensions, max(max_cells // dimensions, 1))
     basis = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, width))).Q
-    for _ in range(_MAX_PASSES):
+    before = np.inf
+    while True:
         # One more column carries the sum of all vectors, which decides the factor's sign.
         sums = vectors.sum_over_blocks(
             lambda block, basis=basis: block.T @ np.c_[block @ basis, np.ones(len(block))]
@@ -68,7 +71,7 @@ def _leading_direction(vectors: ReturnVectors, max_cells: int) -> tuple[np.ndarr
         image, total = sums[:, :-1], sums[:, -1]
         strengths, mixes = np.linalg.eigh(basis.T @ image)
         factor, strength = basis @ mixes[:, -1], float(strengths[-1])
-        if np.linalg.norm(image @ mixes[:, -1] - strength * factor) <= _TOLERANCE * strength:
+        residual = np.linalg.norm(image @ mixes[:, -1] - strength * factor) / strength
+        if residual <= _TOLERANCE or 0.99 * before <= residual <= _TIE:
             return (factor if factor @ total >= 0 else -factor), strength
-        basis = np.linalg.qr(image).Q
-    raise RuntimeError(f"the market factor did not settle in {_MAX_PASSES} passes")
+        basis, before = np.linalg.qr(image).Q, residual

@@ -3,8 +3,12 @@
 Spherical k-means sorts the tickers into cells, and crowded cells are cut into shards. A ticker
 looks only into the cells nearest to it and into a few shards of each, so that even a crowd of near
 twins takes no quadratic work. How far it must look depends on the data, so the search checks
-itself: it scans the whole market for a fixed few tickers, and doubles its reach until its answers
-for those are nearly as good, or until it is exhaustive.
+itself: it scans the whole market for a sample of tickers, and doubles its reach until an upper
+confidence bound on their shortfall is within the tolerance, or until it is exhaustive. A wider
+reach keeps the peers found so far and visits only the shards that are new.
+
+The sample has at most 256 tickers, and the cell centres fill at most 32 MB. Neither limit loosens
+the bound: a noisier sample or coarser cells only make the search go further.
 """
 
 from __future__ import annotations
@@ -24,17 +28,18 @@ from barwatch.functions.columns import derive, empty_frame, named
 from barwatch.models.vectors import MAX_MATRIX_CELLS, ReturnVectors, dense_blocks, to_dense
 from barwatch.plans.ranking import top_per_group
 from barwatch.plans.skew import join_lookup
-from barwatch.plans.staging import stage
+from barwatch.plans.staging import row_count, stage
 
 log = logging.getLogger(__name__)
 
 PEERS = 5
-TOLERANCE = 0.02
+TOLERANCE = 0.05
 TILE_ROWS = 2048
 
 Rows = pa.Table | pa.RecordBatch
 
 _CHECKED_TICKERS = 256
+_STANDARD_ERRORS = 4
 _FIRST_REACH = 4
 _CENTRE_PASSES = 2
 _PAIRS = schemas.schema(ticker=schemas.TEXT, peer=schemas.TEXT, similarity=schemas.DOUBLE)
@@ -58,24 +63,30 @@ def similar_tickers(
         return found
     centres = _cell_centres(vectors)
     checked = vectors.draw(min(_CHECKED_TICKERS, 4 * len(centres)), seed=1)
-    attainable = _exact_mean_similarity(vectors, checked, peers)
-    of_checked = F.when(F.col("ticker").isin(checked["ticker"].to_pylist()), F.col("similarity"))
+    attainable = _exact_similarities(vectors, checked, peers)
+    members = stage(_with_cells(vectors.rows, centres, 1))
 
-    seekers, settled, reach = vectors.rows, found, _FIRST_REACH
+    seekers, covered, reach = vectors.rows, 0, _FIRST_REACH
     exhaustive = max(len(centres), vectors.count / tile_rows)
     while True:
-        candidates = _search(vectors, seekers, centres, reach, peers, tile_rows)
-        found = stage(settled.unionByName(_ranked(candidates, peers)))
-        pairs, attained = found.agg(F.count("*"), F.avg(of_checked)).first()
-        shortfall = math.inf if attained is None else attainable - attained
-        log.info("a reach of %d leaves a shortfall of %.4f", reach, shortfall)
-        if reach >= exhaustive or (shortfall <= tolerance and pairs == peers * vectors.count):
+        candidates = _search(members, seekers, centres, range(covered, reach), peers, tile_rows)
+        found = stage(_ranked(found.drop("peer_rank").unionByName(candidates), peers))
+        if reach >= exhaustive:
             return found
+        attained = _mean_similarities(found.where(F.col("ticker").isin(*attainable)), peers)
+        gaps = np.array([best - attained.get(ticker, 0) for ticker, best in attainable.items()])
+        shortfall = gaps.mean() + _STANDARD_ERRORS * gaps.std(ddof=1) / math.sqrt(len(gaps))
+        log.info("a reach of %d leaves a shortfall of at most %.4f", reach, shortfall)
         if shortfall <= tolerance:
-            served = found.where(f"peer_rank = {peers}").select("ticker")
-            seekers = vectors.rows.join(served, "ticker", "left_anti")
-            settled = found.join(served, "ticker", "left_semi")
-        reach *= 2
+            if row_count(found) == peers * vectors.count:
+                return found
+            seekers = vectors.rows.join(found.where(f"peer_rank = {peers}"), "ticker", "left_anti")
+        covered, reach = reach, 2 * reach
+
+
+def _mean_similarities(ranked: DataFrame, peers: int) -> dict[str, float]:
+    """Per checked ticker, the mean of 1 + similarity, so that a missing peer is the worst one."""
+    return dict(ranked.groupBy("ticker").agg(F.expr(f"sum(1 + similarity) / {peers}")).collect())
 
 
 def _ranked(pairs: DataFrame, peers: int) -> DataFrame:
@@ -114,16 +125,15 @@ def _best_pairs(seekers: Rows, members: Rows, dimensions: int, peers: int) -> pa
     return pairs.filter(pc.not_equal(pairs["ticker"], pairs["peer"]))
 
 
-def _exact_mean_similarity(vectors: ReturnVectors, checked: pa.Table, peers: int) -> float:
-    """Mean similarity of the checked tickers to their true best peers, in one scan."""
+def _exact_similarities(vectors: ReturnVectors, checked: pa.Table, peers: int) -> dict[str, float]:
+    """How similar the checked tickers are to their true best peers, in one scan."""
     dimensions = vectors.dimensions
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _best_pairs(checked, batch, dimensions, peers).to_batches()
 
-    best = _ranked(vectors.rows.mapInArrow(scan, _PAIRS), peers)
-    return best.agg(F.avg("similarity")).first()[0]
+    return _mean_similarities(_ranked(vectors.rows.mapInArrow(scan, _PAIRS), peers), peers)
 
 
 def _with_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
@@ -138,26 +148,30 @@ def _with_cells(rows: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
 
 
 def _search(
-    vectors: ReturnVectors,
+    members: DataFrame,
     seekers: DataFrame,
     centres: np.ndarray,
-    reach: int,
+    reach: range,
     peers: int,
     tile_rows: int,
 ) -> DataFrame:
-    """Every seeker's best members in up to ``reach`` shards of its ``reach`` nearest cells."""
-    dimensions = vectors.dimensions
-    members = derive(_with_cells(vectors.rows, centres, 1), seeks="false")
-    placed = stage(members.unionByName(derive(_with_cells(seekers, centres, reach), seeks="true")))
-    placed = derive(placed, cell="explode(cells)").drop("cells")
+    """Every seeker's best members in the shards that widening the ``reach`` brings into view.
+
+    A reach of n covers n shards in each of a seeker's n nearest cells.
+    """
+    dimensions = centres.shape[1]
+    seekers = derive(stage(_with_cells(seekers, centres, reach.stop)), seeks="true")
+    placed = derive(members, seeks="false").unionByName(seekers)
+    placed = placed.selectExpr("*", "posexplode(cells) AS (nearness, cell)").drop("cells")
     sizes = placed.groupBy("cell").agg(
         *named(seekers="count_if(seeks)", shards=f"ceil(count_if(NOT seeks) / {tile_rows})")
     )
-    visits = f"least({reach}, shards)"
+    visits = f"least({reach.stop}, shards)"
     # The seekers that visit a shard come in parties, and each party gets its own copy of the shard.
     sizes = derive(sizes.where("shards > 0"), visitors=f"greatest(seekers, 1) * {visits} / shards")
     tiles = join_lookup(placed, derive(sizes, parties=f"ceil(visitors / {tile_rows})"), ["cell"])
     tiles = derive(tiles, step=f"explode(sequence(0, IF(seeks, {visits} - 1, 0)))")
+    tiles = tiles.where(f"NOT seeks OR greatest(nearness, step) >= {reach.start}")
     own_party = "array(pmod(hash(ticker), parties))"
     tiles = derive(
         tiles,

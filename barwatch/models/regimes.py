@@ -1,14 +1,14 @@
 """Calm and turbulent regimes, from a two-state hidden Markov model of each ticker's returns.
 
-Returns are Student-t around zero, so that one split or bad print does not make a regime of its
-own. Every series is cut into blocks of bounded length that overlap a little. Tasks run the
-forward-backward pass on many blocks at once, and Spark adds the blocks' expected counts up per
-ticker. Those counts are the model: a ticker in one block is fitted within its task, and a longer
-one goes through a few more passes in which all its blocks share one model.
+Every ticker is fitted by the same Baum-Welch iterations, until its model settles. Series are cut
+into blocks of bounded length. A ticker in one block iterates within its task. For a longer one,
+each iteration reduces the blocks to 2×2 transfer matrices and scans those, which gives every block
+its exact boundary probabilities. So the cut decides where the work is done, not what comes of it.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -16,33 +16,26 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from barwatch.functions.columns import derive, named
-from barwatch.functions.windows import ROW_NUMBER, log_change
+from barwatch.functions.columns import derive, listed, named
+from barwatch.functions.windows import ROW_NUMBER, lag, log_change
+from barwatch.models import hidden_markov
+from barwatch.models.hidden_markov import COUNTS, DEGREES_OF_FREEDOM, Blocks, Parameters
 from barwatch.plans.series import Series, series_operator
 from barwatch.plans.skew import join_lookup
 from barwatch.plans.staging import stage
 
-BLOCK_ROWS = 640
-OVERLAP_ROWS = 64
-
-_LOCAL_ITERATIONS = 15
-_SHARED_ITERATIONS = 3
-_BLOCKS_AT_ONCE = 512
-_DEGREES_OF_FREEDOM = 6.0
-# Expected counts per regime: bars, their weighted squared returns, and moves to either regime.
-_COUNTS = [
-    "calm_bars",
-    "turbulent_bars",
-    "calm_squares",
-    "turbulent_squares",
-    "calm_stays",
-    "calm_ends",
-    "turbulent_ends",
-    "turbulent_stays",
-]
-# Imagined counts added to the real ones, in units of the ticker's mean absolute return. They start
-# the fit, make regimes persistent, and keep short or flat series well defined.
-_PRIOR = np.array([4.0, 4.0, 4 * 0.6, 4 * 3.0, 49.0, 1.0, 1.0, 19.0])
+log = logging.getLogger(__name__)
+
+BLOCK_ROWS = 50_000
+# A fit that still moves after this many iterations is reported, and marked as not ``settled``.
+MAX_ITERATIONS = 5_000
+
+_BARS_AT_ONCE = 20_000
+_BLOCK_KEY = ["ticker", "block"]
+_MODEL = "ticker string, scale double, counts array<double>, settled boolean"
+_BOUNDARIES = "ticker string, block bigint, entry array<double>, exit array<double>"
+# A return that undoes a jump of over this many typical returns is the end of a bad print.
+_JUMP = 5
 
 
 @dataclass(frozen=True)
@@ -54,144 +47,181 @@ class Regimes:
 
 
 @series_operator
-def fit_regimes(clean: Series, block_rows: int = BLOCK_ROWS) -> Regimes:
-    """Fit every ticker's model and give each bar its regime, in the light of later bars too."""
-    blocks = stage(_cut_into_blocks(clean, block_rows, min(OVERLAP_ROWS, block_rows)))
-    models = blocks.groupBy("ticker").agg(
-        *named(
-            blocks="count(*)",
-            scale="coalesce(try_divide(sum(travel), sum(moves)), 0)",
-            **dict.fromkeys(_COUNTS, "0D"),
-        )
-    )
-    models = _refit(blocks, models, _LOCAL_ITERATIONS)
-    shared = models.where("blocks > 1")
-    if not shared.isEmpty():
-        for _ in range(_SHARED_ITERATIONS):
-            shared = _refit(blocks, shared, 1)
-        models = models.where("blocks = 1").unionByName(shared)
-    return Regimes(_parameters(models), _label(blocks, models))
-
-
-def _cut_into_blocks(clean: Series, block_rows: int, overlap: int) -> DataFrame:
-    """One row per block with its returns in order. ``own`` is false on borrowed bars."""
-    bars = clean.keep("close").with_windows(
+def fit_regimes(clean: Series, block_rows: int = BLOCK_ROWS, carry: Iterable[str] = ()) -> Regimes:
+    """Fit every ticker's model and give each bar its regime, in the light of later bars too.
+
+    Args:
+        carry: further columns of the bars to keep in the labels.
+    """
+    blocks = stage(_cut_into_blocks(clean, block_rows, list(carry)))
+    # For normal returns this multiple of the geometric mean is the mean size, but jumps spare it.
+    scale = "coalesce(1.5 * exp(try_divide(sum(log_travel), sum(moves))), 0)"
+    tickers = stage(blocks.groupBy("ticker").agg(*named(scale=scale, blocks="count(*)")))
+    tickers = derive(tickers, counts=f"array_repeat(0D, {len(COUNTS)})", settled="false")
+
+    short = _with_model(blocks, tickers.where("blocks = 1"))
+    models = stage(short.mapInPandas(_fit_whole_series, _MODEL))
+    edges = None
+    if not (long := tickers.where("blocks > 1").drop("blocks")).isEmpty():
+        cut = stage(_with_model(blocks, long).select("ticker", "block", "returns", "rebounds"))
+        long = stage(_fit_cut_series(cut, long))
+        models, edges = models.unionByName(long), _boundaries(cut, long)
+    if unsettled := models.where("NOT settled").count():
+        log.warning("the regimes of %d tickers did not settle", unsettled)
+    return Regimes(_parameters(models), _label(blocks, models, edges))
+
+
+def _cut_into_blocks(clean: Series, block_rows: int, carry: list[str]) -> DataFrame:
+    """One row per block with its bars in order. ``rebounds`` marks returns that undo the last."""
+    bars = clean.keep("close", *carry).with_windows(
         {"position": ROW_NUMBER, "log_return": log_change("close")},
-        {"home": f"(position - 1) DIV {block_rows}"},
+        {"previous": lag("log_return"), "block": f"(position - 1) DIV {block_rows}"},
     )
-    reach = f"""sequence(greatest(position - 1 - {overlap}, 0) DIV {block_rows},
-                         (position - 1 + {overlap}) DIV {block_rows})"""
+    bar = f"struct({listed(['timestamp', 'log_return', *carry])}) AS bar"
+    rebound = "(abs(log_return + previous) < abs(previous) / 3) IS TRUE AS rebound"
     contents = named(
-        bars="sort_array(collect_list(struct(timestamp, log_return, block = home AS own)))",
-        own_bars="count_if(block = home)",
-        travel="sum(IF(block = home, abs(log_return), 0))",
-        moves="count_if(block = home AND log_return <> 0)",
-    )
-    blocks = bars.summarise(
-        lambda df: derive(df, block=f"explode({reach})").groupBy("ticker", "block").agg(*contents)
-    )
-    return blocks.where("own_bars > 0").selectExpr(
-        "ticker", "block", "travel", "moves", "bars", "bars.log_return AS returns"
+        rows=f"sort_array(collect_list(struct({bar}, {rebound})))",
+        log_travel="sum(ln(abs(log_return)))",
+        moves="count_if(log_return <> 0)",
     )
+    blocks = bars.summarise(lambda df: df.groupBy("ticker", "block").agg(*contents))
+    arrays = {"bars": "rows.bar", "returns": "rows.bar.log_return", "rebounds": "rows.rebound"}
+    return derive(blocks, **arrays).drop("rows")
 
 
 def _with_model(blocks: DataFrame, models: DataFrame) -> DataFrame:
-    return join_lookup(blocks.select("ticker", "block", "returns"), models, ["ticker"], width=2)
-
-
-def _refit(blocks: DataFrame, models: DataFrame, iterations: int) -> DataFrame:
-    """Run Baum-Welch iterations on each block, starting from its ticker's model, and pool them."""
-
-    def iterate(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, returns in _standardised(frames):
-            counts = frame[_COUNTS].to_numpy()
-            for _ in range(iterations):
-                _, counts = _forward_backward(returns, counts)
-            counted = pd.DataFrame(counts, index=frame.index, columns=_COUNTS)
-            yield frame[["ticker", "blocks", "scale"]].join(counted)
-
-    per_block = _with_model(blocks, models).mapInPandas(iterate, models.schema.toNullable())
-    totals = named(**{name: f"sum({name})" for name in _COUNTS})
-    return stage(per_block.groupBy("ticker", "blocks", "scale").agg(*totals))
-
-
-def _label(blocks: DataFrame, models: DataFrame) -> DataFrame:
+    narrow = blocks.select("ticker", "block", "returns", "rebounds")
+    return join_lookup(narrow, models, ["ticker"], width=2)
+
+
+def _fit_whole_series(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in _bounded(frames):
+        returns, counts = _standardised(frame), np.stack(frame.counts)
+        moving = np.arange(len(frame))
+        for _ in range(MAX_ITERATIONS):
+            before = counts[moving]
+            blocks = Blocks([returns[number] for number in moving], before)
+            counts[moving] = blocks.smooth(blocks.parameters.stationary(), np.ones((2, 1)))[1]
+            moving = moving[~hidden_markov.has_settled(before, counts[moving])]
+            if not len(moving):
+                break
+        settled = np.isin(np.arange(len(frame)), moving, invert=True)
+        yield frame[["ticker", "scale"]].assign(counts=list(counts), settled=settled)
+
+
+def _fit_cut_series(blocks: DataFrame, moving: DataFrame) -> DataFrame:
+    def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _bounded(frames):
+            yield frame[["ticker", "scale", "counts"]].assign(own=list(_smooth(frame)[1]))
+
+    def pool(parts: pd.DataFrame) -> pd.DataFrame:
+        model, counts = parts.iloc[:1], np.stack(parts.own).sum(axis=0, keepdims=True)
+        settled = hidden_markov.has_settled(np.stack(model.counts), counts)
+        return model[["ticker", "scale"]].assign(counts=list(counts), settled=settled)
+
+    counted = "ticker string, scale double, counts array<double>, own array<double>"
+    done = moving.where("settled")
+    for _ in range(MAX_ITERATIONS):
+        bounded = join_lookup(_with_model(blocks, moving), _boundaries(blocks, moving), _BLOCK_KEY)
+        pooled = bounded.mapInPandas(count, counted).groupBy("ticker").applyInPandas(pool, _MODEL)
+        moving = stage(pooled)
+        arrived, left = moving.selectExpr("count_if(settled)", "count_if(NOT settled)").first()
+        if not left:
+            break
+        if arrived:
+            done, moving = done.unionByName(moving.where("settled")), moving.where("NOT settled")
+    return done.unionByName(moving)
+
+
+def _boundaries(blocks: DataFrame, models: DataFrame) -> DataFrame:
+    """The weights with which each block is entered and left. A ticker sends a row per block."""
+
+    def reduce(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _bounded(frames):
+            transfers = Blocks(_standardised(frame), np.stack(frame.counts)).transfers()
+            yield frame[[*_BLOCK_KEY, "counts"]].assign(transfer=list(transfers.reshape(-1, 4)))
+
+    def scan(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values("block")
+        start = Parameters.of(np.stack(series.counts[:1])).stationary()[:, 0]
+        transfers = np.stack(series.transfer).reshape(-1, 2, 2)
+        entries, exits = hidden_markov.boundaries(transfers, start)
+        return series[_BLOCK_KEY].assign(entry=list(entries.T), exit=list(exits.T))
+
+    reduced = "ticker string, block bigint, counts array<double>, transfer array<double>"
+    transfers = _with_model(blocks, models).mapInPandas(reduce, reduced)
+    return transfers.groupBy("ticker").applyInPandas(scan, _BOUNDARIES)
+
+
+def _label(blocks: DataFrame, models: DataFrame, edges: DataFrame | None) -> DataFrame:
     def decode(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame, returns in _standardised(frames):
-            turbulent, _ = _forward_backward(returns, frame[_COUNTS].to_numpy())
-            chances = [turbulent[: len(values), i] for i, values in enumerate(frame["returns"])]
-            yield frame[["ticker", "block"]].assign(chances=chances)
-
-    decoded = _with_model(blocks, models).mapInPandas(
-        decode, "ticker string, block bigint, chances array<double>"
+        for frame in _bounded(frames):
+            cuts = frame.returns.map(len).cumsum().to_numpy()[:-1]
+            turbulent, odd = (np.split(chances, cuts) for chances in _smooth(frame)[0])
+            yield frame[_BLOCK_KEY].assign(turbulent=turbulent, odd=odd)
+
+    modelled = _with_model(blocks, models)
+    if edges is not None:
+        modelled = join_lookup(modelled, edges, _BLOCK_KEY, "left")
+    decoded = modelled.mapInPandas(
+        decode, "ticker string, block bigint, turbulent array<double>, odd array<double>"
     )
     return (
-        blocks.join(decoded, ["ticker", "block"])
-        .selectExpr("ticker", "inline(arrays_zip(bars, chances)) AS (bar, chance)")
-        .where("bar.own")
+        blocks.join(decoded, _BLOCK_KEY)
+        .selectExpr("ticker", "inline(arrays_zip(bars, turbulent, odd)) AS (bar, chance, odd)")
         .selectExpr(
             "ticker",
-            "bar.timestamp",
-            "bar.log_return",
+            "bar.*",
             "IF(chance > 0.5, 'turbulent', 'calm') AS regime",
-            "chance AS turbulent_probability",
+            "least(chance, 1) AS turbulent_probability",
+            "odd > 0.5 AS is_outlier",
         )
     )
 
 
 def _parameters(models: DataFrame) -> DataFrame:
-    """The volatility per bar of each regime, and how many bars it lasts on average."""
-    smoothed = derive(models, **{name: f"{name} + {_PRIOR[i]}" for i, name in enumerate(_COUNTS)})
-    tails = _DEGREES_OF_FREEDOM / (_DEGREES_OF_FREEDOM - 2)
-    columns = {}
-    for state in ("calm", "turbulent"):
-        columns[f"{state}_volatility"] = f"scale * sqrt({tails} * {state}_squares / {state}_bars)"
-        columns[f"{state}_duration"] = f"1 + {state}_stays / {state}_ends"
-    return smoothed.select("ticker", *named(**columns))
-
-
-def _standardised(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
-    """Groups of blocks, with their scaled returns as a bars-by-blocks matrix padded with NaN."""
-    for whole in frames:
-        for start in range(0, len(whole), _BLOCKS_AT_ONCE):
-            frame = whole.iloc[start : start + _BLOCKS_AT_ONCE]
-            returns = np.full((frame["returns"].map(len).max(), len(frame)), np.nan)
-            for column, values in enumerate(frame["returns"]):
-                returns[: len(values), column] = values
-            yield frame, returns / frame["scale"].replace(0.0, 1.0).to_numpy()
-
-
-def _forward_backward(returns: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each bar's chance of being turbulent, and each block's new expected counts."""
-    bars, squared, from_calm, from_turbulent = np.split((counts + _PRIOR).T, 4)
-    spread = np.sort(squared / bars, axis=0)[:, None]
-    starts = from_calm[1] / from_calm.sum(axis=0)
-    stays = from_turbulent[1] / from_turbulent.sum(axis=0)
-
-    # An unchanged close can be a halt or too coarse a tick, so it is kept out of the counts.
-    moved = np.nan_to_num(returns) != 0
-    squares = np.where(moved, returns**2, 0.0)
-    damping = (_DEGREES_OF_FREEDOM + 1) / (_DEGREES_OF_FREEDOM + squares / spread)
-    odds = (damping[1] / damping[0]) ** ((_DEGREES_OF_FREEDOM + 1) / 2)
-    odds = np.where(np.isnan(returns), 1.0, odds * np.sqrt(spread[0] / spread[1]))
-
-    expected, turbulent = np.empty_like(odds), np.empty_like(odds)
-    belief = starts / (starts + 1 - stays)
-    for t in range(len(odds)):
-        expected[t] = ahead = starts + (stays - starts) * belief
-        turbulent[t] = belief = ahead * odds[t] / (ahead * odds[t] + 1 - ahead)
-    # The chance that a bar was turbulent, given the past and the regime of the next bar.
-    before_turbulent = turbulent[:-1] * stays / expected[1:]
-    before_calm = turbulent[:-1] * (1 - stays) / (1 - expected[1:])
-    for t in reversed(range(len(odds) - 1)):
-        turbulent[t] = before_calm[t] + (before_turbulent[t] - before_calm[t]) * turbulent[t + 1]
-
-    weight = np.stack([1 - turbulent, turbulent]) * moved
-    was_turbulent = np.stack([before_calm, before_turbulent])
-    per_bar = (
-        weight,
-        weight * damping * squares,
-        weight[:, 1:] * (1 - was_turbulent),
-        weight[:, 1:] * was_turbulent,
+    """Each regime's volatility per bar and mean duration in bars, and the share of outliers."""
+    tails = DEGREES_OF_FREEDOM / (DEGREES_OF_FREEDOM - 2)
+
+    def describe(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            fit = Parameters.of(np.stack(frame.counts))
+            yield frame[["ticker", "settled"]].assign(
+                calm_volatility=frame.scale * np.sqrt(tails * fit.variances[0]),
+                calm_duration=1 / fit.moves[0, 1],
+                turbulent_volatility=frame.scale * np.sqrt(tails * fit.variances[1]),
+                turbulent_duration=1 / fit.moves[1, 0],
+                outlier_share=fit.outlier_share,
+            )
+
+    return models.mapInPandas(
+        describe,
+        """ticker string, calm_volatility double, calm_duration double, turbulent_volatility double,
+        turbulent_duration double, outlier_share double, settled boolean""",
     )
-    return turbulent, np.concatenate([part.sum(axis=1) for part in per_bar]).T
+
+
+def _bounded(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The blocks in groups that exceed ``_BARS_AT_ONCE`` by one block at most."""
+    for whole in frames:
+        for _, frame in whole.groupby(whole.returns.map(len).cumsum() // _BARS_AT_ONCE):
+            yield frame
+
+
+def _standardised(frame: pd.DataFrame) -> list[np.ndarray]:
+    """Returns in units of their ticker's scale, so that a bad print is one outlier and not two."""
+    scaled = (returns / (scale or 1.0) for returns, scale in zip(frame.returns, frame.scale))
+    return [
+        np.where(rebounds & (np.abs(returns) > _JUMP), np.nan, returns)
+        for returns, rebounds in zip(scaled, frame.rebounds)
+    ]
+
+
+def _smooth(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Smooth blocks between their boundaries. A block without any is a whole series."""
+    blocks = Blocks(_standardised(frame), np.stack(frame.counts))
+    entries, exits = blocks.parameters.stationary(), np.ones((2, len(frame)))
+    for number, entry in enumerate(frame.get("entry", ())):
+        if entry is not None:
+            entries[:, number], exits[:, number] = entry, frame["exit"].iloc[number]
+    return blocks.smooth(entries, exits)

@@ -27,7 +27,6 @@ MIN_BARS = 20
 _MEAN_POINT = f"array({', '.join(f'avg(point[{i}])' for i in range(len(TRAITS)))})"
 _FINE_CLUSTERS_PER_SEGMENT = 12
 _RESTARTS = 60
-_MAX_PASSES = 50
 # Refinement stops once at most this share of the tickers is nearer to another segment's mean.
 _MISPLACED_SHARE = 0.004
 
@@ -110,17 +109,23 @@ def _weighted_kmeans(
     while len(centres) < count:
         pull = weights * squared_distances(centres).min(axis=1)
         centres = np.vstack([centres, random.choice(spots, p=pull / pull.sum())])
-    for _ in range(_MAX_PASSES):
+    cost = np.inf
+    while (improved := float(weights @ squared_distances(centres).min(axis=1))) < cost:
+        cost = improved
         shares = np.eye(count)[squared_distances(centres).argmin(axis=1)].T * weights
         mass = shares.sum(axis=1, keepdims=True)
         centres = np.divide(shares @ spots, mass, out=centres, where=mass > 0)
-    return float(weights @ squared_distances(centres).min(axis=1)), centres
+    return cost, centres
 
 
 def _refine(points: DataFrame, centres: np.ndarray) -> str:
-    """Lloyd's iteration, one aggregation per pass. Returns the formula for a point's segment."""
+    """Lloyd's iteration, one aggregation per pass. Returns the formula for a point's segment.
+
+    Every pass lowers the cost, so the loop ends, and only once all segments hold tickers and almost
+    no ticker is nearer to the mean of another.
+    """
     previous = "0"
-    for _ in range(_MAX_PASSES):
+    while True:
         nearest = _nearest(centres)
         clusters = (
             derive(points, segment=nearest, gap=f"array_min({_distances(centres)})")
@@ -139,7 +144,9 @@ def _refine(points: DataFrame, centres: np.ndarray) -> str:
             return previous
         previous = nearest if len(clusters) == len(centres) else "0"
         # A segment that has lost all its tickers starts again from the worst served one.
-        centres = np.tile(max(c.farthest for c in clusters).point, (len(centres), 1))
+        worst = max(c.farthest for c in clusters)
+        if worst.gap == 0:
+            return nearest
+        centres = np.tile(worst.point, (len(centres), 1))
         for cluster in clusters:
             centres[cluster.segment - 1] = cluster.centre
-    return nearest

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barwatch.functions.columns import derive
 from barwatch.functions.numbers import double, exceeds, snap_to_zero
 from barwatch.functions.windows import rolling_deviation, rolling_mean
-from barwatch.operators.features import LONG_WINDOW
+from barwatch.operators.features import LONG_WINDOW, VWAP_TOTALS, add_indicators, mark_featured
 from barwatch.plans.ranking import number_rows
 from barwatch.plans.series import Layer, Series, series_operator
 
@@ -104,6 +104,21 @@ def score_bars(featured: Series) -> Series:
     )
 
 
+@series_operator
+def score_clean_bars(clean: Series, *columns: str) -> Series:
+    """Every clean bar with ``is_featured`` and the scores, which are null unless it is.
+
+    A job that needs the clean bars as well as their alerts thus shuffles the feed only once. All
+    indicators are kept, or only the rules' inputs and the named ``columns`` if there are any.
+    """
+    bars = add_indicators(clean).map(mark_featured).drop(*VWAP_TOTALS)
+    if columns:
+        bars = bars.keep("is_featured", *RULE_INPUTS, *columns)
+    scores = ("z_score", "detector_volume_ratio", "vwap_premium")
+    scored = replace(score_bars(bars.split_by("is_featured")), key=clean.key)
+    return scored.derive(**{score: f"IF(is_featured, {score}, NULL)" for score in scores})
+
+
 def first_firing_rule(thresholds: Mapping[str, str]) -> str:
     """Formula for the type of alert that a scored bar raises, null if it raises none."""
     cases = [f"WHEN {rule.fires(thresholds)} THEN '{rule.anomaly_type}'" for rule in RULES]

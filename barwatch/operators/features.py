@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barwatch.functions.columns import derive, quoted, require_columns
+from barwatch.functions.columns import derive, missing_checks, quoted, require_columns
 from barwatch.functions.numbers import percent, snap_to_zero
 from barwatch.functions.windows import (
     Running,
@@ -171,6 +171,11 @@ def add_indicators(clean: Series, turnover: str = TURNOVER, volume: str = SHARES
     ).map(_bar_level_indicators)
 
 
+def mark_featured(bars: DataFrame) -> DataFrame:
+    """Add ``is_featured``: whether :func:`drop_warmup` would keep the bar."""
+    return derive(bars, is_featured=f"NOT ({' OR '.join(missing_checks(bars, INDICATORS.names))})")
+
+
 def drop_warmup(bars: DataFrame) -> DataFrame:
     """Drop bars with an undefined indicator: the first 20, and later ones such as flat halts."""
     return bars.dropna(subset=INDICATORS.names)

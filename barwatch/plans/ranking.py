@@ -28,6 +28,12 @@ def first_per_group(df: DataFrame, key: Sequence[str], order: Sequence[str | Col
     return top_per_group(df, key, order, 1, "_position").drop("_position")
 
 
+def sort_evenly(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
+    """Sort a stored or staged table, cutting through a crowd of equal rows like any other."""
+    distinct = derive(df, _row_id="monotonically_increasing_id()")
+    return distinct.orderBy(*order, "_row_id").drop("_row_id")
+
+
 def number_rows(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows 1, 2, 3 and so on in the given order, in the bigint column ``name``.
 

@@ -110,6 +110,10 @@ class Series:
         wanted = {*self.key, *self.order, *columns}
         return self.drop(*(name for name in self.columns if name not in wanted))
 
+    def split_by(self, column: str) -> Series:
+        """Make each value of ``column`` a series of its own within the key, without a shuffle."""
+        return replace(self, key=(*self.key, column))
+
     def with_totals(self, **aggregates: str) -> Series:
         """Add aggregates over all rows of the key, each a single call such as ``avg(volume)``."""
         over_key = f"OVER (PARTITION BY {listed(self.key)})"

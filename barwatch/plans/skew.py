@@ -15,6 +15,8 @@ from barwatch.plans.staging import row_count, stage
 # There are never more heavy keys than this, nor more slices of them. That bounds every table with a
 # row per heavy key or per slice, and makes it safe to broadcast.
 MAX_SLICES = 50_000
+# Slices are cut to this size even where that takes more of them than a shuffle has tasks.
+MAX_SLICE_ROWS = 2_000_000
 # Hashing spreads the rows evenly enough as long as a task has room for this many of any key.
 _KEYS_PER_TASK = 4
 
@@ -58,7 +60,9 @@ def find_heavy_keys(
     if (largest or 0) <= limit:
         return None
     keys = stage(sizes.where(f"_rows > {limit}").drop("_rows"))
-    return HeavyKeys(keys, min(_KEYS_PER_TASK * above_floor // floor, tasks, at_most))
+    to_fill_tasks = min(_KEYS_PER_TASK * above_floor // floor, tasks)
+    to_bound_rows = math.ceil(above_floor / MAX_SLICE_ROWS)
+    return HeavyKeys(keys, min(max(to_fill_tasks, to_bound_rows), at_most))
 
 
 def join_lookup(
@@ -68,6 +72,7 @@ def join_lookup(
     how: str = "inner",
     *,
     width: int = 1,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per key, without gathering a key in one task.
 
@@ -77,11 +82,15 @@ def join_lookup(
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         width: size of a lookup row as a multiple of a narrow row of some 100 bytes.
+        columns: the lookup's columns to add, by default all. Unlike selecting them beforehand, this
+            does not stage a staged lookup again.
     """
     key = list(key)
     lookup = stage(lookup)
     allowed = settings.broadcast_rows(rows.sparkSession) // width
-    if row_count(lookup) <= allowed:
+    small = row_count(lookup) <= allowed
+    lookup = lookup if columns is None else lookup.select(*key, *columns)
+    if small:
         return rows.join(F.broadcast(lookup), key, how)
     heavy = find_heavy_keys(rows, key, at_most=max(MAX_SLICES // width, 2))
     if heavy is None:

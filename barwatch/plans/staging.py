@@ -10,12 +10,12 @@ from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from barwatch import settings
-from barwatch.sources.files import locate
+from barwatch.functions.columns import named
+from barwatch.sources.files import locate, read_parquet
 
-_row_counts: WeakKeyDictionary[DataFrame, Observation] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 
 
@@ -48,20 +48,24 @@ def stage(df: DataFrame) -> DataFrame:
     for. Their order is not kept. The files go when the enclosing :func:`scratch_space` or the
     application ends. A table that is already staged is returned as it is.
     """
-    if df in _row_counts:
-        return df
-    spark, counted = df.sparkSession, Observation()
+    return df if df in _row_counts else stage_and_measure(df)[0]
+
+
+def stage_and_measure(df: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+    """:func:`stage` the rows, and work out small aggregates over them in the same job."""
+    spark, seen = df.sparkSession, Observation()
     folder = new_folder(spark, "stage")
-    stored = df.toDF(*(f"c{position}" for position in range(len(df.columns))))
-    stored.observe(counted, F.expr("count(*) AS rows")).write.parquet(folder)
+    observed = df.observe(seen, *named(staged_rows="count(*)", **aggregates))
+    stored = observed.toDF(*(f"c{position}" for position in range(len(df.columns))))
+    stored.write.format("parquet").save(folder)
     if (folders := _scratch_folders.get()) is not None:
         folders.append(folder)
     else:
         system, location = locate(spark, folder)
         system.deleteOnExit(location)
-    staged = spark.read.schema(stored.schema).parquet(folder).toDF(*df.columns)
-    _row_counts[staged] = counted
-    return staged
+    staged, measured = read_parquet(spark, folder, stored.schema).toDF(*df.columns), seen.get
+    _row_counts[staged] = measured.pop("staged_rows")
+    return staged, measured
 
 
 def stage_in_order(df: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def stage_in_order(df: DataFrame) -> DataFrame:
 
 def row_count(df: DataFrame) -> int:
     """The number of rows, which for a staged table is known without running a job."""
-    return _row_counts[df].get["rows"] if df in _row_counts else df.count()
+    return _row_counts[df] if df in _row_counts else df.count()
 
 
 @contextmanager

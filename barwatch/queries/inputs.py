@@ -7,7 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from barwatch.functions.times import moment
-from barwatch.operators.anomalies import RULE_INPUTS, find_anomalies, label_bars, score_bars
+from barwatch.operators.anomalies import (
+    RULE_INPUTS,
+    find_anomalies,
+    label_bars,
+    score_bars,
+    score_clean_bars,
+)
 from barwatch.operators.cleaning import clean_series
 from barwatch.operators.features import build_features
 from barwatch.operators.ingest import watchlist_requests
@@ -21,6 +27,8 @@ from barwatch.sources.tables import has_table, read_table
 AS_OF = datetime(2025, 1, 1)
 # The earlier run that alert histories and restatements compare with saw what had landed by then.
 EARLIER_RUN = datetime(2024, 12, 1)
+# The scheduled deliveries are the runs at these times.
+DELIVERY_RUNS = (datetime(2024, 12, 30), datetime(2024, 12, 31), AS_OF)
 # The bar history starts with the payloads fetched before then, and later ones are merged in.
 FIRST_HISTORY_LOAD = datetime(2024, 12, 30)
 # Models learn from what was known before then and are graded on the rest.
@@ -76,6 +84,11 @@ def labelled(spark: SparkSession, data_dir: str, *columns: str) -> Series:
     return scored(spark, data_dir, *columns).map(label_bars)
 
 
+def clean_labelled(spark: SparkSession, data_dir: str, *columns: str) -> Series:
+    """All clean bars, featured or not, with the named columns and their alert if they have one."""
+    return score_clean_bars(clean(spark, data_dir), "close", *columns).map(label_bars)
+
+
 def alerting(spark: SparkSession, data_dir: str) -> Series:
     """The scored bars on which a rule fires."""
     return labelled(spark, data_dir).where("anomaly_type IS NOT NULL")

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barwatch.jobs import training
 from barwatch.models.peers import similar_tickers
 from barwatch.models.vectors import ReturnVectors
-from barwatch.operators.anomalies import find_anomalies
-from barwatch.operators.features import build_features
 from barwatch.queries import inputs
 
 
@@ -53,6 +51,5 @@ def approx_similar_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volatility_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every clean bar as calm or turbulent, with that regime's volatility and the bar's alert."""
-    clean = inputs.clean(spark, data_dir)
-    alerts = find_anomalies(build_features(clean)).to_frame()
-    return training.train_regimes(clean, alerts, inputs.target(spark, out_dir))
+    labelled = inputs.clean_labelled(spark, data_dir)
+    return training.train_regimes(labelled, inputs.target(spark, out_dir))

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from barwatch.functions.columns import derive
 from barwatch.plans.concurrency import side_by_side
+from barwatch.plans.ranking import sort_evenly
 from barwatch.plans.staging import stage_in_order
 from barwatch.sources.files import CSV_DIALECT, read_csv, read_parquet
 
@@ -35,9 +35,7 @@ def publish(df: DataFrame, stem: str, order_by: Sequence[str | Column] = ()) ->
         stored = write_parquet(df, f"{stem}.parquet")
         write_csv(stored, f"{stem}.csv")
         return stored
-    # The row id lets the sort cut through a crowd of equal rows instead of giving it to one task.
-    distinct = derive(df, _row_id="monotonically_increasing_id()")
-    ordered = stage_in_order(distinct.orderBy(*order_by, "_row_id").drop("_row_id"))
+    ordered = stage_in_order(sort_evenly(df, order_by))
     stored, _ = side_by_side(
         df.sparkSession,
         lambda: write_parquet(ordered, f"{stem}.parquet"),

@@ -15,6 +15,7 @@ from barwatch.models.vectors import ReturnVectors
 from barwatch.queries import alerts_sql, cleaning_sql, market_sql, models
 from barwatch.queries.inputs import TRAINING_CUTOFF
 from tests.support import (
+    assert_same_rows,
     NOW,
     bar,
     day,
@@ -243,6 +244,7 @@ def test_planted_regimes_are_recovered_despite_a_split(spark, block_rows):
     labels = in_order(regimes.labels.toPandas())
     assert len(labels) == 610 and labels.turbulent_probability.between(0, 1).all()
     assert ((labels.regime[:600] == "turbulent") == turbulent).mean() > 0.95
+    assert list(np.flatnonzero(labels.is_outlier)) == [200]
     assert set(labels.regime[600:]) == {"calm"}
     fitted = regimes.parameters.where("ticker = 'AAA'").first()
     volatilities = (fitted.calm_volatility, fitted.turbulent_volatility)
@@ -255,8 +257,36 @@ def test_every_bar_gets_a_lasting_regime_that_separates_the_size_of_returns(spar
     pd.testing.assert_frame_equal(labels[BY_BAR], clean[BY_BAR])
     assert labels.anomaly_type.count() == bars.anomaly_type.count()
 
-    moves = labels.assign(move=labels.log_return.abs())
+    assert labels.is_outlier.mean() < 0.01
+    moves = labels.assign(move=labels.log_return.abs())[~labels.is_outlier]
     sizes = moves.pivot_table("move", index="ticker", columns="regime").dropna()
     assert (sizes.turbulent > sizes.calm).all()
     assert (sizes.turbulent / sizes.calm).median() > 2
     assert (labels.regime == labels.regime.shift()).mean() > 0.95
+    lasting = labels.groupby("ticker").regime.agg(lambda own: (own == own.shift())[1:].mean())
+    assert lasting.min() > 0.9
+
+
+def test_regimes_do_not_depend_on_how_a_series_is_cut(spark):
+    turbulent = np.arange(900) // 90 % 3 == 1
+    moves = np.random.default_rng(5).standard_t(5, 900) * np.where(turbulent, 0.02, 0.007)
+    walk = feed(spark, [bar(i, close=c) for i, c in enumerate(100 * np.exp(moves.cumsum()))])
+    whole, *cut = (fit_regimes(walk, block_rows) for block_rows in (10**6, 640, 100))
+    for regimes in cut:
+        assert_same_rows(regimes.labels, whole.labels)
+        assert_same_rows(regimes.parameters, whole.parameters)
+    assert whole.parameters.first().settled
+
+
+def test_a_calm_intraday_series_with_bad_prints_stays_calm(spark):
+    chance = np.random.default_rng(6)
+    closes = 100 * np.exp(chance.normal(0, 0.001, 6000).cumsum())
+    closes[chance.choice(6000, 40)] *= chance.choice([0.9, 0.98, 1.03, 1.1], 40)
+    regimes = fit_regimes(feed(spark, [bar(i / 1000, close=c) for i, c in enumerate(closes)]))
+    assert set(values(regimes.labels, "regime")) == {"calm"}
+
+
+def test_any_factor_of_a_tied_pair_will_do(spark):
+    fitted = fit_market_factor(vectors_of(spark, np.eye(20)[:2]), max_cells=20)
+    loadings = np.array(values(fitted.loadings, "loading", by="ticker"))
+    assert loadings @ loadings == pytest.approx(1)
