@@ -33,11 +33,12 @@ def watchlist_correlations(
     watchlists: DataFrame,
     min_days: int = MIN_COMMON_DAYS,
     block_tickers: int = BLOCK_TICKERS,
+    min_correlation: float | None = None,
 ) -> DataFrame:
     """Pearson correlation, over their common dates, of every two tickers that share a watchlist.
 
     Pairs with fewer than ``min_days`` common dates are left out. The correlation is null if either
-    ticker is constant on those dates.
+    ticker is constant on those dates. Pairs below ``min_correlation`` go before they are shuffled.
     """
     histories = (
         known_returns(daily)
@@ -65,6 +66,8 @@ def watchlist_correlations(
     tile = {"first_block": "least(block, other)", "second_block": "greatest(block, other)"}
     tiles = derive(members, **tile).groupBy("watchlist_id", *tile)
     pairs = tiles.applyInArrow(_correlate_tile, _PAIRS).where(f"days >= {min_days}")
+    if min_correlation is not None:
+        pairs = pairs.where(f"pearson >= {double(min_correlation)}")
     return pairs.groupBy("ticker_a", "ticker_b").agg(
         *named(shared_lists="sum(copies)", common_days="min(days)", correlation="min(pearson)")
     )

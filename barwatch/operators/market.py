@@ -29,8 +29,11 @@ _FLAT_MEDIAN = 1e-12
 
 
 @series_operator
-def daily_bars(clean: Series) -> DataFrame:
-    """One bar per ticker and date, with the return since the ticker's previous date."""
+def daily_bars(clean: Series, **further: str) -> DataFrame:
+    """One bar per ticker and date, with the return since the ticker's previous date.
+
+    ``further`` names any other aggregates to take over the bars of a date.
+    """
     totals = named(
         open="min_by(open, timestamp)",
         high="max(high)",
@@ -38,6 +41,7 @@ def daily_bars(clean: Series) -> DataFrame:
         close="max_by(close, timestamp)",
         volume="sum(volume)",
         bars="count(*)",
+        **further,
     )
 
     def roll_up(bars: DataFrame) -> DataFrame:
@@ -52,14 +56,6 @@ def known_returns(daily: DataFrame) -> DataFrame:
     return daily.where("day_return IS NOT NULL").select("ticker", "bar_date", "day_return")
 
 
-@series_operator
-def alert_days(alerts: Series) -> DataFrame:
-    """The dates on which each ticker alerts, and whether a price spike is among the alerts."""
-    spiked = named(spiked=f"bool_or({PRICE_SPIKE.reported})")
-    dated = alerts.derive(bar_date="date(timestamp)")
-    return dated.summarise(lambda df: df.groupBy("ticker", "bar_date").agg(*spiked))
-
-
 def median_returns(daily: DataFrame) -> DataFrame:
     """The exact median return of each date, found by rank so that no task holds a whole date."""
     middle = (
@@ -72,34 +68,26 @@ def median_returns(daily: DataFrame) -> DataFrame:
     return middle.summarise(lambda df: df.groupBy("bar_date").agg(*median))
 
 
-def market_breadth(daily: DataFrame, alerting: DataFrame) -> DataFrame:
-    """Per date, how many tickers rose, fell and alerted, given their :func:`alert_days`."""
-    daily = stage(daily.select("ticker", "bar_date", "day_return", "volume"))
-    moves = daily.groupBy("bar_date").agg(
-        *named(
-            tickers="count(*)",
-            advancers="count_if(day_return > 0)",
-            decliners="count_if(day_return < 0)",
-            unchanged="count_if(day_return = 0)",
-            total_volume="sum(volume)",
-        )
-    )
-    alerts = alerting.groupBy("bar_date").agg(*named(alerted="count(*)", spiked="count_if(spiked)"))
-    return (
-        moves.join(median_returns(daily), "bar_date", "left")
-        .join(alerts, "bar_date", "left")
-        .selectExpr(
-            "bar_date",
-            "tickers",
-            "advancers",
-            "decliners",
-            "unchanged",
-            "median_return",
-            "total_volume",
-            "coalesce(alerted, 0) AS alerted_tickers",
-            "coalesce(spiked, 0) AS spiked_tickers",
-        )
-    )
+@series_operator
+def market_breadth(labelled: Series) -> DataFrame:
+    """Per date, how many tickers rose, fell and alerted, from clean bars with ``anomaly_type``."""
+    alerts = {"alerted": "count(anomaly_type) > 0", "spiked": f"bool_or({PRICE_SPIKE.reported})"}
+    daily = daily_bars(labelled, **alerts)
+    daily = stage(daily.select("ticker", "bar_date", "day_return", "volume", *alerts))
+    moves = {
+        "tickers": "count(*)",
+        "advancers": "count_if(day_return > 0)",
+        "decliners": "count_if(day_return < 0)",
+        "unchanged": "count_if(day_return = 0)",
+    }
+    activity = {
+        "total_volume": "sum(volume)",
+        "alerted_tickers": "count_if(alerted)",
+        "spiked_tickers": "count_if(spiked)",
+    }
+    dates = daily.groupBy("bar_date").agg(*named(**moves, **activity))
+    dates = dates.join(median_returns(daily), "bar_date", "left")
+    return dates.select("bar_date", *moves, "median_return", *activity)
 
 
 def top_movers(daily: DataFrame, count: int = MOVERS_PER_SIDE) -> DataFrame:

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwatch.operators import comovement, market
-from barwatch.operators.anomalies import find_anomalies
-from barwatch.operators.features import build_features
+from barwatch.operators import comovement, market, portfolios
+from barwatch.operators.ingest import drop_future
 from barwatch.operators.reports import distinct_tickers
 from barwatch.plans.staging import stage
 from barwatch.queries import inputs
@@ -20,9 +19,7 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tickers rose, fell and alerted on each date."""
-    clean = inputs.clean(spark, data_dir)
-    alerting = market.alert_days(find_anomalies(build_features(clean)))
-    return market.market_breadth(market.daily_bars(clean), alerting)
+    return market.market_breadth(inputs.clean_labelled(spark, data_dir, "open", "high", "low"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +47,13 @@ def comovement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of watched tickers that move together, directly or through chains."""
     watchlists = read_table(spark, data_dir, "watchlists")
     daily = stage(inputs.daily(spark, data_dir).select("ticker", "bar_date", "day_return"))
-    correlations = comovement.watchlist_correlations(daily, watchlists)
-    return comovement.comovement_groups(distinct_tickers(daily), correlations)
+    strong = comovement.watchlist_correlations(
+        daily, watchlists, min_correlation=comovement.LINK_CORRELATION
+    )
+    return comovement.comovement_groups(distinct_tickers(daily), strong)
+
+
+def watchlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watchlist as an equally weighted portfolio: its daily return, growth and drawdown."""
+    past = inputs.clean(spark, data_dir).map(lambda bars: drop_future(bars, inputs.AS_OF))
+    return portfolios.watchlist_performance(past, read_table(spark, data_dir, "watchlists"))

@@ -80,3 +80,23 @@ COMOVEMENT_GROUPS = f"""
     SELECT ticker, min(other) AS group_ticker, count(*) AS group_size,
         (SELECT count(*) FROM edges WHERE here = ticker) AS links
     FROM reachable GROUP BY ticker"""
+
+WATCHLIST_PERFORMANCE = f"""
+    WITH prices AS (
+        SELECT ticker, timestamp::DATE AS bar_date, arg_max(adj_close, timestamp) AS price
+        FROM ({CLEAN_BARS}) WHERE adj_close > 0 AND timestamp <= {NOW} GROUP BY ALL),
+    moves AS (
+        SELECT *, price / lag(price) OVER (PARTITION BY ticker ORDER BY bar_date) - 1 AS move
+        FROM prices QUALIFY move IS NOT NULL),
+    days AS (
+        SELECT watchlist_id, bar_date, count(*) AS priced_symbols,
+            IF(abs(avg(move)) <= 1e-9, 0, avg(move)) AS portfolio_return
+        FROM (SELECT DISTINCT watchlist_id, unnest(symbols) AS ticker FROM watchlists)
+        JOIN moves USING (ticker) GROUP BY ALL),
+    grown AS (
+        SELECT *, product(1 + portfolio_return) OVER so_far AS growth
+        FROM days WINDOW so_far AS (PARTITION BY watchlist_id ORDER BY bar_date)),
+    fallen AS (
+        SELECT *, 1 - growth / greatest(max(growth) OVER so_far, 1) AS drawdown
+        FROM grown WINDOW so_far AS (PARTITION BY watchlist_id ORDER BY bar_date))
+    SELECT * REPLACE (IF(drawdown <= 1e-9, 0, drawdown) AS drawdown) FROM fallen"""
