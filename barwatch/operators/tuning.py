@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import functools
-import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barwatch.functions.columns import derive, named
 from barwatch.functions.numbers import double
 from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, RULES, first_firing_rule
 from barwatch.plans.series import Series, series_operator
 from barwatch.plans.skew import join_lookup
+from barwatch.plans.staging import row_count, stage
 
-# Threshold settings become constants of the query, at most this many in one pass over the bars.
-SETTINGS_PER_PASS = 256
+# Every task gets the threshold settings of a pass over the bars, which are about this many at most.
+SETTINGS_PER_PASS = 10_000
 RARITIES = (20, 100, 1000)
 
 _LIMITS = {rule.threshold: f"{rule.threshold}_threshold" for rule in RULES}
@@ -28,33 +30,35 @@ def _with_default_limits(profiles: DataFrame) -> DataFrame:
     return derive(profiles, **{c: f"coalesce({c}, {value})" for c, value in defaults.items()})
 
 
-def _alerts_per_setting(scored: Series, profiles: DataFrame) -> DataFrame:
-    """Alert counts per ticker under each distinct setting of thresholds in ``profiles``.
+def _count_alerts(tried: DataFrame) -> DataFrame:
+    """Alert counts per ticker and setting, of bars that are paired with settings.
 
-    A bar is tried against the settings and counted in the same task, so the shuffle carries counts
+    A bar is tried against its settings and counted in the same task, so a shuffle carries counts
     and never a copy of a bar per setting.
     """
     counts = named(
         **{rule.counter: f"count_if({rule.reported})" for rule in RULES},
         last_alert_at="max(IF(anomaly_type IS NULL, NULL, timestamp))",
     )
+    typed = derive(tried, anomaly_type=first_firing_rule(_LIMITS))
+    return typed.groupBy("ticker", *_LIMIT_COLUMNS).agg(*counts)
 
-    def count_under(settings: Sequence[Sequence[float]]) -> DataFrame:
-        constants = ", ".join(f"({', '.join(map(double, limits))})" for limits in settings)
 
-        def count(bars: DataFrame) -> DataFrame:
-            tried = bars.selectExpr(
-                "*", f"inline(array({constants})) AS ({', '.join(_LIMIT_COLUMNS)})"
+def _alerts_per_setting(scored: Series, profiles: DataFrame) -> DataFrame:
+    """Alert counts per ticker under each distinct setting of thresholds in ``profiles``."""
+    distinct = stage(profiles.select(*_LIMIT_COLUMNS).distinct())
+    passes = max(math.ceil(row_count(distinct) / SETTINGS_PER_PASS), 1)
+
+    def count_pass(number: int) -> DataFrame:
+        own = distinct.where(F.pmod(F.xxhash64(*_LIMIT_COLUMNS), F.lit(passes)) == number)
+        settings = own.agg(F.collect_list(F.struct(*_LIMIT_COLUMNS))).scalar()
+        return scored.summarise(
+            lambda bars: _count_alerts(
+                bars.withColumn("settings", settings).selectExpr("*", "inline(settings)")
             )
-            typed = derive(tried, anomaly_type=first_firing_rule(_LIMITS))
-            return typed.groupBy("ticker", *_LIMIT_COLUMNS).agg(*counts)
-
-        return scored.summarise(count)
+        )
 
-    distinct = profiles.select(*_LIMIT_COLUMNS).distinct().toLocalIterator()
-    passes = [count_under(page) for page in itertools.batched(distinct, SETTINGS_PER_PASS)]
-    passes = passes or [count_under([asdict(DEFAULT_THRESHOLDS).values()])]
-    return functools.reduce(DataFrame.unionByName, passes)
+    return functools.reduce(DataFrame.unionByName, map(count_pass, range(passes)))
 
 
 @series_operator
@@ -80,8 +84,8 @@ def watched_symbols(watchlists: DataFrame) -> DataFrame:
 def watchlist_alerts(scored: Series, watchlists: DataFrame, profiles: DataFrame) -> DataFrame:
     """Alerts per watchlist, on its own symbols and under its own profile.
 
-    Each ticker is counted once per setting before it meets the lists, so a ticker that is on
-    every list costs no more than any other.
+    A ticker is counted once under each setting that some list holds it with, before it meets the
+    lists. So a ticker that is on every list costs no more than its settings.
     """
     lists = join_lookup(
         watchlists.select("watchlist_id", "symbols", "profile_id"),
@@ -91,7 +95,8 @@ def watchlist_alerts(scored: Series, watchlists: DataFrame, profiles: DataFrame)
     )
     lists = _with_default_limits(lists)
     members = derive(lists, ticker="explode_outer(array_distinct(array_compact(symbols)))")
-    counts = _alerts_per_setting(scored, lists)
+    wanted = stage(members.select("ticker", *_LIMIT_COLUMNS).distinct())
+    counts = scored.summarise(lambda bars: _count_alerts(join_lookup(bars, wanted, ["ticker"])))
     return (
         join_lookup(members.drop("symbols"), counts, ["ticker", *_LIMIT_COLUMNS], "left")
         .groupBy("watchlist_id")

@@ -8,7 +8,7 @@ import pytest
 
 from barwatch import Thresholds, build_features, clean_series, find_anomalies, schemas, score_bars
 from barwatch.operators import alert_review, anomalies, tuning
-from tests.support import bar, day, feed, frame, values
+from tests.support import bar, day, feed, frame, physical_plan, values
 
 QUIET = [bar(i) for i in range(39)]
 JUMP = bar(39, price=110.0)
@@ -117,3 +117,15 @@ def test_watchlists_with_odd_symbols_and_profiles(spark, profiles):
         (4, 0, 0, 0, 0, 0, None),
         (5, 0, 0, 0, 0, 0, None),
     ]
+
+
+def test_a_thousand_profiles_take_one_pass_over_the_bars(spark):
+    many = spark.range(1000).selectExpr(
+        "id AS profile_id",
+        "id / 100 AS price_zscore_threshold",
+        "5D AS volume_ratio_threshold",
+        "99D AS vwap_divergence_threshold",
+    )
+    swept = tuning.threshold_sweep(score_bars(featured(spark, [*QUIET, JUMP])), many)
+    assert physical_plan(swept).count("Generate inline(") == 1
+    assert values(swept, "alerts", by="profile_id") == [1] * 425 + [0] * 575
