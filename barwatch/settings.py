@@ -27,7 +27,7 @@ def broadcast_rows(spark: SparkSession) -> int:
 
 
 def table_buckets(spark: SparkSession) -> int:
-    """Number of buckets that a new updatable table is created with."""
+    """Fewest hash buckets that a new updatable table is created with."""
     return int(spark.conf.get(TABLE_BUCKETS, str(spark.sparkContext.defaultParallelism)))
 
 

@@ -10,10 +10,10 @@ from barwatch.sinks.keyed_table import KeyedTable
 
 
 class BarHistory:
-    """A stored table with the latest revision of every bar."""
+    """A stored table with the latest revision of every bar, partitioned by month."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, HISTORY, BAR_KEY, cluster_by=["ticker"])
+        self._table = KeyedTable(spark, path, HISTORY, BAR_KEY, month_of="timestamp")
 
     def merge(self, revisions: DataFrame) -> None:
         """Insert new bars and update revised ones. Order and repetition of loads do not matter.

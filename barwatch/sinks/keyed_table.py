@@ -2,31 +2,39 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from barwatch import schemas, settings
-from barwatch.functions.columns import derive, empty_frame, quoted
+from barwatch.functions.columns import derive, empty_frame, named, quoted
 from barwatch.plans.skew import join_lookup
+from barwatch.plans.staging import row_count, stage, stage_and_measure
 from barwatch.sources.files import exists, list_folder, read_parquet
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+ROWS_PER_BUCKET = 1_000_000
+
 _BUCKET_PREFIX = "bucket_of_"
+_MONTH_BUCKET = f"{_BUCKET_PREFIX}month"
 _STAGING_PREFIX = ".spark-staging-"
 
 
 class KeyedTable:
-    """A Parquet table partitioned into hash buckets, of which an update rewrites only its own.
+    """A Parquet table partitioned into buckets, of which an update rewrites only those it changes.
 
-    The folder always holds just the current rows, so any Parquet reader can use it. The partition
-    column carries the number of buckets in its name, which keeps that number fixed for the table.
-    One job at a time may open it. A DataFrame read from the table is stale after the next write.
+    The folder always holds just the current rows, so any Parquet reader can use it. The first write
+    decides the number of hash buckets by its size, and the partition column's name records it. One
+    job at a time may open the table. A DataFrame read from it is stale after the next write.
 
     Args:
         key: the non-null columns that rows are replaced by. Many rows can share a key.
-        cluster_by: the columns that choose the bucket, by default the key. The key must determine
-            them. A date here confines an update of recent rows to a few buckets.
+        cluster_by: the columns whose hash chooses the bucket, by default the key.
+        month_of: a date or time column whose month is the bucket instead. An update of recent rows
+            then leaves older months alone. The key must determine whatever chooses the bucket.
     """
 
     def __init__(
@@ -36,15 +44,11 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         cluster_by: Sequence[str] | None = None,
+        month_of: str | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+        self._cluster_by, self._month_of = cluster_by or key, month_of
         self._finish_interrupted_write()
-        folders = self._bucket_folders(path)
-        default = f"{_BUCKET_PREFIX}{settings.table_buckets(spark)}"
-        self._bucket = folders[0].partition("=")[0] if folders else default
-        count = int(self._bucket.removeprefix(_BUCKET_PREFIX))
-        typed = (f"{quoted(n)}::{schema[n].dataType.simpleString()}" for n in cluster_by or key)
-        self._bucket_of_row = f"int(pmod(xxhash64({', '.join(typed)}), {count}))"
 
     def is_new(self) -> bool:
         """Whether no write to the table has finished yet."""
@@ -55,43 +59,58 @@ class KeyedTable:
         return self._read_buckets(self._stored_buckets())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match a row of ``wanted``, which must include the clustering columns."""
-        stored = self._read_buckets(self._touched_buckets(wanted))
-        matching = join_lookup(stored, wanted.distinct(), wanted.columns, "left_semi")
+        """The rows that match a row of ``wanted``, which must include what chooses the bucket."""
+        if not self._stored_buckets():
+            return self.read()
+        wanted, touched = self._locate(wanted.distinct())
+        matching = join_lookup(self._read_buckets(touched), wanted, wanted.columns, "left_semi")
         return matching.selectExpr(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in files of their own, without looking at the stored ones."""
+        self._write(rows, "append")
+
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Swap the stored rows of some keys for ``rows``. Repeating the call changes nothing.
 
         ``keys`` defaults to those of ``rows``. Pass it, with those included, to also remove keys
-        that have no rows any more. Both are read several times, so stage what is costly.
+        that have no rows any more. ``rows`` is read several times, so stage it if it is costly.
         """
-        can_shrink = keys is not None
-        keys = keys if can_shrink else rows
-        touched = self._touched_buckets(keys)
-        kept = self._read_buckets(touched)
-        if touched:
-            kept = join_lookup(kept, keys.select(*self.key).distinct(), self.key, "left_anti")
-        emptied = touched - self._buckets_of(rows) if can_shrink and touched else set()
-        if emptied:
-            emptied -= self._buckets_of(kept)
-        self._write(kept.unionByName(rows.selectExpr(*self.schema.names)), "dynamic")
+        if not self._stored_buckets():
+            self._write(rows, "dynamic")
+            return
+        keys, touched = self._locate(self._keys_of(rows if keys is None else keys).distinct())
+        if not row_count(keys):
+            return
+        kept = join_lookup(self._read_buckets(touched), keys, keys.columns, "left_anti")
+        filled = self._write(kept.unionByName(rows.selectExpr(*self.schema.names)), "dynamic")
         # A dynamic overwrite leaves a partition alone when it has no rows for it.
-        for bucket in emptied:
-            self._empty(f"{self.path}/{self._bucket}={bucket}")
+        for bucket in touched - set(filled.get["buckets"]):
+            self._empty(f"{self.path}/{self._bucket_column()}={bucket}")
 
     def delete(self, keys: DataFrame) -> None:
         """Remove all rows of the given keys."""
         self.replace(empty_frame(self.spark, self.schema), keys)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite the buckets of ``rows`` as ``combine(stored, rows)``, which must lose no key."""
-        stored = self._read_buckets(self._touched_buckets(rows))
-        self._write(combine(stored, rows), "dynamic")
+    def changes(self, rows: DataFrame, combine: Combine) -> DataFrame:
+        """The rows of ``combine(stored, rows)`` that the table lacks, staged.
+
+        ``combine`` gets the stored rows of the keys in ``rows`` and returns one row for each key.
+        """
+        stored = self.lookup(self._keys_of(rows))
+        return stage(combine(stored, rows).selectExpr(*self.schema.names).subtract(stored))
+
+    def merge(self, rows: DataFrame, combine: Combine) -> None:
+        """Store the :meth:`changes`. Rows that change nothing cause no file to be rewritten."""
+        self.replace(self.changes(rows, combine))
+
+    def _keys_of(self, rows: DataFrame) -> DataFrame:
+        choosing = [self._month_of] if self._month_of else self._cluster_by
+        return rows.select(*dict.fromkeys([*self.key, *choosing]))
 
     def _bucket_folders(self, folder: str) -> list[str]:
         return [n for n in list_folder(self.spark, folder) if n.startswith(_BUCKET_PREFIX)]
@@ -99,30 +118,49 @@ class KeyedTable:
     def _stored_buckets(self) -> set[int]:
         return {int(name.partition("=")[2]) for name in self._bucket_folders(self.path)}
 
-    def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return {row[0] for row in rows.selectExpr(self._bucket_of_row).distinct().collect()}
-
-    def _touched_buckets(self, rows: DataFrame) -> set[int]:
-        stored = self._stored_buckets()
-        return stored & self._buckets_of(rows) if stored else set()
+    def _bucket_column(self, first_rows: DataFrame | None = None) -> str:
+        if self._month_of:
+            return _MONTH_BUCKET
+        if folders := self._bucket_folders(self.path):
+            return folders[0].partition("=")[0]
+        by_size = math.ceil(row_count(first_rows) / ROWS_PER_BUCKET)
+        return f"{_BUCKET_PREFIX}{max(by_size, settings.table_buckets(self.spark))}"
+
+    def _bucket_of_row(self, column: str) -> str:
+        if self._month_of:
+            return f"100 * year({quoted(self._month_of)}) + month({quoted(self._month_of)})"
+        typed = (f"{quoted(n)}::{self.schema[n].dataType.simpleString()}" for n in self._cluster_by)
+        return f"int(pmod(xxhash64({', '.join(typed)}), {column.removeprefix(_BUCKET_PREFIX)}))"
+
+    def _locate(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
+        """The rows staged, and the stored buckets that they fall into."""
+        buckets = f"collect_set({self._bucket_of_row(self._bucket_column())})"
+        rows, measured = stage_and_measure(rows, buckets=buckets)
+        return rows, self._stored_buckets() & set(measured["buckets"])
 
     def _read_buckets(self, buckets: set[int]) -> DataFrame:
         if not buckets:
             return empty_frame(self.spark, self.schema)
-        layout = schemas.schema(self.schema, **{self._bucket: schemas.INT})
-        wanted = f"{self._bucket} IN ({', '.join(map(str, sorted(buckets)))})"
-        return read_parquet(self.spark, self.path, layout).where(wanted).drop(self._bucket)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        bucketed = derive(rows.to(self.schema), **{self._bucket: self._bucket_of_row})
+        column = self._bucket_column()
+        layout = schemas.schema(self.schema, **{column: schemas.INT})
+        wanted = f"{column} IN ({', '.join(map(str, sorted(buckets)))})"
+        return read_parquet(self.spark, self.path, layout).where(wanted).drop(column)
+
+    def _write(self, rows: DataFrame, mode: str) -> Observation:
+        """Write the rows, and observe which ``buckets`` get any."""
+        column, filled = self._bucket_column(rows), Observation()
+        bucketed = derive(rows.to(self.schema), **{column: self._bucket_of_row(column)})
         # Ranges keep a small bucket in one file and cut a large one by the task it comes from.
         sourced = derive(bucketed, _source="spark_partition_id()")
-        spread = sourced.repartitionByRange(self._bucket, "_source").drop("_source")
-        self._save(spread, overwrite_mode)
-
-    def _save(self, bucketed: DataFrame, overwrite_mode: str) -> None:
-        writer = bucketed.write.partitionBy(bucketed.columns[-1]).mode("overwrite")
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        spread = sourced.repartitionByRange(column, "_source").drop("_source")
+        self._save(spread.observe(filled, *named(buckets=f"collect_set({column})")), mode)
+        return filled
+
+    def _save(self, bucketed: DataFrame, mode: str) -> None:
+        writer = bucketed.write.partitionBy(bucketed.columns[-1])
+        if mode != "append":
+            writer, mode = writer.option("partitionOverwriteMode", mode), "overwrite"
+        writer.mode(mode).parquet(self.path)
 
     def _empty(self, folder: str) -> None:
         empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(folder)

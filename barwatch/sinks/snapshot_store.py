@@ -10,7 +10,8 @@ from barwatch.functions.columns import derive
 from barwatch.operators import snapshots
 from barwatch.operators.ingest import select_tickers
 from barwatch.plans.ranking import number_rows
-from barwatch.plans.staging import stage
+from barwatch.plans.skew import join_lookup
+from barwatch.plans.staging import stage, stage_and_measure
 from barwatch.schemas import REQUEST_KEY, SNAPSHOT_BARS, SNAPSHOT_MANIFEST
 from barwatch.sinks.keyed_table import KeyedTable
 
@@ -18,7 +19,7 @@ from barwatch.sinks.keyed_table import KeyedTable
 class SnapshotStore:
     """A manifest table with one entry per request, and a table with the bars of each entry.
 
-    The manifest decides what the store holds. New bars are written before it changes and old bars
+    The manifest decides what the store holds. New bars are appended before it changes and old bars
     are removed after, so a run that stops leaves at worst some unlisted bars, which the next
     change sweeps away.
     """
@@ -51,14 +52,16 @@ class SnapshotStore:
             bars: their bars, labelled with ``ticker`` and ``output_size``. Read twice.
         """
         manifest = self.manifest()
-        last_id = manifest.selectExpr("coalesce(max(snapshot_id), 0)").first()[0]
+        # Bars that a stopped run left unlisted hold ids too, which must not be given out again.
+        known = manifest.select("snapshot_id").union(self.bars().select("snapshot_id")).distinct()
+        known, measured = stage_and_measure(known, last_id="coalesce(max(snapshot_id), 0)")
         entries = number_rows(snapshots.describe_fetches(fetches, bars), REQUEST_KEY, "snapshot_id")
-        entries = derive(entries, snapshot_id=f"snapshot_id + {last_id}")
+        entries = stage(derive(entries, snapshot_id=f"snapshot_id + {measured['last_id']}"))
         ids = entries.select(*REQUEST_KEY, "snapshot_id")
-        superseded = manifest.join(ids, list(REQUEST_KEY), "left_semi").select(*ids.columns)
-        self._bars.replace(bars.join(ids, list(REQUEST_KEY)), ids)
-        self._manifest.replace(entries, stage(ids.unionByName(superseded)))
-        self._sweep()
+        superseded = join_lookup(manifest, entries, REQUEST_KEY, "left_semi").select(*ids.columns)
+        self._bars.append(bars.join(ids, list(REQUEST_KEY)))
+        self._manifest.replace(entries, ids.unionByName(superseded))
+        self._sweep(known)
 
     def evict(self, clears: DataFrame) -> None:
         """Remove the entries, and the bars, that the clear requests cover."""
@@ -70,9 +73,9 @@ class SnapshotStore:
         self._remove(manifest if tickers is None else select_tickers(manifest, tickers))
 
     def _remove(self, entries: DataFrame) -> None:
-        self._manifest.delete(stage(entries))
-        self._sweep()
+        self._manifest.delete(entries)
+        self._sweep(self.bars().select("snapshot_id").distinct())
 
-    def _sweep(self) -> None:
-        stored = self.bars().select("snapshot_id").distinct()
-        self._bars.delete(stage(stored.join(self.manifest(), "snapshot_id", "left_anti")))
+    def _sweep(self, ids: DataFrame) -> None:
+        """Remove the bars of those of the snapshots that the manifest does not list."""
+        self._bars.delete(ids.join(self.manifest(), "snapshot_id", "left_anti"))

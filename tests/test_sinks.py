@@ -199,3 +199,22 @@ def test_bar_history_is_the_same_for_loads_out_of_order_and_repeated(spark, tmp_
         (12.0, 2, day(5)),
         (13.0, 2, day(6)),
     ]
+
+
+def test_merging_one_day_leaves_other_months_alone_and_a_repeat_all(spark, tmp_path):
+    def merged(payload_id: int, days: list[int]) -> set[Path]:
+        fetch = payload(payload_id, series_body(map(bar, days)), day(100 + payload_id))
+        entries = ingest.parse_quotes(frame(spark, [fetch], schemas.QUOTE_PAYLOADS))
+        BarHistory(spark, str(tmp_path)).merge(history.as_revisions(entries, NOW))
+        return set(tmp_path.glob("*/part-*"))
+
+    loaded, revised, repeated = merged(1, [0, 40, 70]), merged(2, [70]), merged(2, [70])
+    assert {file.parent.name for file in loaded ^ revised} == {"bucket_of_month=202403"}
+    assert repeated == revised
+
+
+def test_a_large_first_write_gets_more_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barwatch.sinks.keyed_table.ROWS_PER_BUCKET", 10)
+    rows = spark.range(90).selectExpr("id AS key", "id AS value")
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(rows)
+    assert len(list(tmp_path.glob("bucket_of_9=*"))) == 9

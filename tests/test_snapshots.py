@@ -104,3 +104,15 @@ def test_cleared_bars_are_gone_from_the_files(spark, store, tmp_path):
     assert values(store.manifest(), "ticker", by="ticker") == ["AHEAD"]
     store.clear()
     assert spark.read.parquet(f"{tmp_path}/store/bars").count() == store.manifest().count() == 0
+
+
+def test_a_new_snapshot_is_appended_and_a_refreshed_one_rewrites_one_bucket(spark, store, tmp_path):
+    def files() -> set:
+        return set(tmp_path.glob("store/bars/*/part-*"))
+
+    refresh_snapshots(quotes(spark, FIRST=0), store)
+    before = files()
+    refresh_snapshots(quotes(spark, NEW=0), store)
+    assert before < files()
+    refresh_snapshots(quotes(spark, STALE=0), store)
+    assert len({file.parent for file in before - files()}) == 1
