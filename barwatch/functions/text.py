@@ -6,7 +6,6 @@ from __future__ import annotations
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 # A comma and the field after it. A quote that never closes runs to the end of the line.
 _CSV_FIELD = r',("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
-_EXACT_IN_A_DOUBLE = 2**53
 
 
 def digits_and_dots(text: str) -> str:
@@ -23,9 +22,10 @@ def whole_number(text: str) -> str:
     """Number text as a bigint with its fraction cut off; null if unreadable or too large."""
     value = f"try_cast({text} AS DOUBLE)"
     return f"""
-        CASE WHEN abs({value}) < {_EXACT_IN_A_DOUBLE} OR {text} RLIKE '[eE]'
-                 THEN try_cast({value} AS BIGINT)
-             WHEN {value} IS NOT NULL THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
+        CASE WHEN {text} RLIKE '[eE]' THEN IF(abs({value}) < {2**63}D, bigint({value}), NULL)
+             WHEN {value} IS NOT NULL THEN coalesce(
+                 try_cast(substring_index({text}, '.', 1) AS BIGINT),
+                 IF(abs({value}) <= 1, 0, NULL))
         END"""
 
 

@@ -6,12 +6,13 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from barwatch.functions.columns import derive
+from barwatch.functions.columns import derive, named
 from barwatch.operators import ingest, snapshots
 from barwatch.plans.concurrency import side_by_side
-from barwatch.plans.staging import stage
+from barwatch.plans.skew import join_lookup
+from barwatch.plans.staging import row_count, stage, stage_and_measure
 from barwatch.schemas import BAR_KEY, REQUEST_KEY
 from barwatch.sinks.files import publish, write_parquet
 from barwatch.sinks.snapshot_store import SnapshotStore
@@ -22,32 +23,56 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Fetched:
-    """The newest accepted fetch of each request, and its usable bars, future dates included."""
+    """The newest accepted fetch of each request, and its usable bars, future dates included.
+
+    ``outcomes`` has the status of every payload of the requests, whether or not it was used.
+    """
 
     fetches: DataFrame
     bars: DataFrame
+    outcomes: DataFrame
 
 
 def _set_aside(unusable: DataFrame, out_dir: str, name: str) -> None:
-    stored = write_parquet(unusable, f"{out_dir}/{name}.parquet")
-    log.info("%s: %d, stored with their reasons", name, stored.count())
+    seen = Observation()
+    write_parquet(unusable.observe(seen, *named(rows="count(*)")), f"{out_dir}/{name}.parquet")
+    log.info("%s: %d, stored with their reasons", name, seen.get["rows"])
 
 
 def fetch_requests(payloads: DataFrame, requests: DataFrame, out_dir: str) -> Fetched:
-    """Answer the requests from the payloads, and store what was unusable with the reason.
+    """Answer the requests that do not ``reuse`` a snapshot, and store what was unusable and why.
 
     A failed payload or a rejected entry affects nothing but itself.
     """
     opened = stage(open_payloads(ingest.only_requested(payloads, requests)))
-    newest = ingest.newest_payloads(ingest.accepted_payloads(opened))
-    failed = opened.where("status <> 'accepted'").drop("series").distinct()
-    entries, _ = side_by_side(
+    outcomes = opened.drop("series").distinct()
+    wanted = join_lookup(opened, requests, REQUEST_KEY, columns=["reuse"]).where("NOT reuse")
+    newest = ingest.newest_payloads(ingest.accepted_payloads(wanted))
+    entries, fetches, _ = side_by_side(
         payloads.sparkSession,
         lambda: stage(ingest.read_entries(newest)),
-        lambda: _set_aside(failed, out_dir, "failed_payloads"),
+        lambda: stage(newest.drop("series")),
+        lambda: _set_aside(outcomes.where("status <> 'accepted'"), out_dir, "failed_payloads"),
     )
     _set_aside(entries.where("reject_reason IS NOT NULL"), out_dir, "rejected_entries")
-    return Fetched(newest.drop("series"), ingest.usable_bars(entries))
+    return Fetched(fetches, ingest.usable_bars(entries), outcomes)
+
+
+def _up_to(bars: DataFrame, as_of: datetime) -> DataFrame:
+    """The bars that are due, staged, with their number and period logged."""
+    period = {"first": "string(min(timestamp))", "last": "string(max(timestamp))"}
+    due, period = stage_and_measure(ingest.drop_future(bars, as_of), **period)
+    log.info("ingested %d bars from %s to %s", row_count(due), period["first"], period["last"])
+    return due
+
+
+def _store_report(requests: DataFrame, fetched: Fetched, bars: DataFrame, out_dir: str) -> None:
+    write_parquet(ingest.ingest_report(requests, fetched.outcomes, bars), report_path(out_dir))
+
+
+def report_path(out_dir: str) -> str:
+    """Where an ingest leaves its :func:`barwatch.operators.ingest.ingest_report`."""
+    return f"{out_dir}/ingest_report.parquet"
 
 
 def store_raw_bars(bars: DataFrame, out_dir: str) -> DataFrame:
@@ -59,8 +84,15 @@ def ingest_payloads(
     payloads: DataFrame, requests: DataFrame, as_of: datetime, out_dir: str
 ) -> DataFrame:
     """Store and return the bars, up to ``as_of``, of each request's newest accepted payload."""
+    requests = stage(derive(requests, reuse="false"))
     fetched = fetch_requests(payloads, requests, out_dir)
-    return store_raw_bars(ingest.drop_future(fetched.bars, as_of), out_dir)
+    served = _up_to(fetched.bars, as_of)
+    raw, _ = side_by_side(
+        payloads.sparkSession,
+        lambda: store_raw_bars(served, out_dir),
+        lambda: _store_report(requests, fetched, served, out_dir),
+    )
+    return raw
 
 
 def ingest_with_cache(
@@ -81,15 +113,16 @@ def ingest_with_cache(
     manifest, stored_bars = store.manifest(), store.bars()
     freshness = snapshots.snapshot_freshness(requests, manifest, stored_bars, as_of, max_age_hours)
     freshness = stage(derive(freshness, reuse="status = 'HIT'" if use_cache else "false"))
-    reused = manifest.join(freshness.where("reuse"), "snapshot_id", "left_semi")
+    reused = join_lookup(manifest, freshness, ["snapshot_id"], columns=["reuse"]).where("reuse")
     cached = snapshots.labelled_bars(reused, stored_bars)
-    fetched = fetch_requests(payloads, freshness.where("NOT reuse"), out_dir)
+    fetched = fetch_requests(payloads, freshness, out_dir)
     served = derive(cached, source="'cache'").unionByName(derive(fetched.bars, source="'fetch'"))
     # Staged because the cached bars come from files that the store is about to rewrite.
-    served = stage(ingest.drop_future(served, as_of))
-    raw, _ = side_by_side(
+    served = _up_to(served, as_of)
+    raw, *_ = side_by_side(
         payloads.sparkSession,
         lambda: store_raw_bars(served, out_dir),
+        lambda: _store_report(freshness, fetched, served, out_dir),
         lambda: store.replace(fetched.fetches, fetched.bars),
     )
     return raw

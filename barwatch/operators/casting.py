@@ -13,14 +13,14 @@ from barwatch.functions.text import digits_and_dots, whole_number
 from barwatch.functions.times import iso_timestamp, whole_second_text
 
 
-def parse_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_numbers(df: DataFrame, columns: Sequence[str], strip: bool = True) -> DataFrame:
     """Read the columns as doubles, null where that fails.
 
-    Text first loses everything but digits and dots, so '$1,234.50' is 1234.5, but also '-5.25' is
-    5.25 and '1e3' is 13. Columns that are numeric already are only cast.
+    With ``strip``, text first loses everything but digits and dots, so '$1,234.50' is 1234.5, but
+    also '-5.25' is 5.25 and '1e3' is 13. Columns that are numeric already are only cast.
     """
-    kinds = dict(df.dtypes)
-    stripped = {n: digits_and_dots(quoted(n)) for n in columns if kinds[n] == "string"}
+    texts = [name for name, kind in df.dtypes if strip and name in columns and kind == "string"]
+    stripped = {name: digits_and_dots(quoted(name)) for name in texts}
     numbers = {name: finite(f"try_cast({quoted(name)} AS DOUBLE)") for name in columns}
     return derive(derive(df, **stripped), **numbers)
 

@@ -13,10 +13,10 @@ from barwatch.functions.columns import derive, named
 from barwatch.functions.numbers import double
 from barwatch.functions.times import moment
 from barwatch.operators.cleaning import MAX_PRICE, MIN_PRICE, price_columns, round_prices
-from barwatch.plans.ranking import first_per_group
+from barwatch.plans.ranking import first_per_group, sort_evenly
 from barwatch.plans.skew import join_lookup
 from barwatch.plans.totals import with_total_row
-from barwatch.schemas import BAR_KEY, BAR_VALUES, INGESTED_BARS, PRICES, REQUEST_KEY
+from barwatch.schemas import BAR_KEY, BAR_VALUES, INGESTED_BARS, REQUEST_KEY
 from barwatch.sources.payloads import FETCH_COLUMNS, explode_quotes, open_payloads, project_bars
 
 DEFAULT_OUTPUT_SIZE = "compact"
@@ -46,7 +46,7 @@ def choose_requests(
 
 def only_requested(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows whose ticker and output size are among the requests."""
-    return join_lookup(rows, requests.select(*REQUEST_KEY), REQUEST_KEY, "left_semi")
+    return join_lookup(rows, requests, REQUEST_KEY, "left_semi")
 
 
 def select_tickers(df: DataFrame, tickers: Iterable[str]) -> DataFrame:
@@ -59,21 +59,28 @@ def drop_future(bars: DataFrame, as_of: datetime) -> DataFrame:
     return bars.where(f"timestamp <= {moment(as_of)}")
 
 
-def _strictly_inside(price: str, low: float = MIN_PRICE, high: float = MAX_PRICE) -> str:
-    return f"({price} > {double(low)} AND {price} < {double(high)})"
+def _prices_strictly_inside(
+    bars: DataFrame, low: float = MIN_PRICE, high: float = MAX_PRICE
+) -> str:
+    """Condition on the prices that the ``offered`` column names, or on all if there is none."""
+    checks = []
+    for price in price_columns(bars):
+        inside = f"({price} > {double(low)} AND {price} < {double(high)}) IS TRUE"
+        expected = f"array_contains(offered, '{price}')" if "offered" in bars.columns else "true"
+        checks.append(f"({inside} OR NOT {expected})")
+    return " AND ".join(checks) or "true"
 
 
 def filter_prices_strict(
     bars: DataFrame, low: float = MIN_PRICE, high: float = MAX_PRICE
 ) -> DataFrame:
-    """Keep bars whose prices all lie strictly inside the band. A null price fails."""
-    checks = [_strictly_inside(price, low, high) for price in price_columns(bars)]
-    return bars.where(" AND ".join(checks) or "true")
+    """Keep the bars that an ingest would not reject for a price: all strictly inside the band."""
+    return bars.where(_prices_strictly_inside(bars, low, high))
 
 
 def sort_bars(bars: DataFrame) -> DataFrame:
-    """Order by ticker, then time."""
-    return bars.orderBy(*BAR_KEY)
+    """Order by ticker, then time, as the stored raw bars are."""
+    return sort_evenly(bars, BAR_KEY)
 
 
 def union_bars(*frames: DataFrame) -> DataFrame:
@@ -97,15 +104,12 @@ def read_entries(accepted: DataFrame) -> DataFrame:
     The reason is the first of 'bad_timestamp', 'bad_volume' and 'bad_price' that applies, and null
     for a usable entry. A price that no entry of the payload has is not held against it.
     """
-    bad_price = " OR ".join(
-        f"(array_contains(offered, '{price}') AND {_strictly_inside(price)} IS NOT TRUE)"
-        for price in PRICES
-    )
+    bars = project_bars(explode_quotes(accepted))
     return derive(
-        project_bars(explode_quotes(accepted)),
+        bars,
         reject_reason=f"""CASE WHEN timestamp IS NULL THEN 'bad_timestamp'
                                WHEN volume IS NULL THEN 'bad_volume'
-                               WHEN {bad_price} THEN 'bad_price' END""",
+                               WHEN NOT ({_prices_strictly_inside(bars)}) THEN 'bad_price' END""",
     ).drop("offered")
 
 
@@ -131,6 +135,40 @@ def ingest_quotes(payloads: DataFrame, requests: DataFrame, as_of: datetime) ->
     return drop_future(usable_bars(read_entries(newest)), as_of)
 
 
+def ingest_report(requests: DataFrame, outcomes: DataFrame, bars: DataFrame) -> DataFrame:
+    """An account of each request: where its bars came from, what they span, and what failed.
+
+    ``outcome`` is 'cache', 'fetch' if any payload was accepted, 'failed', or 'no_response'.
+
+    Args:
+        requests: one row per request, with ``reuse`` if a snapshot answers it.
+        outcomes: the opened payloads of those requests, each once.
+        bars: the bars that the ingest serves.
+    """
+    failed = "FILTER (WHERE status <> 'accepted')"
+    last_failure = f"(max(struct(fetched_at, payload_id, status, message)) {failed})"
+    keys = "sort_array(array_distinct(flatten(collect_set(top_keys))))"
+    facts = union_bars(
+        requests.select(*REQUEST_KEY, "reuse"),
+        outcomes,
+        bars.selectExpr(*REQUEST_KEY, "true AS is_bar", "nanvl(close, NULL) AS close"),
+    )
+    return facts.groupBy(*REQUEST_KEY).agg(
+        *named(
+            outcome="""CASE WHEN bool_or(reuse) THEN 'cache'
+                            WHEN bool_or(status = 'accepted') THEN 'fetch'
+                            WHEN count(status) > 0 THEN 'failed' ELSE 'no_response' END""",
+            row_count="count(is_bar)",
+            min_close="min(close)",
+            max_close="max(close)",
+            failures=f"count(*) {failed}",
+            last_failure=f"{last_failure}.status",
+            last_message=f"{last_failure}.message",
+            unexpected_keys=f"IF(size({keys}) > 0, array_join({keys}, '|'), NULL)",
+        )
+    )
+
+
 def ingest_profile(bars: DataFrame) -> DataFrame:
     """Bar count, close range and date range of each ticker, and of all together."""
     per_ticker = bars.groupBy("ticker").agg(

@@ -62,6 +62,13 @@ def ingest_with_cache(
     )
 
 
+def ingest_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest with the cache and account for each request: its source, its bars, its failures."""
+    out_dir = inputs.target(spark, out_dir)
+    ingest_with_cache(spark, data_dir, out_dir)
+    return spark.read.parquet(ingestion.report_path(out_dir))
+
+
 def ingest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bar count, close range and date range of an ingest, per symbol and overall."""
     requests = inputs.requests(spark, data_dir)

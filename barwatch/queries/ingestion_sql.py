@@ -98,6 +98,36 @@ INGEST_WITH_CACHE = f"""
     UNION ALL
     SELECT *, 'fetch' FROM ({INGEST_QUOTES}) ANTI JOIN fresh USING (ticker, output_size)"""
 
+INGEST_REPORT = f"""
+    WITH fresh AS (
+        SELECT DISTINCT ticker, output_size, true AS hit FROM ({STORED_BARS})
+        WHERE fetched_at > {NOW} - INTERVAL 24 HOURS),
+    bars AS (
+        SELECT ticker, output_size, count(*) AS bars, min(nullif(close, 'nan')) AS min_close,
+            max(nullif(close, 'nan')) AS max_close
+        FROM ({INGEST_WITH_CACHE}) GROUP BY ALL),
+    failed AS (
+        SELECT DISTINCT ON (ticker, output_size) ticker, output_size, status, message,
+            count(*) OVER (PARTITION BY ticker, output_size) AS failed_payloads
+        FROM ({TRIAGE_PAYLOADS}) WHERE status <> 'accepted'
+        ORDER BY fetched_at DESC, payload_id DESC),
+    odd AS (
+        SELECT ticker, output_size, string_agg(DISTINCT key, '|' ORDER BY key) AS unexpected_keys
+        FROM (SELECT *, unnest(keys) AS key FROM ({_OPENED}) WHERE status = 'unexpected')
+        GROUP BY ALL)
+    SELECT ticker, output_size,
+        CASE WHEN hit THEN 'cache' WHEN payload_id IS NOT NULL THEN 'fetch'
+             WHEN status IS NOT NULL THEN 'failed' ELSE 'no_response' END AS outcome,
+        coalesce(bars.bars, 0) AS row_count, min_close, max_close,
+        coalesce(failed_payloads, 0) AS failures, status AS last_failure, message AS last_message,
+        unexpected_keys
+    FROM ({REQUESTS})
+    LEFT JOIN fresh USING (ticker, output_size)
+    LEFT JOIN ({NEWEST_FETCHES}) USING (ticker, output_size)
+    LEFT JOIN bars USING (ticker, output_size)
+    LEFT JOIN failed USING (ticker, output_size)
+    LEFT JOIN odd USING (ticker, output_size)"""
+
 INGEST_PROFILE = f"""
     SELECT grouping(ticker) = 1 AS is_total, ticker, count(DISTINCT ticker) AS tickers,
         count(*) AS row_count, min(close) AS min_close, max(close) AS max_close,

@@ -7,10 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from barwatch.functions.columns import derive, derive_once
-from barwatch.functions.numbers import finite
-from barwatch.functions.text import digits_and_dots, whole_number
-from barwatch.functions.times import iso_timestamp
+from barwatch.functions.columns import derive, derive_once, listed
+from barwatch.functions.text import digits_and_dots
+from barwatch.operators.casting import cast_volume, parse_numbers, parse_timestamps
 from barwatch.schemas import BAR_COLUMNS, BAR_VALUES, PRICES
 
 # The keys of the service's JSON responses, and the bar column that each entry field fills.
@@ -33,6 +32,11 @@ _OBJECT_SCHEMA = "MAP<STRING, STRING>"
 _ENTRY_SCHEMA = f"STRUCT<{', '.join(f'`{field}`: VARIANT' for field in ENTRY_FIELDS.values())}>"
 _STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _END_MARK = "barwatch: end of body"
+# Everything up to the next JSON number that is too long for the parser, and then that number.
+_UP_TO_LONG_NUMBER = (
+    r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?![\d.eE+-]{1000})[\d.eE+-]++)*+)"""
+    r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+)
 
 
 def _from_json(text: str, schema: str) -> str:
@@ -52,9 +56,16 @@ def _last_member(key: str) -> str:
     return f"try_element_at(filter(map_entries(members), member -> member.key = '{key}'), -1).value"
 
 
+def _without_long_numbers(body: str) -> str:
+    """An over-long number would fail the whole payload. As null, it fails only its own entry."""
+    shortened = f"regexp_replace({body}, r'{_UP_TO_LONG_NUMBER}', '$1null')"
+    return rf"IF(body RLIKE r'\d{{300}}', {shortened}, {body})"
+
+
 def _message(key: str) -> str:
     """The last value of a top-level key, if that is a JSON string."""
-    text = _variant_text(f"{_from_json('body', f'`{key}` VARIANT')}.`{key}`")
+    member = _from_json(_without_long_numbers("body"), f"`{key}` VARIANT")
+    text = _variant_text(f"{member}.`{key}`")
     return f"IF(ltrim({text}) = ltrim({_last_member(key)}), {text}, NULL)"
 
 
@@ -63,9 +74,14 @@ def _with_members(payloads: DataFrame) -> DataFrame:
     # Text values that start with a brace get a leading space, so only real objects start with one.
     marked = r"""regexp_replace(body, r':\s*"(?=\{|\\u007[bB])', ':" ')"""
     body = rf"""IF(contains(body, '"{{') OR contains(body, r'"\u007'), {marked}, body)"""
-    # The parser ignores whatever follows the first value, which an enclosing array brings to light.
-    enclosed = f"""concat('[', {body}, ', {{"{_END_MARK}": 0}}]')"""
-    parsed = derive_once(payloads, "parsed", _from_json(enclosed, f"ARRAY<{_OBJECT_SCHEMA}>"))
+
+    def parse(text: str) -> str:
+        # The parser ignores what follows the first value, which an enclosing array brings to light.
+        enclosed = f"""concat('[', {text}, ', {{"{_END_MARK}": 0}}]')"""
+        return _from_json(enclosed, f"ARRAY<{_OBJECT_SCHEMA}>")
+
+    retry = _without_long_numbers(body)
+    parsed = derive_once(payloads, "parsed", f"coalesce({parse(body)}, {parse(retry)})")
     whole = f"size(parsed) = 2 AND map_contains_key(get(parsed, 1), '{_END_MARK}')"
     return derive(parsed, members=f"IF({whole}, get(parsed, 0), NULL)")
 
@@ -75,7 +91,8 @@ def open_payloads(payloads: DataFrame) -> DataFrame:
 
     ``status`` is the first that applies: 'malformed' (not one JSON object), 'error', 'throttled',
     'unexpected' (no series object) or 'accepted'. ``message`` is the service's text for an error
-    or a throttled request, and ``series`` is the JSON text of an accepted series.
+    or a throttled request, ``top_keys`` are the sorted keys of an unexpected payload, and
+    ``series`` is the JSON text of an accepted series.
     """
     opened = derive(
         derive(_with_members(payloads), series=_last_member(SERIES_KEY)),
@@ -91,6 +108,8 @@ def open_payloads(payloads: DataFrame) -> DataFrame:
         f"""CASE status WHEN 'error' THEN {_message(ERROR_KEY)}
                         WHEN 'throttled' THEN {_message(NOTE_KEY)}
             END AS message""",
+        """IF(status = 'unexpected', sort_array(array_distinct(map_keys(members))), NULL)
+            AS top_keys""",
         "IF(status = 'accepted', series, NULL) AS series",
     )
 
@@ -99,7 +118,7 @@ def triage_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload with its status, its message and the number of entries it brings."""
     keys = f"array_distinct(map_keys({_from_json('series', _OBJECT_SCHEMA)}))"
     counted = derive(open_payloads(payloads), entries=f"bigint(array_size({keys}))")
-    return counted.drop("series").distinct()
+    return counted.drop("top_keys", "series").distinct()
 
 
 def explode_quotes(accepted: DataFrame) -> DataFrame:
@@ -133,16 +152,10 @@ def explode_quotes(accepted: DataFrame) -> DataFrame:
 def project_bars(quotes: DataFrame) -> DataFrame:
     """Turn ``entry_key`` and ``fields`` into typed, unrounded bar columns, null if unreadable."""
     values = ", ".join(f"fields.`{ENTRY_FIELDS[name]}`" for name in BAR_VALUES)
-    texts = derive(quotes, texts=f"transform(array({values}), value -> {_number_text('value')})")
-    numbers = f"""struct(
-        {iso_timestamp("entry_key")} AS time,
-        transform(texts, text -> try_cast(text AS DOUBLE)) AS prices,
-        {whole_number("element_at(texts, -1)")} AS volume)"""
-    typed = derive(
-        derive_once(texts, "bar", numbers),
-        timestamp="bar.time",
-        volume="bar.volume",
-        **{price: finite(f"bar.prices[{i}]") for i, price in enumerate(PRICES)},
-    )
+    texts = f"transform(array({values}), value -> {_number_text('value')})"
+    columns = {name: f"texts[{position}]" for position, name in enumerate(BAR_VALUES)}
+    typed = derive(derive(quotes, texts=texts), timestamp="entry_key", **columns)
+    typed = parse_timestamps(cast_volume(parse_numbers(typed, PRICES, strip=False)))
+    typed = derive_once(typed, "bar", f"struct({listed(BAR_COLUMNS)})")
     kept = [name for name in quotes.columns if name not in ("fields", "ticker")]
-    return typed.selectExpr(*kept, *BAR_COLUMNS)
+    return typed.selectExpr(*kept, "bar.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barwatch import schemas
-from barwatch.sources.files import exists
+from barwatch.sources.files import exists, read_parquet
 
 LANDED_TABLES = {
     "raw_bars": schemas.RAW_BARS,
@@ -26,4 +26,4 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which can be one file or a folder of them."""
-    return spark.read.schema(LANDED_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{name}.parquet", LANDED_TABLES[name])

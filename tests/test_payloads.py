@@ -157,3 +157,33 @@ def test_ingestion_takes_the_newest_accepted_payload_of_each_request(spark):
     assert values(bars, "ticker", "timestamp", "close", "fetched_at") == [
         ("AAA", day(0), 30.0, day(2))
     ]
+
+
+def test_volumes_are_cut_at_the_dot_and_null_beyond_a_bigint(spark):
+    expected = {
+        "9.223372036854775808e18": None,
+        "9223372036854775808": None,
+        '"9223372036854775807.9"': 2**63 - 1,
+        '"0.99999999999999999999"': 0,
+        '".5"': 0,
+        "1.5e3": 1500,
+    }
+    entries = (f'"{n}": {{"6. volume": {volume}}}' for n, volume in enumerate(expected))
+    body = f'{{"Time Series (Daily)": {{{", ".join(entries)}}}}}'
+    parsed = ingest.parse_quotes(frame(spark, [payload(1, body)], schemas.QUOTE_PAYLOADS))
+    assert values(parsed, "volume", by="entry_key") == list(expected.values())
+
+
+def test_a_number_too_long_for_the_parser_rejects_only_its_entry(spark):
+    digits = "7" * 1200
+    body = series_body([bar(0, volume="LONG"), bar(1), bar(2, close="LONG")])
+    bodies = [body.replace('"LONG"', digits), f'{{"x": -{digits}.5, "Note": "\\" {digits}"}}']
+    bodies.append(f'{{"x": 0{digits}}}')
+    payloads = frame(spark, [payload(*row) for row in enumerate(bodies)], schemas.QUOTE_PAYLOADS)
+    assert values(triage_payloads(payloads), "status", "message", by="payload_id") == [
+        ("accepted", None),
+        ("throttled", f'" {digits}'),
+        ("malformed", None),
+    ]
+    reasons = values(ingest.parse_quotes(payloads), "reject_reason")
+    assert reasons == ["bad_volume", None, "bad_price"]
