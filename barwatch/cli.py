@@ -9,10 +9,11 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from barwatch.jobs.csv_deliveries import score_deliveries
 from barwatch.jobs.daily import DailySettings, run_daily
+from barwatch.jobs.delivery import ALERTS_TABLE, TRADES_TABLE, Targets
 from barwatch.jobs.processing import process_bars
 from barwatch.operators import ingest
 from barwatch.operators.anomalies import Thresholds
@@ -27,6 +28,7 @@ from barwatch.sources.csv_lines import read_text_lines
 from barwatch.sources.files import read_bars_parquet, read_parquet
 from barwatch.sources.tables import read_table
 from barwatch.streaming.bars import LateBars, RunningVwap, ValidBars, WeeklyBars
+from barwatch.streaming.delivery import ScheduledDelivery
 from barwatch.streaming.fetches import FailureBursts, FetchHealth, FetchRecovery
 from barwatch.streaming.job import StreamJob
 from barwatch.streaming.live_alerts import LiveAlerts
@@ -105,15 +107,36 @@ def _follow(job: StreamJob, options: argparse.Namespace) -> None:
     job.start(job.read_landed(options.input, options.files_per_batch), every).awaitTermination()
 
 
+def _requests(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    watchlists = None if options.symbols else read_parquet(spark, options.watchlists, WATCHLISTS)
+    return ingest.choose_requests(spark, watchlists, options.symbols, options.output_size)
+
+
 def _refresh(options: argparse.Namespace) -> None:
     """Keep the featured and alert tables up to date as quote payloads land."""
-    spark = _session()
-    watchlists = None if options.symbols else read_parquet(spark, options.watchlists, WATCHLISTS)
-    requests = ingest.choose_requests(spark, watchlists, options.symbols, options.output_size)
-    job = QuoteRefresh(spark, options.out, requests, options.as_of, _thresholds(options))
+    spark, clock = _session(), options.as_of or datetime.now
+    job = QuoteRefresh(spark, options.out, _requests(spark, options), clock, _thresholds(options))
     _follow(job, options)
 
 
+def _deliver(options: argparse.Namespace) -> None:
+    """Refresh on a schedule, and have each run load the SQL tables and redraw the dashboard."""
+    spark = _session()
+    job = ScheduledDelivery(
+        spark,
+        options.out,
+        options.input,
+        _requests(spark, options),
+        Targets(options.out, Database.configured(spark), options.trades, options.alerts),
+        _thresholds(options),
+        options.files_per_batch,
+    )
+    if options.once or options.as_of:
+        job.run(options.as_of or datetime.now())
+    else:
+        job.start(timedelta(hours=options.every_hours)).awaitTermination()
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Follow a folder in which Parquet files of raw bars or quote payloads land."""
     if options.job in _SCORING_STREAMS:
@@ -156,6 +179,12 @@ def _add_symbols(parser: Parser) -> None:
     parser.add_argument("--symbols", nargs="+", help="work on these tickers only")
 
 
+def _add_followed(parser: Parser) -> None:
+    wanted = parser.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--watchlists", help="Parquet table of the watchlists to follow")
+    _add_symbols(wanted)
+
+
 def _add_request(parser: Parser) -> None:
     sizes = ("compact", "full")
     parser.add_argument("--output-size", choices=sizes, default=ingest.DEFAULT_OUTPUT_SIZE)
@@ -190,10 +219,11 @@ def _parser() -> Parser:
     daily = command("daily", _daily, _add_data, *scoring, _add_symbols, _add_request)
     daily.add_argument("--no-cache", action="store_true", help="do not reuse stored snapshots")
     daily.add_argument("--max-age-hours", type=float, default=MAX_AGE_HOURS)
-    refresh = command("refresh", _refresh, _add_input, *scoring, _add_request, _add_trigger)
-    wanted = refresh.add_mutually_exclusive_group(required=True)
-    wanted.add_argument("--watchlists", help="Parquet table of the watchlists to follow")
-    _add_symbols(wanted)
+    following = (_add_input, *scoring, _add_followed, _add_request, _add_trigger)
+    command("refresh", _refresh, *following)
+    deliver = command("deliver", _deliver, *following)
+    deliver.add_argument("--trades", default=TRADES_TABLE, help="SQL table of the featured bars")
+    deliver.add_argument("--alerts", default=ALERTS_TABLE, help="SQL table of the alerts")
     command("clear-cache", _clear_cache, _add_out, _add_symbols)
     command("backfill", _backfill, _add_input, *scoring)
     command("csv", _csv, _add_input, *scoring)

@@ -9,23 +9,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from barwatch.jobs.dashboards import write_anomaly_dashboard
+from barwatch.jobs.delivery import Targets, deliver
 from barwatch.jobs.ingestion import ingest_with_cache
 from barwatch.jobs.processing import ProcessedTables, process_bars
 from barwatch.operators import ingest
 from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds
-from barwatch.operators.reports import alerts_by_priority
 from barwatch.operators.snapshots import MAX_AGE_HOURS
 from barwatch.plans.concurrency import side_by_side
-from barwatch.sinks.database import Database, write_with_fallback
+from barwatch.sinks.database import Database
 from barwatch.sinks.files import write_parquet
 from barwatch.sinks.snapshot_store import SnapshotStore
 
 log = logging.getLogger(__name__)
 
-TRADES_TABLE = "daily_trades"
-ALERTS_TABLE = "anomaly_alerts"
-
 
 @dataclass(frozen=True)
 class DailySettings:
@@ -67,27 +63,15 @@ def run_daily(
         max_age_hours=settings.max_age_hours,
     )
     tables = process_bars(raw, out_dir, settings.thresholds, ingest.latest_fetch_first())
+    targets = Targets(out_dir, settings.database)
     side_by_side(
         spark,
-        lambda: _load(tables.featured, TRADES_TABLE, "replace", settings),
-        lambda: _deliver_alerts(tables, settings),
+        lambda: deliver(tables.featured, tables.alerts, targets),
         lambda: _report_stages(tables, out_dir),
     )
     return tables
 
 
-def _load(rows: DataFrame, table: str, if_exists: str, settings: DailySettings) -> None:
-    write_with_fallback(rows, table, settings.database, f"{settings.out_dir}/fallback", if_exists)
-
-
-def _deliver_alerts(tables: ProcessedTables, settings: DailySettings) -> None:
-    counts = alerts_by_priority(tables.alerts).first()
-    log.info("alerts of the run: %s", counts.asDict())
-    if counts.total_alerts:
-        _load(tables.alerts, ALERTS_TABLE, "append", settings)
-        write_anomaly_dashboard(tables.featured, tables.alerts, settings.out_dir)
-
-
 def _report_stages(tables: ProcessedTables, out_dir: str) -> None:
     summary = write_parquet(tables.summary(), f"{out_dir}/run_summary.parquet")
     log.info("rows per stage: %s", dict(summary.select("stage", "row_count").collect()))

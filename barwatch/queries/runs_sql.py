@@ -1,20 +1,19 @@
 """The results of :mod:`barwatch.queries.runs` in DuckDB SQL."""
 
-from barwatch.queries.alerts_sql import DETECT_ANOMALIES, alerts, alerts_of_delivered
-from barwatch.queries.cleaning_sql import CLEAN_BARS, CLEAN_CSV_FILES
+from barwatch.queries.alerts_sql import DETECT_ANOMALIES, alerts
+from barwatch.queries.cleaning_sql import BAR, CLEAN_BARS, CLEAN_CSV_FILES, capped, valid
 from barwatch.queries.indicators_sql import BUILD_FEATURES
 from barwatch.queries.ingestion_sql import INGEST_WITH_CACHE
 
 
-def alerts_of_ingested(bars: str) -> str:
-    """The alert table that ingested bars give."""
-    return alerts_of_delivered(
-        f"FROM ({bars}) WHERE open + high + low + close + adj_close + volume <> 'nan'::DOUBLE",
-        "fetched_at DESC, open, high, low, close, adj_close, volume",
-    )
+def clean_ingested(bars: str) -> str:
+    """The clean bars that ingested bars give."""
+    complete = f"FROM ({bars}) WHERE NOT isnan(open + high + low + close + adj_close + volume)"
+    first = "fetched_at DESC, open, high, low, close, adj_close, volume"
+    return f"SELECT {BAR}, is_clean FROM ({capped(valid(complete, first))})"
 
 
-DAILY_RUN = alerts_of_ingested(INGEST_WITH_CACHE)
+DAILY_RUN = alerts(clean_ingested(INGEST_WITH_CACHE))
 
 CSV_TO_ALERTS = alerts(f"FROM ({CLEAN_CSV_FILES}) WHERE high + low + close IS NOT NULL")
 

@@ -5,11 +5,24 @@ To follow live data instead, start the job itself on a landing folder; see ``bar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from barwatch import schemas
+from barwatch.functions.columns import empty_frame, named
+from barwatch.functions.times import moment
+from barwatch.jobs.delivery import Targets
+from barwatch.operators.ingest import union_bars
 from barwatch.queries import inputs
+from barwatch.sinks.database import Database
+from barwatch.sinks.files import write_parquet
+from barwatch.sources.files import exists, read_parquet
 from barwatch.sources.tables import read_table
 from barwatch.streaming.bars import LateBars, RunningVwap, ValidBars, WeeklyBars
+from barwatch.streaming.delivery import ScheduledDelivery
 from barwatch.streaming.fetches import FailureBursts, FetchHealth, FetchRecovery
 from barwatch.streaming.job import StreamJob
 from barwatch.streaming.live_alerts import LiveAlerts
@@ -32,6 +45,50 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _replay_payloads(job, data_dir)
 
 
+def scheduled_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the SQL tables and the dashboard hold of each ticker after each of three daily runs."""
+    out_dir = inputs.target(spark, out_dir)
+    landing_dir, targets = f"{out_dir}/landing", Targets(out_dir, Database.configured(spark))
+    job = ScheduledDelivery(spark, out_dir, landing_dir, inputs.requests(spark, data_dir), targets)
+    waiting, accounts = read_table(spark, data_dir, "quote_payloads"), []
+    for run_at in inputs.DELIVERY_RUNS:
+        arrived = f"fetched_at <= {moment(run_at)} OR {run_at == inputs.DELIVERY_RUNS[-1]}"
+        waiting.where(arrived).write.mode("append").parquet(landing_dir)
+        waiting = waiting.where(f"NOT ({arrived})")
+        job.run(run_at)
+        path = f"{out_dir}/accounts/{run_at:%Y-%m-%d}.parquet"
+        accounts.append(write_parquet(_read_back(job, run_at), path, "ignore"))
+    return union_bars(*accounts)
+
+
+def _read_back(job: ScheduledDelivery, run_at: datetime) -> DataFrame:
+    """Per ticker, what the targets hold now."""
+    spark, targets = job.spark, job.targets
+    sinks = dict(job.load_reports().groupBy("table").agg(F.max_by("sink", "run_at")).collect())
+
+    def stored(table: str, layout: StructType) -> DataFrame:
+        if table not in sinks:
+            return empty_frame(spark, layout)
+        return targets.read(spark, table, sinks[table], layout)
+
+    panel = f"{targets.out_dir}/dashboard/prices.parquet"
+    ranks = schemas.schema(ticker=schemas.TEXT, ticker_rank=schemas.INT)
+    rows = union_bars(
+        stored(targets.trades_table, schemas.FEATURED_BARS).select("ticker", "close"),
+        stored(targets.alerts_table, schemas.ALERTS).select("ticker", "severity"),
+        read_parquet(spark, panel, ranks) if exists(spark, panel) else empty_frame(spark, ranks),
+    )
+    return rows.groupBy(*named(run_at=moment(run_at)), "ticker").agg(
+        *named(
+            trade_rows="count(close)",
+            close_sum="sum(close)",
+            alert_rows="count(severity)",
+            severity_sum="sum(severity)",
+            dashboard_rank="min(ticker_rank)",
+        )
+    )
+
+
 def stream_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The featured table, restated as new and late bars change it."""
     return _replay_feed(FeedFeatures(spark, inputs.target(spark, out_dir)), data_dir)

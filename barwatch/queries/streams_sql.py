@@ -2,11 +2,43 @@
 
 from barwatch.queries.alerts_sql import alerts
 from barwatch.queries.cleaning_sql import BAR, VALID_BARS
-from barwatch.queries.indicators_sql import BUILD_FEATURES
-from barwatch.queries.ingestion_sql import INGEST_QUOTES, TRIAGE_PAYLOADS
-from barwatch.queries.runs_sql import alerts_of_ingested
+from barwatch.queries.indicators_sql import BUILD_FEATURES, featured
+from barwatch.queries.ingestion_sql import INGEST_QUOTES, NEWEST_BARS, REQUESTS, TRIAGE_PAYLOADS
+from barwatch.queries.runs_sql import clean_ingested
 
-SCHEDULED_REFRESH = alerts_of_ingested(INGEST_QUOTES)
+
+def _delivered(run_at: str, landed_by: str) -> str:
+    """Per ticker, the featured bars and the alerts that one run loads."""
+    bars = f"""FROM ({NEWEST_BARS}) SEMI JOIN ({REQUESTS}) USING (ticker, output_size)
+        WHERE timestamp <= TIMESTAMP '{run_at}'"""
+    return f"""(
+    WITH quote_payloads AS (FROM main.quote_payloads WHERE fetched_at <= TIMESTAMP '{landed_by}'),
+    run_bars AS MATERIALIZED ({clean_ingested(bars)})
+    SELECT TIMESTAMP '{run_at}' AS run_at, ticker, count(*) AS trades, sum(f.close) AS close_sum,
+        count(severity) AS alerts, sum(severity) AS severity
+    FROM ({featured("FROM run_bars")}) f
+    LEFT JOIN ({alerts("FROM run_bars")}) USING (ticker, timestamp) GROUP BY ticker)"""
+
+
+SCHEDULED_REFRESH = alerts(clean_ingested(INGEST_QUOTES))
+
+SCHEDULED_DELIVERY = f"""
+    WITH loads AS MATERIALIZED (
+        {_delivered("2024-12-30", "2024-12-30")} UNION ALL {_delivered("2024-12-31", "2024-12-31")}
+        UNION ALL {_delivered("2025-01-01", "infinity")}),
+    runs AS (
+        SELECT run_at, (SELECT max(l.run_at) FROM loads l WHERE l.run_at <= r.run_at AND alerts > 0)
+            AS drawn_at
+        FROM generate_series(TIMESTAMP '2024-12-30', '2025-01-01', INTERVAL 1 DAY) r(run_at)),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY run_at ORDER BY trades DESC, ticker) AS place
+        FROM loads)
+    SELECT r.run_at, ticker, sum(IF(l.run_at = r.run_at, trades, 0))::BIGINT AS trade_rows,
+        sum(close_sum) FILTER (l.run_at = r.run_at) AS close_sum,
+        sum(alerts)::BIGINT AS alert_rows, sum(severity) AS severity_sum,
+        min(place::INTEGER) FILTER (l.run_at = drawn_at AND place <= 3) AS dashboard_rank
+    FROM runs r JOIN ranked l ON l.run_at <= r.run_at
+    GROUP BY r.run_at, ticker HAVING trade_rows + alert_rows > 0"""
 
 STREAM_FEATURES = BUILD_FEATURES
 

@@ -25,7 +25,7 @@ _NULL_MARKER = "\0null\0"
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder written by :func:`barwatch.sinks.files.write_csv`; fail on any damage."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT)
+    reader = spark.read.schema(schema).options(**CSV_DIALECT, recursiveFileLookup="true")
     return reader.csv(
         path, nullValue=_NULL_MARKER, multiLine=True, enforceSchema=False, mode="FAILFAST"
     )

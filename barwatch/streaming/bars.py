@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barwatch import schemas
@@ -12,8 +14,7 @@ from barwatch.operators.cleaning import drop_incomplete, tidy_prices
 from barwatch.operators.features import TURNOVER, premium
 from barwatch.plans.series import Series
 from barwatch.schemas import BAR_KEY, BAR_VALUES, DATE, DOUBLE, LONG, RAW_BARS, TEXT, TIME, schema
-from barwatch.streaming.dedupe import first_arrivals
-from barwatch.streaming.job import StreamJob
+from barwatch.streaming.dedupe import FirstArrivalJob
 from barwatch.streaming.storage import BatchLog, Carry, add_to_totals
 
 VALID_BARS = schema(schema(seq=LONG), schemas.BARS)
@@ -63,20 +64,20 @@ _WEEK_TOTALS = {
 }
 
 
-def valid_bar_stream(feed: DataFrame) -> DataFrame:
-    """Each valid bar of a streaming feed, in the batch that brings its first complete copy."""
-    first_copy = {name: f"min_by({name}, seq)" for name in ("loaded_at", *BAR_VALUES)}
-    bars = first_arrivals(drop_incomplete(feed), BAR_KEY, seq="min(seq)", **first_copy)
-    return tidy_prices(bars).selectExpr(*RAW_BARS.names)
-
+class ValidBarJob(FirstArrivalJob):
+    """A job that sees each valid bar, volume as delivered, with its first complete copy."""
 
-class ValidBarJob(StreamJob):
-    """A job whose batches are the newly valid bars, with their volumes as delivered."""
+    source_schema, key, first_by = RAW_BARS, BAR_KEY, "seq"
 
-    source_schema = RAW_BARS
+    @abstractmethod
+    def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with the newly valid bars of one batch."""
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return valid_bar_stream(stream)
+        return drop_incomplete(stream)
+
+    def apply_new_rows(self, rows: DataFrame, batch_id: int) -> None:
+        self.apply_bars(tidy_prices(rows).selectExpr(*RAW_BARS.names), batch_id)
 
 
 class ValidBars(ValidBarJob):
@@ -86,7 +87,7 @@ class ValidBars(ValidBarJob):
         super().__init__(spark, folder)
         self._bars = BatchLog(spark, f"{folder}/valid_bars", VALID_BARS)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
         self._bars.append(batch, batch_id)
 
     def result(self) -> DataFrame:
@@ -100,7 +101,7 @@ class RunningVwap(ValidBarJob):
         super().__init__(spark, folder)
         self._tickers = self.table("running_vwap", RUNNING_VWAP, ["ticker"])
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
         bars = batch.selectExpr(
             "ticker",
             "1L AS bars",
@@ -121,9 +122,9 @@ class WeeklyBars(ValidBarJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         key = ["ticker", "week_start"]
-        self._weeks = self.table("weekly_bars", WEEKLY_BARS, key, cluster_by=["week_start"])
+        self._weeks = self.table("weekly_bars", WEEKLY_BARS, key, month_of="week_start")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
         bars = derive(
             batch,
             week_start=start_of_week("timestamp"),
@@ -164,7 +165,7 @@ class LateBars(ValidBarJob):
         self._late = BatchLog(spark, f"{folder}/late_bars", LATE_BARS)
         self._newest = Carry(spark, f"{folder}/newest_bars", schema(ticker=TEXT, timestamp=TIME))
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
         bars, earlier = well_dated(batch), self._newest.before(batch_id)
         late = with_newest_seen(bars.drop(*BAR_VALUES), earlier).where("timestamp < newest_seen")
         self._late.append(

@@ -2,20 +2,46 @@
 
 from __future__ import annotations
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barwatch.functions.columns import derive, named
+from barwatch.functions.columns import derive
+from barwatch.plans.ranking import first_per_group
+from barwatch.plans.staging import row_count, stage
+from barwatch.streaming.job import StreamJob
 
 
-def first_arrivals(stream: DataFrame, key: Sequence[str], **aggregates: str) -> DataFrame:
-    """One row per key, in the batch that first brings it, with aggregates over its copies there.
+class FirstArrivalJob(StreamJob):
+    """A job that sees one row per key, in the batch that first brings the key.
 
-    ``dropDuplicates`` would keep an arbitrary copy and shuffle all copies to one task. An aggregate
-    can choose among them and reduces them before the shuffle. In update mode a resend emits its
-    key again, which the logged time of each batch, ``current_timestamp``, gives away.
+    A resend counts however late it comes, so keys can never be forgotten. They are kept on their
+    own, without values, in the append-only table ``seen_keys``. It is partitioned by month, so a
+    batch reads only the months that its rows fall in.
+
+    Attributes:
+        key: what makes two rows copies of each other. Its last column is a time.
+        first_by: the column whose least value picks the first among copies within a batch.
     """
-    copies = derive(stream, batch_time="current_timestamp()")
-    seen = copies.groupBy(*key).agg(*named(**aggregates, new="min(batch_time) = max(batch_time)"))
-    return seen.where("new").drop("new")
+
+    key: Sequence[str]
+    first_by: str
+
+    @abstractmethod
+    def apply_new_rows(self, rows: DataFrame, batch_id: int) -> None:
+        """Bring the stored tables up to date with the rows whose keys no earlier batch had."""
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def keys_of(rows: DataFrame) -> DataFrame:
+            return derive(rows.select(*self.key), batch_id=f"{batch_id}L")
+
+        layout = keys_of(batch).schema.toNullable()
+        seen = self.table("seen_keys", layout, self.key, month_of=self.key[-1])
+        # A batch that runs again may find its own keys stored. Storing them twice does no harm.
+        earlier = seen.lookup(batch.select(*self.key)).where(f"batch_id < {batch_id}")
+        firsts = first_per_group(batch, self.key, [self.first_by])
+        new = stage(firsts.join(earlier, list(self.key), "left_anti"))
+        self.apply_new_rows(new, batch_id)
+        if row_count(new):
+            seen.append(keys_of(new))

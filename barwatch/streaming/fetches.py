@@ -10,8 +10,7 @@ from barwatch.plans.skew import join_lookup
 from barwatch.plans.staging import stage
 from barwatch.schemas import DATE, DOUBLE, LONG, QUOTE_PAYLOADS, REQUEST_KEY, TEXT, TIME, schema
 from barwatch.sources.payloads import open_payloads
-from barwatch.streaming.dedupe import first_arrivals
-from barwatch.streaming.job import StreamJob
+from barwatch.streaming.dedupe import FirstArrivalJob
 from barwatch.streaming.storage import add_to_totals
 
 HOURLY_HEALTH = schema(
@@ -26,13 +25,13 @@ OUTCOMES = schema(payload_id=LONG, ticker=TEXT, output_size=TEXT, fetched_at=TIM
 RECOVERIES = schema(OUTCOMES, recovery_id=LONG, wait_seconds=DOUBLE)
 
 
-class OutcomeJob(StreamJob):
-    """A job whose batches are the status of each new payload. Bodies are never kept as state."""
+class OutcomeJob(FirstArrivalJob):
+    """A job that sees the status of each new payload. Bodies are never kept."""
 
-    source_schema = QUOTE_PAYLOADS
+    source_schema, key, first_by = QUOTE_PAYLOADS, ("payload_id", "fetched_at"), "status"
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(open_payloads(stream), OUTCOMES.names)
+        return open_payloads(stream).select(*OUTCOMES.names)
 
 
 class FetchHealth(OutcomeJob):
@@ -40,10 +39,11 @@ class FetchHealth(OutcomeJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._hours = self.table("hourly_health", HOURLY_HEALTH, ["hour_start"])
+        hour = "hour_start"
+        self._hours = self.table("hourly_health", HOURLY_HEALTH, [hour], month_of=hour)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        add_to_totals(self._hours, fetches.hourly_counts(batch), batch_id, fetches.HOUR_TOTALS)
+    def apply_new_rows(self, rows: DataFrame, batch_id: int) -> None:
+        add_to_totals(self._hours, fetches.hourly_counts(rows), batch_id, fetches.HOUR_TOTALS)
 
     def result(self) -> DataFrame:
         return self._hours.read().drop("batch_id")
@@ -55,14 +55,21 @@ class FailureBursts(OutcomeJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         slots = schema(BURSTS, slot=TIME, batch_id=LONG)
-        self._slots = self.table("failure_slots", slots, ["ticker", "slot"], cluster_by=["ticker"])
-        self._bursts = self.table("failure_bursts", BURSTS, ["ticker"])
+        self._slots = self.table("failure_slots", slots, ["ticker", "slot"], month_of="slot")
+        start = "started_at"
+        self._bursts = self.table("failure_bursts", BURSTS, ["ticker", start], month_of=start)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        failures = fetches.single_failures(batch)
+    def apply_new_rows(self, rows: DataFrame, batch_id: int) -> None:
+        failures = fetches.single_failures(rows)
         add_to_totals(self._slots, failures, batch_id, fetches.BURST_TOTALS)
-        slots = self._slots.lookup(failures.select("ticker"))
-        self._bursts.replace(stage(fetches.failure_bursts(slots)))
+        tickers = stage(failures.select("ticker").distinct())
+        slots, stored = (
+            join_lookup(table.read(), tickers, ["ticker"], "left_semi")
+            for table in (self._slots, self._bursts)
+        )
+        bursts = stage(fetches.failure_bursts(slots))
+        changed = stage(bursts.subtract(stored))
+        self._bursts.replace(changed, changed.union(stored.subtract(bursts)))
 
     def result(self) -> DataFrame:
         return self._bursts.read()
@@ -77,19 +84,19 @@ class FetchRecovery(OutcomeJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        by_date = {"key": ["payload_id"], "cluster_by": ["fetch_date"]}
+        by_date = {"key": ["payload_id"], "month_of": "fetch_date"}
         self._outcomes = self.table("outcomes", schema(OUTCOMES, fetch_date=DATE), **by_date)
         self._recoveries = self.table("recoveries", schema(RECOVERIES, fetch_date=DATE), **by_date)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return derive(super().prepare(stream), fetch_date="date(fetched_at)")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_new_rows(self, rows: DataFrame, batch_id: int) -> None:
         def request_dates(days_ahead: int) -> DataFrame:
             dates = f"sequence(date_sub(fetch_date, 1), date_add(fetch_date, {days_ahead}))"
-            return batch.selectExpr(*REQUEST_KEY, f"explode({dates}) AS fetch_date").distinct()
+            return rows.selectExpr(*REQUEST_KEY, f"explode({dates}) AS fetch_date").distinct()
 
-        self._outcomes.replace(batch)
+        self._outcomes.replace(rows)
         matched = fetches.match_recoveries(self._outcomes.lookup(request_dates(1)))
         affected = request_dates(0)
         changed = join_lookup(matched, affected, affected.columns, "left_semi")

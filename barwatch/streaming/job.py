@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barwatch.plans.staging import scratch_space
 from barwatch.sinks.keyed_table import KeyedTable
 from barwatch.sources.files import read_parquet
 
-# A resend counts however late it comes, so no watermark may expire state. RocksDB keeps that state
-# on disk, uploads only its changes, and saves a lookup per row if it need not count them.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-_STARTING = threading.Lock()
-
 
 class StreamJob(ABC):
     """A streaming query with its checkpoint and its tables, all inside one shared ``folder``.
@@ -41,7 +29,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. Its new and updated rows make up each batch."""
+        """What is done to each row of the stream on its own, before it joins a batch."""
 
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -62,18 +50,14 @@ class StreamJob(ABC):
         """Process what has landed and stop, or with ``every``, keep running at that interval."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._take_batch)
         )
         if every is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{every.total_seconds():.3f} seconds")
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        defaults = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": cores}
-        with _STARTING, _defaults(self.spark, defaults):
-            return writer.start()
+        return writer.start()
 
     def table(
         self,
@@ -81,26 +65,14 @@ class StreamJob(ABC):
         schema: StructType,
         key: Sequence[str],
         cluster_by: Sequence[str] | None = None,
+        month_of: str | None = None,
     ) -> KeyedTable:
         """An updatable table in the job's folder."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by)
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by, month_of)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch runs the stateful part exactly once. Reading it back moves the rest to
-        # the job's own session, since that of a stateful stream has adaptive execution turned off.
+        # Writing the batch prepares it once. Reading it back moves it to the job's own session.
         path = f"{self.folder}/current_batch"
         batch.write.mode("overwrite").parquet(path)
-        self.apply_batch(read_parquet(self.spark, path, batch.schema), batch_id)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has left unset, while a starting query copies them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with scratch_space(self.spark):
+            self.apply_batch(read_parquet(self.spark, path, batch.schema), batch_id)

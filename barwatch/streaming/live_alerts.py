@@ -40,7 +40,7 @@ class LiveAlerts(ValidBarJob):
         self._recent_bars = Carry(spark, f"{folder}/recent_bars", _RECENT_BARS)
         self._recent_featured = Carry(spark, f"{folder}/recent_featured", _RECENT_FEATURED)
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
         recent = self._recent_bars.before(batch_id)
         arrivals = with_newest_seen(well_dated(batch), recent.where("age = 1"))
         in_order = stage(arrivals.where("timestamp = newest_seen").select("seq", *_PRICED.names))

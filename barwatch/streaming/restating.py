@@ -7,23 +7,30 @@ Input may arrive in any order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barwatch import schemas
+from barwatch.functions.columns import empty_frame, named
+from barwatch.functions.times import moment
 from barwatch.operators import anomalies, cleaning, ingest
 from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds
 from barwatch.operators.features import build_features
 from barwatch.operators.reports import distinct_tickers
 from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.series import Series
-from barwatch.plans.staging import stage
+from barwatch.plans.staging import row_count, stage
 from barwatch.schemas import BAR_KEY, LONG, REQUEST_KEY, TEXT, TIME
 from barwatch.sources.payloads import open_payloads
 from barwatch.streaming.job import StreamJob
 
-_HELD_FETCHES = schemas.schema(ticker=TEXT, output_size=TEXT, fetched_at=TIME, payload_id=LONG)
+# ``next_due`` is the time of the request's first held bar that the tables do not include yet.
+_HELD_FETCHES = schemas.schema(
+    ticker=TEXT, output_size=TEXT, fetched_at=TIME, payload_id=LONG, next_due=TIME
+)
+_FETCH = (*REQUEST_KEY, "fetched_at", "payload_id")
 
 
 class RestatingJob(StreamJob):
@@ -46,6 +53,10 @@ class RestatingJob(StreamJob):
         )
 
 
+def _first_copies(held: DataFrame, new: DataFrame) -> DataFrame:
+    return cleaning.dedupe_bars(held.unionByName(new))
+
+
 class FeedFeatures(RestatingJob):
     """Follows the raw bar feed. Its result is the featured table."""
 
@@ -61,9 +72,13 @@ class FeedFeatures(RestatingJob):
         return cleaning.drop_incomplete(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._bars.merge(batch, lambda held, new: cleaning.dedupe_bars(held.unionByName(new)))
-        tickers = stage(distinct_tickers(batch))
-        self.restate(tickers, cleaning.clean_series(self._bars.lookup(tickers)))
+        changed = self._bars.changes(batch, _first_copies)
+        if not row_count(changed):
+            return
+        tickers = stage(distinct_tickers(changed))
+        self.restate(tickers, cleaning.clean_series(self._bars.lookup(tickers).union(changed)))
+        # Recorded last: until then, a repeat of the batch still finds these bars changed.
+        self._bars.replace(changed)
 
     def result(self) -> DataFrame:
         return self.featured.read()
@@ -74,7 +89,8 @@ class QuoteRefresh(RestatingJob):
 
     Args:
         requests: the pairs of ticker and output size to follow.
-        as_of: bars after this time are ignored; by default the time of each batch.
+        as_of: the time, or a clock that tells it. Later bars are held back, and count from the
+            first batch or :meth:`catch_up` at which they are due.
     """
 
     source_schema = schemas.QUOTE_PAYLOADS
@@ -84,11 +100,12 @@ class QuoteRefresh(RestatingJob):
         spark: SparkSession,
         folder: str,
         requests: DataFrame,
-        as_of: datetime | None = None,
+        as_of: datetime | Callable[[], datetime] = datetime.now,
         thresholds: Thresholds = DEFAULT_THRESHOLDS,
     ):
         super().__init__(spark, folder, thresholds)
-        self._requests, self._as_of = requests, as_of
+        self._requests = stage(requests)
+        self.clock = as_of if callable(as_of) else lambda: as_of
         self._fetches = self.table("held_fetches", _HELD_FETCHES, REQUEST_KEY)
         self._bars = self.table("held_bars", schemas.INGESTED_BARS, REQUEST_KEY, ["ticker"])
 
@@ -101,15 +118,29 @@ class QuoteRefresh(RestatingJob):
         held = self._fetches.read().selectExpr(*REQUEST_KEY, f"{fetch} AS held")
         compared = offered.join(held, list(REQUEST_KEY), "left")
         newer = stage(compared.where(f"held IS NULL OR {fetch} > held").drop("held"))
-        if newer.isEmpty():
-            return
-        bars = ingest.usable_bars(ingest.read_entries(newer))
-        self._bars.replace(stage(ingest.drop_future(bars, self._as_of or datetime.now())), newer)
-        tickers = stage(distinct_tickers(newer))
-        held_bars = self._bars.lookup(tickers)
-        self.restate(tickers, cleaning.clean_series(held_bars, ingest.latest_fetch_first()))
-        # Recorded last: until then, a repeat of the batch still sees these payloads as newer.
-        self._fetches.replace(newer)
+        if row_count(newer):
+            self._bars.replace(stage(ingest.usable_bars(ingest.read_entries(newer))), newer)
+        self._restate_requests(newer.select(*_FETCH))
+
+    def catch_up(self) -> None:
+        """Take in the held bars that have become due, while no batch is under way."""
+        self._restate_requests(empty_frame(self.spark, _HELD_FETCHES).select(*_FETCH))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
+
+    def _restate_requests(self, newer: DataFrame) -> None:
+        """Restate the tickers that have ``newer`` fetches, or bars that have become due."""
+        now = self.clock()
+        due = self._fetches.read().where(f"next_due <= {moment(now)}").select(*_FETCH)
+        fetches = stage(ingest.newest_payloads(newer.union(due)))
+        if not row_count(fetches):
+            return
+        tickers = distinct_tickers(fetches)
+        held = stage(self._bars.lookup(tickers))
+        current = ingest.drop_future(held, now)
+        self.restate(tickers, cleaning.clean_series(current, ingest.latest_fetch_first()))
+        waiting = held.where(f"timestamp > {moment(now)}").groupBy(*REQUEST_KEY)
+        waiting = waiting.agg(*named(next_due="min(timestamp)"))
+        # Recorded last: until then, a repeat still sees these fetches as newer or due.
+        self._fetches.replace(stage(fetches.join(waiting, list(REQUEST_KEY), "left")))

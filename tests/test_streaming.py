@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from barwatch import schemas, settings
+from barwatch.jobs.delivery import Targets
 from barwatch.operators.ingest import choose_requests
 from barwatch.queries import alerts_sql, streams_sql
 from barwatch.streaming.bars import LateBars, RunningVwap, ValidBars, WeeklyBars
+from barwatch.streaming.delivery import ScheduledDelivery
 from barwatch.streaming.fetches import FailureBursts, FetchHealth, FetchRecovery
 from barwatch.streaming.live_alerts import LiveAlerts
 from barwatch.streaming.restating import FeedFeatures, QuoteRefresh
 from tests.support import (
     NOW,
+    Stopped,
     assert_same_rows,
     bar,
     day,
@@ -27,6 +32,7 @@ from tests.support import (
     random_walk,
     series_body,
     stop_after_write,
+    values,
     write_landed,
 )
 
@@ -182,3 +188,71 @@ def test_a_job_on_an_interval_picks_up_later_files_and_leaves_the_session_as_it_
     finally:
         query.stop()
     assert spark.conf.getAll == configured
+
+
+def table_files(folder) -> set:
+    return {file for file in folder.rglob("part-*") if "current_batch" not in file.parts}
+
+
+def test_resends_rewrite_no_file_and_a_batch_leaves_nothing_staged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("barwatch.plans.staging.shared_folder", lambda _: f"{tmp_path}/shared")
+    job, rows = FeedFeatures(spark, f"{tmp_path}/job"), in_feed_order(random_walk("A", 45, 1) * 2)
+    stored = []
+    for delivery in (rows[:45], rows[45:]):
+        frame(spark, delivery, schemas.RAW_BARS).write.mode("append").parquet(f"{tmp_path}/landing")
+        job.start(job.read_landed(f"{tmp_path}/landing")).awaitTermination()
+        stored.append(table_files(tmp_path / "job"))
+    assert stored[0] == stored[1] != set()
+    assert not table_files(tmp_path / "shared")
+
+
+def test_deduplication_keeps_only_keys_and_survives_a_stop_after_storing_them(spark, tmp_path):
+    rows = in_feed_order([bar(0), bar(0, 5.0), bar(40)])
+    job = follow(lambda folder: ValidBars(spark, folder), [rows[:1], rows[1:]], tmp_path, 3)
+    assert values(job.result(), "seq") == [0, 2]
+    keys = spark.read.parquet(f"{tmp_path}/job/seen_keys").distinct()
+    assert values(keys, *keys.columns) == [("AAA", day(0), 0, 202401), ("AAA", day(40), 1, 202402)]
+
+
+def jump_on_day_forty() -> list[dict]:
+    """A payload whose only alert lies in the future when it is fetched, and an unrelated one."""
+    early = payload(1, series_body([*map(bar, range(40)), bar(40, 110.0)]), day(39))
+    return [early, payload(2, EMPTY_SERIES, day(40), "OTHER")]
+
+
+@pytest.mark.parametrize("cut", [1, 2], ids=["two batches with a replay", "one batch"])
+def test_held_bars_count_once_they_are_due(spark, tmp_path, cut):
+    payloads, requests = jump_on_day_forty(), choose_requests(spark, None, ["AAA", "OTHER"])
+    deliveries = [part for part in (payloads[:cut], payloads[cut:]) if part]
+    clock = itertools.chain([day(39)] * (len(deliveries) - 1), itertools.repeat(day(40))).__next__
+    job = follow(lambda at: QuoteRefresh(spark, at, requests, clock), deliveries, tmp_path, 3)
+    assert values(job.result(), "timestamp", "anomaly_type") == [(day(40), "Price Spike")]
+    assert job.featured.read().count() == 21
+
+
+def test_each_run_delivers_once_even_if_nothing_lands_or_it_is_stopped(spark, tmp_path):
+    frame(spark, jump_on_day_forty(), schemas.QUOTE_PAYLOADS).write.parquet(f"{tmp_path}/landing")
+    requests, targets = choose_requests(spark, None, ["AAA"]), Targets(str(tmp_path))
+    job = ScheduledDelivery(spark, f"{tmp_path}/job", f"{tmp_path}/landing", requests, targets)
+    job.run(day(39))
+    assert not (tmp_path / "dashboard").exists()
+    with mock.patch("barwatch.streaming.delivery.write_parquet", side_effect=Stopped):
+        with pytest.raises(Stopped):
+            job.run(day(40))
+    job.run(day(40))
+    job.run(day(40))
+
+    timer = job.start(clock=lambda: day(41.5))
+    try:
+        while timer.lastProgress is None:
+            timer.awaitTermination(1)
+    finally:
+        timer.stop()
+    assert values(job.load_reports(), "run_at", "table", "rows_stored", by=["run_at", "table"]) == [
+        (day(39), "daily_trades", 20),
+        (day(40), "anomaly_alerts", 1),
+        (day(40), "daily_trades", 21),
+        (day(41), "anomaly_alerts", 2),
+        (day(41), "daily_trades", 21),
+    ]
+    assert spark.read.parquet(f"{tmp_path}/dashboard/prices.parquet").count() == 21
