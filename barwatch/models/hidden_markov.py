@@ -29,7 +29,7 @@ COUNTS = (
 # Imagined counts added to the real ones. They start the fit and keep short series well defined.
 _PRIOR = np.array([4.0, 4.0, 0.05, 4 * 0.6, 4 * 3.0, 0.05 * 400, 49.0, 1.0, 1.0, 19.0])
 # A regime lasts at least this many bars on average, and turbulence has this times calm's variance.
-_MIN_DURATION, _MIN_VARIANCE_RATIO = 10.0, 3.0
+_MIN_DURATION, _MIN_VARIANCE_RATIO = 20.0, 4.0
 _MAX_OUTLIER_SHARE = 0.02
 _TOLERANCE = 1e-3
 
