@@ -5,7 +5,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -17,6 +16,7 @@ from barwatch.functions.columns import derive, listed, named, quoted
 from barwatch.functions.times import moment
 from barwatch.functions.windows import ROW_NUMBER
 from barwatch.operators.anomalies import PRICE_SPIKE, RULES
+from barwatch.operators.ingest import union_bars
 from barwatch.plans.ranking import number_rows
 from barwatch.plans.series import Series, series_operator
 from barwatch.plans.staging import stage
@@ -160,21 +160,21 @@ def latest_indicators(labelled: Series, as_of: datetime) -> DataFrame:
 
 def run_summary(stages: Mapping[str, DataFrame]) -> DataFrame:
     """One row per named table of bars: its size, tickers, period and total volume."""
-
-    def describe(stage_name: str, bars: DataFrame) -> DataFrame:
-        return bars.agg(
-            F.lit(stage_name).alias("stage"),
-            *named(
-                row_count="count(*)",
-                column_count=str(len(bars.columns)),
-                tickers="count(DISTINCT ticker)",
-                first_timestamp="min(timestamp)",
-                last_timestamp="max(timestamp)",
-                volume_sum="sum(double(volume))",
-            ),
-        )
-
-    return functools.reduce(DataFrame.unionByName, (describe(*item) for item in stages.items()))
+    parts = []
+    for name, bars in stages.items():
+        label = (F.lit(name).alias("stage"), F.lit(len(bars.columns)).alias("column_count"))
+        parts.append(bars.select(*label, *BAR_KEY, *named(volume="double(volume)", is_bar="true")))
+        # This row, which is no bar, keeps an empty table in the summary.
+        parts.append(bars.sparkSession.range(1, numPartitions=1).select(*label))
+    totals = {
+        "tickers": "count(DISTINCT ticker)",
+        "first_timestamp": "min(timestamp)",
+        "last_timestamp": "max(timestamp)",
+        "volume_sum": "sum(volume)",
+    }
+    summary = union_bars(*parts).groupBy("stage", "column_count")
+    summary = summary.agg(*named(row_count="count(is_bar)", **totals))
+    return summary.select("stage", "row_count", "column_count", *totals)
 
 
 def approx_feed_coverage(raw: DataFrame, sketch_bits: int = 14) -> DataFrame:

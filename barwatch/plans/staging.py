@@ -31,7 +31,6 @@ def shared_folder(spark: SparkSession) -> str:
         if not settings.is_local(spark):
             raise RuntimeError(f"set {settings.CHECKPOINT_DIR} to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="barwatch-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -68,12 +67,6 @@ def stage_and_measure(df: DataFrame, /, **aggregates: str) -> tuple[DataFrame, d
     return staged, measured
 
 
-def stage_in_order(df: DataFrame) -> DataFrame:
-    """Like :func:`stage`, but as a row checkpoint, which keeps the partitions and their order."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
-
-
 def row_count(df: DataFrame) -> int:
     """The number of rows, which for a staged table is known without running a job."""
     return _row_counts[df] if df in _row_counts else df.count()

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 
 from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.ranking import sort_evenly
-from barwatch.plans.staging import stage_in_order
 from barwatch.sources.files import CSV_DIALECT, read_csv, read_parquet
 
 
@@ -28,14 +27,14 @@ def publish(df: DataFrame, stem: str, order_by: Sequence[str | Column] = ()) ->
     """Replace ``<stem>.parquet`` and ``<stem>.csv`` and return the Parquet table.
 
     A table without rows still replaces earlier output and keeps its columns. With ``order_by``, the
-    files of both hold the rows in that order when taken by name. Sorting reads ``df`` twice, so it
+    files of both hold the rows in that order when taken by name. Sorting reads ``df`` often, so it
     must then be a stored or staged table.
     """
     if not order_by:
         stored = write_parquet(df, f"{stem}.parquet")
         write_csv(stored, f"{stem}.csv")
         return stored
-    ordered = stage_in_order(sort_evenly(df, order_by))
+    ordered = sort_evenly(df, order_by)
     stored, _ = side_by_side(
         df.sparkSession,
         lambda: write_parquet(ordered, f"{stem}.parquet"),

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barwatch.functions.columns import derive
 from barwatch.operators import snapshots
 from barwatch.operators.ingest import select_tickers
-from barwatch.plans.ranking import number_rows
 from barwatch.plans.skew import join_lookup
 from barwatch.plans.staging import stage, stage_and_measure
 from barwatch.schemas import REQUEST_KEY, SNAPSHOT_BARS, SNAPSHOT_MANIFEST
@@ -55,11 +54,11 @@ class SnapshotStore:
         # Bars that a stopped run left unlisted hold ids too, which must not be given out again.
         known = manifest.select("snapshot_id").union(self.bars().select("snapshot_id")).distinct()
         known, measured = stage_and_measure(known, last_id="coalesce(max(snapshot_id), 0)")
-        entries = number_rows(snapshots.describe_fetches(fetches, bars), REQUEST_KEY, "snapshot_id")
-        entries = stage(derive(entries, snapshot_id=f"snapshot_id + {measured['last_id']}"))
+        new_id = f"{measured['last_id']} + 1 + monotonically_increasing_id()"
+        entries = stage(derive(snapshots.describe_fetches(fetches, bars), snapshot_id=new_id))
         ids = entries.select(*REQUEST_KEY, "snapshot_id")
         superseded = join_lookup(manifest, entries, REQUEST_KEY, "left_semi").select(*ids.columns)
-        self._bars.append(bars.join(ids, list(REQUEST_KEY)))
+        self._bars.append(join_lookup(bars, entries, REQUEST_KEY, columns=["snapshot_id"]))
         self._manifest.replace(entries, ids.unionByName(superseded))
         self._sweep(known)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +13,8 @@ from barwatch.plans.components import connected_components
 from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.ranking import number_rows
 from barwatch.plans.skew import find_heavy_keys, join_lookup
-from barwatch.plans.staging import shared_folder
+from barwatch.plans.staging import row_count, shared_folder, stage
+from barwatch.queries import inputs
 from tests.support import assert_same_rows, frame, physical_plan, values
 
 
@@ -93,3 +94,20 @@ def test_a_cluster_uses_the_configured_shared_folder():
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster_session(None))
+
+
+def test_slices_outnumber_the_tasks_rather_than_grow_without_bound(spark, configure, monkeypatch):
+    configure(settings.SLICE_ROWS, 10)
+    monkeypatch.setattr("barwatch.plans.skew.MAX_SLICE_ROWS", 100)
+    assert find_heavy_keys(spark.range(2500).selectExpr("0 AS key"), ["key"]).slices == 25
+
+
+def test_clean_bars_and_their_scores_come_from_one_shuffle(spark, data_dir):
+    assert physical_plan(inputs.clean_labelled(spark, data_dir).to_frame()).count("Exchange") == 1
+
+
+def test_a_staged_table_keeps_odd_names_and_is_neither_staged_nor_counted_again(spark):
+    staged = stage(spark.range(3).selectExpr("id", "id", "id AS `a.b`"))
+    assert staged.columns == ["id", "id", "a.b"] and stage(staged) is staged
+    with patch.object(type(staged), "count", side_effect=AssertionError):
+        assert row_count(staged) == 3
