@@ -71,6 +71,15 @@ def test_refresh_once(spark, out, tmp_path):
     assert alert_types(spark, f"{out}/alerts") == ["Price Spike"]
 
 
+def test_a_delivery_that_is_repeated_appends_once(spark, out, tmp_path):
+    frame(spark, PAYLOADS, schemas.QUOTE_PAYLOADS).write.parquet(f"{tmp_path}/landing")
+    deliver = ["deliver", "--input", f"{tmp_path}/landing", "--out", out, "--symbols", "AAA"]
+    for _ in range(2):
+        main([*deliver, "--as-of", "2025-01-01", "--alerts", "raised"])
+    raised = spark.read.csv(f"{out}/fallback/raised.csv/*", header=True)
+    assert values(raised, "anomaly_type") == ["Price Spike"]
+
+
 def test_backfill_and_stream_take_thresholds(spark, out, tmp_path):
     feed(spark, SPIKING).write.parquet(f"{tmp_path}/feed")
     options = ["--input", f"{tmp_path}/feed", "--out", out, "--price-zscore", "9"]

@@ -218,3 +218,23 @@ def test_a_large_first_write_gets_more_buckets(spark, tmp_path, monkeypatch):
     rows = spark.range(90).selectExpr("id AS key", "id AS value")
     KeyedTable(spark, str(tmp_path), PAIRS, ["key"]).replace(rows)
     assert len(list(tmp_path.glob("bucket_of_9=*"))) == 9
+
+
+def test_a_replace_that_fails_part_way_leaves_the_old_rows(spark, database, tmp_path):
+    sql.write_table(spark.range(3), "kept", database)
+    # The embedded database rejects NaN.
+    rows = spark.range(8, numPartitions=8).selectExpr("IF(id = 7, double('nan'), id) AS number")
+    report = sql.write_with_fallback(rows, "kept", database, str(tmp_path))
+    assert (report.sink, report.rows_stored) == ("csv", 8)
+    assert values(sql.read_sql_table(spark, "kept", database), "id", by="id") == [0, 1, 2]
+    assert sql.write_table(rows.where("number < 5"), "kept", database).rows_stored == 5
+
+
+def test_a_named_append_happens_once_in_either_sink(spark, database, tmp_path):
+    loads = [(database, "a"), (database, "a"), (database, "b"), (None, "c"), (database, "c")]
+    reports = [
+        sql.write_with_fallback(spark.range(3), "named", target, str(tmp_path), "append", name)
+        for target, name in loads
+    ]
+    stored = [(report.sink, report.rows_stored) for report in reports]
+    assert stored == [("database", 3), ("database", 3), ("database", 6), ("csv", 3), ("csv", 3)]
