@@ -4,12 +4,13 @@ Candidate pairs are never written out, because a bucket of n near copies would m
 
 1. Documents with equal shingle sets are reduced to one representative.
 2. Buckets that share their least members are merged into *neighbourhoods*. Every candidate pair
-   lies in one, and a text travels once per neighbourhood instead of once per band or pair.
+   lies in one, and a text travels once per neighbourhood instead of once per band or pair. Small
+   buckets are kept apart from large ones, so that a pair is not lost in a crowd.
 3. Each neighbourhood is verified in *tiles* of bounded size (see :mod:`barwatch.llm.minhash`),
    which return one link per document. A crowded neighbourhood is dealt into tiles twice over,
    and that alone connects the bulk of a large group.
-4. What a crowded neighbourhood leaves unconnected is settled exactly. Documents with too many
-   shingles of their own to link with anything drop out, as do most that only share boilerplate.
+4. What a crowded neighbourhood leaves unconnected is settled exactly. Documents that share too few
+   shingles with other groups to link with one drop out, as do most that only share boilerplate.
    The others meet the rest of their neighbourhood block against block.
 """
 
@@ -35,6 +36,7 @@ TILE_SHINGLES = 1 << 16
 _DOCUMENT_WEIGHT = 512
 # Blocks that meet in pairs are larger, since each is copied once per block that it meets.
 _TILES_PER_BLOCK = 8
+_SMALL_BUCKET = 32
 _WEIGHT = f"(n_shingles + {_DOCUMENT_WEIGHT})"
 
 
@@ -90,9 +92,9 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> Data
 
 
 def _links_to_least(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that share their ``key`` with another document, with the ``least`` id among them."""
-    spread = rows.groupBy(key).agg(*named(least="min(doc_id)", greatest="max(doc_id)"))
-    shared = spread.where("least < greatest").drop("greatest")
+    """The rows that share their ``key`` with others: their ``least`` id, and if they are many."""
+    spread = rows.groupBy(key).agg(*named(least="min(doc_id)", holders="count(*)"))
+    shared = derive(spread.where("holders > 1"), large=f"holders > {_SMALL_BUCKET}").drop("holders")
     return rows.select("doc_id", "n_shingles", key).join(stage(shared), key)
 
 
@@ -100,8 +102,9 @@ def _neighbourhoods(representatives: DataFrame) -> DataFrame:
     """``neighbourhood``, ``doc_id`` and ``n_shingles``, such that no bucket is divided."""
     banded = derive(representatives, bucket="explode(buckets)")
     pivots = stage(_links_to_least(banded, "bucket").drop("bucket").distinct())
-    leaders = pivots.groupBy("doc_id").agg(F.min("least")).toDF("least", "neighbourhood")
-    return pivots.join(stage(leaders), "least").drop("least").distinct()
+    leaders = pivots.groupBy("doc_id", "large").agg(F.xxhash64("large", F.min("least")))
+    leaders = stage(leaders.toDF("least", "large", "neighbourhood"))
+    return pivots.join(leaders, ["least", "large"]).drop("least", "large").distinct()
 
 
 def _verify_neighbourhoods(
@@ -146,7 +149,7 @@ def _verify_tiles(rows: DataFrame, scheme: MinHash) -> DataFrame:
 
 
 def _linkable(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    """The members that share enough shingles with all others together to be similar to one.
+    """The members that share enough shingles with other components to be similar to a text there.
 
     No overlap exceeds a document's shared shingles, and no partner is smaller than the smallest
     member of the neighbourhood, so this bound loses no link.
@@ -155,16 +158,14 @@ def _linkable(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFram
         lambda some: {"hashes": [own.view(np.int64) for own in scheme.hashed_sets(some.words())]},
         "hashes array<bigint>",
     )
-    sets = unpack(texts.join(members, "doc_id", "left_semi"), hashed("text"))
-    shingles = sets.select("doc_id", F.explode("hashes").alias("shingle"))
-    holders = shingles.groupBy("shingle").agg(*named(holders="count(*)", doc_id="min(doc_id)"))
-    private = holders.where("holders = 1").groupBy("doc_id").agg(*named(private="count(*)"))
-    # The bound holds for one text, so it is not applied to an id that has several.
-    several = texts.groupBy("doc_id").count().where("count > 1")
-    private = private.join(several, "doc_id", "left_anti")
+    placed = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
+    sets = stage(unpack(placed, hashed("text")).drop("text"))
+    shingles = sets.select("doc_id", "component", F.explode("hashes").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(*named(common="min(component) < max(component)"))
+    shared = shingles.join(stage(common.where("common")), "shingle", "left_semi")
+    shared = shared.groupBy("doc_id").agg(*named(shared="count(*)"))
     smallest = members.groupBy("neighbourhood").agg(*named(smallest="min(n_shingles)"))
-    bounded = members.join(stage(private), "doc_id", "left").join(stage(smallest), "neighbourhood")
-    bounded = derive(bounded, shared="n_shingles - coalesce(private, 0)")
+    bounded = members.join(stage(shared), "doc_id").join(stage(smallest), "neighbourhood")
     at_best = "shared / (n_shingles + greatest(smallest - shared, 0))"
     return bounded.where(f"{at_best} >= {float(scheme.threshold) - 1e-9}").select(*members.columns)
 

@@ -23,6 +23,7 @@ def hard_corpus() -> list[str | None]:
     texts += [edited(prose(120, 2), chance.sample(range(120), n % 7), n) for n in range(90)]
     texts += [edited(prose(120, 2), [*range(9, 60, 10), 70 + n], "clan") for n in range(12)]
     texts += [f"{prose(60, 3)} {prose(4 + n, 100 + n)}" for n in range(40)]
+    texts += [f"{prose(60, 3)} {prose(15, 200 + n // 2)} end{n}" for n in range(120)]
     texts += [prose(50, 4)] * 60 + [prose(60_000, 5), edited(prose(60_000, 5), [7])]
     chance.shuffle(texts)
     return texts
