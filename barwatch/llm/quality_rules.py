@@ -35,7 +35,7 @@ COUNTS = (
 # Each transformed statistic, with the spread that is granted even where a cohort shows none. The
 # constants in the denominators keep the rates of short texts, which are noisy, near the ordinary.
 _STATISTICS = (
-    ("ln((word_chars + 50) / (n_words + 10))", 0.05),
+    ("ln((word_chars + 50) / (n_words + 10))", 0.1),
     ("sqrt(n_symbols / (n_words + 10))", 0.06),
     ("n_dup_lines / (n_lines + 4)", 0.06),
     ("sqrt(n_repeat_words / (n_words + 10))", 0.15),
