@@ -18,7 +18,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwatch.functions.columns import derive, named
+from barwatch.functions.columns import derive, derive_once, named
 from barwatch.llm.frames import unpack
 from barwatch.plans.ranking import first_per_group
 from barwatch.plans.skew import join_lookup
@@ -51,13 +51,11 @@ def fit_estimates(members: DataFrame, dimensions: int) -> DataFrame:
 
 def with_squared_distance(rows: DataFrame, estimates: DataFrame, dimensions: int) -> DataFrame:
     """Add each row's squared Mahalanobis distance by the estimate of its ``cohort``, if any."""
-    terms = [
-        f"{1 if i == j else 2} * precision[{i * dimensions + j}]"
-        f" * (x{i} - centre[{i}]) * (x{j} - centre[{j}])"
-        for i, j in _pairs(dimensions)
-    ]
+    gaps = ", ".join(f"x{i} - centre[{i}]" for i in range(dimensions))
+    term = f"entry * gaps[int(at DIV {dimensions})] * gaps[at % {dimensions}]"
+    total = f"aggregate(transform(precision, (entry, at) -> {term}), 0D, (sum, term) -> sum + term)"
     joined = join_lookup(rows, estimates, ["cohort"], "left", width=dimensions)
-    return derive(joined, squared_distance=" + ".join(terms))
+    return derive(derive_once(joined, "gaps", f"array({gaps})"), squared_distance=total)
 
 
 def chi_square_quantile(level: float, freedom: int) -> float:
