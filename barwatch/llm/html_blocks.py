@@ -181,6 +181,7 @@ class _Page:
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
         declared = tag in _FURNITURE_TAGS or is_page_header or hidden
         hinted = words & _FURNITURE_WORDS if tag not in ("html", "body", "main") else set()
-        element.is_furniture = declared or bool(hinted)
+        # An article within an article is, by the HTML standard, a comment on it.
+        element.is_furniture = declared or bool(hinted) or (tag == "article" and parent.in_article)
         element.may_wrap_page = tag == "form" or (not declared and hinted <= _LAYOUT_WORDS)
         return element

@@ -3,7 +3,8 @@
 The paragraphs of an article share a root-to-leaf tag path and are long and punctuated; menus and
 notices are not. So each page goes through four steps:
 
-1. **Aggregate.** Every tag path gets its text length and its punctuation per node.
+1. **Aggregate.** Every tag path gets its text length and its punctuation per node. Paths that are
+   mostly links, or that repeat like reader comments, drop out.
 2. **Smooth.** Nodes pass these ratios up the tree, fading at each container, and everything within
    a container then shares in what it gathered. This lifts an article's headings, lists and tables.
 3. **Fuse.** The two smoothed ratios become one score, their geometric mean.
@@ -15,6 +16,8 @@ A page needs nothing from any other page, so nothing is shuffled.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,6 +35,7 @@ _FADING = 0.25
 # What a node's ratios are multiplied by within an article element, and again under the headline.
 _EMPHASIS = 8.0
 _MAX_LINK_SHARE = 2 / 3
+_BYLINE_CHARS = 50
 # A headline's story is its nearest ancestor with this many other characters, or this share of all.
 _STORY_CHARS, _STORY_SHARE = 300, 0.2
 
@@ -62,6 +66,8 @@ def main_text(source: str, threshold: float = THRESHOLD) -> str:
         blocks, ratios = _path_ratios(blocks)
     if not blocks:
         return ""
+    outside = ~_in_comments(elements, blocks)
+    blocks, ratios = list(compress(blocks, outside)), ratios[:, outside]
     headline = _headline(blocks, title)
     in_story = _in_story(elements, blocks, headline)
     in_article = np.array([block.element.in_article for block in blocks], int)
@@ -89,7 +95,43 @@ def _path_ratios(blocks: list[Block]) -> tuple[list[Block], np.ndarray]:
     # A little punctuation is granted, so that text without any still has a score.
     marks = per_node([len(_PUNCTUATION.findall(block.text)) for block in blocks]) + length / 100
     prose = (linked <= _MAX_LINK_SHARE * length) | [b.element.tag in HEADINGS for b in blocks]
-    return [b for b, stays in zip(blocks, prose) if stays], np.array([length, marks])[:, prose]
+    return list(compress(blocks, prose)), np.array([length, marks])[:, prose]
+
+
+def _in_comments(elements: list[Element], blocks: list[Block]) -> np.ndarray:
+    """For each block, whether it lies in a run of reader comments that no markup declares.
+
+    Those are siblings of one tag path that follow some prose and each open with a short byline.
+    """
+    first, count = dict.fromkeys(elements, len(blocks)), dict.fromkeys(elements, 0)
+    for position, block in enumerate(blocks):
+        first[block.element] = min(first[block.element], position)
+        count[block.element] += 1
+    siblings = defaultdict(list)
+    for element in reversed(elements[1:]):
+        first[element.parent] = min(first[element.parent], first[element])
+        count[element.parent] += count[element]
+        if count[element] and element.tag in ("article", "div", "li"):
+            siblings[element.parent, element.path].append(element)
+    is_short = [len(block.text) <= _BYLINE_CHARS for block in blocks]
+    prose_starts = [*is_short, False].index(False)
+
+    def is_comment(element: Element) -> bool:
+        opening = first[element]
+        has_byline = is_short[opening] and blocks[opening].element.tag not in HEADINGS
+        has_body = count[element] > 1 and blocks[opening + 1].element.tag in ("div", "p")
+        return has_byline and has_body and opening > prose_starts
+
+    runs = (run for run in siblings.values() if len(run) > 1 and all(map(is_comment, run)))
+    return _within({element for run in runs for element in run}, elements, blocks)
+
+
+def _within(roots: set[Element], elements: list[Element], blocks: list[Block]) -> np.ndarray:
+    inside = set(roots)
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return np.array([block.element in inside for block in blocks])
 
 
 def _smooth(elements: list[Element], blocks: list[Block], ratios: np.ndarray) -> np.ndarray:
@@ -130,6 +172,4 @@ def _in_story(elements: list[Element], blocks: list[Block], headline: int | None
     story, enough = blocks[headline].element, min(_STORY_CHARS, _STORY_SHARE * chars[elements[0]])
     while story.parent and story.tag != "article" and chars[story] <= enough:
         story = story.parent
-    inside = {story}
-    inside.update(element for element in elements if element.parent in inside)
-    return np.array([block.element in inside for block in blocks])
+    return _within({story}, elements, blocks)

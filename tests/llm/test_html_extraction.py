@@ -35,6 +35,8 @@ LAYOUTS = {
         <div class=d>{BODY}</div></div><div class=e>{NOTICE}</div>""",
     "table in a form": f"""<form><table><tr><td>{LINKS}<td>{HEADLINE}{BODY}<td>{NOTICE}
         <tr><td>{line(11, 10)}</table></form>""",
+    "comments within": f"<div>{HEADLINE}{BODY}<div>{COMMENTS}</div></div>",
+    "nested article": f"<article>{HEADLINE}{BODY}<article>{NOTICE}</article></article>",
     "bare": f"{HEADLINE}<script>'</p><p>code'</script>{BODY}<p hidden>{line(12)}<!-- <p>x -->",
 }
 
