@@ -123,7 +123,8 @@ def judge_measured(
 def drop_low_quality(docs: DataFrame, **options: float) -> DataFrame:
     """The rows that :func:`judge_measured` keeps, unchanged. Null and empty texts go."""
     work = set_aside(docs, text="text", lang="lang", source="source")
-    return with_results(judge_measured(measure_texts(work), **options).where("kept"), docs)
+    judged = judge_measured(measure_texts(work).drop("text"), **options)
+    return with_results(judged.where("kept"), docs)
 
 
 def _with_repeats(work: DataFrame) -> DataFrame:
