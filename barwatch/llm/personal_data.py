@@ -39,6 +39,8 @@ _MAX_GAP_BYTES = 6
 # How much a harmless instance, an unknown one and the prior each count against a pattern.
 _HARMLESS_WEIGHT, _UNKNOWN_WEIGHT, _PRIOR = 2.0, 0.1, 0.5
 _MAX_FILTER_WORDS = 1 << 21
+# A phrase sets four bits in its word of the filter, named by six of its own bits from these on.
+_FILTER_SHIFTS = (38, 44, 50, 56)
 _MAY_IDENTIFY = r"text RLIKE r'[0-9@(\[]'"
 _EDGES = "edges array<struct<pattern: bigint, context: string, instance: bigint, kind: string>>"
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, learned: boolean>>"
@@ -125,9 +127,10 @@ def _specific_patterns(
     """
     induced = graph.groupBy("pattern").agg(*named(instances="count(*)", uses="sum(uses)"))
     induced = stage(derive(induced.where(f"instances >= {min_support}"), phrase="pattern DIV 2"))
-    bits = np.zeros(min(row_count(induced) + 1024, _MAX_FILTER_WORDS), np.int64)
-    filled = induced.groupBy(*named(word=f"phrase DIV 64 % {len(bits)}"))
-    filled = filled.agg(*named(bits="bit_or(shiftleft(1L, int(phrase % 64)))")).toArrow()
+    bits = np.zeros(min(4 * row_count(induced) + 1, _MAX_FILTER_WORDS), np.int64)
+    mask = " | ".join(f"shiftleft(1L, int(shiftright(phrase, {n}) & 63))" for n in _FILTER_SHIFTS)
+    filled = induced.groupBy(*named(word=f"phrase % {len(bits)}"))
+    filled = filled.agg(*named(bits=f"bit_or({mask})")).toArrow()
     bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
     count = partial(_count_phrases, docs.sparkSession.sparkContext.broadcast(bits))
     counts = docs.select("text").mapInArrow(count, "phrase bigint, occurrences bigint")
@@ -215,16 +218,21 @@ def _mentions(texts: Texts) -> dict:
 
 
 def _count_phrases(bits: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the phrases that pass the filter, each once per batch."""
     for batch in batches:
+        passed = []
         for rows in in_chunks(batch["text"]):
             words = Texts.of(batch["text"][rows]).words(_NOT_LETTERS)
             hashes, owners = words.hashes(), words.owners()
             for width in dict(_CONTEXTS):
                 phrases = _phrases(hashes, width)
-                wanted = bits.value[(phrases >> 6) % len(bits.value)] >> (phrases & 63) & 1 == 1
-                wanted &= owners[: len(phrases)] == owners[width - 1 :]
-                counted = np.unique(phrases[wanted], return_counts=True)
-                yield pa.record_batch(list(counted), ["phrase", "occurrences"])
+                phrases = phrases[owners[: len(phrases)] == owners[width - 1 :]]
+                for shift in _FILTER_SHIFTS:
+                    own_words = bits.value[phrases % len(bits.value)]
+                    phrases = phrases[own_words >> (phrases >> shift & 63) & 1 == 1]
+                passed.append(phrases)
+        counted = np.unique(np.concatenate(passed), return_counts=True)
+        yield pa.record_batch(list(counted), ["phrase", "occurrences"])
 
 
 def _find(shared: Broadcast, texts: Texts, own_patterns: pa.Array) -> dict:
