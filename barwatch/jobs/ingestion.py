@@ -25,12 +25,14 @@ log = logging.getLogger(__name__)
 class Fetched:
     """The newest accepted fetch of each request, and its usable bars, future dates included.
 
-    ``outcomes`` has the status of every payload of the requests, whether or not it was used.
+    ``outcomes`` has the status of every payload of the requests, whether or not it was used, and
+    ``rejected`` the entries of the fetches that are no usable bars.
     """
 
     fetches: DataFrame
     bars: DataFrame
     outcomes: DataFrame
+    rejected: DataFrame
 
 
 def _set_aside(unusable: DataFrame, out_dir: str, name: str) -> None:
@@ -39,8 +41,8 @@ def _set_aside(unusable: DataFrame, out_dir: str, name: str) -> None:
     log.info("%s: %d, stored with their reasons", name, seen.get["rows"])
 
 
-def fetch_requests(payloads: DataFrame, requests: DataFrame, out_dir: str) -> Fetched:
-    """Answer the requests that do not ``reuse`` a snapshot, and store what was unusable and why.
+def fetch_requests(payloads: DataFrame, requests: DataFrame) -> Fetched:
+    """Answer from the payloads those requests that do not ``reuse`` a snapshot.
 
     A failed payload or a rejected entry affects nothing but itself.
     """
@@ -48,14 +50,9 @@ def fetch_requests(payloads: DataFrame, requests: DataFrame, out_dir: str) -> Fe
     outcomes = opened.drop("series").distinct()
     wanted = join_lookup(opened, requests, REQUEST_KEY, columns=["reuse"]).where("NOT reuse")
     newest = ingest.newest_payloads(ingest.accepted_payloads(wanted))
-    entries, fetches, _ = side_by_side(
-        payloads.sparkSession,
-        lambda: stage(ingest.read_entries(newest)),
-        lambda: stage(newest.drop("series")),
-        lambda: _set_aside(outcomes.where("status <> 'accepted'"), out_dir, "failed_payloads"),
-    )
-    _set_aside(entries.where("reject_reason IS NOT NULL"), out_dir, "rejected_entries")
-    return Fetched(fetches, ingest.usable_bars(entries), outcomes)
+    entries = stage(ingest.read_entries(newest))
+    rejected = entries.where("reject_reason IS NOT NULL")
+    return Fetched(newest.drop("series"), ingest.usable_bars(entries), outcomes, rejected)
 
 
 def _up_to(bars: DataFrame, as_of: datetime) -> DataFrame:
@@ -66,8 +63,17 @@ def _up_to(bars: DataFrame, as_of: datetime) -> DataFrame:
     return due
 
 
-def _store_report(requests: DataFrame, fetched: Fetched, bars: DataFrame, out_dir: str) -> None:
-    write_parquet(ingest.ingest_report(requests, fetched.outcomes, bars), report_path(out_dir))
+def _store(requests: DataFrame, fetched: Fetched, served: DataFrame, out_dir: str) -> DataFrame:
+    """Store and return the served bars, along with the report and with what was unusable."""
+    report = ingest.ingest_report(requests, fetched.outcomes, served)
+    failed = fetched.outcomes.where("status <> 'accepted'")
+    return side_by_side(
+        served.sparkSession,
+        lambda: store_raw_bars(served, out_dir),
+        lambda: write_parquet(report, report_path(out_dir)),
+        lambda: _set_aside(failed, out_dir, "failed_payloads"),
+        lambda: _set_aside(fetched.rejected, out_dir, "rejected_entries"),
+    )[0]
 
 
 def report_path(out_dir: str) -> str:
@@ -85,14 +91,8 @@ def ingest_payloads(
 ) -> DataFrame:
     """Store and return the bars, up to ``as_of``, of each request's newest accepted payload."""
     requests = stage(derive(requests, reuse="false"))
-    fetched = fetch_requests(payloads, requests, out_dir)
-    served = _up_to(fetched.bars, as_of)
-    raw, _ = side_by_side(
-        payloads.sparkSession,
-        lambda: store_raw_bars(served, out_dir),
-        lambda: _store_report(requests, fetched, served, out_dir),
-    )
-    return raw
+    fetched = fetch_requests(payloads, requests)
+    return _store(requests, fetched, _up_to(fetched.bars, as_of), out_dir)
 
 
 def ingest_with_cache(
@@ -115,14 +115,13 @@ def ingest_with_cache(
     freshness = stage(derive(freshness, reuse="status = 'HIT'" if use_cache else "false"))
     reused = join_lookup(manifest, freshness, ["snapshot_id"], columns=["reuse"]).where("reuse")
     cached = snapshots.labelled_bars(reused, stored_bars)
-    fetched = fetch_requests(payloads, freshness, out_dir)
+    fetched = fetch_requests(payloads, freshness)
     served = derive(cached, source="'cache'").unionByName(derive(fetched.bars, source="'fetch'"))
     # Staged because the cached bars come from files that the store is about to rewrite.
     served = _up_to(served, as_of)
-    raw, *_ = side_by_side(
+    raw, _ = side_by_side(
         payloads.sparkSession,
-        lambda: store_raw_bars(served, out_dir),
-        lambda: _store_report(freshness, fetched, served, out_dir),
+        lambda: _store(freshness, fetched, served, out_dir),
         lambda: store.replace(fetched.fetches, fetched.bars),
     )
     return raw

@@ -200,6 +200,18 @@ def test_a_halt_drops_out_from_its_fifth_bar(spark):
     assert_rows(diagnostics.feature_dropouts(clean), "ticker", [("AAA", 28, 20, 0, 2, 0, 6)])
 
 
+def test_intraday_bars_roll_up_and_a_zero_close_has_no_return(spark):
+    bars = [bar(0.75, 20.0), bar(0.25, 10.0), bar(3, 30.0), bar(4, close=0.0), bar(5)]
+    shown = ("open", "high", "low", "close", "volume", "bars", "day_return")
+    expected = [
+        (10.0, 21.0, 9.0, 20.0, 2000, 2, None),
+        (30.0, 31.0, 29.0, 30.0, 1000, 1, 0.5),
+        (100.0, 101.0, 99.0, 0.0, 1000, 1, None),
+        (100.0, 101.0, 99.0, 100.0, 1000, 1, None),
+    ]
+    assert_rows(market.daily_bars(feed(spark, bars)).select(*shown), "bar_date", expected)
+
+
 def test_movers_tie_at_nine_decimals_and_leave_out_flat_tickers(spark):
     moves = {"b": 0.1 + 1e-11, "A": 0.1, "C": 0.05, "D": 0.0, "E": None, "F": -0.2}
     daily = table(spark, DAILY, [(ticker, day(0).date(), move) for ticker, move in moves.items()])
