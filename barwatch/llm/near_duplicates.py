@@ -62,7 +62,7 @@ def group_near_duplicates(
 
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     copies = stage(_links_to_least(usable, "digest").where("doc_id <> least"))
-    representatives = usable.join(copies, ["doc_id", "digest"], "left_anti")
+    representatives = join_lookup(usable, copies, ["doc_id", "digest"], "left_anti")
     members = stage(_neighbourhoods(representatives))
     similar = _verify_neighbourhoods(docs, members, scheme, tile_shingles)
 
@@ -117,13 +117,15 @@ def _verify_neighbourhoods(
         *named(tiles=f"least(ceil(sum({_WEIGHT}) / {tile_shingles}), ceil(count(*) / 4))")
     )
     members = stage(members.join(stage(sizes), "neighbourhood"))
-    dealt = derive(members, component="doc_id", deal="explode(sequence(1, least(tiles, 2)))")
+    dealt = join_lookup(texts, members, ["doc_id"])
+    dealt = derive(dealt, component="doc_id", deal="explode(sequence(1, least(tiles, 2)))")
     dealt = derive(dealt, tile="struct(neighbourhood, deal, pmod(xxhash64(deal, doc_id), tiles))")
-    links = stage(_verify_tiles(dealt.join(texts, "doc_id"), scheme))
+    links = stage(_verify_tiles(dealt, scheme))
 
-    crowded = members.where("tiles > 1").drop("tiles")
-    if crowded.isEmpty():
+    crowded = stage(members.where("tiles > 1").drop("tiles"))
+    if not row_count(crowded):
         return links
+    texts = stage(join_lookup(texts, crowded, ["doc_id"], "left_semi"))
     known = stage(connected_components(links).toDF("doc_id", "component"))
     crowded = derive(crowded.join(known, "doc_id", "left"), component="coalesce(component, doc_id)")
     blocks = _open_blocks(
