@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barwatch import settings
-from barwatch.plans.staging import row_count, stage
+from barwatch.functions.columns import named
+from barwatch.plans.staging import row_count, stage, stage_and_measure
 
 # There are never more heavy keys than this, nor more slices of them. That bounds every table with a
 # row per heavy key or per slice, and makes it safe to broadcast.
@@ -36,6 +37,12 @@ class HeavyKeys:
         """The rows of all other keys."""
         return self._filter(df, "left_anti")
 
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        """Send the heavy keys' rows of ``lookup`` to every task, and shuffle only the other keys."""
+        key = self.keys.columns
+        in_place = self.only(rows).join(F.broadcast(self.only(lookup)), key, how)
+        return self.without(rows).join(lookup, key, how).unionByName(in_place)
+
     def _filter(self, df: DataFrame, how: str) -> DataFrame:
         keys = self.keys.toDF(*(f"_heavy_{name}" for name in self.keys.columns))
         same_key = [df[name] == keys[f"_heavy_{name}"] for name in self.keys.columns]
@@ -50,14 +57,27 @@ def find_heavy_keys(
     A key is heavy if it is large in itself and also next to an even share of the rows per task.
     Many equally long series are therefore not heavy, and at most ``at_most`` keys ever are.
     """
-    spark = df.sparkSession
-    floor, tasks = settings.slice_rows(spark), settings.shuffle_tasks(spark)
     sizes = df.select(*key).dropna().groupBy(*key).agg(F.expr("count(*) AS _rows"))
-    total, largest, above_floor = sizes.selectExpr(
-        "sum(_rows)", "max(_rows)", f"sum(IF(_rows > {floor}, _rows, 0))"
-    ).first()
-    limit = max(floor, math.ceil((total or 0) / min(_KEYS_PER_TASK * tasks, at_most)))
-    if (largest or 0) <= limit:
+    measured = sizes.agg(*named(**_size_measures(sizes))).first()
+    return _heavy_among(sizes, at_most, **measured.asDict())
+
+
+def _size_measures(sizes: DataFrame) -> dict[str, str]:
+    floor = settings.slice_rows(sizes.sparkSession)
+    return {
+        "total": "coalesce(sum(_rows), 0)",
+        "largest": "coalesce(max(_rows), 0)",
+        "above_floor": f"sum(IF(_rows > {floor}, _rows, 0))",
+    }
+
+
+def _heavy_among(
+    sizes: DataFrame, at_most: int, total: int, largest: int, above_floor: int
+) -> HeavyKeys | None:
+    spark = sizes.sparkSession
+    floor, tasks = settings.slice_rows(spark), settings.shuffle_tasks(spark)
+    limit = max(floor, math.ceil(total / min(_KEYS_PER_TASK * tasks, at_most)))
+    if largest <= limit:
         return None
     keys = stage(sizes.where(f"_rows > {limit}").drop("_rows"))
     to_fill_tasks = min(_KEYS_PER_TASK * above_floor // floor, tasks)
@@ -92,8 +112,28 @@ def join_lookup(
     lookup = lookup if columns is None else lookup.select(*key, *columns)
     if small:
         return rows.join(F.broadcast(lookup), key, how)
+    return join_skewed(rows, lookup, key, how, width=width)
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", *, width: int = 1
+) -> DataFrame:
+    """:func:`join_lookup` for a stored or staged lookup that is never to be broadcast whole.
+
+    The keys of ``rows`` are counted first, and the rows of the heavy ones stay where they are.
+    """
     heavy = find_heavy_keys(rows, key, at_most=max(MAX_SLICES // width, 2))
-    if heavy is None:
-        return rows.join(lookup, key, how)
-    shuffled = heavy.without(rows).join(lookup, key, how)
-    return shuffled.unionByName(heavy.only(rows).join(F.broadcast(heavy.only(lookup)), key, how))
+    return heavy.join(rows, lookup, how) if heavy else rows.join(lookup, list(key), how)
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: Sequence[str], size: str) -> DataFrame:
+    """Join ``rows`` to their own aggregate, in which the column ``size`` counts a key's rows.
+
+    That column names the heavy keys without another pass over ``rows``, and is dropped. Rows
+    without a group are dropped too, but ``groups`` must list a large group for it to be split.
+    """
+    groups = groups.withColumnRenamed(size, "_rows")
+    groups, measured = stage_and_measure(groups, **_size_measures(groups))
+    heavy = _heavy_among(groups.select(*key, "_rows"), MAX_SLICES, **measured)
+    lookup = groups.drop("_rows")
+    return heavy.join(rows, lookup, "inner") if heavy else rows.join(lookup, list(key))

@@ -12,7 +12,7 @@ from barwatch import settings
 from barwatch.plans.components import connected_components
 from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.ranking import number_rows
-from barwatch.plans.skew import find_heavy_keys, join_lookup
+from barwatch.plans.skew import find_heavy_keys, join_groups, join_lookup, join_skewed
 from barwatch.plans.staging import row_count, shared_folder, stage
 from barwatch.queries import inputs
 from tests.support import assert_same_rows, frame, physical_plan, values
@@ -29,6 +29,28 @@ def test_lookup_join_equals_a_plain_join(spark, skewed, either_layout, how):
     assert_same_rows(join_lookup(skewed, lookup, ["key"], how), skewed.join(lookup, "key", how))
 
 
+def test_group_join_equals_a_plain_join(skewed, either_layout):
+    groups = skewed.groupBy("key").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
+    groups = groups.where("least < 30")
+    expected = skewed.join(groups.drop("rows"), "key")
+    assert_same_rows(join_groups(skewed, groups, ["key"], "rows"), expected)
+    assert join_groups(skewed, groups.where("false"), ["key"], "rows").collect() == []
+
+
+def test_no_task_receives_a_whole_heavy_key(skewed, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(settings.SLICE_ROWS, 30)
+    groups = skewed.groupBy("key").count()
+
+    def tasks(joined) -> int:
+        placed = joined.select("key", F.spark_partition_id().alias("task")).collect()
+        return len({row.task for row in placed if row.key == 1})
+
+    assert tasks(skewed.join(groups, "key")) == 1
+    assert tasks(join_groups(skewed, groups, ["key"], "count")) == 4
+    assert tasks(join_skewed(skewed, stage(groups), ["key"])) == 4
+
+
 def test_a_lookup_above_the_limit_is_not_broadcast(spark, skewed, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     lookup = spark.range(25).selectExpr("id AS key")
