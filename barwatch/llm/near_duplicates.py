@@ -12,6 +12,9 @@ Candidate pairs are never written out, because a bucket of n near copies would m
 4. What a crowded neighbourhood leaves unconnected is settled exactly. Documents that share too few
    shingles with other groups to link with one drop out, as do most that only share boilerplate.
    The others meet the rest of their neighbourhood block against block.
+
+A set, bucket, neighbourhood or shingle that much of the corpus shares is only ever aggregated. Its
+rows get the result where they lie, so no task receives them all.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from barwatch.llm.minhash import MinHash
 from barwatch.llm.texts import Texts, text_udf
 from barwatch.plans.components import connected_components
 from barwatch.plans.ranking import first_per_group
-from barwatch.plans.skew import join_lookup
+from barwatch.plans.skew import join_groups, join_lookup
 from barwatch.plans.staging import row_count, stage
 
 TILE_SHINGLES = 1 << 16
@@ -94,17 +97,27 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash | None = None) -> Data
 def _links_to_least(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key`` with others: their ``least`` id, and if they are many."""
     spread = rows.groupBy(key).agg(*named(least="min(doc_id)", holders="count(*)"))
-    shared = derive(spread.where("holders > 1"), large=f"holders > {_SMALL_BUCKET}").drop("holders")
-    return rows.select("doc_id", "n_shingles", key).join(stage(shared), key)
+    shared = derive(spread.where("holders > 1"), large=f"holders > {_SMALL_BUCKET}")
+    return join_groups(rows.select("doc_id", "n_shingles", key), shared, [key], "holders")
 
 
 def _neighbourhoods(representatives: DataFrame) -> DataFrame:
     """``neighbourhood``, ``doc_id`` and ``n_shingles``, such that no bucket is divided."""
     banded = derive(representatives, bucket="explode(buckets)")
     pivots = stage(_links_to_least(banded, "bucket").drop("bucket").distinct())
-    leaders = pivots.groupBy("doc_id", "large").agg(F.xxhash64("large", F.min("least")))
-    leaders = stage(leaders.toDF("least", "large", "neighbourhood"))
-    return pivots.join(leaders, ["least", "large"]).drop("least", "large").distinct()
+    ends = pivots.selectExpr("large", "least", "stack(2, doc_id, 0, least, 1) AS (node, leads)")
+    leaders = ends.groupBy("node", "large").agg(
+        *named(neighbourhood="xxhash64(large, min(least))", followers="sum(leads)")
+    )
+    leaders = leaders.where("followers > 0").withColumnRenamed("node", "least")
+    placed = join_groups(pivots, leaders, ["least", "large"], "followers")
+    return placed.drop("least", "large").distinct()
+
+
+def _with_neighbourhood_totals(members: DataFrame, **totals: str) -> DataFrame:
+    """Give each member some aggregates over its whole neighbourhood."""
+    groups = members.groupBy("neighbourhood").agg(*named(members="count(*)", **totals))
+    return join_groups(members, groups, ["neighbourhood"], "members")
 
 
 def _verify_neighbourhoods(
@@ -113,10 +126,8 @@ def _verify_neighbourhoods(
     """Pairs of ids that connect all similar documents of every neighbourhood."""
     wanted = join_lookup(docs, members.select("doc_id").distinct(), ["doc_id"], "left_semi")
     texts = stage(wanted.distinct())
-    sizes = members.groupBy("neighbourhood").agg(
-        *named(tiles=f"least(ceil(sum({_WEIGHT}) / {tile_shingles}), ceil(count(*) / 4))")
-    )
-    members = stage(members.join(stage(sizes), "neighbourhood"))
+    tiles = f"least(ceil(sum({_WEIGHT}) / {tile_shingles}), ceil(count(*) / 4))"
+    members = stage(_with_neighbourhood_totals(members, tiles=tiles))
     dealt = join_lookup(texts, members, ["doc_id"])
     dealt = derive(dealt, component="doc_id", deal="explode(sequence(1, least(tiles, 2)))")
     dealt = derive(dealt, tile="struct(neighbourhood, deal, pmod(xxhash64(deal, doc_id), tiles))")
@@ -163,11 +174,13 @@ def _linkable(members: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFram
     placed = texts.join(members.select("doc_id", "component").distinct(), "doc_id")
     sets = stage(unpack(placed, hashed("text")).drop("text"))
     shingles = sets.select("doc_id", "component", F.explode("hashes").alias("shingle"))
-    common = shingles.groupBy("shingle").agg(*named(common="min(component) < max(component)"))
-    shared = shingles.join(stage(common.where("common")), "shingle", "left_semi")
-    shared = shared.groupBy("doc_id").agg(*named(shared="count(*)"))
-    smallest = members.groupBy("neighbourhood").agg(*named(smallest="min(n_shingles)"))
-    bounded = members.join(stage(shared), "doc_id").join(stage(smallest), "neighbourhood")
+    spread = shingles.groupBy("shingle").agg(
+        *named(common="min(component) < max(component)", holders="count(*)")
+    )
+    spread = spread.where(f"common OR holders > {settings.slice_rows(members.sparkSession)}")
+    shared = join_groups(shingles, spread, ["shingle"], "holders").where("common")
+    shared = stage(shared.groupBy("doc_id").agg(*named(shared="count(*)")))
+    bounded = _with_neighbourhood_totals(members, smallest="min(n_shingles)").join(shared, "doc_id")
     at_best = "shared / (n_shingles + greatest(smallest - shared, 0))"
     return bounded.where(f"{at_best} >= {float(scheme.threshold) - 1e-9}").select(*members.columns)
 
@@ -178,16 +191,19 @@ def _open_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
     The largest component of a neighbourhood gets the last blocks, which need not meet each other.
     A neighbourhood that is one component is settled and left out.
     """
-    weights = members.groupBy("neighbourhood", "component").agg(*named(weight=f"sum({_WEIGHT})"))
+    weights = members.groupBy("neighbourhood", "component").agg(
+        *named(weight=f"sum({_WEIGHT})", members="count(*)")
+    )
     layout = weights.groupBy("neighbourhood").agg(
         *named(
+            members="sum(members)",
             core="max_by(component, weight)",
             core_blocks=f"ceil(max(weight) / {block_shingles})",
             loose_blocks=f"ceil((sum(weight) - max(weight)) / {block_shingles})",
         )
     )
     return derive(
-        members.join(stage(layout.where("loose_blocks > 0")), "neighbourhood"),
+        join_groups(members, layout, ["neighbourhood"], "members").where("loose_blocks > 0"),
         block="""IF(component = core, loose_blocks + pmod(xxhash64(doc_id), core_blocks),
             pmod(xxhash64(doc_id), loose_blocks))""",
         meets="IF(component = core, loose_blocks, loose_blocks + core_blocks)",

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from barwatch import settings
 from barwatch.llm.minhash import MinHash
 from barwatch.llm.near_duplicates import TILE_SHINGLES, drop_near_duplicates, group_near_duplicates
 from tests.llm import brute_force
@@ -29,9 +30,7 @@ def hard_corpus() -> list[str | None]:
     return texts
 
 
-@pytest.mark.parametrize("tile_shingles", [TILE_SHINGLES, 1000], ids=["roomy", "tiny tiles"])
-def test_groups_equal_those_of_brute_force(spark, tile_shingles):
-    texts = hard_corpus()
+def assert_groups_equal_brute_force(spark, texts: list[str | None], tile_shingles: int) -> None:
     expected = brute_force.near_duplicate_groups(dict(enumerate(texts)))
     groups = group_near_duplicates(documents(spark, texts), tile_shingles=tile_shingles)
     assert values(groups, *groups.columns, by="doc_id") == [
@@ -39,6 +38,17 @@ def test_groups_equal_those_of_brute_force(spark, tile_shingles):
     ]
 
 
+@pytest.mark.parametrize("tile_shingles", [TILE_SHINGLES, 1000], ids=["roomy", "tiny tiles"])
+def test_groups_equal_those_of_brute_force(spark, tile_shingles):
+    assert_groups_equal_brute_force(spark, hard_corpus(), tile_shingles)
+
+
+def test_splitting_heavy_copies_buckets_and_shingles_loses_no_link(spark, configure, monkeypatch):
+    configure(settings.SLICE_ROWS, 20)
+    monkeypatch.setattr("barwatch.plans.skew._KEYS_PER_TASK", 1000)
+    assert_groups_equal_brute_force(spark, hard_corpus(), 1000)
+
+
 @pytest.mark.parametrize(
     ("similarity", "least_share", "most_share"), [(0.75, 0.995, 1), (0.4, 0, 0.001)]
 )
