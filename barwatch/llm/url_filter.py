@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from barwatch.functions.columns import derive, named
 from barwatch.llm.frames import set_aside, unpack, with_results
+from barwatch.plans.skew import join_skewed
 from barwatch.plans.staging import row_count, stage
 
 BITS_PER_URL = 16
@@ -72,11 +73,11 @@ class UrlList:
         return probed.select(*rows.columns, *named(possible_hit=possible))
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add ``listed``, which is exact."""
+        """Add ``listed``, which is exact. The rows of a very frequent URL are not shuffled."""
         probed = self.probe(rows)
         cleared = derive(probed.where("NOT possible_hit"), listed="false")
         entries = derive(self.urls, listed="true").hint("shuffle_hash")
-        checked = probed.where("possible_hit").join(entries, "canonical_url", "left")
+        checked = join_skewed(probed.where("possible_hit"), entries, ["canonical_url"], "left")
         return cleared.unionByName(checked.fillna({"listed": False})).drop("possible_hit")
 
 

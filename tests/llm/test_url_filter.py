@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from barwatch import settings
 from barwatch.llm.queries import SITE_RULES
 from barwatch.llm.url_filter import MAX_BLOCKS, Rule, UrlList, judge_urls
 from tests.llm.corpus import assert_clashing_columns_survive, with_clashing_columns
@@ -57,6 +58,16 @@ def test_the_exact_join_removes_all_false_positives(spark, max_blocks):
     assert possible == 22_000 if max_blocks == 1 else 2000 <= possible < 2100
 
 
+def test_a_listed_url_on_a_third_of_all_pages_is_judged_by_several_tasks(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(settings.SLICE_ROWS, 30)
+    crawl = numbered(spark, 900).selectExpr("id", "IF(id % 3 = 0, 'http://a.example/0', url) url")
+    judged = judge_urls(crawl, UrlList.of(numbered(spark, 100)))
+    rows = judged.selectExpr("id", "listed", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in rows) == [(n, n < 100 or n % 3 == 0) for n in range(900)]
+    assert len({row.task for row in rows if row.id % 3 == 0}) == 4
+
+
 def test_tied_rules_and_empty_tables(spark):
     nothing = UrlList.of(pages(spark, []))
     tied = [Rule("allow", "example"), Rule("block", "example")]
