@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barwatch.llm.frames import set_aside, unpack, with_results
+from barwatch.llm.frames import set_aside, text_digest, unpack, with_findings, with_results
 from barwatch.llm.texts import Texts, Words, text_udf
 from barwatch.plans.staging import stage
 
@@ -60,7 +60,7 @@ def find_contamination(
     No automaton is built over more than about ``automaton_bytes`` of items. A larger benchmark is
     dealt into parts that take a pass each, with the same result.
     """
-    work = set_aside(docs, text="text", digest=F.sha2("text", 256))
+    work = set_aside(docs, text="text", digest=text_digest())
     empty = F.array()
     nothing = {"known_items": empty.cast("array<string>"), "known_spans": empty.cast(_SPANS)}
     found = None
@@ -69,7 +69,7 @@ def find_contamination(
             pending = work.withColumns(nothing)
         else:
             known = found.where("n_hit > 0").select("digest", "item_ids", "hit_spans").distinct()
-            pending = work.join(stage(known).toDF("digest", *nothing), "digest", "left")
+            pending = with_findings(work, known.toDF("digest", *nothing))
         index = docs.sparkSession.sparkContext.broadcast(_build_index(items, window))
         found = unpack(pending, text_udf(partial(_scan, index), _FOUND)("text", *nothing))
     return with_results(found, docs, "n_words", "n_hit", "item_ids", "hit_spans")

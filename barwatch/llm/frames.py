@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barwatch.plans.skew import join_skewed
+from barwatch.plans.staging import stage
+
+# The findings in one long text take about as much room as this many narrow rows.
+_FINDINGS_WIDTH = 100
+
 
 def set_aside(df: DataFrame, **inputs: Column | str) -> DataFrame:
     """The named ``inputs``, with the columns of ``df`` carried along under positional names.
@@ -31,6 +37,16 @@ def unpack(df: DataFrame, struct: Column) -> DataFrame:
     return df.select("*", F.inline(F.array(struct)))
 
 
+def text_digest() -> Column:
+    """A key for ``text`` that is never null: a null text has that of the empty one."""
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def with_findings(work: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add the ``findings`` of each ``digest``, leaving a large group of copies where it lies."""
+    return join_skewed(work, stage(findings), ["digest"], "left", width=_FINDINGS_WIDTH)
+
+
 def uniform(*values: Column | str) -> Column:
     """A number from 0 up to 1 that looks random and depends on ``values`` alone."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)

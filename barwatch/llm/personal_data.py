@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from barwatch import settings
 from barwatch.functions.columns import derive, named, quoted
 from barwatch.llm import identifiers
-from barwatch.llm.frames import set_aside, unpack, with_results
+from barwatch.llm.frames import set_aside, text_digest, unpack, with_findings, with_results
 from barwatch.llm.identifiers import HARMLESS, KINDS, Span
 from barwatch.llm.texts import Texts, in_chunks, text_udf, window_hashes
 from barwatch.plans.skew import join_lookup
@@ -88,7 +88,7 @@ def find_personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> Da
     spark = docs.sparkSession
     patterns = stage(learn_patterns(docs) if patterns is None else patterns)
     scored = ["pattern", "confidence", "kind"]
-    work = set_aside(docs, text="text", digest=F.sha2("text", 256))
+    work = set_aside(docs, text="text", digest=text_digest())
     if row_count(patterns) <= settings.broadcast_rows(spark):
         shared = _by_pattern(patterns.select(*scored).toArrow().to_pylist())
         work = derive(work, own_patterns="CAST(NULL AS array<string>)")
@@ -96,7 +96,7 @@ def find_personal_data(docs: DataFrame, patterns: DataFrame | None = None) -> Da
         used = _edges(work.select("text", "digest")).select("digest", "pattern").distinct()
         own = join_lookup(used, patterns, ["pattern"]).groupBy("digest")
         own = own.agg(F.collect_list(F.struct(*scored)).alias("own_patterns"))
-        shared, work = {}, work.join(stage(own), "digest", "left")
+        shared, work = {}, with_findings(work, own)
     find = partial(_find, spark.sparkContext.broadcast(shared))
     find = text_udf(find, f"pii_spans {_SPANS}, masked string")
     work = unpack(work, find(F.expr(f"IF({_MAY_IDENTIFY}, text, NULL)"), "own_patterns"))

@@ -6,6 +6,7 @@ import pytest
 
 from barwatch.llm.decontamination import drop_contaminated, find_contamination
 from barwatch.llm.tables import CORPUS_TABLES
+from barwatch.settings import SLICE_ROWS
 from tests.llm import brute_force
 from tests.llm.corpus import (
     assert_clashing_columns_survive,
@@ -83,3 +84,14 @@ def test_texts_are_scanned_once_and_never_shuffled(spark):
     docs = spark.range(5).selectExpr("id AS doc_id", "string(id) AS text")
     plan = physical_plan(drop_contaminated(docs, benchmark(spark)))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
+def test_large_groups_of_copies_and_nulls_stay_spread_between_passes(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure(SLICE_ROWS, 10)
+    texts, items = [QUESTION, None] * 30 + ["it turns"], [(1, QUESTION), (2, "it turns")]
+    docs, one_item = documents(spark, texts), len(QUESTION.encode())
+    found = find_contamination(docs, benchmark(spark, items), automaton_bytes=one_item)
+    rows = found.selectExpr("*", "spark_partition_id() AS task").orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r.item_ids) for r in rows] == brute_force.overlaps(texts, items)
+    assert all(len({r.task for r in rows if r.text == text}) == 3 for text in (QUESTION, None))
