@@ -38,6 +38,14 @@ def _grid(step: str, steps: int) -> str:
     return f"IF({step} = {steps}, high, low + ({step}) * ((high - low) / {steps}))"
 
 
+def _sum_per_step(rows: DataFrame, grids: DataFrame, step: str, steps: int) -> DataFrame:
+    """The total ``amount`` at every step of each measure's grid, 0 where no row falls."""
+    place = [*grids.columns, step]
+    zeros = grids.selectExpr("*", f"explode(sequence(1, {steps})) AS {step}", "0 AS amount")
+    everywhere = rows.select(*place, "amount").unionByName(zeros)
+    return everywhere.groupBy(*place).agg(*named(amount="sum(amount)"))
+
+
 def histogram(df: DataFrame, measures: Measures, bins: int = BINS) -> DataFrame:
     """Counts in equal bins from minimum to maximum, empty bins included.
 
@@ -57,14 +65,13 @@ def histogram(df: DataFrame, measures: Measures, bins: int = BINS) -> DataFrame:
     # Division can land a value on the wrong side of an edge; the reported edges have the last word.
     settled = f"""guess - int(value < {_grid("guess - 1", bins)})
                         + int(guess < {bins} AND value >= {_grid("guess", bins)})"""
-    counts = derive(guessed, bin_no=settled).groupBy("measure", "bin_no").count()
-    all_bins = ranges.selectExpr("*", f"explode(sequence(1, {bins})) AS bin_no")
-    return all_bins.join(counts, ["measure", "bin_no"], "left").selectExpr(
+    counts = _sum_per_step(derive(guessed, bin_no=settled, amount="1L"), ranges, "bin_no", bins)
+    return counts.selectExpr(
         "measure",
         "bin_no",
         f"{_grid('bin_no - 1', bins)} AS bin_low",
         f"{_grid('bin_no', bins)} AS bin_high",
-        "coalesce(count, 0) AS bars",
+        "amount AS bars",
     )
 
 
@@ -96,13 +103,10 @@ def density_curve(
         f"""explode(sequence(int(greatest(floor(at - reach), 1)),
                              int(least(ceil(at + reach), {points})))) AS point_no""",
     )
-    sums = reached.groupBy("measure", "point_no").agg(
-        *named(weight=f"sum(exp(-pow(({x} - value) / bandwidth, 2) / 2))")
-    )
-    all_points = shapes.selectExpr("*", f"explode(sequence(1, {points})) AS point_no")
+    weighed = derive(reached, amount=f"exp(-pow(({x} - value) / bandwidth, 2) / 2)")
     curve = derive(
-        all_points.join(sums, ["measure", "point_no"], "left"),
-        estimate="weight / (n * bandwidth * sqrt(2 * pi()))",
+        _sum_per_step(weighed, shapes, "point_no", points),
+        estimate="amount / (n * bandwidth * sqrt(2 * pi()))",
     )
     curve = derive(curve, x=x, density=f"IF(estimate >= {double(_LEAST_DENSITY)}, estimate, 0D)")
     scaled = derive(curve, scaled_count=f"density * n * (high - low) / {bins}")

@@ -38,7 +38,7 @@ class HeavyKeys:
         return self._filter(df, "left_anti")
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        """Send the heavy keys' rows of ``lookup`` to every task, and shuffle only the other keys."""
+        """Send the heavy keys' rows of ``lookup`` to every task, and shuffle only the others."""
         key = self.keys.columns
         in_place = self.only(rows).join(F.broadcast(self.only(lookup)), key, how)
         return self.without(rows).join(lookup, key, how).unionByName(in_place)
