@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from barwatch.jobs.delivery import Targets, deliver
-from barwatch.jobs.ingestion import ingest_with_cache
+from barwatch.jobs.ingestion import serve_with_cache
 from barwatch.jobs.processing import ProcessedTables, process_bars
 from barwatch.operators import ingest
 from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds
@@ -49,20 +49,26 @@ def run_daily(
     """Ingest, clean, derive, detect, load and report.
 
     A symbol without usable data gives no rows and does not hold up the others. A failed database
-    load falls back to CSV. Any other failure ends the run with its error.
+    load falls back to CSV. Any other failure ends the run with its error, and nothing is loaded
+    until all tables and snapshots are stored.
     """
     spark, out_dir = payloads.sparkSession, settings.out_dir
     requests = ingest.choose_requests(spark, watchlists, settings.symbols, settings.output_size)
-    raw = ingest_with_cache(
+    served = serve_with_cache(
         payloads,
         requests,
         store,
         settings.as_of,
-        out_dir,
         use_cache=settings.use_cache,
         max_age_hours=settings.max_age_hours,
     )
-    tables = process_bars(raw, out_dir, settings.thresholds, ingest.latest_fetch_first())
+    first_copy = ingest.latest_fetch_first()
+    raw, tables = side_by_side(
+        spark,
+        lambda: served.store(out_dir),
+        lambda: process_bars(served.bars, out_dir, settings.thresholds, first_copy),
+    )
+    tables = replace(tables, raw=raw.select(*tables.raw.columns))
     targets = Targets(out_dir, settings.database)
     side_by_side(
         spark,

@@ -46,10 +46,10 @@ def fetch_requests(payloads: DataFrame, requests: DataFrame) -> Fetched:
 
     A failed payload or a rejected entry affects nothing but itself.
     """
-    opened = stage(open_payloads(ingest.only_requested(payloads, requests)))
-    outcomes = opened.drop("series").distinct()
-    wanted = join_lookup(opened, requests, REQUEST_KEY, columns=["reuse"]).where("NOT reuse")
-    newest = ingest.newest_payloads(ingest.accepted_payloads(wanted))
+    requested = join_lookup(payloads, requests, REQUEST_KEY, columns=["reuse"])
+    opened = stage(derive(open_payloads(requested, "reuse"), series="IF(reuse, NULL, series)"))
+    outcomes = opened.drop("series", "reuse").distinct()
+    newest = ingest.newest_payloads(ingest.accepted_payloads(opened.where("NOT reuse")))
     entries = stage(ingest.read_entries(newest))
     rejected = entries.where("reject_reason IS NOT NULL")
     return Fetched(newest.drop("series"), ingest.usable_bars(entries), outcomes, rejected)
@@ -63,17 +63,29 @@ def _up_to(bars: DataFrame, as_of: datetime) -> DataFrame:
     return due
 
 
-def _store(requests: DataFrame, fetched: Fetched, served: DataFrame, out_dir: str) -> DataFrame:
-    """Store and return the served bars, along with the report and with what was unusable."""
-    report = ingest.ingest_report(requests, fetched.outcomes, served)
-    failed = fetched.outcomes.where("status <> 'accepted'")
-    return side_by_side(
-        served.sparkSession,
-        lambda: store_raw_bars(served, out_dir),
-        lambda: write_parquet(report, report_path(out_dir)),
-        lambda: _set_aside(failed, out_dir, "failed_payloads"),
-        lambda: _set_aside(fetched.rejected, out_dir, "rejected_entries"),
-    )[0]
+@dataclass(frozen=True)
+class Ingest:
+    """The staged ``bars`` that answer some requests, ready for use before anything is stored."""
+
+    requests: DataFrame
+    fetched: Fetched
+    bars: DataFrame
+    cache: SnapshotStore | None = None
+
+    def store(self, out_dir: str) -> DataFrame:
+        """Store and return the bars, with the report, what was unusable and the new snapshots."""
+        fetched = self.fetched
+        report = ingest.ingest_report(self.requests, fetched.outcomes, self.bars)
+        failed = fetched.outcomes.where("status <> 'accepted'")
+        writes = [
+            lambda: store_raw_bars(self.bars, out_dir),
+            lambda: write_parquet(report, report_path(out_dir)),
+            lambda: _set_aside(failed, out_dir, "failed_payloads"),
+            lambda: _set_aside(fetched.rejected, out_dir, "rejected_entries"),
+        ]
+        if self.cache:
+            writes.append(lambda: self.cache.replace(fetched.fetches, fetched.bars))
+        return side_by_side(self.bars.sparkSession, *writes)[0]
 
 
 def report_path(out_dir: str) -> str:
@@ -92,39 +104,47 @@ def ingest_payloads(
     """Store and return the bars, up to ``as_of``, of each request's newest accepted payload."""
     requests = stage(derive(requests, reuse="false"))
     fetched = fetch_requests(payloads, requests)
-    return _store(requests, fetched, _up_to(fetched.bars, as_of), out_dir)
+    return Ingest(requests, fetched, _up_to(fetched.bars, as_of)).store(out_dir)
 
 
-def ingest_with_cache(
+def serve_with_cache(
     payloads: DataFrame,
     requests: DataFrame,
     store: SnapshotStore,
     as_of: datetime,
-    out_dir: str,
     *,
     use_cache: bool = True,
     max_age_hours: float = snapshots.MAX_AGE_HOURS,
-) -> DataFrame:
+) -> Ingest:
     """Serve each request from its fresh snapshot, or else from its newest accepted payload.
 
-    What is fetched becomes the request's new snapshot. Expired bars are never served, even if no
-    payload replaces them. ``source`` says where each bar came from: 'cache' or 'fetch'.
+    Expired bars are never served, even if no payload replaces them. ``source`` says where each bar
+    came from: 'cache' or 'fetch'.
     """
     manifest, stored_bars = store.manifest(), store.bars()
     freshness = snapshots.snapshot_freshness(requests, manifest, stored_bars, as_of, max_age_hours)
     freshness = stage(derive(freshness, reuse="status = 'HIT'" if use_cache else "false"))
     reused = join_lookup(manifest, freshness, ["snapshot_id"], columns=["reuse"]).where("reuse")
-    cached = snapshots.labelled_bars(reused, stored_bars)
-    fetched = fetch_requests(payloads, freshness)
-    served = derive(cached, source="'cache'").unionByName(derive(fetched.bars, source="'fetch'"))
-    # Staged because the cached bars come from files that the store is about to rewrite.
-    served = _up_to(served, as_of)
-    raw, _ = side_by_side(
+    cached, fetched = side_by_side(
         payloads.sparkSession,
-        lambda: _store(freshness, fetched, served, out_dir),
-        lambda: store.replace(fetched.fetches, fetched.bars),
+        lambda: snapshots.labelled_bars(reused, stored_bars),
+        lambda: fetch_requests(payloads, freshness),
     )
-    return raw
+    served = derive(cached, source="'cache'").unionByName(derive(fetched.bars, source="'fetch'"))
+    # Staged because the cached bars come from files that the store is about to rewrite.
+    return Ingest(freshness, fetched, _up_to(served, as_of), store)
+
+
+def ingest_with_cache(
+    payloads: DataFrame,
+    requests: DataFrame,
+    store: SnapshotStore,
+    as_of: datetime,
+    out_dir: str,
+    **caching: float,
+) -> DataFrame:
+    """Store and return what :func:`serve_with_cache` serves. Fetches become the new snapshots."""
+    return serve_with_cache(payloads, requests, store, as_of, **caching).store(out_dir)
 
 
 def refresh_snapshots(payloads: DataFrame, store: SnapshotStore) -> None:

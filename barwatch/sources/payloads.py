@@ -47,9 +47,11 @@ def _variant_text(value: str) -> str:
     return f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
 
 
-def _number_text(value: str) -> str:
+def _number_text(value: str, text: str) -> str:
     """A JSON number as it stands, or a JSON string without its signs, symbols and separators."""
-    return f"coalesce({digits_and_dots(_variant_text(value))}, string({value}))"
+    # Asking for the JSON type is slow, and makes no difference to text of only digits and dots.
+    is_messy = f"{text} RLIKE '[^0-9.]' AND schema_of_variant({value}) = 'STRING'"
+    return f"IF({is_messy}, {digits_and_dots(text)}, {text})"
 
 
 def _last_member(key: str) -> str:
@@ -86,13 +88,13 @@ def _with_members(payloads: DataFrame) -> DataFrame:
     return derive(parsed, members=f"IF({whole}, get(parsed, 0), NULL)")
 
 
-def open_payloads(payloads: DataFrame) -> DataFrame:
+def open_payloads(payloads: DataFrame, *carried: str) -> DataFrame:
     """Classify each response, on a table or a stream. Repeated rows stay.
 
     ``status`` is the first that applies: 'malformed' (not one JSON object), 'error', 'throttled',
     'unexpected' (no series object) or 'accepted'. ``message`` is the service's text for an error
     or a throttled request, ``top_keys`` are the sorted keys of an unexpected payload, and
-    ``series`` is the JSON text of an accepted series.
+    ``series`` is the JSON text of an accepted series. The ``carried`` columns are kept as well.
     """
     opened = derive(
         derive(_with_members(payloads), series=_last_member(SERIES_KEY)),
@@ -104,6 +106,7 @@ def open_payloads(payloads: DataFrame) -> DataFrame:
     )
     return opened.selectExpr(
         *FETCH_COLUMNS,
+        *carried,
         "status",
         f"""CASE status WHEN 'error' THEN {_message(ERROR_KEY)}
                         WHEN 'throttled' THEN {_message(NOTE_KEY)}
@@ -152,7 +155,8 @@ def explode_quotes(accepted: DataFrame) -> DataFrame:
 def project_bars(quotes: DataFrame) -> DataFrame:
     """Turn ``entry_key`` and ``fields`` into typed, unrounded bar columns, null if unreadable."""
     values = ", ".join(f"fields.`{ENTRY_FIELDS[name]}`" for name in BAR_VALUES)
-    texts = f"transform(array({values}), value -> {_number_text('value')})"
+    texts = f"""zip_with(array({values}), CAST(array({values}) AS ARRAY<STRING>),
+        (value, text) -> {_number_text("value", "text")})"""
     columns = {name: f"texts[{position}]" for position, name in enumerate(BAR_VALUES)}
     typed = derive(derive(quotes, texts=texts), timestamp="entry_key", **columns)
     typed = parse_timestamps(cast_volume(parse_numbers(typed, PRICES, strip=False)))
