@@ -9,7 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from barwatch.functions.columns import named
+from barwatch.functions.columns import derive, named
 from barwatch.functions.numbers import double, exceeds
 from barwatch.functions.windows import Running, lead
 from barwatch.operators.anomalies import (
@@ -116,14 +116,27 @@ def split_adjusted_spikes(
 def hidden_volume_shocks(valid: Series, threshold: float = Thresholds.volume_ratio) -> DataFrame:
     """Bars that are volume shocks as delivered, but no longer once volumes are capped.
 
-    ``valid`` holds clean bars with their volumes as delivered.
+    ``valid`` holds clean bars with their volumes as delivered. The two versions of a ticker are
+    scored as two series in the same task, so the scores of a bar meet without a join.
     """
-    fires = exceeds("volume_ratio", double(threshold))
+    fires = exceeds("detector_volume_ratio", double(threshold))
 
-    def scores(bars: Series) -> DataFrame:
-        scored = detector_volume_ratio(build_features(bars).keep("volume")).to_frame()
-        return scored.selectExpr(*BAR_KEY, "volume", "detector_volume_ratio AS volume_ratio")
+    def both_versions(bars: DataFrame) -> DataFrame:
+        versions = bars.selectExpr("*", "explode(array(false, true)) AS _capped")
+        return derive(versions, volume="IF(_capped, volume, _delivered)").drop("_delivered")
 
-    uncapped = scores(valid.derive(volume="double(volume)")).where(fires)
-    capped = scores(cap_volume(valid)).where(f"{fires} IS NOT TRUE")
-    return uncapped.toDF(*BAR_KEY, "raw_volume", "raw_ratio").join(capped, list(BAR_KEY))
+    def pair_versions(scores: DataFrame) -> DataFrame:
+        paired = scores.groupBy(*BAR_KEY).agg(
+            *named(
+                raw_volume="max(volume) FILTER (WHERE NOT _capped)",
+                raw_ratio="max(detector_volume_ratio) FILTER (WHERE NOT _capped)",
+                volume="max(volume) FILTER (WHERE _capped)",
+                volume_ratio="max(detector_volume_ratio) FILTER (WHERE _capped)",
+            )
+        )
+        return paired.where("raw_volume IS NOT NULL AND volume IS NOT NULL")
+
+    capped = cap_volume(valid.derive(_delivered="double(volume)"))
+    featured = build_features(capped.map(both_versions).split_by("_capped"))
+    scored = detector_volume_ratio(featured.keep("volume"))
+    return scored.where(f"IF(_capped, {fires} IS NOT TRUE, {fires})").summarise(pair_versions)
