@@ -27,3 +27,9 @@ def test_a_large_fallback_load_is_gzipped_next_to_a_small_plain_one(spark, tmp_p
         report = write_with_fallback(spark.range(rows), "numbers", None, str(tmp_path), "append")
     assert (report.rows_offered, report.rows_stored) == (4, 7)
     assert [row["id"] for row in gzipped_rows(tmp_path / "numbers.csv")] == ["0", "1", "2", "3"]
+
+
+def test_a_large_rebuild_gzips_its_clean_bars(spark, tmp_path, configure):
+    configure(settings.PLAIN_CSV_ROWS, 10)
+    tables = process_bars(feed(spark, random_walk("A", 60, seed=1)), str(tmp_path))
+    assert len(gzipped_rows(tmp_path / "clean_bars.csv")) == tables.clean.count() == 60
