@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from barwatch.functions.columns import derive, named
 from barwatch.functions.numbers import snap_to_zero
 from barwatch.plans.series import Series, series_operator
+from barwatch.plans.shuffles import spread
 from barwatch.plans.skew import join_lookup
 
 # Years of daily returns take about as much room as this many narrow rows.
 _HISTORY_WIDTH = 100
+# A longer list is added up in parts of this many symbols, so that no task gets all its histories.
+_SYMBOLS_PER_PART = 500
 
 
 @series_operator
@@ -19,8 +22,8 @@ def watchlist_performance(clean: Series, watchlists: DataFrame) -> DataFrame:
 
     A ticker's price on a date is its last positive adjusted close, and a date's return is the mean
     over the symbols that have one. A ticker meets the lists as one row with its whole history, so
-    one that is on every list is handled as the heavy key of a lookup. The calendar bounds all
-    windows.
+    one that is on every list is handled as the heavy key of a lookup. The histories are unfolded
+    in tasks sized by the days that they hold, and the calendar bounds all windows.
     """
 
     def return_histories(bars: DataFrame) -> DataFrame:
@@ -30,13 +33,28 @@ def watchlist_performance(clean: Series, watchlists: DataFrame) -> DataFrame:
         return known.agg(*named(history="collect_list(struct(bar_date, ratio))"))
 
     priced = clean.where("adj_close > 0").derive(bar_date="date(timestamp)")
-    members = watchlists.selectExpr("watchlist_id", "explode(array_distinct(symbols)) AS ticker")
-    histories = priced.summarise(return_histories)
-    held = join_lookup(members, histories, ["ticker"], width=_HISTORY_WIDTH)
-    days = held.selectExpr("watchlist_id", "inline(history)").groupBy("watchlist_id", "bar_date")
-    mean_return = snap_to_zero("avg(ratio - 1)")
-    days = days.agg(*named(priced_symbols="count(*)", portfolio_return=mean_return))
+    members = watchlists.selectExpr("watchlist_id", "posexplode(array_distinct(symbols))")
+    members = members.selectExpr(
+        "watchlist_id", f"pos DIV {_SYMBOLS_PER_PART} AS part", "col AS ticker"
+    )
+    histories = derive(priced.summarise(return_histories), days="size(history)")
+    days = _mean_returns(join_lookup(members, histories, ["ticker"], width=_HISTORY_WIDTH))
     so_far = "OVER (PARTITION BY watchlist_id ORDER BY bar_date)"
     days = derive(days, growth=f"exp(sum(log1p(portfolio_return)) {so_far})")
     days = derive(days, drawdown=f"1 - growth / greatest(max(growth) {so_far}, 1)")
     return derive(days, drawdown=snap_to_zero("drawdown"))
+
+
+def _mean_returns(held: DataFrame) -> DataFrame:
+    """Per list and date, the number and the mean of the returns in its members' histories."""
+    returns = held.selectExpr("coalesce(sum(days), 0)").first()[0]
+    part = ("watchlist_id", "part")
+    sums = (
+        spread(held, part, returns)
+        .selectExpr(*part, "inline(history)")
+        .groupBy(*part, "bar_date")
+        .agg(*named(symbols="count(*)", total="sum(ratio - 1)"))
+    )
+    days = spread(sums, ["watchlist_id"], returns).groupBy("watchlist_id", "bar_date")
+    mean_return = snap_to_zero("sum(total) / sum(symbols)")
+    return days.agg(*named(priced_symbols="sum(symbols)", portfolio_return=mean_return))

@@ -4,7 +4,8 @@ A window partitioned by ticker puts a ticker's whole history into one task. That
 bars and hopeless for a ticker with billions of intraday bars, so a :class:`Series` holds its rows
 in two parts:
 
-* **Short** series are shuffled once by key. Every later step reuses that shuffle and its sort.
+* **Short** series are shuffled once by key, into more tasks the more rows there are. Every later
+  step reuses that shuffle and its sort.
 * **Long** series are cut into consecutive slices of even size. A slice borrows the few
   neighbouring rows that its windows reach, and starts its running aggregates from the totals of
   the slices before it.
@@ -25,7 +26,8 @@ from pyspark.sql.types import StructType
 from barwatch.functions.columns import derive, listed, named, require_columns
 from barwatch.functions.windows import SERIES, Nearby, Running
 from barwatch.plans.ranking import top_per_group
-from barwatch.plans.skew import find_heavy_keys
+from barwatch.plans.shuffles import spread
+from barwatch.plans.skew import count_by_key
 from barwatch.plans.staging import stage
 
 Layer = Mapping[str, str | Nearby | Running]
@@ -66,10 +68,10 @@ class Series:
         The count is a pass over ``df``, so stage an input that is costly to compute.
         """
         require_columns(df, *key, *order)
-        heavy = find_heavy_keys(df, key)
+        rows, heavy = count_by_key(df, key)
         if heavy is None:
-            return cls.of_bounded(df, key, order)
-        short = heavy.without(df).repartition(*key)
+            return cls(tuple(key), tuple(order), spread(df, key, rows))
+        short = spread(heavy.without(df), key, rows)
         return cls(tuple(key), tuple(order), short, heavy.only(df), heavy.slices)
 
     @classmethod

@@ -57,9 +57,16 @@ def find_heavy_keys(
     A key is heavy if it is large in itself and also next to an even share of the rows per task.
     Many equally long series are therefore not heavy, and at most ``at_most`` keys ever are.
     """
+    return count_by_key(df, key, at_most)[1]
+
+
+def count_by_key(
+    df: DataFrame, key: Sequence[str], at_most: int = MAX_SLICES
+) -> tuple[int, HeavyKeys | None]:
+    """The number of rows with a non-null key, and :func:`find_heavy_keys` from the same pass."""
     sizes = df.select(*key).dropna().groupBy(*key).agg(F.expr("count(*) AS _rows"))
     measured = sizes.agg(*named(**_size_measures(sizes))).first()
-    return _heavy_among(sizes, at_most, **measured.asDict())
+    return measured.total, _heavy_among(sizes, at_most, **measured.asDict())
 
 
 def _size_measures(sizes: DataFrame) -> dict[str, str]:

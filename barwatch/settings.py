@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SLICE_ROWS = "spark.barwatch.sliceRows"
+TASK_ROWS = "spark.barwatch.taskRows"
 BROADCAST_ROWS = "spark.barwatch.broadcastRows"
 TABLE_BUCKETS = "spark.barwatch.tableBuckets"
 PLAIN_CSV_ROWS = "spark.barwatch.plainCsvRows"
@@ -17,6 +18,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
+def task_rows(spark: SparkSession) -> int:
+    """Rows that a task gets on average, at most, when whole series are sorted or aggregated."""
+    return int(spark.conf.get(TASK_ROWS, "250000"))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Number of tasks that a shuffle spreads its rows over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -8,6 +8,8 @@ import itertools
 import json
 import math
 import random
+import uuid
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -22,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from barwatch import schemas
+from barwatch.plans import staging
 from barwatch.sources.payloads import ENTRY_FIELDS, SERIES_KEY
 from barwatch.sources.tables import LANDED_TABLES
 
@@ -109,6 +112,37 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def staged_columns() -> Iterator[list[list[str]]]:
+    """Record the columns of every table that is staged inside the block."""
+    with mock.patch.object(staging, "stage_and_measure", wraps=staging.stage_and_measure) as spy:
+        recorded: list[list[str]] = []
+        yield recorded
+    recorded += [call.args[0].columns for call in spy.call_args_list]
+
+
+@contextlib.contextmanager
+def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Record how many rows each stage that runs inside the block writes to a shuffle."""
+    context, tag, recorded = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield recorded
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    store = context._jsc.sc().statusStore()
+    recorded += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+
+
+def rows_per_task(df: DataFrame) -> list[int]:
+    """The size of each partition that has rows."""
+    placed = df.selectExpr("spark_partition_id()", "*").collect()
+    return list(Counter(row[0] for row in placed).values())
+
+
 class Stopped(Exception):
     """Stands for a job being killed."""
 
