@@ -25,7 +25,8 @@ def detect_anomalies(
 ) -> DataFrame:
     """Store and return one prioritised alert per bar on which a rule fires."""
     alerts = anomalies.find_anomalies(inputs.featured(spark, data_dir), thresholds)
-    return store_alerts(stage(alerts.to_frame()), inputs.target(spark, out_dir))
+    staged = stage(anomalies.pack_alerts(alerts.to_frame()))
+    return store_alerts(staged, inputs.target(spark, out_dir), packed=True)
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

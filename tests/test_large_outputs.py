@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 
 from barwatch import build_features, clean_series, find_anomalies, schemas, settings
 from barwatch.jobs.processing import process_bars, store_features
+from barwatch.operators.anomalies import pack_alerts, unpack_alerts
 from barwatch.plans.staging import stage
 from barwatch.sinks.database import write_with_fallback
 from barwatch.sinks.files import publish
@@ -33,3 +34,23 @@ def test_a_large_rebuild_gzips_its_clean_bars(spark, tmp_path, configure):
     configure(settings.PLAIN_CSV_ROWS, 10)
     tables = process_bars(feed(spark, random_walk("A", 60, seed=1)), str(tmp_path))
     assert len(gzipped_rows(tmp_path / "clean_bars.csv")) == tables.clean.count() == 60
+
+
+def test_both_formats_are_written_in_order_from_one_shuffle(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure(settings.PLAIN_CSV_ROWS, 10)
+    with shuffled_rows(spark) as moved:
+        publish(spark.range(500).selectExpr("id * 7 % 500 AS n"), f"{tmp_path}/numbers", ["n"])
+    assert moved.count(500) == 1
+    assert [int(row["n"]) for row in gzipped_rows(tmp_path / "numbers.csv")] == [*range(500)]
+    files = sorted(tmp_path.glob("numbers.parquet/part-*"))
+    assert [n for file in files for n in pq.read_table(file)["n"].to_pylist()] == [*range(500)]
+
+
+def test_packed_alerts_unpack_to_the_very_same_values(spark):
+    raw = feed(spark, random_walk("A", 600, seed=1))
+    alerts = stage(find_anomalies(build_features(clean_series(raw))).to_frame())
+    restored = unpack_alerts(stage(pack_alerts(alerts)))
+    assert alerts.select("anomaly_type").distinct().count() == 3
+    assert restored.dtypes == alerts.dtypes
+    assert sorted(restored.collect()) == sorted(alerts.collect())
