@@ -28,9 +28,11 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite", rows: int = 0)
     return read_csv(df.sparkSession, path, df.schema)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_parquet(
+    df: DataFrame, path: str, mode: str = "overwrite", compression: str | None = None
+) -> DataFrame:
     """Write Parquet and return the folder's content as read back."""
-    df.write.mode(mode).parquet(path)
+    df.write.mode(mode).parquet(path, compression=compression)
     return read_parquet(df.sparkSession, path, df.schema)
 
 
@@ -52,12 +54,12 @@ def publish(
     rows = share_shuffle(sort_evenly(df, order_by)) if order_by else df
     rows = finish(rows) if finish else rows
     if not order_by:
-        stored = write_parquet(rows, f"{stem}.parquet")
-        write_csv(stored, f"{stem}.csv")
+        stored = write_parquet(rows, f"{stem}.parquet", compression="zstd")
+        write_csv(stored, f"{stem}.csv", rows=stored.count())
         return stored
     stored, _ = side_by_side(
         df.sparkSession,
-        lambda: write_parquet(rows, f"{stem}.parquet"),
+        lambda: write_parquet(rows, f"{stem}.parquet", compression="zstd"),
         lambda: write_csv(rows, f"{stem}.csv", rows=row_count(df)),
     )
     return stored

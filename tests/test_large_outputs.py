@@ -54,3 +54,13 @@ def test_packed_alerts_unpack_to_the_very_same_values(spark):
     assert alerts.select("anomaly_type").distinct().count() == 3
     assert restored.dtypes == alerts.dtypes
     assert sorted(restored.collect()) == sorted(alerts.collect())
+
+
+def test_a_large_featured_table_is_compressed_in_both_formats(spark, tmp_path, configure):
+    configure(settings.PLAIN_CSV_ROWS, 10)
+    stored = store_features(clean_series(feed(spark, random_walk("A", 60, seed=1))), str(tmp_path))
+    rows = gzipped_rows(tmp_path / "featured_bars.csv")
+    assert list(rows[0]) == schemas.FEATURED_BARS.names
+    assert sorted(float(row["vwap"]) for row in rows) == sorted(r.vwap for r in stored.collect())
+    footers = map(pq.read_metadata, tmp_path.glob("featured_bars.parquet/part-*"))
+    assert {f.row_group(0).column(0).compression for f in footers if f.num_rows} == {"ZSTD"}
