@@ -42,3 +42,7 @@ def checked(spark, tmp_path, configure):
 def test_portfolios_are_spread_by_the_days_they_hold(checked, monkeypatch):
     monkeypatch.setattr("barwatch.operators.portfolios._SYMBOLS_PER_PART", 7)
     assert max(rows_per_task(checked("watchlist_performance"))) <= 300
+
+
+def test_conflicts_are_sought_in_tasks_of_bounded_size(checked):
+    assert max(rows_per_task(checked("duplicate_conflicts"))) <= 450
