@@ -66,6 +66,14 @@ class KeyedTable:
         matching = join_lookup(self._read_buckets(touched), wanted, wanted.columns, "left_semi")
         return matching.selectExpr(*self.schema.names)
 
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the buckets that ``wanted`` falls into, for a caller that joins anyway."""
+        stored = self._stored_buckets()
+        if stored:
+            buckets = f"collect_set({self._bucket_of_row(self._bucket_column())})"
+            stored &= set(wanted.selectExpr(buckets).first()[0])
+        return self._read_buckets(stored)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(rows, "static")

@@ -144,17 +144,16 @@ def well_dated(bars: DataFrame) -> DataFrame:
     return bars.where("timestamp <= loaded_at")
 
 
-def with_newest_seen(bars: DataFrame, earlier: DataFrame) -> DataFrame:
+def with_newest_seen(bars: DataFrame, earlier: DataFrame) -> Series:
     """Add ``newest_seen``, the ticker's greatest timestamp up to and including each arrival.
 
-    ``earlier`` holds each ticker's greatest ``timestamp`` from before these bars.
+    ``earlier`` holds each ticker's latest bars from before these. They have no ``seq`` and so lead
+    its series, which is in order of arrival.
     """
-    # Without a seq, the earlier timestamp sorts ahead of the ticker's arrivals.
-    arrivals = bars.unionByName(earlier.select(*BAR_KEY), allowMissingColumns=True)
-    marked = Series.of(arrivals, order=["seq"]).with_windows(
+    arrivals = bars.unionByName(earlier, allowMissingColumns=True)
+    return Series.of(arrivals, order=["seq", "timestamp"]).with_windows(
         {"newest_seen": Running("max", "timestamp")}
     )
-    return marked.to_frame().where("seq IS NOT NULL")
 
 
 class LateBars(ValidBarJob):
@@ -167,7 +166,8 @@ class LateBars(ValidBarJob):
 
     def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
         bars, earlier = well_dated(batch), self._newest.before(batch_id)
-        late = with_newest_seen(bars.drop(*BAR_VALUES), earlier).where("timestamp < newest_seen")
+        arrivals = with_newest_seen(bars.drop(*BAR_VALUES), earlier)
+        late = arrivals.where("timestamp < newest_seen").to_frame()
         self._late.append(
             derive(late, behind_micros=micros_between("timestamp", "newest_seen")), batch_id
         )

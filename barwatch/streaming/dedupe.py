@@ -39,7 +39,7 @@ class FirstArrivalJob(StreamJob):
         layout = keys_of(batch).schema.toNullable()
         seen = self.table("seen_keys", layout, self.key, month_of=self.key[-1])
         # A batch that runs again may find its own keys stored. Storing them twice does no harm.
-        earlier = seen.lookup(batch.select(*self.key)).where(f"batch_id < {batch_id}")
+        earlier = seen.read_near(batch).where(f"batch_id < {batch_id}")
         firsts = first_per_group(batch, self.key, [self.first_by])
         new = stage(firsts.join(earlier, list(self.key), "left_anti"))
         self.apply_new_rows(new, batch_id)

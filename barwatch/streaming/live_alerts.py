@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds, label_bars, score_bars
-from barwatch.operators.features import LONG_WINDOW, TURNOVER, add_indicators, drop_warmup
+from barwatch.operators.features import LONG_WINDOW, TURNOVER, add_indicators, mark_featured
 from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.ranking import top_per_group
 from barwatch.plans.staging import stage
@@ -42,16 +42,17 @@ class LiveAlerts(ValidBarJob):
 
     def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
         recent = self._recent_bars.before(batch_id)
-        arrivals = with_newest_seen(well_dated(batch), recent.where("age = 1"))
-        in_order = stage(arrivals.where("timestamp = newest_seen").select("seq", *_PRICED.names))
+        arrivals = with_newest_seen(well_dated(batch).select("seq", *_PRICED.names), recent)
+        # Without the late bars, order of arrival is order of time, so one shuffle serves both.
         bars = add_indicators(
-            in_order.unionByName(recent, allowMissingColumns=True),
+            arrivals.where("timestamp = newest_seen").drop("newest_seen"),
             turnover=f"CASE WHEN age IS NULL THEN {TURNOVER} WHEN age = 1 THEN total_turnover END",
             volume="CASE WHEN age IS NULL THEN volume WHEN age = 1 THEN total_volume END",
         )
-        bars = stage(bars)
+        needed = ("seq", "vwap_premium", "is_featured", *_RECENT_BARS.names)
+        bars = stage(mark_featured(bars.to_frame()).select(*needed))
         # The carried bars are at most the first 20 of their series, so they drop out as warm-up.
-        featured = drop_warmup(bars).select("seq", "vwap_premium", *_RECENT_FEATURED.names)
+        featured = bars.where("is_featured").select("seq", "vwap_premium", *_RECENT_FEATURED.names)
         featured = featured.unionByName(
             self._recent_featured.before(batch_id), allowMissingColumns=True
         )
