@@ -46,3 +46,8 @@ def test_portfolios_are_spread_by_the_days_they_hold(checked, monkeypatch):
 
 def test_conflicts_are_sought_in_tasks_of_bounded_size(checked):
     assert max(rows_per_task(checked("duplicate_conflicts"))) <= 450
+
+
+def test_daily_medians_get_tasks_by_their_number_of_returns(checked):
+    plan = physical_plan(checked("market_breadth")).splitlines()
+    assert any("hashpartitioning(bar_date" in line and ", 12)" in line for line in plan)
