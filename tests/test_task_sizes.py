@@ -51,3 +51,7 @@ def test_conflicts_are_sought_in_tasks_of_bounded_size(checked):
 def test_daily_medians_get_tasks_by_their_number_of_returns(checked):
     plan = physical_plan(checked("market_breadth")).splitlines()
     assert any("hashpartitioning(bar_date" in line and ", 12)" in line for line in plan)
+
+
+def test_daily_bars_are_rolled_up_in_tasks_of_bounded_size(checked):
+    assert max(rows_per_task(checked("daily_bars"))) <= 450
