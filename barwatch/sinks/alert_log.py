@@ -5,13 +5,21 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barwatch.functions.columns import listed, named
+from barwatch.plans.staging import row_count, stage
 from barwatch.schemas import BAR_KEY
 from barwatch.sinks.files import write_parquet
 from barwatch.sources.files import exists, read_parquet
 
 log = logging.getLogger(__name__)
 
+# A bar's place in a bitmap of fixed size, which is safe to broadcast however many bars it marks.
+_BITMAP_WORDS = 2**18
+_WORD = f"pmod(shiftright(xxhash64({listed(BAR_KEY)}), 6), {_BITMAP_WORDS})"
+_BIT = f"shiftleft(1L, int(xxhash64({listed(BAR_KEY)}) & 63))"
+
 
 def append_alerts(alerts: DataFrame, path: str, skip_existing: bool = False) -> DataFrame:
     """Append to the Parquet table at ``path``, creating it on first use, and return the table.
@@ -23,7 +31,22 @@ def append_alerts(alerts: DataFrame, path: str, skip_existing: bool = False) ->
     spark = alerts.sparkSession
     if skip_existing and exists(spark, path):
         reported = read_parquet(spark, path, alerts.schema).select(*BAR_KEY)
-        alerts = alerts.join(reported, list(BAR_KEY), "left_anti").to(alerts.schema)
+        alerts = _unreported(stage(alerts), reported)
     table = write_parquet(alerts, path, mode="append")
     log.info("%s now holds %d alerts", path, table.count())
     return table
+
+
+def _unreported(alerts: DataFrame, reported: DataFrame) -> DataFrame:
+    """The staged alerts whose bars are not among the ``reported`` ones.
+
+    Most alerts of a run are known already, so the keys are compared on their own. A bitmap of the
+    missing ones then lets few whole rows into the exact join.
+    """
+    missing = stage(alerts.select(*BAR_KEY).join(reported, list(BAR_KEY), "left_anti"))
+    if not row_count(missing):
+        return alerts.where("false")
+    bitmap = missing.groupBy(*named(_word=_WORD)).agg(*named(_bits=f"bit_or({_BIT})"))
+    marked = F.expr(f"_word = {_WORD} AND (_bits & {_BIT}) <> 0")
+    likely = alerts.join(F.broadcast(bitmap), marked, "left_semi")
+    return likely.join(missing, [likely[n].eqNullSafe(missing[n]) for n in BAR_KEY], "left_semi")
