@@ -23,8 +23,9 @@ RETURN_PCT = {"return_pct": "100 * daily_return"}
 Measures = str | Mapping[str, str]
 
 _LEAST_DENSITY = 1e-12
-# The Gaussian kernel underflows to exactly 0 within this many bandwidths.
-_KERNEL_REACH = 39
+# All values more than this many bandwidths from a point add less to its density, taken together,
+# than the rounding error of the least density that is reported.
+_KERNEL_REACH = f"sqrt(2 * greatest(-ln({double(_LEAST_DENSITY * 2**-53)}) - ln(bandwidth), 0))"
 
 
 def _values(df: DataFrame, measures: Measures) -> DataFrame:

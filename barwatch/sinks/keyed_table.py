@@ -17,6 +17,8 @@ from barwatch.sources.files import exists, list_folder, read_parquet
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 ROWS_PER_BUCKET = 1_000_000
+# An update merges the files below this size with the new rows of their bucket.
+SMALL_FILE_BYTES = 2_000_000
 
 _BUCKET_PREFIX = "bucket_of_"
 _MONTH_BUCKET = f"{_BUCKET_PREFIX}month"
@@ -94,8 +96,15 @@ class KeyedTable:
         keys, touched = self._locate(self._keys_of(rows if keys is None else keys).distinct())
         if not row_count(keys):
             return
-        kept = join_lookup(self._read_buckets(touched), keys, keys.columns, "left_anti")
-        filled = self._write(kept.unionByName(rows.selectExpr(*self.schema.names)), "dynamic")
+
+        def kept(files: str) -> DataFrame:
+            return join_lookup(self._read_buckets(touched, files), keys, keys.columns, "left_anti")
+
+        # Unless the join shuffles them, the rows of a large file are together in a task already.
+        unmoved = row_count(keys) <= settings.broadcast_rows(self.spark)
+        large = f"_metadata.file_size >= {SMALL_FILE_BYTES}" if unmoved else "false"
+        gathered = kept(f"NOT ({large})").unionByName(rows.selectExpr(*self.schema.names))
+        filled = self._write(gathered, "dynamic", in_place=kept(large) if unmoved else None)
         # A dynamic overwrite leaves a partition alone when it has no rows for it.
         for bucket in touched - set(filled.get["buckets"]):
             self._empty(f"{self.path}/{self._bucket_column()}={bucket}")
@@ -146,21 +155,29 @@ class KeyedTable:
         rows, measured = stage_and_measure(rows, buckets=buckets)
         return rows, self._stored_buckets() & set(measured["buckets"])
 
-    def _read_buckets(self, buckets: set[int]) -> DataFrame:
+    def _read_buckets(self, buckets: set[int], files: str = "true") -> DataFrame:
         if not buckets:
             return empty_frame(self.spark, self.schema)
         column = self._bucket_column()
         layout = schemas.schema(self.schema, **{column: schemas.INT})
-        wanted = f"{column} IN ({', '.join(map(str, sorted(buckets)))})"
+        wanted = f"{column} IN ({', '.join(map(str, sorted(buckets)))}) AND {files}"
         return read_parquet(self.spark, self.path, layout).where(wanted).drop(column)
 
-    def _write(self, rows: DataFrame, mode: str) -> Observation:
-        """Write the rows, and observe which ``buckets`` get any."""
+    def _write(self, rows: DataFrame, mode: str, in_place: DataFrame | None = None) -> Observation:
+        """Write the rows, and observe which ``buckets`` get any.
+
+        The further rows ``in_place`` are written by the tasks that hold them, without a shuffle.
+        """
         column, filled = self._bucket_column(rows), Observation()
-        bucketed = derive(rows.to(self.schema), **{column: self._bucket_of_row(column)})
+
+        def bucketed(df: DataFrame) -> DataFrame:
+            return derive(df.to(self.schema), **{column: self._bucket_of_row(column)})
+
         # Ranges keep a small bucket in one file and cut a large one by the task it comes from.
-        sourced = derive(bucketed, _source="spark_partition_id()")
+        sourced = derive(bucketed(rows), _source="spark_partition_id()")
         spread = sourced.repartitionByRange(column, "_source").drop("_source")
+        if in_place is not None:
+            spread = spread.unionByName(bucketed(in_place))
         self._save(spread.observe(filled, *named(buckets=f"collect_set({column})")), mode)
         return filled
 
