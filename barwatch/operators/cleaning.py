@@ -142,10 +142,11 @@ def clean_bars(raw: Series, order_by: Order | None = None, optional: Sequence[st
 
 
 def clean_series(
-    raw: DataFrame, order_by: Order | None = None, optional: Sequence[str] = ()
+    raw: DataFrame | Series, order_by: Order | None = None, optional: Sequence[str] = ()
 ) -> Series:
     """As :func:`clean_bars`, but without extra columns and ready for further operators."""
-    valid = _valid_series(Series.of(raw), order_by, optional).keep(*BAR_VALUES)
+    series = raw if isinstance(raw, Series) else Series.of(raw)
+    valid = _valid_series(series, order_by, optional).keep(*BAR_VALUES)
     return cap_volume(valid).map(mark_clean)
 
 

@@ -16,6 +16,7 @@ Operators are written once against this class and give the same rows on either p
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -23,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from barwatch.functions.columns import derive, listed, named, require_columns
+from barwatch import settings
+from barwatch.functions.columns import derive, listed, named, quoted, require_columns
 from barwatch.functions.windows import SERIES, Nearby, Running
 from barwatch.plans.ranking import top_per_group
-from barwatch.plans.shuffles import spread
+from barwatch.plans.shuffles import hash_bucket, spread
 from barwatch.plans.skew import count_by_key
 from barwatch.plans.staging import stage
 
@@ -35,6 +37,7 @@ Step = Callable[[DataFrame], DataFrame]
 
 _SLICE = "_slice"
 _BORROWED = "_borrowed"
+_TASK = "_task"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 # How the total of the earlier slices combines with an aggregate inside the current slice.
@@ -74,6 +77,27 @@ class Series:
         short = spread(heavy.without(df), key, rows)
         return cls(tuple(key), tuple(order), short, heavy.only(df), heavy.slices)
 
+    @classmethod
+    def of_buckets(
+        cls,
+        df: DataFrame,
+        buckets: int,
+        key: Sequence[str] = ("ticker",),
+        order: Sequence[str] = ("timestamp",),
+    ) -> Series:
+        """As :meth:`of`, but the short series of a task all share one of the key's hash buckets.
+
+        Results can then be stored by bucket without another shuffle. The key gains ``_task``.
+        """
+        require_columns(df, *key, *order)
+        rows, heavy = count_by_key(df, key)
+        tasks = buckets * max(math.ceil(rows / buckets / settings.task_rows(df.sparkSession)), 1)
+        placed = derive(df, **{_TASK: hash_bucket(map(quoted, key), tasks)})
+        if heavy is None:
+            return cls((*key, _TASK), tuple(order), placed.repartitionById(tasks, _TASK))
+        short = heavy.without(placed).repartitionById(tasks, _TASK)
+        return cls((*key, _TASK), tuple(order), short, heavy.only(placed), heavy.slices)
+
     @classmethod
     def of_bounded(cls, df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Series:
         """A series whose keys are small by construction, so that nothing needs counting."""
@@ -139,6 +163,12 @@ class Series:
         long = None if self.long is None else self._windows_over_slices(layers)
         return replace(self, short=short, long=long, long_is_staged=False)
 
+    def stage_long(self) -> Series:
+        """Stage the long part, which a further window step would do anyway, for several readers."""
+        if self.long is None:
+            return self
+        return replace(self, long=self._staged_slices(), long_is_staged=True)
+
     def summarise(self, step: Step) -> DataFrame:
         """Apply an aggregation that groups by the key, and possibly more, to both parts.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +24,11 @@ def spread(df: DataFrame, key: Sequence[str], rows: int) -> DataFrame:
     return df.repartition(math.ceil(tasks / cores) * cores, *key)
 
 
+def hash_bucket(values: Iterable[str], buckets: int) -> str:
+    """Formula for the bucket, counted from 0, that the hash of some formulas falls into."""
+    return f"int(pmod(xxhash64({', '.join(values)}), {buckets}))"
+
+
 def share_shuffle(df: DataFrame) -> DataFrame:
     """The same partitions in the same order, for actions that should all read one shuffle.
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from barwatch import schemas, settings
 from barwatch.functions.columns import derive, empty_frame, named, quoted
+from barwatch.plans.shuffles import hash_bucket
 from barwatch.plans.skew import join_lookup
 from barwatch.plans.staging import row_count, stage, stage_and_measure
 from barwatch.sources.files import exists, list_folder, read_parquet
@@ -37,6 +38,7 @@ class KeyedTable:
         cluster_by: the columns whose hash chooses the bucket, by default the key.
         month_of: a date or time column whose month is the bucket instead. An update of recent rows
             then leaves older months alone. The key must determine whatever chooses the bucket.
+        compression: the Parquet codec of new files, by default that of the session.
     """
 
     def __init__(
@@ -47,15 +49,24 @@ class KeyedTable:
         key: Sequence[str],
         cluster_by: Sequence[str] | None = None,
         month_of: str | None = None,
+        compression: str | None = None,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
         self._cluster_by, self._month_of = cluster_by or key, month_of
+        self._compression = compression
         self._finish_interrupted_write()
 
     def is_new(self) -> bool:
         """Whether no write to the table has finished yet."""
         return not (self._bucket_folders(self.path) or exists(self.spark, f"{self.path}/_SUCCESS"))
 
+    def bucket_count(self, first_rows: DataFrame | None = None) -> int:
+        """The number of hash buckets that the table has, or would get by writing ``first_rows``."""
+        if folders := self._bucket_folders(self.path):
+            return int(folders[0].partition("=")[0].removeprefix(_BUCKET_PREFIX))
+        by_size = math.ceil(row_count(first_rows) / ROWS_PER_BUCKET)
+        return max(by_size, settings.table_buckets(self.spark))
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._read_buckets(self._stored_buckets())
@@ -84,16 +95,25 @@ class KeyedTable:
         """Add rows in files of their own, without looking at the stored ones."""
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, buckets: int = 0) -> None:
         """Swap the stored rows of some keys for ``rows``. Repeating the call changes nothing.
 
         ``keys`` defaults to those of ``rows``. Pass it, with those included, to also remove keys
         that have no rows any more. ``rows`` is read several times, so stage it if it is costly.
+
+        Args:
+            buckets: the number of hash buckets by which ``rows`` are dealt to tasks already. Unless
+                the table has another number, they are read once and written without a shuffle.
         """
-        if not self._stored_buckets():
-            self._write(rows, "dynamic")
+        keys, placed = rows if keys is None else keys, empty_frame(self.spark, self.schema)
+        column = f"{_BUCKET_PREFIX}{buckets}" if buckets and not self._month_of else None
+        stored = self._stored_buckets()
+        if column and (not stored or column == self._bucket_column()):
+            rows, placed = placed, rows.to(self.schema)
+        if not stored:
+            self._write(rows, "dynamic", placed, column)
             return
-        keys, touched = self._locate(self._keys_of(rows if keys is None else keys).distinct())
+        keys, touched = self._locate(self._keys_of(keys).distinct())
         if not row_count(keys):
             return
 
@@ -104,7 +124,8 @@ class KeyedTable:
         unmoved = row_count(keys) <= settings.broadcast_rows(self.spark)
         large = f"_metadata.file_size >= {SMALL_FILE_BYTES}" if unmoved else "false"
         gathered = kept(f"NOT ({large})").unionByName(rows.selectExpr(*self.schema.names))
-        filled = self._write(gathered, "dynamic", in_place=kept(large) if unmoved else None)
+        in_place = placed.unionByName(kept(large)) if unmoved else placed
+        filled = self._write(gathered, "dynamic", in_place)
         # A dynamic overwrite leaves a partition alone when it has no rows for it.
         for bucket in touched - set(filled.get["buckets"]):
             self._empty(f"{self.path}/{self._bucket_column()}={bucket}")
@@ -138,16 +159,13 @@ class KeyedTable:
     def _bucket_column(self, first_rows: DataFrame | None = None) -> str:
         if self._month_of:
             return _MONTH_BUCKET
-        if folders := self._bucket_folders(self.path):
-            return folders[0].partition("=")[0]
-        by_size = math.ceil(row_count(first_rows) / ROWS_PER_BUCKET)
-        return f"{_BUCKET_PREFIX}{max(by_size, settings.table_buckets(self.spark))}"
+        return f"{_BUCKET_PREFIX}{self.bucket_count(first_rows)}"
 
     def _bucket_of_row(self, column: str) -> str:
         if self._month_of:
             return f"100 * year({quoted(self._month_of)}) + month({quoted(self._month_of)})"
         typed = (f"{quoted(n)}::{self.schema[n].dataType.simpleString()}" for n in self._cluster_by)
-        return f"int(pmod(xxhash64({', '.join(typed)}), {column.removeprefix(_BUCKET_PREFIX)}))"
+        return hash_bucket(typed, int(column.removeprefix(_BUCKET_PREFIX)))
 
     def _locate(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
         """The rows staged, and the stored buckets that they fall into."""
@@ -163,12 +181,19 @@ class KeyedTable:
         wanted = f"{column} IN ({', '.join(map(str, sorted(buckets)))}) AND {files}"
         return read_parquet(self.spark, self.path, layout).where(wanted).drop(column)
 
-    def _write(self, rows: DataFrame, mode: str, in_place: DataFrame | None = None) -> Observation:
+    def _write(
+        self,
+        rows: DataFrame,
+        mode: str,
+        in_place: DataFrame | None = None,
+        column: str | None = None,
+    ) -> Observation:
         """Write the rows, and observe which ``buckets`` get any.
 
         The further rows ``in_place`` are written by the tasks that hold them, without a shuffle.
+        ``column`` names the buckets of a new table, which otherwise follow from its size.
         """
-        column, filled = self._bucket_column(rows), Observation()
+        column, filled = column or self._bucket_column(rows), Observation()
 
         def bucketed(df: DataFrame) -> DataFrame:
             return derive(df.to(self.schema), **{column: self._bucket_of_row(column)})
@@ -185,7 +210,7 @@ class KeyedTable:
         writer = bucketed.write.partitionBy(bucketed.columns[-1])
         if mode != "append":
             writer, mode = writer.option("partitionOverwriteMode", mode), "overwrite"
-        writer.mode(mode).parquet(self.path)
+        writer.mode(mode).parquet(self.path, compression=self._compression)
 
     def _empty(self, folder: str) -> None:
         empty_frame(self.spark, self.schema).write.mode("overwrite").parquet(folder)

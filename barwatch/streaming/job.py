@@ -66,9 +66,11 @@ class StreamJob(ABC):
         key: Sequence[str],
         cluster_by: Sequence[str] | None = None,
         month_of: str | None = None,
+        compression: str | None = None,
     ) -> KeyedTable:
         """An updatable table in the job's folder."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, cluster_by, month_of)
+        path = f"{self.folder}/{name}"
+        return KeyedTable(self.spark, path, schema, key, cluster_by, month_of, compression)
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch prepares it once. Reading it back moves it to the job's own session.

@@ -12,7 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barwatch import schemas
+from barwatch import schemas, settings
 from barwatch.functions.columns import empty_frame, named
 from barwatch.functions.times import moment
 from barwatch.operators import anomalies, cleaning, ingest
@@ -39,22 +39,36 @@ class RestatingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds):
         super().__init__(spark, folder)
         self._thresholds = thresholds
-        self.featured = self.table("featured_bars", schemas.FEATURED_BARS, ["ticker"])
-        self.alerts = self.table("alerts", schemas.ALERTS, ["ticker"])
-
-    def restate(self, tickers: DataFrame, clean: Series) -> None:
-        """Replace all rows of ``tickers``, also of those that have none left."""
-        scored = stage(anomalies.score_bars(build_features(clean)).to_frame())
+        self.featured = self.table(
+            "featured_bars", schemas.FEATURED_BARS, ["ticker"], compression="zstd"
+        )
+        self.alerts = self.table("alerts", schemas.ALERTS, ["ticker"], compression="zstd")
+
+    def restate(
+        self, tickers: DataFrame, raw: DataFrame, order_by: cleaning.Order | None = None
+    ) -> None:
+        """Replace all rows of ``tickers`` by what their ``raw`` bars give, even if that is nothing.
+
+        Each table is written by the tasks that compute it. Working out the indicators once for each
+        moves far less than staging and shuffling them, as they are several times the size of a bar.
+        """
+        buckets = self.featured.bucket_count(raw)
+        clean = cleaning.clean_series(Series.of_buckets(raw, buckets), order_by)
+        featured = build_features(clean).stage_long()
+        scored = anomalies.score_bars(featured).to_frame()
         alerts = anomalies.one_alert_per_bar(scored, self._thresholds)
         side_by_side(
             self.spark,
-            lambda: self.featured.replace(scored, tickers),
-            lambda: self.alerts.replace(alerts, tickers),
+            lambda: self.featured.replace(featured.to_frame(), tickers, buckets),
+            lambda: self.alerts.replace(alerts, tickers, buckets),
         )
 
 
-def _first_copies(held: DataFrame, new: DataFrame) -> DataFrame:
-    return cleaning.dedupe_bars(held.unionByName(new))
+def _new_first_copies(held: DataFrame, batch: DataFrame) -> DataFrame:
+    """The first copy of each bar in the batch, unless that or an earlier one is held."""
+    offered, held = cleaning.dedupe_bars(batch), held.select(*BAR_KEY, "seq")
+    same_bar = [offered[name] == held[name] for name in BAR_KEY]
+    return offered.join(held, [*same_bar, held["seq"] <= offered["seq"]], "left_anti")
 
 
 class FeedFeatures(RestatingJob):
@@ -66,23 +80,35 @@ class FeedFeatures(RestatingJob):
         self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
     ):
         super().__init__(spark, folder, thresholds)
-        self._bars = self.table("first_copies", schemas.RAW_BARS, BAR_KEY, cluster_by=["ticker"])
+        self._bars = self.table(
+            "first_copies", schemas.RAW_BARS, BAR_KEY, cluster_by=["ticker"], compression="zstd"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cleaning.drop_incomplete(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = self._bars.changes(batch, _first_copies)
+        changed = stage(_new_first_copies(self._bars.read_near(batch), batch))
         if not row_count(changed):
             return
         tickers = stage(distinct_tickers(changed))
-        self.restate(tickers, cleaning.clean_series(self._bars.lookup(tickers).union(changed)))
+        self.restate(tickers, self._bars.lookup(tickers).unionByName(changed).drop("loaded_at"))
         # Recorded last: until then, a repeat of the batch still finds these bars changed.
-        self._bars.replace(changed)
+        self._hold(changed)
 
     def result(self) -> DataFrame:
         return self.featured.read()
 
+    def _hold(self, changed: DataFrame) -> None:
+        """Merge few bars into the held files, and add many as files of their own.
+
+        The copies that added bars supersede then stay, and lose to them whenever they are cleaned.
+        """
+        if row_count(changed) > settings.broadcast_rows(self.spark):
+            self._bars.append(changed)
+        else:
+            self._bars.replace(changed)
+
 
 class QuoteRefresh(RestatingJob):
     """Follows the quote payloads of the requested symbols. Its result is the alert table.
@@ -139,7 +165,7 @@ class QuoteRefresh(RestatingJob):
         tickers = distinct_tickers(fetches)
         held = stage(self._bars.lookup(tickers))
         current = ingest.drop_future(held, now)
-        self.restate(tickers, cleaning.clean_series(current, ingest.latest_fetch_first()))
+        self.restate(tickers, current, ingest.latest_fetch_first())
         waiting = held.where(f"timestamp > {moment(now)}").groupBy(*REQUEST_KEY)
         waiting = waiting.agg(*named(next_due="min(timestamp)"))
         # Recorded last: until then, a repeat still sees these fetches as newer or due.
