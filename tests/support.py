@@ -19,6 +19,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -131,10 +132,16 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     finally:
         context.removeJobTag(tag)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = context._jsc.sc().statusTracker().getJobIdsForTag(tag)
-    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
-    store = context._jsc.sc().statusStore()
-    recorded += [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    store, attempts = context._jsc.sc().statusStore(), {}
+    for job in context._jsc.sc().statusTracker().getJobIdsForTag(tag):
+        completed = 0
+        for stage in context.statusTracker().getJobInfo(job).stageIds:
+            # A long session forgets its skipped stages first, however recent they are.
+            with contextlib.suppress(Py4JJavaError):
+                attempts[stage] = store.lastStageAttempt(stage)
+                completed += attempts[stage].status().name() == "COMPLETE"
+        assert completed == store.job(job).numCompletedStages(), "a stage that ran was forgotten"
+    recorded += [attempt.shuffleWriteRecords() for attempt in attempts.values()]
 
 
 def rows_per_task(df: DataFrame) -> list[int]:
