Count and clean each batch's bars once in stream_features

Symptom: stream_features went over the history of every changed ticker five times per batch, and shuffled and cleaned it separately for the featured and the alert table.
Evidence: 2.9 million raw bars caused 64.3 million rows read, in 103 reading stages of 159, with 920 MB shuffled and 101 MB in the largest task.
Fix: Steps share what the batch has worked out: one count per ticker, one list of tickers and one set of clean bars on disk. Long tickers are picked by a filter, and the batch is neither copied nor sampled before a write.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3750 -> 2960 s, shuffle 9.45 -> 7.18 GB, spill 0.00 -> 0.00 GB, read 19.87 -> 18.74 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 16795 -> 12571 s, shuffle 58.92 -> 44.22 GB, spill 0.00 -> 0.00 GB, read 173.19 -> 124.42 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 671 -> 604 MB; with hot keys, at 1 GB of input CPU 3192 -> 3147 s, shuffle 8.28 -> 6.36 GB, spill 0.00 -> 0.00 GB, read 18.03 -> 17.01 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -29,7 +31,7 @@ from barwatch.functions.columns import derive, listed, named, quoted, require_co
 from barwatch.functions.windows import SERIES, Nearby, Running
 from barwatch.plans.ranking import top_per_group
 from barwatch.plans.shuffles import hash_bucket, spread
-from barwatch.plans.skew import count_by_key
+from barwatch.plans.skew import KeySizes, count_by_key
 from barwatch.plans.staging import stage
 
 Layer = Mapping[str, str | Nearby | Running]
@@ -84,13 +86,15 @@ class Series:
         buckets: int,
         key: Sequence[str] = ("ticker",),
         order: Sequence[str] = ("timestamp",),
+        sizes: KeySizes | None = None,
     ) -> Series:
         """As :meth:`of`, but the short series of a task all share one of the key's hash buckets.
 
         Results can then be stored by bucket without another shuffle. The key gains ``_task``.
+        The rows are not counted if the ``sizes`` of their keys are given.
         """
         require_columns(df, *key, *order)
-        rows, heavy = count_by_key(df, key)
+        rows, heavy = count_by_key(df, key, known=sizes)
         tasks = buckets * max(math.ceil(rows / buckets / settings.task_rows(df.sparkSession)), 1)
         placed = derive(df, **{_TASK: hash_bucket(map(quoted, key), tasks)})
         if heavy is None:
@@ -169,6 +173,21 @@ class Series:
             return self
         return replace(self, long=self._staged_slices(), long_is_staged=True)
 
+    @contextmanager
+    def short_on_disk(self) -> Iterator[None]:
+        """Read, shuffle and sort the short part once for all actions inside the block.
+
+        Its rows wait on the executors' disks, like those of a shuffle, and are recomputed if lost.
+        Unlike staging, this keeps their partitioning and order for the windows that follow.
+        """
+        self.short.persist(StorageLevel.DISK_ONLY)
+        try:
+            # Filled up front, or actions that run at the same time would each compute it.
+            self.short.count()
+            yield
+        finally:
+            self.short.unpersist()
+
     def summarise(self, step: Step) -> DataFrame:
         """Apply an aggregation that groups by the key, and possibly more, to both parts.
 

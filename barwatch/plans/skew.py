@@ -24,10 +24,15 @@ _KEYS_PER_TASK = 4
 
 @dataclass(frozen=True)
 class HeavyKeys:
-    """The keys with more rows than one task should hold, and how many tasks they need."""
+    """The keys with more rows than one task should hold, and how many tasks they need.
+
+    ``values`` may list the keys of a single column. Rows are then told apart by a filter, with
+    which Parquet can skip files and pages, instead of a join.
+    """
 
     keys: DataFrame
     slices: int
+    values: list | None = None
 
     def only(self, df: DataFrame) -> DataFrame:
         """The rows of the heavy keys."""
@@ -44,11 +49,35 @@ class HeavyKeys:
         return self.without(rows).join(lookup, key, how).unionByName(in_place)
 
     def _filter(self, df: DataFrame, how: str) -> DataFrame:
+        if self.values is not None:
+            key = df[self.keys.columns[0]]
+            is_heavy = key.isin(self.values)
+            return df.where(is_heavy if how == "left_semi" else key.isNull() | ~is_heavy)
         keys = self.keys.toDF(*(f"_heavy_{name}" for name in self.keys.columns))
         same_key = [df[name] == keys[f"_heavy_{name}"] for name in self.keys.columns]
         return df.join(F.broadcast(keys), same_key, how)
 
 
+@dataclass(frozen=True)
+class KeySizes:
+    """A staged table with the number of ``_rows`` of each key, which saves counting them again.
+
+    Sizes only decide how rows are dealt to tasks, so they need not be exact.
+    """
+
+    table: DataFrame
+    total: int
+    largest: int
+    above_floor: int
+
+    @classmethod
+    def of(cls, groups: DataFrame, size: str = "count") -> KeySizes:
+        """Stage a table of one row per key, in which the column ``size`` counts the key's rows."""
+        groups = groups.withColumnRenamed(size, "_rows")
+        table, measured = stage_and_measure(groups, **_size_measures(groups))
+        return cls(table, **measured)
+
+
 def find_heavy_keys(
     df: DataFrame, key: Sequence[str], at_most: int = MAX_SLICES
 ) -> HeavyKeys | None:
@@ -61,9 +90,16 @@ def find_heavy_keys(
 
 
 def count_by_key(
-    df: DataFrame, key: Sequence[str], at_most: int = MAX_SLICES
+    df: DataFrame, key: Sequence[str], at_most: int = MAX_SLICES, known: KeySizes | None = None
 ) -> tuple[int, HeavyKeys | None]:
-    """The number of rows with a non-null key, and :func:`find_heavy_keys` from the same pass."""
+    """The number of rows with a non-null key, and :func:`find_heavy_keys` from the same pass.
+
+    ``df`` is not read if the sizes of its keys are ``known``.
+    """
+    if known:
+        sizes = known.table.select(*key, "_rows").dropna()
+        measures = (known.total, known.largest, known.above_floor)
+        return known.total, _heavy_among(sizes, at_most, *measures, as_values=len(key) == 1)
     sizes = df.select(*key).dropna().groupBy(*key).agg(F.expr("count(*) AS _rows"))
     measured = sizes.agg(*named(**_size_measures(sizes))).first()
     return measured.total, _heavy_among(sizes, at_most, **measured.asDict())
@@ -79,17 +115,25 @@ def _size_measures(sizes: DataFrame) -> dict[str, str]:
 
 
 def _heavy_among(
-    sizes: DataFrame, at_most: int, total: int, largest: int, above_floor: int
+    sizes: DataFrame,
+    at_most: int,
+    total: int,
+    largest: int,
+    above_floor: int,
+    as_values: bool = False,
 ) -> HeavyKeys | None:
     spark = sizes.sparkSession
     floor, tasks = settings.slice_rows(spark), settings.shuffle_tasks(spark)
     limit = max(floor, math.ceil(total / min(_KEYS_PER_TASK * tasks, at_most)))
     if largest <= limit:
         return None
-    keys = stage(sizes.where(f"_rows > {limit}").drop("_rows"))
+    keys = sizes.where(f"_rows > {limit}").drop("_rows")
     to_fill_tasks = min(_KEYS_PER_TASK * above_floor // floor, tasks)
     to_bound_rows = math.ceil(above_floor / MAX_SLICE_ROWS)
-    return HeavyKeys(keys, min(max(to_fill_tasks, to_bound_rows), at_most))
+    slices = min(max(to_fill_tasks, to_bound_rows), at_most)
+    if as_values:
+        return HeavyKeys(keys, slices, [value for (value,) in keys.collect()])
+    return HeavyKeys(stage(keys), slices)
 
 
 def join_lookup(

@@ -26,6 +26,21 @@ _MONTH_BUCKET = f"{_BUCKET_PREFIX}month"
 _STAGING_PREFIX = ".spark-staging-"
 
 
+class SharedKeys:
+    """Distinct keys for several lookups and updates, staged once for tables with equal buckets."""
+
+    def __init__(self, keys: DataFrame):
+        self._keys = keys
+        self._located: dict[str, tuple[DataFrame, set[int]]] = {}
+
+    def locate(self, bucket: str) -> tuple[DataFrame, set[int]]:
+        """The keys staged, and the values that the formula ``bucket`` takes on them."""
+        if bucket not in self._located:
+            keys, measured = stage_and_measure(self._keys, buckets=f"collect_set({bucket})")
+            self._located[bucket] = keys, set(measured["buckets"])
+        return self._located[bucket]
+
+
 class KeyedTable:
     """A Parquet table partitioned into buckets, of which an update rewrites only those it changes.
 
@@ -39,6 +54,8 @@ class KeyedTable:
         month_of: a date or time column whose month is the bucket instead. An update of recent rows
             then leaves older months alone. The key must determine whatever chooses the bucket.
         compression: the Parquet codec of new files, by default that of the session.
+        rebalance: let adaptive execution size the writing tasks. That saves the sampling pass over
+            the rows of each write, but a large bucket is split only while it is switched on.
     """
 
     def __init__(
@@ -50,32 +67,37 @@ class KeyedTable:
         cluster_by: Sequence[str] | None = None,
         month_of: str | None = None,
         compression: str | None = None,
+        rebalance: bool = False,
     ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
         self._cluster_by, self._month_of = cluster_by or key, month_of
-        self._compression = compression
+        self._compression, self._rebalance = compression, rebalance
         self._finish_interrupted_write()
 
     def is_new(self) -> bool:
         """Whether no write to the table has finished yet."""
         return not (self._bucket_folders(self.path) or exists(self.spark, f"{self.path}/_SUCCESS"))
 
-    def bucket_count(self, first_rows: DataFrame | None = None) -> int:
-        """The number of hash buckets that the table has, or would get by writing ``first_rows``."""
+    def bucket_count(self, first_rows: DataFrame | int | None = None) -> int:
+        """The number of hash buckets that the table has, or would get by writing ``first_rows``.
+
+        A caller that knows how many those are can pass their number instead.
+        """
         if folders := self._bucket_folders(self.path):
             return int(folders[0].partition("=")[0].removeprefix(_BUCKET_PREFIX))
-        by_size = math.ceil(row_count(first_rows) / ROWS_PER_BUCKET)
+        rows = first_rows if isinstance(first_rows, int) else row_count(first_rows)
+        by_size = math.ceil(rows / ROWS_PER_BUCKET)
         return max(by_size, settings.table_buckets(self.spark))
 
     def read(self) -> DataFrame:
         """All rows."""
         return self._read_buckets(self._stored_buckets())
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame | SharedKeys) -> DataFrame:
         """The rows that match a row of ``wanted``, which must include what chooses the bucket."""
         if not self._stored_buckets():
             return self.read()
-        wanted, touched = self._locate(wanted.distinct())
+        wanted, touched = self._locate(wanted)
         matching = join_lookup(self._read_buckets(touched), wanted, wanted.columns, "left_semi")
         return matching.selectExpr(*self.schema.names)
 
@@ -95,7 +117,9 @@ class KeyedTable:
         """Add rows in files of their own, without looking at the stored ones."""
         self._write(rows, "append")
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None, buckets: int = 0) -> None:
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | SharedKeys | None = None, buckets: int = 0
+    ) -> None:
         """Swap the stored rows of some keys for ``rows``. Repeating the call changes nothing.
 
         ``keys`` defaults to those of ``rows``. Pass it, with those included, to also remove keys
@@ -113,7 +137,7 @@ class KeyedTable:
         if not stored:
             self._write(rows, "dynamic", placed, column)
             return
-        keys, touched = self._locate(self._keys_of(keys).distinct())
+        keys, touched = self._locate(keys if isinstance(keys, SharedKeys) else self._keys_of(keys))
         if not row_count(keys):
             return
 
@@ -167,11 +191,11 @@ class KeyedTable:
         typed = (f"{quoted(n)}::{self.schema[n].dataType.simpleString()}" for n in self._cluster_by)
         return hash_bucket(typed, int(column.removeprefix(_BUCKET_PREFIX)))
 
-    def _locate(self, rows: DataFrame) -> tuple[DataFrame, set[int]]:
-        """The rows staged, and the stored buckets that they fall into."""
-        buckets = f"collect_set({self._bucket_of_row(self._bucket_column())})"
-        rows, measured = stage_and_measure(rows, buckets=buckets)
-        return rows, self._stored_buckets() & set(measured["buckets"])
+    def _locate(self, keys: DataFrame | SharedKeys) -> tuple[DataFrame, set[int]]:
+        """The distinct keys staged, and the stored buckets that they fall into."""
+        shared = keys if isinstance(keys, SharedKeys) else SharedKeys(keys.distinct())
+        staged, buckets = shared.locate(self._bucket_of_row(self._bucket_column()))
+        return staged, self._stored_buckets() & buckets
 
     def _read_buckets(self, buckets: set[int], files: str = "true") -> DataFrame:
         if not buckets:
@@ -198,9 +222,12 @@ class KeyedTable:
         def bucketed(df: DataFrame) -> DataFrame:
             return derive(df.to(self.schema), **{column: self._bucket_of_row(column)})
 
-        # Ranges keep a small bucket in one file and cut a large one by the task it comes from.
-        sourced = derive(bucketed(rows), _source="spark_partition_id()")
-        spread = sourced.repartitionByRange(column, "_source").drop("_source")
+        # Both ways keep a small bucket in one file and cut a large one by the task it comes from.
+        if self._rebalance:
+            spread = bucketed(rows).hint("rebalance", column)
+        else:
+            sourced = derive(bucketed(rows), _source="spark_partition_id()")
+            spread = sourced.repartitionByRange(column, "_source").drop("_source")
         if in_place is not None:
             spread = spread.unionByName(bucketed(in_place))
         self._save(spread.observe(filled, *named(buckets=f"collect_set({column})")), mode)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from barwatch.functions.columns import empty_frame
 from barwatch.plans.staging import scratch_space
 from barwatch.sinks.keyed_table import KeyedTable
 from barwatch.sources.files import read_parquet
@@ -20,9 +21,14 @@ class StreamJob(ABC):
 
     A new job on the same folder resumes where the last one stopped. Spark then repeats the batch
     that was under way, so :meth:`apply_batch` must leave the same tables however often it runs.
+
+    Attributes:
+        copies_batch: whether each prepared batch is written out before it is applied. A job that
+            at once stages what it needs of the batch has no use for the copy.
     """
 
     source_schema: StructType
+    copies_batch = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -67,14 +73,22 @@ class StreamJob(ABC):
         cluster_by: Sequence[str] | None = None,
         month_of: str | None = None,
         compression: str | None = None,
+        rebalance: bool = False,
     ) -> KeyedTable:
         """An updatable table in the job's folder."""
         path = f"{self.folder}/{name}"
-        return KeyedTable(self.spark, path, schema, key, cluster_by, month_of, compression)
+        return KeyedTable(
+            self.spark, path, schema, key, cluster_by, month_of, compression, rebalance
+        )
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Writing the batch prepares it once. Reading it back moves it to the job's own session.
-        path = f"{self.folder}/current_batch"
-        batch.write.mode("overwrite").parquet(path)
+        if self.copies_batch:
+            # Writing the batch prepares it once. Reading it back moves it to the job's own session.
+            path = f"{self.folder}/current_batch"
+            batch.write.mode("overwrite").parquet(path)
+            batch = read_parquet(self.spark, path, batch.schema)
+        else:
+            # A union belongs to the session of its first table.
+            batch = empty_frame(self.spark, batch.schema).union(batch)
         with scratch_space(self.spark):
-            self.apply_batch(read_parquet(self.spark, path, batch.schema), batch_id)
+            self.apply_batch(batch, batch_id)

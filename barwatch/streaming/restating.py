@@ -21,8 +21,10 @@ from barwatch.operators.features import build_features
 from barwatch.operators.reports import distinct_tickers
 from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.series import Series
+from barwatch.plans.skew import KeySizes
 from barwatch.plans.staging import row_count, stage
 from barwatch.schemas import BAR_KEY, LONG, REQUEST_KEY, TEXT, TIME
+from barwatch.sinks.keyed_table import SharedKeys
 from barwatch.sources.payloads import open_payloads
 from barwatch.streaming.job import StreamJob
 
@@ -31,6 +33,7 @@ _HELD_FETCHES = schemas.schema(
     ticker=TEXT, output_size=TEXT, fetched_at=TIME, payload_id=LONG, next_due=TIME
 )
 _FETCH = (*REQUEST_KEY, "fetched_at", "payload_id")
+_LARGE_TABLE = {"compression": "zstd", "rebalance": True}
 
 
 class RestatingJob(StreamJob):
@@ -40,28 +43,37 @@ class RestatingJob(StreamJob):
         super().__init__(spark, folder)
         self._thresholds = thresholds
         self.featured = self.table(
-            "featured_bars", schemas.FEATURED_BARS, ["ticker"], compression="zstd"
+            "featured_bars", schemas.FEATURED_BARS, ["ticker"], **_LARGE_TABLE
         )
-        self.alerts = self.table("alerts", schemas.ALERTS, ["ticker"], compression="zstd")
+        self.alerts = self.table("alerts", schemas.ALERTS, ["ticker"], **_LARGE_TABLE)
 
     def restate(
-        self, tickers: DataFrame, raw: DataFrame, order_by: cleaning.Order | None = None
+        self,
+        tickers: DataFrame | SharedKeys,
+        raw: DataFrame,
+        order_by: cleaning.Order | None = None,
+        sizes: KeySizes | None = None,
     ) -> None:
         """Replace all rows of ``tickers`` by what their ``raw`` bars give, even if that is nothing.
 
-        Each table is written by the tasks that compute it. Working out the indicators once for each
-        moves far less than staging and shuffling them, as they are several times the size of a bar.
+        The bars are shuffled and cleaned once, and each table is written by the tasks that compute
+        it from them. Working out the indicators once for each moves far less than keeping them, as
+        they are several times the size of a bar.
+
+        Args:
+            sizes: the number of raw bars of each ticker, if the caller has counted them.
         """
-        buckets = self.featured.bucket_count(raw)
-        clean = cleaning.clean_series(Series.of_buckets(raw, buckets), order_by)
-        featured = build_features(clean).stage_long()
-        scored = anomalies.score_bars(featured).to_frame()
-        alerts = anomalies.one_alert_per_bar(scored, self._thresholds)
-        side_by_side(
-            self.spark,
-            lambda: self.featured.replace(featured.to_frame(), tickers, buckets),
-            lambda: self.alerts.replace(alerts, tickers, buckets),
-        )
+        buckets = self.featured.bucket_count(sizes.total if sizes else raw)
+        clean = cleaning.clean_series(Series.of_buckets(raw, buckets, sizes=sizes), order_by)
+        with clean.short_on_disk():
+            featured = build_features(clean).stage_long()
+            scored = anomalies.score_bars(featured).to_frame()
+            alerts = anomalies.one_alert_per_bar(scored, self._thresholds)
+            side_by_side(
+                self.spark,
+                lambda: self.featured.replace(featured.to_frame(), tickers, buckets),
+                lambda: self.alerts.replace(alerts, tickers, buckets),
+            )
 
 
 def _new_first_copies(held: DataFrame, batch: DataFrame) -> DataFrame:
@@ -71,28 +83,39 @@ def _new_first_copies(held: DataFrame, batch: DataFrame) -> DataFrame:
     return offered.join(held, [*same_bar, held["seq"] <= offered["seq"]], "left_anti")
 
 
+def _changed_tickers(held: DataFrame, changed: DataFrame) -> KeySizes:
+    """The tickers of the changed bars, each with its number of held and changed bars together."""
+    bars = ingest.union_bars(held.select("ticker"), changed.selectExpr("ticker", "true AS is_new"))
+    counted = bars.groupBy("ticker").agg(*named(count="count(*)", has_new="bool_or(is_new)"))
+    return KeySizes.of(counted.where("has_new").drop("has_new"))
+
+
 class FeedFeatures(RestatingJob):
     """Follows the raw bar feed. Its result is the featured table."""
 
     source_schema = schemas.RAW_BARS
+    copies_batch = False
 
     def __init__(
         self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
     ):
         super().__init__(spark, folder, thresholds)
         self._bars = self.table(
-            "first_copies", schemas.RAW_BARS, BAR_KEY, cluster_by=["ticker"], compression="zstd"
+            "first_copies", schemas.RAW_BARS, BAR_KEY, cluster_by=["ticker"], **_LARGE_TABLE
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return cleaning.drop_incomplete(stream)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        changed = stage(_new_first_copies(self._bars.read_near(batch), batch))
+        held = self._bars.read_near(batch)
+        changed = stage(_new_first_copies(held, batch))
         if not row_count(changed):
             return
-        tickers = stage(distinct_tickers(changed))
-        self.restate(tickers, self._bars.lookup(tickers).unionByName(changed).drop("loaded_at"))
+        sizes = _changed_tickers(held, changed)
+        tickers = SharedKeys(distinct_tickers(sizes.table))
+        raw = self._bars.lookup(tickers).unionByName(changed).drop("loaded_at")
+        self.restate(tickers, raw, sizes=sizes)
         # Recorded last: until then, a repeat of the batch still finds these bars changed.
         self._hold(changed)
 

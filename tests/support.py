@@ -122,9 +122,18 @@ def staged_columns() -> Iterator[list[list[str]]]:
     recorded += [call.args[0].columns for call in spy.call_args_list]
 
 
-@contextlib.contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
     """Record how many rows each stage that runs inside the block writes to a shuffle."""
+    return _stage_metric(spark, "shuffleWriteRecords")
+
+
+def rows_read(spark: SparkSession) -> contextlib.AbstractContextManager[list[int]]:
+    """Record how many rows each stage that runs inside the block reads from files."""
+    return _stage_metric(spark, "inputRecords")
+
+
+@contextlib.contextmanager
+def _stage_metric(spark: SparkSession, metric: str) -> Iterator[list[int]]:
     context, tag, recorded = spark.sparkContext, uuid.uuid4().hex, []
     context.addJobTag(tag)
     try:
@@ -141,7 +150,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
                 attempts[stage] = store.lastStageAttempt(stage)
                 completed += attempts[stage].status().name() == "COMPLETE"
         assert completed == store.job(job).numCompletedStages(), "a stage that ran was forgotten"
-    recorded += [attempt.shuffleWriteRecords() for attempt in attempts.values()]
+    recorded += [getattr(attempt, metric)() for attempt in attempts.values()]
 
 
 def rows_per_task(df: DataFrame) -> list[int]:

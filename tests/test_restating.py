@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from barwatch import schemas, settings
 from barwatch.queries import alerts_sql, streams_sql
@@ -10,12 +11,15 @@ from barwatch.sinks.keyed_table import KeyedTable
 from barwatch.streaming.restating import FeedFeatures
 from tests.support import (
     assert_same_rows,
+    bar,
     duckdb_result,
     frame,
     in_feed_order,
     random_walk,
+    rows_read,
     shuffled_rows,
     staged_columns,
+    stop_after_write,
     write_landed,
 )
 
@@ -42,6 +46,39 @@ def test_indicators_are_written_by_the_tasks_that_compute_them(spark, tmp_path,
     assert_equals_batch_run(job, rows, tmp_path / "all")
 
 
+def test_both_tables_come_from_one_read_of_the_bars(spark, tmp_path):
+    job, rows = FeedFeatures(spark, f"{tmp_path}/job"), in_feed_order(walks(10, 50))
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with rows_read(spark) as read, shuffled_rows(spark) as moved:
+        job.apply_batch(frame(spark, rows, schemas.RAW_BARS), 0)
+    # Once each to be counted, cleaned and held.
+    assert sum(read) < 4 * len(rows)
+    # Once each to be deduplicated, cleaned and held.
+    assert sum(moved) < 4 * len(rows)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+
+
+def test_odd_batches_are_applied_without_a_copy_and_survive_a_stop(spark, tmp_path, configure):
+    configure(settings.SLICE_ROWS, 60)
+    hot, calm = random_walk("it's HOT", 100, seed=9), random_walk("", 45, seed=1)
+    incomplete = [bar(0, ticker=None), bar(1, timestamp=None), bar(2, close=float("nan"))]
+    rows = in_feed_order([*incomplete, *calm, *hot[::2], *hot, *incomplete])
+    job, landing_dir = FeedFeatures(spark, f"{tmp_path}/job"), f"{tmp_path}/landing"
+
+    def deliver(batch: list[dict]) -> None:
+        frame(spark, batch, schemas.RAW_BARS).write.mode("append").parquet(landing_dir)
+        job.start(job.read_landed(landing_dir)).awaitTermination()
+
+    deliver(rows[:3])
+    deliver(rows[3:98] * 2)
+    # This stops once both tables are written, before the bars are held.
+    with stop_after_write(3), pytest.raises(StreamingQueryException):
+        deliver(rows[98:])
+    deliver([])
+    assert not (tmp_path / "job/current_batch").exists()
+    assert_equals_batch_run(job, rows, tmp_path / "all")
+
+
 def test_a_large_batch_leaves_held_files_alone_and_its_earlier_copies_win(
     spark, tmp_path, configure
 ):
