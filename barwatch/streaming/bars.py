@@ -13,6 +13,7 @@ from barwatch.functions.windows import Running
 from barwatch.operators.cleaning import drop_incomplete, tidy_prices
 from barwatch.operators.features import TURNOVER, premium
 from barwatch.plans.series import Series
+from barwatch.plans.skew import KeySizes
 from barwatch.schemas import BAR_KEY, BAR_VALUES, DATE, DOUBLE, LONG, RAW_BARS, TEXT, TIME, schema
 from barwatch.streaming.dedupe import FirstArrivalJob
 from barwatch.streaming.storage import BatchLog, Carry, add_to_totals
@@ -144,14 +145,14 @@ def well_dated(bars: DataFrame) -> DataFrame:
     return bars.where("timestamp <= loaded_at")
 
 
-def with_newest_seen(bars: DataFrame, earlier: DataFrame) -> Series:
+def with_newest_seen(bars: DataFrame, earlier: DataFrame, sizes: KeySizes | None = None) -> Series:
     """Add ``newest_seen``, the ticker's greatest timestamp up to and including each arrival.
 
     ``earlier`` holds each ticker's latest bars from before these. They have no ``seq`` and so lead
-    its series, which is in order of arrival.
+    its series, which is in order of arrival. ``sizes`` may give each ticker's rows in both.
     """
     arrivals = bars.unionByName(earlier, allowMissingColumns=True)
-    return Series.of(arrivals, order=["seq", "timestamp"]).with_windows(
+    return Series.of(arrivals, order=["seq", "timestamp"], sizes=sizes).with_windows(
         {"newest_seen": Running("max", "timestamp")}
     )
 

@@ -23,10 +23,12 @@ class FirstArrivalJob(StreamJob):
     Attributes:
         key: what makes two rows copies of each other. Its last column is a time.
         first_by: the column whose least value picks the first among copies within a batch.
+        rebalance: how ``seen_keys`` is written; see :class:`barwatch.sinks.keyed_table.KeyedTable`.
     """
 
     key: Sequence[str]
     first_by: str
+    rebalance = False
 
     @abstractmethod
     def apply_new_rows(self, rows: DataFrame, batch_id: int) -> None:
@@ -37,7 +39,9 @@ class FirstArrivalJob(StreamJob):
             return derive(rows.select(*self.key), batch_id=f"{batch_id}L")
 
         layout = keys_of(batch).schema.toNullable()
-        seen = self.table("seen_keys", layout, self.key, month_of=self.key[-1])
+        seen = self.table(
+            "seen_keys", layout, self.key, month_of=self.key[-1], rebalance=self.rebalance
+        )
         # A batch that runs again may find its own keys stored. Storing them twice does no harm.
         earlier = seen.read_near(batch).where(f"batch_id < {batch_id}")
         firsts = first_per_group(batch, self.key, [self.first_by])

@@ -9,6 +9,8 @@ from barwatch.operators.anomalies import DEFAULT_THRESHOLDS, Thresholds, label_b
 from barwatch.operators.features import LONG_WINDOW, TURNOVER, add_indicators, mark_featured
 from barwatch.plans.concurrency import side_by_side
 from barwatch.plans.ranking import top_per_group
+from barwatch.plans.series import Series
+from barwatch.plans.skew import KeySizes
 from barwatch.plans.staging import stage
 from barwatch.schemas import DOUBLE, INT, LONG, TEXT, TIME, doubles, schema
 from barwatch.streaming.bars import ValidBarJob, well_dated, with_newest_seen
@@ -31,6 +33,9 @@ class LiveAlerts(ValidBarJob):
     operators ahead of the new bars, so the work of a batch does not grow with history.
     """
 
+    copies_batch = False
+    rebalance = True
+
     def __init__(
         self, spark: SparkSession, folder: str, thresholds: Thresholds = DEFAULT_THRESHOLDS
     ):
@@ -42,7 +47,12 @@ class LiveAlerts(ValidBarJob):
 
     def apply_bars(self, batch: DataFrame, batch_id: int) -> None:
         recent = self._recent_bars.before(batch_id)
-        arrivals = with_newest_seen(well_dated(batch).select("seq", *_PRICED.names), recent)
+        dated = well_dated(batch).select("seq", *_PRICED.names)
+        # No ticker has more bars to score than this, so one count lays out both series.
+        sizes = KeySizes.of(
+            dated.select("ticker").union(recent.select("ticker")).groupBy("ticker").count()
+        )
+        arrivals = with_newest_seen(dated, recent, sizes)
         # Without the late bars, order of arrival is order of time, so one shuffle serves both.
         bars = add_indicators(
             arrivals.where("timestamp = newest_seen").drop("newest_seen"),
@@ -56,7 +66,8 @@ class LiveAlerts(ValidBarJob):
         featured = featured.unionByName(
             self._recent_featured.before(batch_id), allowMissingColumns=True
         )
-        labelled = label_bars(score_bars(featured), self._thresholds).where("seq IS NOT NULL")
+        scored = score_bars(Series.of(featured, sizes=sizes)).to_frame()
+        labelled = label_bars(scored, self._thresholds).where("seq IS NOT NULL")
         side_by_side(
             self.spark,
             lambda: self._alerts.append(labelled.where("anomaly_type IS NOT NULL"), batch_id),

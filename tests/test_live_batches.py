@@ -1,9 +1,26 @@
-"""What a batch of live alerts keeps on disk while it works."""
+"""What a batch of live alerts reads, and keeps on disk while it works."""
 
 from __future__ import annotations
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from barwatch import schemas, settings
+from barwatch.queries import streams_sql
 from barwatch.streaming.live_alerts import LiveAlerts
-from tests.support import feed, random_walk, staged_columns
+from tests.support import (
+    assert_same_rows,
+    bar,
+    duckdb_result,
+    feed,
+    frame,
+    in_feed_order,
+    random_walk,
+    rows_read,
+    staged_columns,
+    stop_after_write,
+    write_landed,
+)
 
 
 def test_a_batch_stages_only_its_new_bars_and_what_scoring_reads(spark, tmp_path):
@@ -12,3 +29,35 @@ def test_a_batch_stages_only_its_new_bars_and_what_scoring_reads(spark, tmp_path
     with staged_columns() as staged:
         job.apply_batch(bars.where("seq >= 30"), 1)
     assert [len(columns) for columns in staged] == [10, 12]
+
+
+def test_a_batch_counts_its_bars_once(spark, tmp_path):
+    bars, job = random_walk("A", 200, seed=1), LiveAlerts(spark, str(tmp_path))
+    with rows_read(spark) as read:
+        job.apply_batch(feed(spark, bars), 0)
+    # Once each for the count, the indicators, the scores, the two carried tables and the keys.
+    assert sum(read) < 7 * len(bars)
+
+
+def test_odd_batches_are_scored_without_a_copy_and_survive_a_stop(spark, tmp_path, configure):
+    configure(settings.SLICE_ROWS, 60)
+    hot, calm = random_walk("it's HOT", 130, seed=9), random_walk("", 60, seed=1)
+    incomplete = [bar(0, ticker=None), bar(1, timestamp=None), bar(2, close=float("nan"))]
+    late = hot.pop(30)
+    rows = in_feed_order([*incomplete, *calm[:45], *hot[:50], late, *hot, *calm, *incomplete])
+    job, landing_dir = LiveAlerts(spark, f"{tmp_path}/job"), f"{tmp_path}/landing"
+
+    def deliver(batch: list[dict]) -> None:
+        frame(spark, batch, schemas.RAW_BARS).write.mode("append").parquet(landing_dir)
+        job.start(job.read_landed(landing_dir)).awaitTermination()
+
+    deliver(rows[:3])
+    deliver(rows[3:98] * 2)
+    # This stops once the alerts and both carried tables are written, before the keys are.
+    with stop_after_write(4), pytest.raises(StreamingQueryException):
+        deliver(rows[98:])
+    deliver([])
+    assert not (tmp_path / "job/current_batch").exists()
+    data_dir = write_landed(tmp_path / "all", raw_bars=rows)
+    assert not job.result().isEmpty()
+    assert_same_rows(job.result(), duckdb_result(streams_sql.STREAM_LIVE_ALERTS, data_dir))
