@@ -8,7 +8,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from barwatch.operators import reports
-from barwatch.operators.distributions import RETURN_PCT, VWAP_PREMIUM, density_curve, histogram
+from barwatch.operators.distributions import (
+    RETURN_PCT,
+    VWAP_PREMIUM,
+    density_curve,
+    histogram,
+    measure_shapes,
+)
 from barwatch.plans.concurrency import side_by_side
 from barwatch.sinks.files import write_parquet
 
@@ -29,13 +35,14 @@ def write_anomaly_dashboard(
     featured: DataFrame, alerts: DataFrame, out_dir: str
 ) -> dict[str, DataFrame]:
     """Write the dashboard's panels and return them by name. Pass stored or staged tables."""
+    shapes = measure_shapes(featured, VWAP_PREMIUM)
     return _write_panels(
         featured.sparkSession,
         f"{out_dir}/dashboard",
         prices=lambda: reports.price_alert_overlay(featured, alerts),
         alert_types=lambda: reports.alerts_by_type(alerts),
-        premium_histogram=lambda: histogram(featured, VWAP_PREMIUM),
-        premium_density=lambda: density_curve(featured, VWAP_PREMIUM),
+        premium_histogram=lambda: histogram(featured, VWAP_PREMIUM, shapes=shapes),
+        premium_density=lambda: density_curve(featured, VWAP_PREMIUM, shapes=shapes),
         scatter=lambda: reports.volume_volatility_sample(featured),
     )
 

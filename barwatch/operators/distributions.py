@@ -1,7 +1,8 @@
 """Histograms and density curves of pooled measures.
 
 A measure is a column name, or a mapping from names to SQL formulas for several at once. The input
-is read twice, for the range and for the counts, so pass a stored or staged table.
+is read twice, for the range and for the counts, so pass a stored or staged table. Charts of the
+same measures can share the first of those passes; see :func:`measure_shapes`.
 """
 
 from __future__ import annotations
@@ -47,18 +48,32 @@ def _sum_per_step(rows: DataFrame, grids: DataFrame, step: str, steps: int) -> D
     return everywhere.groupBy(*place).agg(*named(amount="sum(amount)"))
 
 
-def histogram(df: DataFrame, measures: Measures, bins: int = BINS) -> DataFrame:
+def measure_shapes(df: DataFrame, measures: Measures) -> DataFrame:
+    """Each measure's range, count and kernel bandwidth, staged as the ``shapes`` of its charts."""
+    by_measure = _values(df, measures).groupBy("measure")
+    shapes = by_measure.agg(
+        *named(
+            low="min(value)",
+            high="max(value)",
+            n="count(*)",
+            bandwidth="stddev_samp(value) * pow(count(*), -0.2D)",
+        )
+    )
+    return stage(shapes)
+
+
+def histogram(
+    df: DataFrame, measures: Measures, bins: int = BINS, shapes: DataFrame | None = None
+) -> DataFrame:
     """Counts in equal bins from minimum to maximum, empty bins included.
 
     A bin holds its lower edge and the last bin also its upper one. A constant measure gets a range
     of one unit around its value.
     """
     values = _values(df, measures)
-    margin = "IF(min(value) = max(value), 0.5D, 0D)"
-    ranges = values.groupBy("measure").agg(
-        *named(low=f"min(value) - {margin}", high=f"max(value) + {margin}")
-    )
-    ranges = stage(ranges)
+    shapes = measure_shapes(df, measures) if shapes is None else shapes
+    margin = "IF(low = high, 0.5D, 0D)"
+    ranges = shapes.select("measure", *named(low=f"low - {margin}", high=f"high + {margin}"))
     guessed = derive(
         values.join(F.broadcast(ranges), "measure"),
         guess=f"int(least(width_bucket(value, low, high, {bins}), {bins}))",
@@ -77,7 +92,11 @@ def histogram(df: DataFrame, measures: Measures, bins: int = BINS) -> DataFrame:
 
 
 def density_curve(
-    df: DataFrame, measures: Measures, points: int = CURVE_POINTS, bins: int = BINS
+    df: DataFrame,
+    measures: Measures,
+    points: int = CURVE_POINTS,
+    bins: int = BINS,
+    shapes: DataFrame | None = None,
 ) -> DataFrame:
     """Gaussian kernel density with Scott's bandwidth, also scaled to lie over a histogram.
 
@@ -85,15 +104,7 @@ def density_curve(
     there are. A measure with fewer than two different values has no curve.
     """
     values = _values(df, measures)
-    shapes = values.groupBy("measure").agg(
-        *named(
-            low="min(value)",
-            high="max(value)",
-            n="count(*)",
-            bandwidth="stddev_samp(value) * pow(count(*), -0.2D)",
-        )
-    )
-    shapes = stage(shapes.where("low < high"))
+    shapes = (measure_shapes(df, measures) if shapes is None else shapes).where("low < high")
     x = _grid("point_no - 1", points - 1)
     reached = derive(
         values.join(F.broadcast(shapes), "measure"),

@@ -16,10 +16,10 @@ from barwatch.functions.columns import derive, listed, named, quoted
 from barwatch.functions.times import moment
 from barwatch.functions.windows import ROW_NUMBER
 from barwatch.operators.anomalies import PRICE_SPIKE, RULES
-from barwatch.operators.ingest import union_bars
+from barwatch.operators.ingest import select_tickers, union_bars
 from barwatch.plans.ranking import number_rows
 from barwatch.plans.series import Series, series_operator
-from barwatch.plans.staging import stage
+from barwatch.plans.staging import stage_and_measure
 from barwatch.schemas import BAR_KEY
 
 # Tickers on the price panel, and size and seed of the scatter sample.
@@ -71,9 +71,11 @@ def price_alert_overlay(
     featured: DataFrame, alerts: DataFrame, count: int = PANEL_TICKERS
 ) -> DataFrame:
     """The closes of the ``count`` longest series, with their alerting bars marked."""
-    top = F.broadcast(stage(top_tickers(featured, count)))
-    closes = featured.select(*BAR_KEY, "close").join(top, "ticker")
-    marks = alerts.select(*BAR_KEY, "anomaly_type").join(top, "ticker", "left_semi")
+    top, measured = stage_and_measure(top_tickers(featured, count), tickers="collect_list(ticker)")
+    # Unlike a join, a filter lets Parquet skip the row groups and pages of all other tickers.
+    shown = select_tickers(featured, measured["tickers"])
+    closes = shown.select(*BAR_KEY, "close").join(F.broadcast(top), "ticker")
+    marks = select_tickers(alerts, measured["tickers"]).select(*BAR_KEY, "anomaly_type")
     return closes.join(marks, list(BAR_KEY), "left").selectExpr(
         "ticker_rank",
         "ticker",

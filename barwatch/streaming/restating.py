@@ -133,6 +133,16 @@ class FeedFeatures(RestatingJob):
             self._bars.replace(changed)
 
 
+def _progress_of_requests(held: DataFrame, now: datetime) -> DataFrame:
+    """For each request, how many of its held bars are due by ``now`` and when the next one is."""
+    return held.groupBy(*REQUEST_KEY).agg(
+        *named(
+            due_bars=f"count_if(timestamp <= {moment(now)})",
+            next_due=f"min(timestamp) FILTER (WHERE timestamp > {moment(now)})",
+        )
+    )
+
+
 class QuoteRefresh(RestatingJob):
     """Follows the quote payloads of the requested symbols. Its result is the alert table.
 
@@ -143,6 +153,7 @@ class QuoteRefresh(RestatingJob):
     """
 
     source_schema = schemas.QUOTE_PAYLOADS
+    copies_batch = False
 
     def __init__(
         self,
@@ -155,8 +166,10 @@ class QuoteRefresh(RestatingJob):
         super().__init__(spark, folder, thresholds)
         self._requests = stage(requests)
         self.clock = as_of if callable(as_of) else lambda: as_of
-        self._fetches = self.table("held_fetches", _HELD_FETCHES, REQUEST_KEY)
-        self._bars = self.table("held_bars", schemas.INGESTED_BARS, REQUEST_KEY, ["ticker"])
+        self._fetches = self.table("held_fetches", _HELD_FETCHES, REQUEST_KEY, rebalance=True)
+        self._bars = self.table(
+            "held_bars", schemas.INGESTED_BARS, REQUEST_KEY, ["ticker"], rebalance=True
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return ingest.accepted_payloads(open_payloads(stream))
@@ -185,11 +198,11 @@ class QuoteRefresh(RestatingJob):
         fetches = stage(ingest.newest_payloads(newer.union(due)))
         if not row_count(fetches):
             return
-        tickers = distinct_tickers(fetches)
+        tickers = SharedKeys(distinct_tickers(fetches))
         held = stage(self._bars.lookup(tickers))
-        current = ingest.drop_future(held, now)
-        self.restate(tickers, current, ingest.latest_fetch_first())
-        waiting = held.where(f"timestamp > {moment(now)}").groupBy(*REQUEST_KEY)
-        waiting = waiting.agg(*named(next_due="min(timestamp)"))
+        progress = stage(_progress_of_requests(held, now))
+        sizes = KeySizes.of(progress.groupBy("ticker").agg(*named(count="sum(due_bars)")))
+        self.restate(tickers, ingest.drop_future(held, now), ingest.latest_fetch_first(), sizes)
+        waiting = progress.where("next_due IS NOT NULL").drop("due_bars")
         # Recorded last: until then, a repeat still sees these fetches as newer or due.
         self._fetches.replace(stage(fetches.join(waiting, list(REQUEST_KEY), "left")))
